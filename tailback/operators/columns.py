@@ -1,0 +1,13 @@
+"""Control over when a column is computed."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_evaluated(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that is computed once per row, however it is filtered and used later.
+
+    Spark copies the expression of an ordinary column into every filter on it, which would parse a
+    document several times. It does not do so for the output of a generator.
+    """
+    return rows.select("*", F.explode_outer(F.array(costly)).alias(name))

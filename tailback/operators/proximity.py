@@ -1,0 +1,184 @@
+"""Find reports that are close in both place and time.
+
+Reports have an ``id``, a ``longitude``, a ``latitude`` and a ``pub_millis``, none of them null.
+"""
+
+import math
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tailback.functions.geo import great_circle_m
+from tailback.functions.numbers import floor_div
+from tailback.functions.times import millis
+from tailback.operators import boxes
+from tailback.operators.boxes import BUCKET, SPACE, SPOT
+from tailback.operators.components import connected_components, relabel
+from tailback.operators.joins import lookup
+from tailback.operators.ordered import SlicedWindow, row_number
+from tailback.workspace import materialize
+
+# About the most reports that one report is compared with under one join key.
+BLOCK_SIZE = 256
+
+
+def nearest_earlier(
+    reports: DataFrame, min_m: float, max_m: float, max_lag: timedelta
+) -> DataFrame:
+    """For each report, the reports up to ``max_lag`` before it, beyond ``min_m``, within ``max_m``.
+
+    Gives the ``id`` of each report that has any, their number as ``candidates``, and the
+    ``nearest_id``, ``distance_m`` and ``lag_millis`` of the nearest, ties going to the lowest id.
+
+    Reports with the same place and time are handled once. The others are packed into small blocks
+    of neighbours, and a report opens only the blocks whose bounding box can hold a candidate. So a
+    crowd within ``min_m`` forms no pairs, and any other crowd is spread over many tasks.
+    """
+    side_m = 2 * max_m
+    reports = materialize(reports.select("id", *SPOT))
+
+    def bucketed(rows: DataFrame) -> DataFrame:
+        return boxes.with_home_bucket(boxes.with_point_box(rows, max_lag), side_m)
+
+    spots = reports.groupBy(*SPOT).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    spots = materialize(
+        SlicedWindow(bucketed(reports), BUCKET, ["x0", "y0", "z0", "t0"])
+        .apply(bucketed(spots), place=row_number())
+        .withColumn("block", floor_div(F.col("place"), BLOCK_SIZE))
+    )
+    blocks = spots.groupBy(*BUCKET, "block").agg(*boxes.enclosing_box())
+
+    def in_range(earlier: str) -> Column:
+        return (
+            (F.col(f"{earlier}.t0") < F.col("later.t0"))
+            & (boxes.millis_apart("later", earlier) <= millis(max_lag))
+            & boxes.may_be_within("later", earlier, max_m)
+            & boxes.may_be_beyond("later", earlier, min_m)
+        )
+
+    opened = (
+        boxes.with_nearby_buckets(spots.drop("block"), side_m, max_m)
+        .alias("later")
+        .join(blocks.alias("blocks"), list(BUCKET))
+        .where(in_range("blocks"))
+        .select("later.*", "block")
+        .hint("rebalance")
+    )
+    distance = great_circle_m("later", "earlier")
+    nearest = F.struct(
+        distance.alias("distance_m"),
+        F.col("earlier.id").alias("nearest_id"),
+        boxes.millis_apart("later", "earlier").alias("lag_millis"),
+    )
+    found = (
+        opened.alias("later")
+        .join(spots.alias("earlier"), [*BUCKET, "block"])
+        .where(in_range("earlier") & (distance > min_m) & (distance <= max_m))
+        .groupBy(*(f"later.{name}" for name in SPOT))
+        .agg(F.min(nearest).alias("nearest"), F.sum("earlier.copies").alias("candidates"))
+    )
+    return lookup(reports, found, SPOT, "inner").select("id", "nearest.*", "candidates")
+
+
+class _Cells:
+    """Reports grouped into cells so small that any two reports in one cell are linked."""
+
+    def __init__(self, reports: DataFrame, same: Sequence[str], max_m: float, max_lag: timedelta):
+        self._same, self._max_m, self._max_lag = list(same), max_m, millis(max_lag)
+        self._side_m = (max_m - boxes.SLACK_M) / math.sqrt(3)
+        indices = [F.floor(F.col(f"{axis}0") / self._side_m).alias(axis) for axis in SPACE]
+        self.members = boxes.with_point_box(reports, max_lag).withColumn(
+            "cell", F.struct(*same, "slot", *indices)
+        )
+        self.summaries = materialize(
+            self.members.groupBy("cell", *same, "slot").agg(
+                F.min("id").alias("node"),
+                F.count("*").alias("size"),
+                F.min(F.struct(*SPOT)).alias("first"),
+                F.max(F.struct(*SPOT)).alias("last"),
+                *boxes.enclosing_box(),
+            )
+        )
+
+    def neighbours(self) -> DataFrame:
+        """Pairs of cells whose boxes are in reach; ``proven`` if one tried pair of reports links.
+
+        Geometry limits how many cells share a bucket, however many reports they hold.
+        """
+        bucket_m, keys = 8 * self._side_m, [*self._same, *BUCKET]
+        summary = F.struct(*self.summaries.drop(*keys).columns)
+        later = boxes.with_nearby_buckets(self.summaries, bucket_m, self._max_m + self._side_m)
+        earlier = boxes.with_home_bucket(self.summaries, bucket_m)
+        return materialize(
+            later.select(*keys, summary.alias("one"))
+            .join(earlier.select(*keys, summary.alias("other")), keys)
+            .where("other.cell.slot < one.cell.slot OR other.node < one.node")
+            .where(self._in_reach("one", "other"))
+            .selectExpr("one.node AS a", "other.node AS b", "one", "other")
+            .withColumn("proven", self._linked("one.first", "other.last"))
+        )
+
+    def confirm(self, pairs: DataFrame) -> DataFrame:
+        """The ``(a, b)`` of the pairs of cells between which some two reports are linked.
+
+        Only reports in reach of the other cell's box take part, a block at a time, and the search
+        for each stops at its first link.
+        """
+        spots = self.members.drop("id").distinct().select(F.struct("*").alias("spot"))
+        blocks = F.ceil(F.col("one.size") / BLOCK_SIZE)
+
+        def facing(side: str, opposite: str, block: Column) -> DataFrame:
+            return (
+                pairs.join(spots, F.col(f"{side}.cell") == F.col("spot.cell"))
+                .where(self._in_reach("spot", opposite))
+                .selectExpr("a", "b", "array(one.node, other.node) AS pair", "spot.*", "one")
+                .withColumn("block", block)
+                .select("a", "b", "pair", "block", *SPOT)
+                .alias(side)
+            )
+
+        ones = facing("one", "other", F.pmod(F.xxhash64(*SPOT), blocks))
+        others = facing("other", "one", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        meet = F.expr("one.pair = other.pair AND one.block = other.block")
+        linked = ones.join(others, meet & self._linked("one", "other"), "left_semi")
+        return linked.select("a", "b").distinct()
+
+    def _linked(self, one: str, other: str) -> Column:
+        in_time = F.expr(f"abs({one}.pub_millis - {other}.pub_millis)") <= self._max_lag
+        return in_time & (great_circle_m(one, other) <= self._max_m)
+
+    def _in_reach(self, one: str, other: str) -> Column:
+        in_time = boxes.millis_apart(one, other) <= self._max_lag
+        return in_time & boxes.may_be_within(one, other, self._max_m)
+
+
+def linked_groups(
+    reports: DataFrame, same: Sequence[str], max_m: float, max_lag: timedelta
+) -> DataFrame:
+    """Group reports joined by chains of links: equal in ``same``, and close in place and time.
+
+    Gives each report's ``id``, the lowest id of its group as ``group_id``, and the ``group_size``.
+
+    The graph is built over small cells, not over reports, so a crowd forms no pairs within a cell.
+    Two crowded cells are compared report by report only if nothing else has connected them.
+    """
+    cells = _Cells(reports, same, max_m, max_lag)
+    pairs = cells.neighbours()
+    untried = F.when(~F.col("proven"), F.col("one.size").cast("double") * F.col("other.size") - 1)
+    proven = pairs.where("proven").select("a", "b")
+    confirmed = cells.confirm(pairs.where(untried.between(1, BLOCK_SIZE)))
+    components = connected_components(proven.union(confirmed))
+    grouped = relabel(cells.summaries.withColumn("group", F.col("node")), components, "group")
+
+    crowded = pairs.where(untried > BLOCK_SIZE)
+    if not crowded.isEmpty():
+        apart = relabel(relabel(crowded, components, "a"), components, "b").where("a != b")
+        grouped = relabel(grouped, connected_components(cells.confirm(materialize(apart))), "group")
+
+    groups = grouped.groupBy("group").agg(
+        F.min("node").alias("group_id"), F.sum("size").alias("group_size")
+    )
+    by_cell = lookup(grouped.select("cell", "group"), groups, ["group"])
+    return lookup(cells.members, by_cell, ["cell"]).select("id", "group_id", "group_size")
