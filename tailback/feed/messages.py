@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tailback.feed.snapshots import explode_records
 from tailback.functions.json import parse_object, read_unchecked, utf8_text, write_object
-from tailback.operators.columns import with_evaluated
-from tailback.records import AXES, POINT, TOPICS, RecordKind
+from tailback.operators.evaluation import with_evaluated
+from tailback.records import AXES, TOPICS, RecordKind
 
+MESSAGE_SCHEMA = "topic string, msg_key binary, msg_value binary"
 # The key of a message whose record has no id.
 MISSING_KEY = "None"
 
@@ -40,10 +41,10 @@ def encode_feed_records(opened: DataFrame, kind: RecordKind, *columns: str) -> D
     Known fields are renamed and passed on unchecked, in whatever JSON type the feed used. Judging
     them is left to the consumer.
     """
-    members = ", ".join(
-        f"{field.feed_name} {'struct<x:variant,y:variant>' if field.sql_type == POINT else 'variant'}"
-        for field in kind.fields
-    )
+    types = {field.feed_name: "variant" for field in kind.fields}
+    if "location" in types:
+        types["location"] = "struct<x:variant,y:variant>"
+    members = ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
     values = {field.column: F.col(f"raw.{field.feed_name}") for field in kind.fields}
     values |= {"longitude": F.col("raw.location.x"), "latitude": F.col("raw.location.y")}
     return (

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailback.operators.joins import lookup
+
 UNKNOWN_REGION = "unknown_city"
 BOUNDS = ("top", "bottom", "left", "right")
 
@@ -29,7 +31,8 @@ def with_parameters(regions: DataFrame) -> DataFrame:
 def owners(regions: DataFrame) -> DataFrame:
     """For each url, the ``entry_no`` and ``region_name`` of its first entry in the catalog."""
     return regions.groupBy("url").agg(
-        F.min("entry_no").alias("entry_no"), F.min_by("region_name", "entry_no").alias("region_name")
+        F.min("entry_no").alias("entry_no"),
+        F.min_by("region_name", "entry_no").alias("region_name"),
     )
 
 
@@ -40,7 +43,7 @@ def tag_region(
 
     The catalog is a short list, which Spark broadcasts after checking its size.
     """
-    tagged = snapshots.join(owners(regions).drop("entry_no"), "url", "left")
+    tagged = lookup(snapshots, owners(regions).drop("entry_no"), ["url"])
     return tagged.withColumn("region_name", F.coalesce("region_name", F.lit(default)))
 
 
@@ -59,8 +62,8 @@ def in_boxes(points: DataFrame, regions: DataFrame) -> DataFrame:
         .where("box_bottom <= box_top AND box_left <= box_right")
         .select("region_name", *(f"box_{bound}" for bound in BOUNDS))
     )
-    for square, low, high in (("_east", "box_left", "box_right"), ("_north", "box_bottom", "box_top")):
-        degrees = F.sequence(_whole_degree(low), _whole_degree(high))
+    for square, low, high in (("_east", "left", "right"), ("_north", "bottom", "top")):
+        degrees = F.sequence(_whole_degree(f"box_{low}"), _whole_degree(f"box_{high}"))
         boxes = boxes.withColumn(square, F.explode(degrees))
     squares = {"_east": _whole_degree("longitude"), "_north": _whole_degree("latitude")}
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.json import is_blank, object_elements, parse_object, read_members
-from tailback.operators.columns import with_evaluated
+from tailback.operators.evaluation import with_evaluated
 from tailback.records import KINDS, RecordKind
 
 OK, EMPTY, MALFORMED = "ok", "empty", "malformed"
@@ -38,7 +38,10 @@ def record_count(kind: RecordKind) -> Column:
 
 def explode_records(opened: DataFrame, kinds: Sequence[RecordKind], *columns: str) -> DataFrame:
     """One row per record: the given columns, ``kind``, ``item_index`` and the JSON ``record``."""
-    arrays = [F.expr(f"struct('{kind.name}' AS kind, {kind.feed_array} AS items)") for kind in kinds]
+    arrays = [
+        F.struct(F.lit(kind.name).alias("kind"), F.col(kind.feed_array).alias("items"))
+        for kind in kinds
+    ]
     return (
         opened.select(*columns, F.inline(F.array(*arrays)))
         .select(*columns, "kind", F.posexplode("items").alias("item_index", "record"))
@@ -48,7 +51,8 @@ def explode_records(opened: DataFrame, kinds: Sequence[RecordKind], *columns: st
 
 def typed_records(snapshots: DataFrame, kind: RecordKind) -> DataFrame:
     """The records of one kind under their table names, each with its place in the archive."""
-    records = explode_records(open_snapshots(snapshots, [kind]), [kind], "snapshot_id", "fetched_at")
+    opened = open_snapshots(snapshots, [kind])
+    records = explode_records(opened, [kind], "snapshot_id", "fetched_at")
     typed = read_members(F.col("record"), kind.feed_schema).cast(f"struct<{kind.schema}>")
     return records.withColumn("typed", typed).select(
         "snapshot_id", "item_index", "fetched_at", "typed.*"

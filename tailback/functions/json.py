@@ -8,6 +8,8 @@ but exactly one well-formed object is refused.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tailback.functions.binding import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]*+"
 _END = "__end_of_document"
@@ -49,9 +51,7 @@ def is_object(text: Column) -> Column:
 def parse_object(text: Column, members: str) -> Column:
     """A struct with the given members, or null unless the text is one well-formed JSON object."""
     parsed = read_members(_marked(text), f"{members}, {_END} boolean")
-    # Going through an array names the parsed struct, so that using it twice parses it once.
-    sound = F.transform(F.array(parsed), lambda found: F.when(found[_END], found.dropFields(_END)))
-    return sound[0]
+    return let(parsed, lambda found: F.when(found[_END], found.dropFields(_END)))
 
 
 def object_elements(elements: Column, document: Column, member: str) -> Column:
@@ -83,11 +83,26 @@ def write_object(*members: Column) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
-def json_type(value: Column) -> Column:
-    """The JSON name for the type of a variant."""
-    sql_type = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(sql_type.isin("string", "boolean", "array", "object"), sql_type)
-        .otherwise("number")
-    )
+def member_types(json_object: Column) -> Column:
+    """The distinct ``(field_name, json_type)`` among a well-formed object's own members.
+
+    Every string, names included, gets a leading letter that no other JSON value starts with. The
+    first character of a member's text then gives its type.
+    """
+
+    def describe(member: Column) -> Column:
+        initial = F.substring(member["value"], 1, 1)
+        json_type = (
+            F.when(initial.isNull(), "null")
+            .when(initial == "s", "string")
+            .when(initial == "{", "object")
+            .when(initial == "[", "array")
+            .when(initial.isin("t", "f"), "boolean")
+            .otherwise("number")
+        )
+        name = F.substr(member["key"], F.lit(2))
+        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+
+    lettered = F.regexp_replace(json_object, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
+    members = F.map_entries(read_members(lettered, "map<string,string>"))
+    return F.array_distinct(F.transform(members, describe))

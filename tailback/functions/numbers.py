@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tailback.functions.binding import let
+
 # Sums of bigints that are later subtracted from each other use this type, which cannot overflow.
 WIDE_INTEGER = "decimal(38,0)"
 
@@ -22,11 +24,14 @@ def sum_or_zero(value: Column | str) -> Column:
 
 
 def count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array of up to ``length`` are at most ``value``; by bisection."""
-    strides = F.array(*(F.lit(2**power) for power in range(length.bit_length(), -1, -1)))
+    """By bisection, how many of up to ``length`` sorted elements are at most ``value``."""
+    strides = F.lit([2**power for power in reversed(range(max(length, 1).bit_length()))])
+
+    def search(wanted: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            reaches = F.get(ascending, passed + stride - 1) <= wanted
+            return F.when(reaches, passed + stride).otherwise(passed)
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reaches = F.get(ascending, passed + stride - 1) <= value
-        return F.when(reaches, passed + stride).otherwise(passed)
+        return F.aggregate(strides, F.lit(0), advance)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    return let(value, search)

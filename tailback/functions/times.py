@@ -1,4 +1,4 @@
-"""UTC calendar arithmetic on epoch offsets, so that no result depends on the session's time zone."""
+"""UTC calendar arithmetic on epoch offsets, independent of the session's time zone."""
 
 from datetime import UTC, datetime, timedelta
 

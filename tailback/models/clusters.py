@@ -59,10 +59,8 @@ def cluster_street_profiles(
 
     schema = "cluster_no int, streets bigint, centre array<double>"
     centres = KeyedTable(spark, f"{out_dir}/centres", schema, key=["cluster_no"])
-    mean_profile = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(24)))
-    centres.replace(
-        streets.groupBy("cluster_no").agg(F.count("*").alias("streets"), mean_profile.alias("centre"))
-    )
+    centre = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(24))).alias("centre")
+    centres.replace(streets.groupBy("cluster_no").agg(F.count("*").alias("streets"), centre))
     squares = F.zip_with("profile", "centre", lambda share, mean: F.pow(share - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return streets.join(F.broadcast(centres.read()), "cluster_no").select(
@@ -70,8 +68,10 @@ def cluster_street_profiles(
     )
 
 
-def weighted_k_means(points: np.ndarray, weights: np.ndarray, k: int, starts: int = 8) -> np.ndarray:
-    """Up to ``k`` centres for a small set of weighted points: the best of several k-means++ runs."""
+def weighted_k_means(
+    points: np.ndarray, weights: np.ndarray, k: int, starts: int = 8
+) -> np.ndarray:
+    """Up to ``k`` centres for a few weighted points: the best of several k-means++ runs."""
     random = np.random.default_rng(1)
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:

@@ -43,7 +43,9 @@ SEVERITY = Learner(
         "share_of_time_lost": f"{_EXTENT['delay_per_metre']} * speed_kmh / 3.6",
     },
     categories=["road_type"],
-    estimator=lambda: DecisionTreeClassifier(maxDepth=7, maxBins=64, minInstancesPerNode=10, seed=1),
+    estimator=lambda: DecisionTreeClassifier(
+        maxDepth=7, maxBins=64, minInstancesPerNode=10, seed=1
+    ),
     fallback=2,
     classes=5,
 )

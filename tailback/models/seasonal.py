@@ -37,6 +37,8 @@ SEASONS = (
     (("week_day", "day_hour"), 60),
 )
 COUNTED = ("incidents", "accidents", "jams")
+# Delays are taken to vary by at least a tenth, also in a city whose few delays happen to be equal.
+MIN_LOG_DELAY_VARIANCE = 0.01
 
 
 def _with_calendar(series: DataFrame) -> DataFrame:
@@ -97,9 +99,9 @@ def forecast_week(history: DataFrame, start: datetime) -> DataFrame:
         .where("known")
         .fillna(0)
     )
-    return weekly_rates(_with_calendar(known), {"forecast_jams": "earlier_jams"}, hours_seen).select(
-        "city", slot_start(hour, HOUR).alias("hour_start"), "new_jams", "forecast_jams"
-    )
+    forecast = weekly_rates(_with_calendar(known), {"forecast_jams": "earlier_jams"}, hours_seen)
+    hour_start = slot_start(hour, HOUR).alias("hour_start")
+    return forecast.select("city", hour_start, "new_jams", "forecast_jams")
 
 
 def forecast_city_jams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,12 +139,10 @@ def _with_count_scores(series: DataFrame) -> DataFrame:
     same hour of other days look too quiet.
     """
     series = weekly_rates(series, {f"expected_{name}": name for name in COUNTED}, F.lit(1))
-    series = series.withColumns(
-        {
-            f"trimmed_{name}": F.expr(f"least({name}, expected_{name} + 3 * sqrt(expected_{name}) + 1)")
-            for name in COUNTED
-        }
-    )
+    for name in COUNTED:
+        expected = F.col(f"expected_{name}")
+        plausible = expected + 3 * F.sqrt(expected) + 1
+        series = series.withColumn(f"trimmed_{name}", F.least(name, plausible))
     trimmed = {f"expected_{name}": f"trimmed_{name}" for name in COUNTED}
     series = weekly_rates(series, trimmed, F.lit(1))
 
@@ -159,7 +159,7 @@ def _with_count_scores(series: DataFrame) -> DataFrame:
 
 
 def _with_delay_score(series: DataFrame, prior_jams: int = 20) -> DataFrame:
-    """Add the hour's geometric mean delay, its usual value, and their distance in standard errors."""
+    """Add the hour's geometric mean delay, its usual value, and the gap in standard errors."""
     city, same_hour = Window.partitionBy("city"), Window.partitionBy("city", "day_hour")
 
     def city_mean(total: str) -> Column:
@@ -169,7 +169,8 @@ def _with_delay_score(series: DataFrame, prior_jams: int = 20) -> DataFrame:
     usual = (F.sum("delay_sum").over(same_hour) + prior_jams * city_mean("delay_sum")) / (
         F.sum("delays").over(same_hour) + prior_jams
     )
-    variance = F.greatest(city_mean("delay_squares") - F.pow(city_mean("delay_sum"), 2), F.lit(0.01))
+    variance = city_mean("delay_squares") - F.pow(city_mean("delay_sum"), 2)
+    variance = F.greatest(variance, F.lit(MIN_LOG_DELAY_VARIANCE))
     errors = F.coalesce((level - usual) * F.sqrt(F.col("delays") / variance), F.lit(0.0))
     scatter = F.greatest(F.avg(F.least(F.pow("errors", 2), F.lit(25))).over(city), F.lit(1))
     return series.withColumns(

@@ -1,10 +1,10 @@
 """Train a model, save it, and score with the saved copy."""
 
 import math
-import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tailback.workspace import cached
 
 ROWS_PER_TRAINING_TASK = 250_000
+MAX_INDICATORS = 64
 
 
 @dataclass(frozen=True)
@@ -32,11 +33,10 @@ class Learner:
     estimator: Callable[[], Estimator]
     fallback: float
     classes: int | None = None
-    max_indicators: int = 64
 
     def train(self, rows: DataFrame, models_dir: str) -> str:
         """Fit a model to rows with a distinct ``id``, save it in a new folder and return that."""
-        path = f"{models_dir}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        path = f"{models_dir}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         self._fit(rows).save(path)
         return path
 
@@ -49,15 +49,18 @@ class Learner:
         label = F.expr(self.label).cast("double").alias("label", metadata=nominal)
         # A fixed layout makes the model depend on the training rows alone, not on how they came.
         tasks = math.ceil(count / ROWS_PER_TRAINING_TASK)
-        with cached(rows.select("*", label).repartition(tasks, "id").sortWithinPartitions("id")) as laid_out:
+        laid_out = rows.select("*", label).repartition(tasks, "id").sortWithinPartitions("id")
+        with cached(laid_out):
             return Pipeline(stages=self._stages()).fit(laid_out)
 
     def _stages(self) -> list:
-        numbers = [f"coalesce(CAST({sql} AS double), -1) AS {name}" for name, sql in self.numbers.items()]
+        numbers = [
+            f"coalesce(CAST({sql} AS double), -1) AS {name}" for name, sql in self.numbers.items()
+        ]
         tokens = ", ".join(f"concat_ws('=', '{name}', {name})" for name in self.categories)
         return [
             _adding(*numbers, f"array({tokens}) AS tokens"),
-            CountVectorizer(inputCol="tokens", outputCol="indicators", vocabSize=self.max_indicators),
+            CountVectorizer(inputCol="tokens", outputCol="indicators", vocabSize=MAX_INDICATORS),
             VectorAssembler(inputCols=[*self.numbers, "indicators"], outputCol="features"),
             self.estimator(),
         ]

@@ -70,11 +70,12 @@ def frequent_pairs(rows: DataFrame, min_slots: int, min_percent: int) -> DataFra
         own = (f"{name} AS {name}_{suffix}" for name in ("item", "slots", "crowded", "mask"))
         return words.selectExpr("group", "word", f"{block} AS block", *own, *shared)
 
-    firsts = side("a", "explode(sequence(0, blocks - 1))", "group_slots", "needed").hint("rebalance")
+    firsts = side("a", "explode(sequence(0, blocks - 1))", "group_slots", "needed")
     seconds = side("b", "pmod(xxhash64(item), blocks)")
     shared = F.expr("sum(bit_count(mask_a & mask_b)) + max(bit_count(crowded_a & crowded_b))")
     return (
-        firsts.join(seconds, ["group", "word", "block"])
+        firsts.hint("rebalance")
+        .join(seconds, ["group", "word", "block"])
         .where("mask_a & mask_b != 0 AND item_a < item_b")
         .groupBy("group", "group_slots", "needed", "item_a", "item_b", "slots_a", "slots_b")
         .agg(shared.alias("slots_both"))

@@ -1,4 +1,4 @@
-"""Control over when a column is computed."""
+"""Make costly row-by-row work run once, and on every core."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +11,9 @@ def with_evaluated(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     document several times. It does not do so for the output of a generator.
     """
     return rows.select("*", F.explode_outer(F.array(costly)).alias(name))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that would leave most cores idle; leave larger scans alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

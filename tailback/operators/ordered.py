@@ -136,6 +136,13 @@ def overall_max(value: Column | str) -> Fold:
     return _overall(value, F.max)
 
 
+class _Slicing(NamedTuple):
+    """Whether a row's key is heavy, and if so the number of its slice, which rises with order."""
+
+    is_heavy: Column
+    number: Column
+
+
 class SlicedWindow:
     """The rows of each key in the order of some columns; null keys form a group like any other.
 
@@ -151,21 +158,23 @@ class SlicedWindow:
         self.keys = list(keys)
         self.order = list(order)
         self._descending = descending
-        self._slice = self._plan_slices(like)
+        self._slicing = self._plan_slices(like)
 
-    @property
-    def is_sliced(self) -> bool:
-        return self._slice is not None
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop repeated rows ahead of ``apply``; if no key is heavy, both share one shuffle."""
+        return (rows if self._slicing else rows.repartition(*self.keys)).distinct()
 
     def apply(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column for each fold."""
-        if self._slice is None:
+        if not self._slicing:
             window = self._window(self.keys, self.order)
             return rows.withColumns(
                 {name: fold.finish(fold.within(fold.value, window)) for name, fold in folds.items()}
             )
 
-        sliced = rows.withColumns({"_key": F.struct(*self.keys), "_slice": self._slice})
+        is_heavy, number = self._slicing
+        slice_number = F.coalesce(F.when(is_heavy, number), F.lit(-1))
+        sliced = rows.withColumns({"_key": F.struct(*self.keys), "_slice": slice_number})
         window = self._window(["_key", "_slice"], self.order)
         own = {name: fold.within(fold.value, window) for name, fold in folds.items()}
         merged = [
@@ -175,7 +184,7 @@ class SlicedWindow:
         # The join has the window's partitioning, so the rows are shuffled only once.
         return (
             sliced.withColumns(own)
-            .join(self._carries(sliced, folds), ["_key", "_slice"], "left")
+            .join(self._carries(sliced.where(is_heavy), folds), ["_key", "_slice"], "left")
             .select(*rows.columns, *merged)
         )
 
@@ -183,7 +192,7 @@ class SlicedWindow:
         direction = F.desc if self._descending else F.asc
         return Window.partitionBy(*keys).orderBy(*map(direction, order))
 
-    def _carries(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+    def _carries(self, heavy: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """One row for each slice of a heavy key, with what the other slices contribute to it."""
         position = F.struct(*self.order)
 
@@ -192,10 +201,8 @@ class SlicedWindow:
 
         low, high = end(F.min_by), end(F.max_by)
         ends = _Ends(high, low) if self._descending else _Ends(low, high)
-        summaries = (
-            sliced.where(F.col("_slice") >= 0)
-            .groupBy("_key", "_slice")
-            .agg(*(fold.summary(fold.value, ends).alias(name) for name, fold in folds.items()))
+        summaries = heavy.groupBy("_key", "_slice").agg(
+            *(fold.summary(fold.value, ends).alias(name) for name, fold in folds.items())
         )
         window = self._window(["_key"], ["_slice"])
         carries = [
@@ -203,8 +210,8 @@ class SlicedWindow:
         ]
         return summaries.select("_key", "_slice", *carries)
 
-    def _plan_slices(self, like: DataFrame) -> Column | None:
-        """A row's slice, which rises with its order, or -1 for a light key; None if all are light.
+    def _plan_slices(self, like: DataFrame) -> _Slicing | None:
+        """Cut the keys that hold more than two slices' worth of rows, if there are any.
 
         Slices grow with the table, so the sample holds about ``MAX_SLICES * SAMPLES_PER_SLICE``
         rows at most, and only the cuts among them are fetched.
@@ -236,4 +243,4 @@ class SlicedWindow:
         place_type = ArrayType(sample.schema["place"].dataType)
         ascending = F.sort_array(F.from_json(F.lit(places), place_type))
         is_heavy = F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, heavy))})")
-        return F.when(is_heavy, count_at_most(ascending, count, place)).otherwise(-1)
+        return _Slicing(is_heavy, count_at_most(ascending, count, place))

@@ -10,15 +10,19 @@ STEPS_PER_CHECK = 8
 
 
 def _inflow(shares: DataFrame, tolerance: float) -> DataFrame:
-    """Solve ``inflow(target) = sum of share * (1 + inflow(source))`` by iteration."""
-    direct = shares.selectExpr("target AS node", "share AS inflow")
-    inflow = direct.groupBy("node").agg(F.sum("inflow").alias("inflow"))
+    """Solve ``inflow(target) = sum of share * (1 + inflow(node))`` by iteration."""
+    inflow = shares.groupBy(F.col("target").alias("node")).agg(F.sum("share").alias("inflow"))
+    # Each target's constant part rides on a loop to itself, so a step is one join and one sum.
+    constants = inflow.selectExpr("node", "node AS target", "0D AS share", "inflow AS constant")
+    terms = materialize(constants.unionByName(shares.withColumn("constant", F.lit(0.0))))
     while True:
         before = inflow
         for _ in range(STEPS_PER_CHECK):
-            passed_on = shares.join(inflow.withColumnRenamed("node", "source"), "source")
-            flows = passed_on.selectExpr("target AS node", "share * inflow AS inflow").union(direct)
-            inflow = flows.groupBy("node").agg(F.sum("inflow").alias("inflow"))
+            inflow = (
+                lookup(terms, inflow, ["node"], "inner")
+                .groupBy(F.expr("target AS node"))
+                .agg(F.expr("sum(constant + share * inflow) AS inflow"))
+            )
         inflow = materialize(inflow)
         both = inflow.join(before.withColumnRenamed("inflow", "before"), "node")
         change = both.selectExpr("max(abs(inflow - before) / (1 + inflow))").first()[0]
@@ -27,7 +31,7 @@ def _inflow(shares: DataFrame, tolerance: float) -> DataFrame:
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:
     """Add a ``rank`` that sums to 1 to rows with a ``node``, given ``(source, target, weight)``.
 
@@ -38,7 +42,7 @@ def pagerank(
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    shares = materialize(lookup(edges, outgoing, ["source"]).select("source", "target", share))
+    shares = lookup(edges, outgoing, ["source"]).select(F.expr("source AS node"), "target", share)
 
     score = 1 + F.coalesce("inflow", F.lit(0.0))
     scored = nodes.join(_inflow(shares, tolerance), "node", "left")

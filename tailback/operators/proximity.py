@@ -79,7 +79,9 @@ def nearest_earlier(
         .groupBy(*(f"later.{name}" for name in SPOT))
         .agg(F.min(nearest).alias("nearest"), F.sum("earlier.copies").alias("candidates"))
     )
-    return lookup(reports, found, SPOT, "inner").select("id", "nearest.*", "candidates")
+    return lookup(reports, found, SPOT, "inner").select(
+        "id", "nearest.nearest_id", "nearest.distance_m", "nearest.lag_millis", "candidates"
+    )
 
 
 class _Cells:

@@ -26,7 +26,6 @@ def rank_by_count(rows: DataFrame, count: str, rank: str) -> DataFrame:
     """
     greater = Window.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
     ahead = F.coalesce(F.sum("_equals").over(greater), F.lit(0))
-    ranks = (
-        rows.groupBy(count).agg(F.count("*").alias("_equals")).select(count, (ahead + 1).alias(rank))
-    )
+    counts = rows.groupBy(count).agg(F.count("*").alias("_equals"))
+    ranks = counts.select(count, (ahead + 1).alias(rank))
     return rows.join(F.broadcast(ranks), count).select(*rows.columns, rank)

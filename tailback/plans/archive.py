@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tailback.feed.regions import owners, tag_region, with_parameters
 from tailback.feed.snapshots import OK, open_snapshots, record_count, typed_records
+from tailback.operators.evaluation import spread
 from tailback.records import DECIMAL_SPEED_JAM, INCIDENT, KINDS, flatten_coords
 from tailback.sinks.files import replace_partitions
 from tailback.sources.tables import REGIONS, SNAPSHOTS
@@ -42,7 +43,7 @@ def parse_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or new_folder(spark, "parse_snapshots")
     unreadable = F.col("status") != OK
-    tagged = tag_region(SNAPSHOTS.read(spark, data_dir), REGIONS.read(spark, data_dir))
+    tagged = tag_region(spread(SNAPSHOTS.read(spark, data_dir)), REGIONS.read(spark, data_dir))
     checked = materialize(
         open_snapshots(tagged)
         .withColumns({kind.feed_array: record_count(kind) for kind in KINDS})
@@ -58,9 +59,9 @@ def normalize_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every alert is kept, also repeated ones and those without an id or a location.
     """
-    return flatten_coords(typed_records(SNAPSHOTS.read(spark, data_dir), INCIDENT))
+    return flatten_coords(typed_records(spread(SNAPSHOTS.read(spark, data_dir)), INCIDENT))
 
 
 def normalize_jams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed jam records straight from saved responses, keeping the feed's decimal speeds."""
-    return typed_records(SNAPSHOTS.read(spark, data_dir), DECIMAL_SPEED_JAM)
+    return typed_records(spread(SNAPSHOTS.read(spark, data_dir)), DECIMAL_SPEED_JAM)

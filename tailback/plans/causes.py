@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tailback.functions.compare import present
 from tailback.functions.geo import grid_cell, is_placed, on_globe, touching_cells
-from tailback.functions.numbers import WIDE_INTEGER
+from tailback.functions.numbers import WIDE_INTEGER, sum_or_zero
 from tailback.functions.times import HOUR, MINUTE, millis
 from tailback.operators.chains import chain_roots
 from tailback.operators.joins import as_of, lookup, stack
@@ -33,7 +33,10 @@ def attach_causes(
     causes = (
         incidents.where(F.col("incident_type").isin(*OBSTRUCTIONS) & present(*STREET, "pub_millis"))
         .groupBy(*STREET, "pub_millis")
-        .agg(F.min("id").alias("incident_id"), F.min_by("incident_type", "id").alias("incident_type"))
+        .agg(
+            F.min("id").alias("incident_id"),
+            F.min_by("incident_type", "id").alias("incident_type"),
+        )
     )
     lag = F.try_subtract("pub_millis", "fact.pub_millis")
     cause = F.struct("fact.incident_id", "fact.incident_type", lag.alias("lag_millis"))
@@ -51,7 +54,9 @@ def jam_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_causes(jams, current(history, *STREET, "pub_millis", "incident_type"))
 
 
-def delay_around(accidents: DataFrame, jam_history: DataFrame, period: timedelta = HOUR) -> DataFrame:
+def delay_around(
+    accidents: DataFrame, jam_history: DataFrame, period: timedelta = HOUR
+) -> DataFrame:
     """The number and mean of the delay readings on each accident's street before and after it.
 
     Readings are never paired with accidents. Each accident puts three marks on its street's
@@ -61,7 +66,10 @@ def delay_around(accidents: DataFrame, jam_history: DataFrame, period: timedelta
         observations(jam_history.where(F.col("delay_s") >= 0), *STREET, "observed_at", "delay_s")
         .where(present(*STREET))
         .groupBy(*STREET, F.unix_millis("observed_at").alias("at"))
-        .agg(F.count("*").alias("readings"), F.sum(F.col("delay_s").cast(WIDE_INTEGER)).alias("delay"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.sum(F.col("delay_s").cast(WIDE_INTEGER)).alias("delay"),
+        )
     )
     # An accident with no time of publication lands at the far end, where there are no readings.
     published = F.greatest(F.least("pub_millis", F.lit(_FAR_MILLIS)), F.lit(-_FAR_MILLIS))
@@ -74,21 +82,20 @@ def delay_around(accidents: DataFrame, jam_history: DataFrame, period: timedelta
         timeline, readings_so_far=running_sum("readings"), delay_so_far=running_sum("delay")
     )
 
-    def up_to(mark: int, total: str) -> Column:
-        sign = F.when(F.col("mark") == mark, 1).when(F.col("mark") == mark - 1, -1)
-        return F.coalesce(F.sum(sign * F.col(total)), F.lit(0))
-
-    def mean_delay(mark: int) -> Column:
-        return F.try_divide(up_to(mark, "delay_so_far").cast("double"), up_to(mark, "readings_so_far"))
+    def gain(total: str, start: int, end: int) -> Column:
+        sign = F.when(F.col("mark") == end, 1).when(F.col("mark") == start, -1)
+        return sum_or_zero(sign * F.col(total))
 
+    halves = {"before": (-1, 0), "after": (0, 1)}
+    counts = {half: gain("readings_so_far", *span) for half, span in halves.items()}
+    delays = {half: gain("delay_so_far", *span).cast("double") for half, span in halves.items()}
+    means = {half: F.try_divide(delays[half], counts[half]) for half in halves}
     return (
         totals.where(F.col("mark").isNotNull())
         .groupBy("id")
         .agg(
-            up_to(0, "readings_so_far").alias("readings_before"),
-            up_to(1, "readings_so_far").alias("readings_after"),
-            mean_delay(0).alias("mean_delay_before_s"),
-            mean_delay(1).alias("mean_delay_after_s"),
+            *(count.alias(f"readings_{half}") for half, count in counts.items()),
+            *(mean.alias(f"mean_delay_{half}_s") for half, mean in means.items()),
         )
     )
 
@@ -162,7 +169,7 @@ def jam_parents(jams: DataFrame, homes: DataFrame, max_lag: timedelta = 10 * MIN
 
 
 def trace_congestion_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each jam back through earlier jams on nearby streets to the one that began the chain."""
+    """Trace each jam back through earlier jams on nearby streets to the first of the chain."""
     jams = current(JAM_HISTORY.read(spark, data_dir), *STREET, "pub_millis")
     homes = street_homes(located_incidents(spark, data_dir, *STREET))
     return chain_roots(jam_parents(jams, homes), locality=["city", "pub_millis"])

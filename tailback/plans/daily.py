@@ -83,7 +83,7 @@ def city_daily_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Build the daily table of incidents, accidents, jams and delay per city in arrival order."""
     report = DailyReport(spark, out_dir or new_folder(spark, "city_daily_report"))
     incidents, jams = INCIDENT_HISTORY.read(spark, data_dir), JAM_HISTORY.read(spark, data_dir)
-    for arrivals in arrival_ranges(stack([incidents, jams]), "obs_no").values():
+    for arrivals in arrival_ranges(stack([incidents, jams]), "obs_no"):
         report.add(incidents.where(arrivals), jams.where(arrivals))
     return report.read()
 

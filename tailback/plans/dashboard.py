@@ -7,7 +7,7 @@ last observation, unless they say otherwise.
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailback.functions.compare import all_of, present
@@ -38,7 +38,7 @@ def search(
     show: Sequence[str],
     limit: int,
 ) -> DataFrame:
-    """The newest current records with given values, part of a street name and a time of publication.
+    """The newest current records that match given values, part of a street name and a period.
 
     The street's case does not matter, and the end of ``published`` is excluded. The conditions are
     applied in the scan. Of the other rows only id and arrival number are read, to drop the matches
@@ -52,9 +52,8 @@ def search(
         & F.lower("street").contains(street_text.lower())
     )
     candidates = materialize(current(matching, *show, "pub_millis"))
-    last_arrivals = (
-        history.groupBy("id").agg(F.max("obs_no").alias("obs_no")).join(candidates, "id", "left_semi")
-    )
+    last_arrivals = history.groupBy("id").agg(F.max("obs_no").alias("obs_no"))
+    last_arrivals = last_arrivals.join(candidates, "id", "left_semi")
     hits = materialize(candidates.join(last_arrivals, ["id", "obs_no"], "left_semi"))
     newest_first = [F.desc("pub_millis"), F.asc("id")]
     hit_no = F.row_number().over(Window.orderBy(*newest_first)).alias("hit_no")
@@ -87,11 +86,15 @@ def break_down(incidents: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count("report_rating").alias("rating_count"),
         sum_or_zero("n_thumbs_up").alias("thumbs_up"),
     )
+
+    def mean(name: str) -> Column:
+        return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"mean_{name}")
+
     levels = finest.rollup(*by).agg(
         (len(by) - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("incidents").alias("incidents"),
-        F.try_divide(F.sum("reliability_sum"), F.sum("reliability_count")).alias("mean_reliability"),
-        F.try_divide(F.sum("rating_sum"), F.sum("rating_count")).alias("mean_rating"),
+        mean("reliability"),
+        mean("rating"),
         F.sum("thumbs_up").alias("thumbs_up"),
     )
     return levels.select("depth", *by, "incidents", "mean_reliability", "mean_rating", "thumbs_up")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tailback.feed.regions import tag_region
 from tailback.feed.snapshots import OK, explode_records, open_snapshots
-from tailback.functions.json import is_object, json_type, read_members
+from tailback.functions.json import is_object, member_types, read_members
 from tailback.functions.times import SECOND, micros, micros_between
+from tailback.operators.evaluation import spread
 from tailback.operators.ordered import SlicedWindow, max_before, previous
 from tailback.records import KINDS, RecordKind
 from tailback.sources.tables import REGIONS, SNAPSHOTS
@@ -46,21 +47,15 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``failed_polls`` tells a feed that answered badly from polls that were never saved.
     """
-    return find_feed_gaps(SNAPSHOTS.read(spark, data_dir), REGIONS.read(spark, data_dir))
+    return find_feed_gaps(spread(SNAPSHOTS.read(spark, data_dir)), REGIONS.read(spark, data_dir))
 
 
 def profile_feed_fields(snapshots: DataFrame) -> DataFrame:
     """Count the records that carry each field in each JSON type, and when they were fetched."""
-    members = F.transform(
-        F.map_entries(read_members(F.col("record"), "map<string,variant>")),
-        lambda member: F.struct(
-            member["key"].alias("field_name"), json_type(member["value"]).alias("json_type")
-        ),
-    )
     used = [f"{kind.name}.{field.feed_name}" for kind in KINDS for field in kind.fields]
     return (
         explode_records(open_snapshots(snapshots), KINDS, "fetched_at")
-        .select("kind", "fetched_at", F.inline(F.array_distinct(members)))
+        .select("kind", "fetched_at", F.inline(member_types(F.col("record"))))
         .groupBy("kind", "field_name", "json_type")
         .agg(
             F.count("*").alias("occurrences"),
@@ -73,7 +68,7 @@ def profile_feed_fields(snapshots: DataFrame) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the feed really sends, and which of them the producer uses."""
-    return profile_feed_fields(SNAPSHOTS.read(spark, data_dir))
+    return profile_feed_fields(spread(SNAPSHOTS.read(spark, data_dir)))
 
 
 def _record_ids(kind: RecordKind) -> Column:
@@ -122,4 +117,4 @@ def diff_snapshots(snapshots: DataFrame, max_pause: timedelta = 4 * POLL_PAUSE)
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents and jams that appeared or cleared between polls at most a minute apart."""
-    return diff_snapshots(SNAPSHOTS.read(spark, data_dir))
+    return diff_snapshots(spread(SNAPSHOTS.read(spark, data_dir)))

@@ -12,6 +12,7 @@ from tailback.operators.joins import stack
 from tailback.operators.latest import observations
 from tailback.operators.ordered import SlicedWindow, max_before
 from tailback.records import AXES, KINDS, RecordKind, flatten_coords
+from tailback.session import concurrently
 from tailback.sinks.files import replace_partitions
 from tailback.sources.tables import HISTORY
 from tailback.workspace import new_folder
@@ -50,10 +51,11 @@ def compact(history: DataFrame, kind: RecordKind, path: str) -> DataFrame:
 def compact_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite both histories into daily folders, without doubled rows and blank ones."""
     out_dir = out_dir or new_folder(spark, "compact_history")
-    return stack(
-        compact(HISTORY[kind].read(spark, data_dir), kind, f"{out_dir}/kind={kind.name}")
-        for kind in KINDS
-    )
+
+    def compact_kind(kind: RecordKind) -> DataFrame:
+        return compact(HISTORY[kind].read(spark, data_dir), kind, f"{out_dir}/kind={kind.name}")
+
+    return stack(concurrently(spark, compact_kind, KINDS))
 
 
 def count_late_rows(arrivals: DataFrame, wait_minutes: Sequence[int] = WAIT_MINUTES) -> DataFrame:

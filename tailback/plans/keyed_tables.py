@@ -11,6 +11,7 @@ from tailback.functions.times import epoch_millis
 from tailback.operators.joins import stack
 from tailback.operators.latest import current, per_record
 from tailback.records import INCIDENT, JAM, KINDS, RecordKind, coords_to_map, flatten_coords
+from tailback.session import concurrently
 from tailback.sinks.keyed_table import KeyedTable
 from tailback.sinks.stores import ensure_tables, open_stores, restore
 from tailback.sources.replay import arrival_ranges
@@ -97,8 +98,8 @@ def merge_jams_by_update_time(
     stored, history = STORED[JAM].read(spark, data_dir), JAM_HISTORY.read(spark, data_dir)
     table = revision_table(spark, f"{out_dir}/jams")
     restore(table, stored)
-    for name, arrivals in arrival_ranges(history, "obs_no").items():
-        table.write(history.where(arrivals & F.col("id").isNotNull()), name)
+    for arrivals in arrival_ranges(history, "obs_no"):
+        table.write(history.where(arrivals & F.col("id").isNotNull()))
 
     record = F.struct(*JAM.columns)
     outcome = (
@@ -172,8 +173,8 @@ def expire_keyed_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     The feed never announces that a record has ended, so the keyed tables would only ever grow.
     """
     out_dir = out_dir or new_folder(spark, "expire_keyed_rows")
-    reports = []
-    for kind in KINDS:
+
+    def expire_kind(kind: RecordKind) -> DataFrame:
         tables = {
             place: KeyedTable(spark, f"{out_dir}/{kind.topic}/{place}", kind.stored_schema)
             for place in ("live", "archive")
@@ -186,5 +187,7 @@ def expire_keyed_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
             table.read().withColumns({"kind": F.lit(kind.name), "held_in": F.lit(place)})
             for place, table in tables.items()
         )
-        reports.append(with_last_activity(held, sightings))
-    return stack(reports).select("kind", "id", "last_active_millis", "held_in")
+        return with_last_activity(held, sightings)
+
+    rows = stack(concurrently(spark, expire_kind, KINDS))
+    return rows.select("kind", "id", "last_active_millis", "held_in")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tailback.functions.numbers import floor_div, unless_negative
 from tailback.functions.times import MINUTE, micros, micros_between
-from tailback.operators.latest import last_values, observations, per_record
+from tailback.operators.latest import last_values, per_record
 from tailback.operators.ordered import (
     SlicedWindow,
     following,
@@ -27,8 +27,9 @@ READINGS = ("severity", "speed_kmh", "length_m", "delay_s")
 
 def _sightings(history: DataFrame, *columns: str) -> tuple[DataFrame, SlicedWindow]:
     """Each record's distinct observations, and the window that puts them in order of time."""
-    rows = observations(history.where(F.col("id").isNotNull()), "id", "observed_at", *columns)
-    return rows, SlicedWindow(history, ["id"], ["observed_at", "obs_no"])
+    rows = history.where(F.col("id").isNotNull()).select("id", "observed_at", "obs_no", *columns)
+    in_time = SlicedWindow(rows, ["id"], ["observed_at", "obs_no"])
+    return in_time.distinct(rows), in_time
 
 
 def condense_versions(history: DataFrame) -> DataFrame:

@@ -54,9 +54,7 @@ def tile_pyramid(incidents: DataFrame, max_zoom: int = 14) -> DataFrame:
         .groupBy(*mercator_tile(max_zoom))
         .agg(F.count("*").alias("incidents"), *(F.sum(axis).alias(axis) for axis in AXES))
     )
-    tile = [
-        F.expr(f"shiftright({name}, {max_zoom} - zoom)").alias(name) for name in ("tile_x", "tile_y")
-    ]
+    tile = [F.expr(f"shiftright(tile_{axis}, {max_zoom} - zoom) AS tile_{axis}") for axis in "xy"]
     total = F.sum("incidents")
     return (
         finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
@@ -94,7 +92,7 @@ def incidents_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_positions(incidents: DataFrame) -> DataFrame:
-    """The median position of the incidents on each street, and, under a null street, in each city."""
+    """The median position of each street's incidents and, under a null street, of each city's."""
     readings = (
         incidents.where(is_placed() & F.col("city").isNotNull())
         .withColumn("street", F.explode(F.array_distinct(F.array("street", F.lit(None)))))

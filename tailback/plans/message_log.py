@@ -1,9 +1,12 @@
 """Work on the stored message log: replay it, refill it and check its health."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.feed.messages import (
+    MESSAGE_SCHEMA,
     decode_messages,
     encode_stored_records,
     faulty_messages,
@@ -15,31 +18,42 @@ from tailback.functions.numbers import sum_or_zero
 from tailback.functions.times import hour_start
 from tailback.operators.joins import stack
 from tailback.operators.ordered import SlicedWindow, previous
-from tailback.records import INCIDENT, JAM, KINDS, flatten_coords
+from tailback.records import INCIDENT, JAM, KINDS, RecordKind, flatten_coords
 from tailback.sinks.append_log import AppendLog
 from tailback.sinks.files import replace_partitions
-from tailback.sinks.stores import open_stores
 from tailback.sources.replay import arrival_ranges
 from tailback.sources.tables import MESSAGES, STORED
 from tailback.workspace import new_folder
 
 
+def pending_batches(
+    messages: DataFrame, kind: RecordKind, loaded: DataFrame
+) -> dict[str, DataFrame]:
+    """Named batches of parsed records, by ranges of offsets, for the messages not yet loaded."""
+    on_topic = route_topic(messages, kind)
+    pending = on_topic.join(loaded, ["msg_partition", "msg_offset"], "left_anti")
+    records, load = parse_messages(pending, kind), uuid.uuid4().hex
+    return {
+        f"{load}-{number}": records.where(offsets)
+        for number, offsets in enumerate(arrival_ranges(pending, "msg_offset"))
+    }
+
+
 def append_incident_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the incidents topic into a history by ranges of offsets, one typed row per message.
+    """Load the incidents topic into a history in batches, one typed row per message.
 
-    Batches are named after their range, so a load can be repeated after a crash. The job ends the
-    way such a repeat begins, by offering the last batch again, which the history passes over.
+    Another run adds only what the history lacks. The last batch is delivered twice, as it would be
+    after a lost acknowledgement, and the history takes it once.
     """
     out_dir = out_dir or new_folder(spark, "append_incident_history")
-    history = open_stores(spark, out_dir, INCIDENT).history
-    messages = route_topic(MESSAGES.read(spark, data_dir), INCIDENT)
-    records = parse_messages(messages, INCIDENT)
-    batches = list(arrival_ranges(messages, "msg_offset").items())
-    for name, offsets in batches + batches[-1:]:
-        history.write(records.where(offsets), name)
-    return flatten_coords(history.read().select("msg_partition", "msg_offset", *INCIDENT.columns))
+    schema = f"msg_partition bigint, msg_offset bigint, {INCIDENT.schema}"
+    history = AppendLog(spark, f"{out_dir}/history", schema)
+    batches = [*pending_batches(MESSAGES.read(spark, data_dir), INCIDENT, history.read()).items()]
+    for name, records in batches + batches[-1:]:
+        history.write(records, name)
+    return flatten_coords(history.read())
 
 
 def with_exact_speed(jams: DataFrame) -> DataFrame:
@@ -77,8 +91,7 @@ def republish_keyed_tables(
 ) -> DataFrame:
     """Fill new topics with one message per row of the keyed tables, and return those messages."""
     out_dir = out_dir or new_folder(spark, "republish_keyed_tables")
-    schema = "topic string, msg_key binary, msg_value binary"
-    topics = {kind: AppendLog(spark, f"{out_dir}/topics/{kind.topic}", schema) for kind in KINDS}
+    topics = {kind: AppendLog(spark, f"{out_dir}/{kind.topic}", MESSAGE_SCHEMA) for kind in KINDS}
     for kind, topic in topics.items():
         topic.write(encode_stored_records(STORED[kind].read(spark, data_dir), kind), "republished")
     return decode_messages(stack(topic.read() for topic in topics.values()))
@@ -137,5 +150,5 @@ def measure_throughput(messages: DataFrame) -> DataFrame:
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, bytes and keys per topic and hour, and how much merely repeats unchanged records."""
+    """Messages, bytes and keys per topic and hour, and how many merely repeat a record."""
     return measure_throughput(MESSAGES.read(spark, data_dir))

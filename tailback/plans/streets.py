@@ -83,9 +83,10 @@ def delay_outliers(history: DataFrame, min_jams: int = 5, deviations: float = 5)
         .select("id", *STREET, peak)
     )
     counts = value_counts(jams, STREET, "peak_delay_s")
-    medians = weighted_median(counts, STREET, "peak_delay_s", "median_s", F.sum("weight").alias("n"))
+    street_jams = F.sum("weight").alias("jams")
+    medians = weighted_median(counts, STREET, "peak_delay_s", "median_s", street_jams)
     excess = peak - F.col("median_s")
-    distances = lookup(counts, medians.where(F.col("n") >= min_jams), STREET, "inner")
+    distances = lookup(counts, medians.where(F.col("jams") >= min_jams), STREET, "inner")
     distances = materialize(distances.withColumn("distance", F.abs(excess)))
     norms = weighted_median(
         distances, STREET, "distance", "mad_s", F.max("median_s").alias("median_s")
@@ -139,7 +140,7 @@ def usual_spellings(sightings: DataFrame) -> DataFrame:
 
 
 def unify_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual spelling of each street, so that case, spacing and accents stop splitting counts."""
+    """Each street's usual spelling, so that case, spacing and accents stop splitting counts."""
     return usual_spellings(
         stack(observations(HISTORY[kind].read(spark, data_dir), *STREET) for kind in KINDS)
     )

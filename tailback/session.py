@@ -1,9 +1,10 @@
-"""Spark session defaults and temporary settings."""
+"""Spark session defaults, temporary settings and concurrent work."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -18,9 +19,9 @@ DEFAULTS = {
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Jobs give the same results in any other session, whatever its time zone."""
-    conf = SparkConf().setAll(list({**DEFAULTS, **(overrides or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """The active session, or a new one. No job's result depends on these defaults."""
+    builder = SparkSession.builder.config(map={**DEFAULTS, **(overrides or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 @contextmanager
@@ -37,3 +38,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list:
+    """``work(item)`` for all items at once, so that independent Spark jobs share the cluster."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]

@@ -14,13 +14,14 @@ class AppendLog:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._schema = schema
+        self._columns = StructType.fromDDL(schema).names
         self._folder = Folder(spark, path).create()
 
     def write(self, rows: DataFrame, batch: str) -> None:
         """Append the rows, unless a batch of that name is there already."""
         name = f"batch-{batch}"
         if not (self._folder / name).exists():
-            publish_folder(rows.select(*StructType.fromDDL(self._schema).names), self._folder, name)
+            publish_folder(rows.select(*self._columns).write, self._folder, name)
 
     def read(self) -> DataFrame:
         reader = self._spark.read.schema(self._schema)

@@ -4,13 +4,15 @@ Each needs its connector on the class path. Further connection settings, such as
 come from the Spark configuration in the way the connector documents.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tailback.records import RecordKind
+from tailback.sinks.stores import FEED_POSITION, POSITION
 
 
 @dataclass(frozen=True)
@@ -26,22 +28,27 @@ class ConnectorSink:
 
 
 def kafka_topic(servers: str, kind: RecordKind) -> ConnectorSink:
-    """A topic for the producer. Delivery is at least once: a retried batch is sent again."""
-    return ConnectorSink(
-        "kafka",
-        {"kafka.bootstrap.servers": servers, "topic": kind.topic},
-        lambda messages: messages.selectExpr("msg_key AS key", "msg_value AS value"),
-    )
+    """A topic for the producer. Delivery is at least once: a retried batch is sent again.
+
+    The broker numbers messages as they come and keeps each key in one partition. So each key is
+    sent by one task, in the order in which its records were fetched.
+    """
+
+    def shape(messages: DataFrame) -> DataFrame:
+        fetched = StructType.fromDDL(FEED_POSITION).names
+        in_order = messages.repartition("msg_key").sortWithinPartitions(*fetched)
+        return in_order.selectExpr("msg_key AS key", "msg_value AS value")
+
+    return ConnectorSink("kafka", {"kafka.bootstrap.servers": servers, "topic": kind.topic}, shape)
 
 
-def elasticsearch_history(
-    nodes: str, index: str, kind: RecordKind, position: Sequence[str]
-) -> ConnectorSink:
+def elasticsearch_history(nodes: str, index: str, kind: RecordKind) -> ConnectorSink:
     """A history index. The message's position is the document id, so a retry doubles nothing."""
 
     def shape(records: DataFrame) -> DataFrame:
+        position = F.to_json(F.struct(*StructType.fromDDL(POSITION).names), {"timeZone": "UTC"})
         fields = [F.col(field.column).alias(field.message_name) for field in kind.fields]
-        return records.select(F.to_json(F.struct(*position)).alias("position"), *fields)
+        return records.select(position.alias("position"), *fields)
 
     options = {"es.nodes": nodes, "es.resource": index, "es.mapping.id": "position"}
     return ConnectorSink("org.elasticsearch.spark.sql", options, shape)
@@ -51,7 +58,7 @@ def cassandra_table(keyspace: str, kind: RecordKind) -> ConnectorSink:
     """A keyed table with lower-case message names as columns, which is how CQL folds them.
 
     The message's offset is the write time, so the latest message wins in whichever order the
-    tasks reach the store.
+    tasks reach the store. It therefore needs messages that a broker has numbered.
     """
 
     def shape(records: DataFrame) -> DataFrame:

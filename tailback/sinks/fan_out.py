@@ -70,7 +70,7 @@ def _attempt(delivery: Delivery, batch: str, attempt: int) -> Outcome:
     try:
         delivery.sink.write(delivery.rows, batch)
     except Exception as error:
-        logger.warning("batch %s: %s failed on attempt %d: %s", batch, delivery.store, attempt, error)
+        logger.warning("batch %s: %s failed on try %d: %s", batch, delivery.store, attempt, error)
         return Outcome(batch, delivery.store, attempt, 0, f"{type(error).__name__}: {error}")
     delivered = delivery.rows.count()
     logger.info("batch %s: %d rows delivered to %s", batch, delivered, delivery.store)

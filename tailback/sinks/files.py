@@ -1,16 +1,13 @@
 """Two ways to write Parquet: a new folder that appears whole, and partitions replaced in place."""
 
 import uuid
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tailback.folders import Folder
 
 
-def publish_folder(
-    rows: DataFrame, parent: Folder, name: str, partition_by: Sequence[str] = ()
-) -> None:
+def publish_folder(writer: DataFrameWriter, parent: Folder, name: str) -> None:
     """Write rows to a new subfolder that readers see completely or not at all.
 
     The files go to a hidden folder, which is then renamed. Like Spark's streaming checkpoints,
@@ -18,7 +15,7 @@ def publish_folder(
     """
     pending = parent / f"_pending-{uuid.uuid4().hex}"
     try:
-        rows.write.partitionBy(*partition_by).parquet(pending.path)
+        writer.parquet(pending.path)
         pending.move_to(parent / name)
     except Exception:
         pending.remove()

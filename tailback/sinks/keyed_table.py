@@ -40,9 +40,9 @@ class KeyedTable:
         self._folder = Folder(spark, path).create()
         self._written: list[str] = []
 
-    def is_new(self) -> bool:
-        """Whether nothing has ever been written."""
-        return not self._folder.names()
+    def is_empty(self) -> bool:
+        parts = self._live_parts()
+        return not parts or self._scan(parts).isEmpty()
 
     def holds(self, batch: str) -> bool:
         """Whether a batch of that name was written; always known for the latest batch."""
@@ -51,8 +51,7 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table, or its rows that agree with a row of ``matching``, a frame of key columns."""
         parts = self._live_parts()
-        paths = [f"{self._folder.path}/{name}" for name in parts] or [self._folder.path]
-        rows = self._spark.read.schema(f"{self.schema}, part_no bigint").parquet(*paths)
+        rows = self._scan(parts)
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(parts) > 1:
@@ -86,6 +85,10 @@ class KeyedTable:
             self.replace(self.read())
         return f"{self._folder.path}/{self._live_parts()[0]}"
 
+    def _scan(self, parts: list[str]) -> DataFrame:
+        paths = [f"{self._folder.path}/{name}" for name in parts] or [self._folder.path]
+        return self._spark.read.schema(f"{self.schema}, part_no bigint").parquet(*paths)
+
     def _live_parts(self) -> list[str]:
         names = self._folder.names()
         snapshots = [name for name in names if name.split("-")[1] == _SNAPSHOT]
@@ -95,5 +98,6 @@ class KeyedTable:
         names = self._folder.names()
         number = int(names[-1].split("-")[0]) + 1 if names else 1
         name = f"{number:010d}-{role}-{batch}"
-        publish_folder(rows.withColumn("part_no", F.lit(number).cast("bigint")), self._folder, name)
+        numbered = rows.withColumn("part_no", F.lit(number).cast("bigint"))
+        publish_folder(numbered.write, self._folder, name)
         self._written.append(name)

@@ -12,10 +12,10 @@ from tailback.sinks.append_log import AppendLog
 from tailback.sinks.fan_out import OutcomeLog
 from tailback.sinks.keyed_table import KeyedTable
 
-# Columns that order the messages of a topic, most significant first. A broker numbers messages;
-# messages made straight from an archive are ordered by where their record was found.
-LOG_POSITION = "msg_offset bigint, msg_partition bigint"
+# The columns that order the messages of a topic, most significant first. A broker numbers its
+# messages. Those made straight from an archive are ordered by where their record was found.
 FEED_POSITION = "fetched_at timestamp, snapshot_id bigint, item_index int"
+POSITION = f"msg_offset bigint, msg_partition bigint, {FEED_POSITION}"
 
 
 @dataclass(frozen=True)
@@ -28,33 +28,32 @@ class FlowStores:
     outcomes: OutcomeLog
 
 
-def open_stores(
-    spark: SparkSession, root: str, kind: RecordKind, position: str = LOG_POSITION
-) -> FlowStores:
+def open_stores(spark: SparkSession, root: str, kind: RecordKind) -> FlowStores:
     """Open the stores of one kind under a root folder, creating those that are missing."""
     folder = f"{root}/{kind.topic}"
-    order = StructType.fromDDL(position).names
+    keyed_schema, order = f"{kind.stored_schema}, {POSITION}", StructType.fromDDL(POSITION).names
     raw_message = "reason string, msg_key binary, msg_value binary"
     return FlowStores(
-        history=AppendLog(spark, f"{folder}/history", f"{position}, {kind.schema}"),
-        keyed=KeyedTable(spark, f"{folder}/keyed", f"{kind.stored_schema}, {position}", order=order),
-        rejects=AppendLog(spark, f"{folder}/rejects", f"{position}, {raw_message}"),
+        history=AppendLog(spark, f"{folder}/history", f"{POSITION}, {kind.schema}"),
+        keyed=KeyedTable(spark, f"{folder}/keyed", keyed_schema, order=order),
+        rejects=AppendLog(spark, f"{folder}/rejects", f"{POSITION}, {raw_message}"),
         outcomes=OutcomeLog(spark, f"{folder}/outcomes"),
     )
 
 
+def with_columns_of(rows: DataFrame, schema: str) -> DataFrame:
+    """Add as nulls the columns of a schema that the rows lack."""
+    lacking = (field for field in StructType.fromDDL(schema) if field.name not in rows.columns)
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
+
+
 def restore(table: KeyedTable, saved: DataFrame) -> None:
-    """Start a new keyed table from saved rows; a table that is in use is left alone.
+    """Fill an empty keyed table with saved rows; a table that has rows is left alone.
 
     Order columns that the saved rows lack are null, so any later write beats them.
     """
-    if table.is_new():
-        lacking = {
-            field.name: F.lit(None).cast(field.dataType)
-            for field in StructType.fromDDL(table.schema)
-            if field.name not in saved.columns
-        }
-        table.replace(saved.withColumns(lacking))
+    if table.is_empty():
+        table.replace(with_columns_of(saved, table.schema))
 
 
 def _quoted(text: str) -> str:

@@ -10,33 +10,29 @@ from pyspark.sql import functions as F
 from tailback.folders import Folder
 from tailback.functions.numbers import count_at_most
 from tailback.sinks.files import publish_folder
-from tailback.sources.streams import BATCH_MESSAGES_PER_CORE
 
 MIN_PIECES = 3
-ROWS_PER_CORE = 20 * BATCH_MESSAGES_PER_CORE
+MIN_FILE_ROWS = 20_000
+ROWS_PER_CORE = 5_000_000
 
 
-def _ranges(rows: DataFrame, order: str, min_pieces: int) -> list[tuple[int, int]]:
-    """Inclusive ranges of a bigint column with about equally many rows; more for a large table."""
+def _cut_points(rows: DataFrame, total: int, order: str, min_pieces: int) -> list[int]:
+    """Values of a bigint column that cut the rows into even pieces; more for a larger table."""
     piece_rows = ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    total = rows.count()
-    if not total:
-        return []
     pieces = max(min_pieces, math.ceil(total / piece_rows), 2)
     shares = [piece / pieces for piece in range(1, pieces)]
-    least, greatest, cuts = rows.agg(
-        F.min(order), F.max(order), F.percentile_approx(order, shares, 20 * pieces)
-    ).first()
-    starts = sorted({least, *(cut for cut in cuts if least < cut <= greatest)})
-    return [(start, after - 1) for start, after in pairwise([*starts, greatest + 1])]
+    cuts = rows.agg(F.percentile_approx(order, shares, 20 * pieces)).first()[0]
+    return sorted(set(cuts or []))
 
 
-def arrival_ranges(rows: DataFrame, order: str, min_pieces: int = MIN_PIECES) -> dict[str, Column]:
-    """Conditions that pick consecutive ranges of ``order``, under names made of their bounds."""
-    return {
-        f"{first}_{last}": F.col(order).between(first, last)
-        for first, last in _ranges(rows, order, min_pieces)
-    }
+def arrival_ranges(rows: DataFrame, order: str, min_pieces: int = MIN_PIECES) -> list[Column]:
+    """Conditions that pick consecutive ranges of ``order`` and together cover every row."""
+    cuts = _cut_points(rows, rows.count(), order, min_pieces)
+    if not cuts:
+        return []
+    position = F.col(order)
+    inner = [(position >= low) & (position < high) for low, high in pairwise(cuts)]
+    return [position < cuts[0], *inner, position >= cuts[-1]]
 
 
 def replay(
@@ -53,10 +49,14 @@ def replay(
     folder = Folder(spark, path)
     waiting, arrived = folder / "waiting", (folder / "arrived").create()
     if not waiting.exists():
-        starts = [first for first, _ in _ranges(rows, order, min_pieces)]
-        piece = count_at_most(F.lit(starts).cast("array<bigint>"), len(starts), F.col(order))
+        total = rows.count()
+        cuts = _cut_points(rows, total, order, min_pieces)
+        piece = count_at_most(F.lit(cuts).cast("array<bigint>"), len(cuts), F.col(order))
         pieces = rows.withColumn("piece", F.lpad(piece.cast("string"), 6, "0"))
-        publish_folder(pieces, folder, "waiting", partition_by=["piece"])
+        # Every piece gets enough files to keep all cores busy.
+        files = (len(cuts) + 1) * spark.sparkContext.defaultParallelism
+        writer = pieces.write.option("maxRecordsPerFile", max(total // files, MIN_FILE_ROWS))
+        publish_folder(writer.partitionBy("piece"), folder, "waiting")
 
     stream = spark.readStream.schema(rows.schema).parquet(arrived.path, recursiveFileLookup=True)
     names = waiting.names()

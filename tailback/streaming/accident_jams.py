@@ -68,13 +68,14 @@ class AccidentJams(LiveView):
 
         # A jam sighting can match accident sightings in its own slot and in the one before.
         touched = batch.selectExpr(*STREET, "explode(array(slot - 1, slot)) AS slot")
-        affected = self._in_buckets(accidents, touched).select("id")
+        ids = self._in_buckets(accidents, touched).select("id").distinct()
+        affected = lookup(accidents, ids, ["id"], "left_semi")
         with ExitStack() as caches:
 
             def keep(rows: DataFrame) -> DataFrame:
                 return caches.enter_context(cached(rows))
 
-            periods = keep(self._periods(accidents.join(affected, "id", "left_semi"), accidents))
+            periods = keep(self._periods(affected, accidents))
             nearby = keep(self._with_previous(self._in_buckets(jams, self._by_slot(periods)), jams))
             self._accidents.write(self._summarize(periods, nearby, keep), name)
 
@@ -90,10 +91,10 @@ class AccidentJams(LiveView):
 
     @staticmethod
     def _in_buckets(stored: DataFrame, buckets: DataFrame) -> DataFrame:
-        """The stored sightings on given streets in given slots; files of other times are skipped."""
+        """The stored sightings of given streets and slots; files of other times are skipped."""
         first, last = buckets.agg(F.min("slot"), F.max("slot")).first()
         in_range = stored.where(F.col("slot").between(F.lit(first), F.lit(last)))
-        return in_range.join(buckets.select(*_BUCKET).distinct(), _BUCKET, "left_semi")
+        return lookup(in_range, buckets.select(*_BUCKET).distinct(), _BUCKET, "left_semi")
 
     def _periods(self, accidents: DataFrame, like: DataFrame) -> DataFrame:
         """The disjoint periods in which a jam on a street matches each accident."""
@@ -109,7 +110,8 @@ class AccidentJams(LiveView):
     @staticmethod
     def _with_previous(jams: DataFrame, like: DataFrame) -> DataFrame:
         """Each sighting of a jam, with the time of the jam's sighting before on the same street."""
-        sightings = jams.groupBy("id", *_BUCKET, "observed_at").agg(F.max("severity").alias("severity"))
+        worst = F.max("severity").alias("severity")
+        sightings = jams.groupBy("id", *_BUCKET, "observed_at").agg(worst)
         in_time = SlicedWindow(like, ["id", *STREET], ["observed_at"])
         return in_time.apply(sightings, previous_at=previous("observed_at"))
 

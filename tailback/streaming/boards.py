@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailback.functions.compare import present
-from tailback.operators.joins import stack
 from tailback.operators.latest import latest_by
 from tailback.records import STREET
 from tailback.sinks.keyed_table import KeyedTable
@@ -33,10 +32,10 @@ class CityBoard(LiveView):
         )
 
     def update(self, batch: DataFrame, name: str) -> None:
-        known = self._jams.read(matching=batch.select("id")).select("id", F.struct("*").alias("old"))
+        known = self._jams.read(matching=batch.select("id"))
         revised = (
             latest_by(batch, ["id"], ["obs_no"])
-            .join(known, "id", "left")
+            .join(known.select("id", F.struct("*").alias("old")), "id", "left")
             .where("old IS NULL OR old.obs_no < obs_no")
         )
         with cached(revised):
@@ -101,7 +100,8 @@ class BusiestStreets(LiveView):
         everything = Window.partitionBy()
         overflow = F.when(F.count("*").over(everything) == places, F.min(estimate).over(everything))
         lowered = F.when(is_total, estimate).otherwise(estimate - F.coalesce(overflow, F.lit(0)))
-        self._summary.replace(leaders.withColumn("estimated_rows", lowered).where(estimate > 0), name)
+        summary = leaders.withColumn("estimated_rows", lowered).where(estimate > 0)
+        self._summary.replace(summary, name)
 
     def read(self) -> DataFrame:
         summary = self._summary.read()

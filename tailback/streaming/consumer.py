@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.feed.messages import parse_messages, route_topic
+from tailback.operators.evaluation import spread
 from tailback.operators.joins import stack
 from tailback.records import INCIDENT, JAM, KINDS, RecordKind, coords_to_map, flatten_coords
 from tailback.sinks.fan_out import Delivery, RetryPolicy, fan_out
-from tailback.sinks.stores import FEED_POSITION, FlowStores, open_stores, restore
+from tailback.sinks.stores import POSITION, FlowStores, open_stores, restore, with_columns_of
 from tailback.sources.tables import MESSAGES, SNAPSHOTS, STORED
 from tailback.streaming.producer import Producer, open_topics
 from tailback.streaming.runner import start, supervise
@@ -23,8 +24,11 @@ from tailback.workspace import cached, new_folder
 MessageSource = Callable[[RecordKind], DataFrame]
 
 
-def store_batch(stores: FlowStores, policy: RetryPolicy, parsed: DataFrame, batch: str) -> None:
-    """Write parsed messages to the history, and each to either the keyed table or the rejects."""
+def store_batch(
+    kind: RecordKind, stores: FlowStores, policy: RetryPolicy, messages: DataFrame, batch: str
+) -> None:
+    """Parse messages once, and write each to the history and to the keyed table or the rejects."""
+    parsed = with_columns_of(parse_messages(spread(messages), kind), POSITION)
     rejected = F.col("reason").isNotNull()
     raw = {name: F.when(rejected, F.col(name)) for name in ("msg_key", "msg_value")}
     with cached(parsed.withColumns(raw)) as records:
@@ -51,8 +55,8 @@ def consume(
     """
     supervise(
         start(
-            parse_messages(route_topic(source(kind), kind), kind),
-            partial(store_batch, kind_stores, policy),
+            route_topic(source(kind), kind),
+            partial(store_batch, kind, kind_stores, policy),
             f"{checkpoint_dir}/{kind.topic}",
             every,
         )
@@ -132,7 +136,7 @@ def feed_to_city_counts(
     """Run the whole system, from raw responses through topics and stores to counts per city."""
     out_dir = out_dir or new_folder(spark, "feed_to_city_counts")
     topics = open_topics(spark, f"{out_dir}/topics")
-    stores = {kind: open_stores(spark, f"{out_dir}/stores", kind, FEED_POSITION) for kind in KINDS}
+    stores = {kind: open_stores(spark, f"{out_dir}/stores", kind) for kind in KINDS}
     Producer(spark, f"{out_dir}/producer", topics).follow(SNAPSHOTS.stream(spark, data_dir))
     consume(lambda kind: topics[kind].stream(), stores, f"{out_dir}/checkpoints")
     return count_by_city(stores)

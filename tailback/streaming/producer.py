@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.feed.messages import decode_messages, encode_feed_records
+from tailback.feed.messages import MESSAGE_SCHEMA, decode_messages, encode_feed_records
 from tailback.feed.regions import UNKNOWN_REGION, tag_region
 from tailback.feed.snapshots import OK, open_snapshots
+from tailback.operators.evaluation import spread
 from tailback.operators.joins import stack
 from tailback.records import KINDS, RecordKind
 from tailback.sinks.append_log import AppendLog
@@ -19,7 +20,7 @@ from tailback.sources.tables import REGIONS, SNAPSHOTS
 from tailback.streaming.runner import start, supervise
 from tailback.workspace import cached, new_folder
 
-TOPIC_SCHEMA = f"{FEED_POSITION}, region_name string, topic string, msg_key binary, msg_value binary"
+TOPIC_SCHEMA = f"{FEED_POSITION}, region_name string, {MESSAGE_SCHEMA}"
 RECEIPT_SCHEMA = f"{SNAPSHOTS.schema}, region_name string, status string"
 
 
@@ -47,11 +48,12 @@ class Producer:
         self.outcomes = OutcomeLog(self.spark, f"{self.path}/outcomes")
 
     def follow(self, snapshots: DataFrame, every: str | None = None) -> None:
-        """Publish the responses of a stream beyond the saved progress; with ``every``, keep going."""
+        """Publish a stream's responses beyond the saved progress; with ``every``, keep going."""
         supervise([start(snapshots, self.publish, f"{self.path}/checkpoint", every)])
 
     def publish(self, snapshots: DataFrame, batch: str) -> None:
         """Publish one batch of responses and report how many messages each topic got."""
+        snapshots = spread(snapshots)
         if self.regions is None:
             tagged = snapshots.withColumn("region_name", F.lit(UNKNOWN_REGION))
         else:

@@ -19,13 +19,14 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _POLL_SECONDS = 0.05
 
 
-def _stream_defaults(spark: SparkSession, large_state: bool) -> dict[str, str]:
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
     """Settings that a stream keeps for life, where the session has not chosen them."""
-    defaults = dict(_STATE_ON_DISK) if large_state else {}
+    defaults = dict(_STATE_ON_DISK)
     if spark.sparkContext.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
@@ -37,7 +38,6 @@ def start(
     checkpoint_dir: str,
     every: str | None = None,
     mode: str = "append",
-    large_state: bool = False,
 ) -> StreamingQuery:
     """Pass each micro-batch to ``handle`` under a name that it keeps if it is delivered again.
 
@@ -56,7 +56,7 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(deliver).trigger(**trigger)
-    with settings(spark, _stream_defaults(spark, large_state)):
+    with settings(spark, _stream_defaults(spark)):
         return writer.start(checkpointLocation=checkpoint_dir)
 
 
@@ -75,7 +75,8 @@ class LiveView(ABC):
     """A stored result that a stream keeps up to date. Results and progress share one folder."""
 
     mode = "append"
-    large_state = False
+    # Whether ``prepare`` uses Spark's stateful operators.
+    stateful = False
 
     def __init__(self, path: str):
         self._checkpoint_dir = f"{path}/checkpoint"
@@ -86,7 +87,7 @@ class LiveView(ABC):
 
     @abstractmethod
     def update(self, batch: DataFrame, name: str) -> None:
-        """Apply a batch that has rows. Applying it again must change nothing."""
+        """Apply a batch. Applying it again must change nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -95,11 +96,14 @@ class LiveView(ABC):
     def follow(self, stream: DataFrame, every: str | None = None) -> Self:
         """Take in what the stream holds beyond the saved progress; with ``every``, keep going."""
         rows = self.prepare(stream)
-        supervise([start(rows, self._apply, self._checkpoint_dir, every, self.mode, self.large_state)])
+        supervise([start(rows, self._apply, self._checkpoint_dir, every, self.mode)])
         return self
 
     def _apply(self, batch: DataFrame, name: str) -> None:
-        # Counting also runs the whole batch, which Spark needs in order to save operator state.
+        if not self.stateful:
+            self.update(batch, name)
+            return
+        # To save their state, stateful operators must run in full even if a store skips the batch.
         with cached(batch):
             if batch.count():
                 self.update(batch, name)

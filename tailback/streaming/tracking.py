@@ -34,12 +34,11 @@ def continue_from_state(batch: DataFrame, state: KeyedTable, **folds: Fold) -> D
     Returns those rows, marked ``is_state``, and one copy of each row that arrived after them.
     """
     known = state.read(matching=batch.select("id")).withColumn("is_state", F.lit(True))
-    arrivals = batch.dropDuplicates(["obs_no"]).withColumn("is_state", F.lit(False))
+    by_arrival = SlicedWindow(batch, ["id"], ["obs_no"])
+    rows = by_arrival.distinct(stack([known, batch.withColumn("is_state", F.lit(False))]))
     known_up_to = overall_max(F.when(F.col("is_state"), F.col("obs_no")))
-    return (
-        SlicedWindow(batch, ["id"], ["obs_no"])
-        .apply(stack([known, arrivals]), known_up_to=known_up_to, **folds)
-        .where("is_state OR known_up_to IS NULL OR obs_no > known_up_to")
+    return by_arrival.apply(rows, known_up_to=known_up_to, **folds).where(
+        "is_state OR known_up_to IS NULL OR obs_no > known_up_to"
     )
 
 
@@ -158,7 +157,7 @@ class ClearedIncidents(LiveView):
     spell that is absorbed into an earlier one is overwritten with zero observations.
     """
 
-    large_state = True
+    stateful = True
 
     def __init__(self, spark: SparkSession, path: str, silence: timedelta = 15 * MINUTE):
         super().__init__(path)
@@ -171,16 +170,29 @@ class ClearedIncidents(LiveView):
         self._clock = KeyedTable(spark, f"{path}/clock", "now timestamp", key=[], order=["now"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("obs_no", "observed_at", "id", "n_thumbs_up").dropDuplicates(["obs_no"])
+        sightings = stream.select("obs_no", "observed_at", "id", "n_thumbs_up")
+        return sightings.dropDuplicates(["obs_no"])
 
     def update(self, batch: DataFrame, name: str) -> None:
+        known = self._spells.read(matching=batch.select("id")).where("observations > 0")
+        emptied = known.select("id", "first_seen", F.lit(0).alias("observations"))
+        spells = stack([self._merge(known, batch.dropna(subset="id")), emptied])
+        self._spells.write(latest_by(spells, self._spells.key, ["observations"]), name)
+        self._clock.write(batch.selectExpr("max(observed_at) AS now"), name)
+
+    def read(self) -> DataFrame:
+        quiet_for = micros_between("last_seen", self._clock.read().scalar())
+        spells = self._spells.read().where("observations > 0")
+        return spells.where(quiet_for > micros(self._silence))
+
+    def _merge(self, spells: DataFrame, sightings: DataFrame) -> DataFrame:
         measures = [
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sum("observations").alias("observations"),
             F.max("max_thumbs_up").alias("max_thumbs_up"),
         ]
-        sightings = batch.dropna(subset="id").selectExpr(
+        instants = sightings.selectExpr(
             "id",
             "observed_at AS first_seen",
             "observed_at AS last_seen",
@@ -188,21 +200,11 @@ class ClearedIncidents(LiveView):
             "n_thumbs_up AS max_thumbs_up",
         )
         # Sightings within one slot as long as the silence always belong to the same spell.
-        pieces = sightings.groupBy("id", slot_number("first_seen", self._silence).alias("slot"))
-        known = self._spells.read(matching=batch.select("id")).where("observations > 0")
-        by_start = SlicedWindow(sightings, ["id"], ["first_seen"])
-        merged = (
-            with_spell_start(stack([known, pieces.agg(*measures)]), by_start, "last_seen", self._silence)
-            .groupBy("id", "spell_start")
-            .agg(*measures)
-        )
-        emptied = known.select("id", "first_seen", F.lit(0).alias("observations"))
-        self._spells.write(latest_by(stack([merged, emptied]), self._spells.key, ["observations"]), name)
-        self._clock.write(batch.selectExpr("max(observed_at) AS now"), name)
-
-    def read(self) -> DataFrame:
-        quiet_for = micros_between("last_seen", self._clock.read().scalar())
-        return self._spells.read().where("observations > 0").where(quiet_for > micros(self._silence))
+        slot = slot_number("first_seen", self._silence).alias("slot")
+        pieces = stack([spells, instants.groupBy("id", slot).agg(*measures)])
+        by_start = SlicedWindow(instants, ["id"], ["first_seen"])
+        chained = with_spell_start(pieces, by_start, "last_seen", self._silence)
+        return chained.groupBy("id", "spell_start").agg(*measures)
 
 
 def stream_cleared_incidents(

@@ -23,6 +23,7 @@ class MessageHistogram(LiveView):
     """
 
     mode = "update"
+    stateful = True
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
@@ -44,7 +45,7 @@ class MessageHistogram(LiveView):
 def stream_time_histogram(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep hourly counts of incident and jam messages by publication time, straight from the log."""
+    """Keep hourly counts of incident and jam messages by their time of publication."""
     view = MessageHistogram(spark, out_dir or new_folder(spark, "stream_time_histogram"))
     return view.follow(MESSAGES.stream(spark, data_dir)).read()
 
@@ -55,7 +56,7 @@ class ClosedHours(LiveView):
     The watermark releases the state of closed hours, and rows that come after it are dropped.
     """
 
-    large_state = True
+    stateful = True
 
     def __init__(self, spark: SparkSession, path: str, wait: str = "30 minutes"):
         super().__init__(path)
@@ -83,7 +84,7 @@ class ClosedHours(LiveView):
 def stream_closed_hours(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Emit each city's hourly count of jam readings once, after waiting 30 minutes for late rows."""
+    """Emit each city's hourly count of jam readings once, after a 30-minute wait for late rows."""
     out_dir = out_dir or new_folder(spark, "stream_closed_hours")
     view = ClosedHours(spark, out_dir)
     history = JAM_HISTORY.read(spark, data_dir).select("obs_no", "observed_at", "city")
@@ -99,7 +100,7 @@ class CityCongestion(LiveView):
     """
 
     mode = "update"
-    large_state = True
+    stateful = True
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
