@@ -1,6 +1,7 @@
 """Helpers for building rows and comparing results."""
 
 import math
+import os
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tailback.sources.tables import HISTORY, MESSAGES, REGIONS, SNAPSHOTS, STORED
+from tailback.jobs import Job, equivalent_sql
+from tailback.sources.tables import HISTORY, MESSAGES, REGIONS, SNAPSHOTS, STORED, Table
 
 TABLES = (REGIONS, SNAPSHOTS, MESSAGES, *HISTORY.values(), *STORED.values())
 MONDAY = datetime(2024, 3, 4, tzinfo=UTC)
@@ -40,21 +42,43 @@ def write_rows(path: Path, schema: str, rows: list) -> None:
 def write_tables(folder: Path, **rows_by_table: list) -> str:
     """A data folder with the given rows; the other tables are empty."""
     for table in TABLES:
-        write_rows(folder / f"{table.name}.parquet", table.schema, rows_by_table.get(table.name, []))
+        rows = rows_by_table.get(table.name, [])
+        write_rows(folder / f"{table.name}.parquet", table.schema, rows)
     return str(folder)
 
 
-def run_sql(data_dir: str, sql: str, **extra_tables: pa.Table) -> pa.Table:
+def stream_of(spark: SparkSession, folder: Path, table: Table, batches: list[list]) -> DataFrame:
+    """A stream that delivers the given batches of rows one after the other."""
+    for number, rows in enumerate(batches):
+        write_rows(folder / f"{number}.parquet", table.schema, rows)
+        os.utime(folder / f"{number}.parquet", (number + 1, number + 1))
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1)
+    return reader.parquet(str(folder))
+
+
+def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in TABLES:
             database.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
-        for name, table in extra_tables.items():
-            database.register(name, table)
         return database.sql(sql).to_arrow_table()
 
 
+def expected_result(job: Job, data_dir: str) -> pa.Table:
+    return run_sql(data_dir, equivalent_sql(job))
+
+
+def table_rows(data_dir: str, table: Table) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan after adaptive execution has finished with it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
