@@ -9,6 +9,7 @@ from tailback.functions.numbers import floor_div
 
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
+QUARTER_HOUR = timedelta(minutes=15)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 HOURS_PER_WEEK = 168
@@ -62,7 +63,7 @@ def hour_of_week(hour_number: Column) -> Column:
     return F.pmod(hour_number + 24 * _EPOCH.weekday(), F.lit(HOURS_PER_WEEK)).cast("int")
 
 
-def publication_hour(pub_millis: Column) -> Column:
-    """The start of the hour of publication, or null outside the years 1970 to 9999."""
+def publication_slot(pub_millis: Column, length: timedelta) -> Column:
+    """The start of the period of publication, or null outside the years 1970 to 9999."""
     in_range = pub_millis.between(0, epoch_millis(datetime.max.replace(tzinfo=UTC)))
-    return F.when(in_range, F.timestamp_millis(pub_millis - pub_millis % millis(HOUR)))
+    return F.when(in_range, F.timestamp_millis(pub_millis - pub_millis % millis(length)))

@@ -59,6 +59,11 @@ def millis_apart(one: str, other: str) -> Column:
     return F.expr(f"greatest({one}.t0 - {other}.t1, {other}.t0 - {one}.t1)")
 
 
+def cube(side_m: float) -> Column:
+    """The indices of the cube, in a grid of cubes, that holds a box's lowest corner."""
+    return F.struct(*(F.floor(F.col(f"{axis}0") / side_m).alias(axis) for axis in SPACE))
+
+
 def with_home_bucket(boxes: DataFrame, side_m: float) -> DataFrame:
     """Add the bucket of each box's lowest corner."""
     return boxes.withColumns({f"bucket_{a}": F.floor(F.col(f"{a}0") / side_m) for a in SPACE})

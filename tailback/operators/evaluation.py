@@ -13,6 +13,11 @@ def with_evaluated(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.select("*", F.explode_outer(F.array(costly)).alias(name))
 
 
+def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are few but cause much work, which Spark would merge into a single task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that would leave most cores idle; leave larger scans alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -28,6 +28,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.select("*", key).join(table.select(key, *values), "_lookup", how).drop("_lookup")
 
 
+def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Narrow a table ahead of a join to the range of a whole-number column that some rows span.
+
+    The bounds become constants, so Parquet files outside them are skipped unread.
+    """
+    least, greatest = rows.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(F.lit(least), F.lit(greatest)))
+
+
 def as_of(
     probes: DataFrame,
     facts: DataFrame,
@@ -40,18 +49,12 @@ def as_of(
 
     There must be at most one fact per key and time. Probes and facts are sorted into one timeline
     along which the last fact is carried forward, so no pairs are formed. ``probe_id`` lets probes
-    that share a time be spread over several tasks.
+    that share a time be spread over several tasks. The probes are read more than once.
     """
     payload = F.struct(*(name for name in facts.columns if name not in keys))
     fact_turn = F.lit(1 if strictly_before else -1).alias("_turn")
-    timeline = materialize(
-        stack(
-            [
-                probes.withColumn("_turn", F.lit(0)),
-                facts.select(*keys, time, fact_turn, payload.alias("_fact")),
-            ]
-        )
-    )
+    entries = facts.select(*keys, time, fact_turn, payload.alias("_fact"))
+    timeline = stack([probes.withColumn("_turn", F.lit(0)), materialize(entries)])
     window = SlicedWindow(timeline, keys, [time, "_turn", probe_id])
     carried = window.apply(timeline, fact=last_present("_fact"))
     return carried.where(F.col("_turn") == 0).select(*probes.columns, "fact")

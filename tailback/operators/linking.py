@@ -1,4 +1,4 @@
-"""Find reports that are close in both place and time.
+"""Group reports that are close in both place and time, through chains of any length.
 
 Reports have an ``id``, a ``longitude``, a ``latitude`` and a ``pub_millis``, none of them null.
 """
@@ -11,88 +11,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.geo import great_circle_m
-from tailback.functions.numbers import floor_div
 from tailback.functions.times import millis
 from tailback.operators import boxes
-from tailback.operators.boxes import BUCKET, SPACE, SPOT
+from tailback.operators.boxes import BUCKET, SPOT
 from tailback.operators.components import connected_components, relabel
 from tailback.operators.joins import lookup
-from tailback.operators.ordered import SlicedWindow, row_number
 from tailback.workspace import materialize
 
 # About the most reports that one report is compared with under one join key.
 BLOCK_SIZE = 256
 
 
-def nearest_earlier(
-    reports: DataFrame, min_m: float, max_m: float, max_lag: timedelta
-) -> DataFrame:
-    """For each report, the reports up to ``max_lag`` before it, beyond ``min_m``, within ``max_m``.
-
-    Gives the ``id`` of each report that has any, their number as ``candidates``, and the
-    ``nearest_id``, ``distance_m`` and ``lag_millis`` of the nearest, ties going to the lowest id.
-
-    Reports with the same place and time are handled once. The others are packed into small blocks
-    of neighbours, and a report opens only the blocks whose bounding box can hold a candidate. So a
-    crowd within ``min_m`` forms no pairs, and any other crowd is spread over many tasks.
-    """
-    side_m = 2 * max_m
-    reports = materialize(reports.select("id", *SPOT))
-
-    def bucketed(rows: DataFrame) -> DataFrame:
-        return boxes.with_home_bucket(boxes.with_point_box(rows, max_lag), side_m)
-
-    spots = reports.groupBy(*SPOT).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    spots = materialize(
-        SlicedWindow(bucketed(reports), BUCKET, ["x0", "y0", "z0", "t0"])
-        .apply(bucketed(spots), place=row_number())
-        .withColumn("block", floor_div(F.col("place"), BLOCK_SIZE))
-    )
-    blocks = spots.groupBy(*BUCKET, "block").agg(*boxes.enclosing_box())
-
-    def in_range(earlier: str) -> Column:
-        return (
-            (F.col(f"{earlier}.t0") < F.col("later.t0"))
-            & (boxes.millis_apart("later", earlier) <= millis(max_lag))
-            & boxes.may_be_within("later", earlier, max_m)
-            & boxes.may_be_beyond("later", earlier, min_m)
-        )
-
-    opened = (
-        boxes.with_nearby_buckets(spots.drop("block"), side_m, max_m)
-        .alias("later")
-        .join(blocks.alias("blocks"), list(BUCKET))
-        .where(in_range("blocks"))
-        .select("later.*", "block")
-        .hint("rebalance")
-    )
-    distance = great_circle_m("later", "earlier")
-    nearest = F.struct(
-        distance.alias("distance_m"),
-        F.col("earlier.id").alias("nearest_id"),
-        boxes.millis_apart("later", "earlier").alias("lag_millis"),
-    )
-    found = (
-        opened.alias("later")
-        .join(spots.alias("earlier"), [*BUCKET, "block"])
-        .where(in_range("earlier") & (distance > min_m) & (distance <= max_m))
-        .groupBy(*(f"later.{name}" for name in SPOT))
-        .agg(F.min(nearest).alias("nearest"), F.sum("earlier.copies").alias("candidates"))
-    )
-    return lookup(reports, found, SPOT, "inner").select(
-        "id", "nearest.nearest_id", "nearest.distance_m", "nearest.lag_millis", "candidates"
-    )
-
-
 class _Cells:
     """Reports grouped into cells so small that any two reports in one cell are linked."""
 
     def __init__(self, reports: DataFrame, same: Sequence[str], max_m: float, max_lag: timedelta):
         self._same, self._max_m, self._max_lag = list(same), max_m, millis(max_lag)
         self._side_m = (max_m - boxes.SLACK_M) / math.sqrt(3)
-        indices = [F.floor(F.col(f"{axis}0") / self._side_m).alias(axis) for axis in SPACE]
         self.members = boxes.with_point_box(reports, max_lag).withColumn(
-            "cell", F.struct(*same, "slot", *indices)
+            "cell", F.struct(*same, "slot", boxes.cube(self._side_m).alias("cube"))
         )
         self.summaries = materialize(
             self.members.groupBy("cell", *same, "slot").agg(
@@ -109,7 +46,7 @@ class _Cells:
 
         Geometry limits how many cells share a bucket, however many reports they hold.
         """
-        bucket_m, keys = 8 * self._side_m, [*self._same, *BUCKET]
+        bucket_m, keys = 16 * self._side_m, [*self._same, *BUCKET]
         summary = F.struct(*self.summaries.drop(*keys).columns)
         later = boxes.with_nearby_buckets(self.summaries, bucket_m, self._max_m + self._side_m)
         earlier = boxes.with_home_bucket(self.summaries, bucket_m)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.functions.times import slot_number
+from tailback.operators.evaluation import over_all_tasks
 
 
 def observed_periods(history: DataFrame, length: timedelta) -> range:
@@ -24,9 +25,7 @@ def densify(rows: DataFrame, keys: Sequence[str], period: str, periods: range) -
     """
     window = Window.partitionBy(*keys).orderBy(period)
     own = F.col(period)
-    # The rows multiply after the shuffle, so its small size must not decide the number of tasks.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stretches = rows.repartition(tasks, *keys).withColumns(
+    stretches = over_all_tasks(rows, *keys).withColumns(
         {
             "_from": F.when(F.lag(own).over(window).isNull(), periods.start).otherwise(own),
             "_to": F.coalesce(F.lead(own).over(window), F.lit(periods.stop)) - 1,

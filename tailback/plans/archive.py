@@ -7,7 +7,7 @@ from tailback.feed.regions import owners, tag_region, with_parameters
 from tailback.feed.snapshots import OK, open_snapshots, record_count, typed_records
 from tailback.operators.evaluation import spread
 from tailback.records import DECIMAL_SPEED_JAM, INCIDENT, KINDS, flatten_coords
-from tailback.sinks.files import replace_partitions
+from tailback.sinks.keyed_table import KeyedTable
 from tailback.sources.tables import REGIONS, SNAPSHOTS
 from tailback.workspace import materialize, new_folder
 
@@ -49,8 +49,9 @@ def parse_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .withColumns({kind.feed_array: record_count(kind) for kind in KINDS})
         .withColumn("body", F.when(unreadable, F.col("body")))
     )
-    rejected = checked.where(unreadable).drop("alerts", "jams")
-    replace_partitions(rejected, f"{out_dir}/quarantine", "status")
+    schema = f"{SNAPSHOTS.schema}, region_name string, status string"
+    quarantine = KeyedTable(spark, f"{out_dir}/quarantine", schema, key=["snapshot_id"])
+    quarantine.write(checked.where(unreadable))
     return checked.select("snapshot_id", "region_name", "status", "alerts", "jams")
 
 

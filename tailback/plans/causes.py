@@ -12,8 +12,8 @@ from tailback.functions.times import HOUR, MINUTE, millis
 from tailback.operators.chains import chain_roots
 from tailback.operators.joins import as_of, lookup, stack
 from tailback.operators.latest import current, observations
+from tailback.operators.nearest import Ring, nearest_earlier
 from tailback.operators.ordered import SlicedWindow, following, last_present, previous, running_sum
-from tailback.operators.proximity import nearest_earlier
 from tailback.plans.maps import CELL, located_incidents
 from tailback.records import ACCIDENT, STREET
 from tailback.sources.tables import INCIDENT_HISTORY, JAM_HISTORY
@@ -41,7 +41,7 @@ def attach_causes(
     lag = F.try_subtract("pub_millis", "fact.pub_millis")
     cause = F.struct("fact.incident_id", "fact.incident_type", lag.alias("lag_millis"))
     return (
-        as_of(jams, causes, STREET, "pub_millis", probe_id="id")
+        as_of(materialize(jams), causes, STREET, "pub_millis", probe_id="id")
         .withColumn("cause", F.when(lag <= millis(max_lag), cause))
         .select(F.col("id").alias("jam_id"), *STREET, "cause.*")
     )
@@ -116,9 +116,8 @@ def secondary_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     accidents = located_incidents(spark, data_dir, "incident_type", "pub_millis").where(
         (F.col("incident_type") == ACCIDENT) & F.col("pub_millis").isNotNull() & is_placed()
     )
-    return nearest_earlier(accidents, min_m=150, max_m=1000, max_lag=HOUR).select(
-        "id", F.col("nearest_id").alias("primary_id"), "distance_m", "lag_millis", "candidates"
-    )
+    secondary = nearest_earlier(accidents, Ring(min_m=150, max_m=1000, max_lag=HOUR))
+    return secondary.withColumnRenamed("nearest_id", "primary_id")
 
 
 def street_homes(incidents: DataFrame, cells_per_degree: int = 32) -> DataFrame:
@@ -155,17 +154,19 @@ def _latest_on_two_streets(jams: DataFrame) -> DataFrame:
 def jam_parents(jams: DataFrame, homes: DataFrame, max_lag: timedelta = 10 * MINUTE) -> DataFrame:
     """Add ``parent_id``: the latest jam shortly before on another street with a home close by."""
     jams = materialize(lookup(jams.select("id", *STREET, "pub_millis"), homes, STREET))
-    can_link = present("cell_x", "pub_millis")
-    linkable = jams.where(can_link)
+    linkable = jams.where(present("cell_x", "pub_millis"))
     probes = linkable.select("id", *STREET, "pub_millis", F.inline(touching_cells()))
     facts = _latest_on_two_streets(linkable)
     found = as_of(probes, facts, ["city", *CELL], "pub_millis", "id", strictly_before=True)
 
     candidate = F.expr("IF(fact.latest.street = street, fact.another, fact.latest)")
     lag = F.try_subtract("pub_millis", candidate["pub_millis"])
-    offer = F.when(lag <= millis(max_lag), F.struct(lag, candidate["id"].alias("id")))
-    linked = found.groupBy("id", "city", "pub_millis").agg(F.min(offer)["id"].alias("parent_id"))
-    return stack([linked, jams.where(~can_link).select("id", "city", "pub_millis")])
+    parents = (
+        found.where(lag <= millis(max_lag))
+        .groupBy("id")
+        .agg(F.min(F.struct(lag, candidate["id"].alias("id")))["id"].alias("parent_id"))
+    )
+    return jams.join(parents, "id", "left")
 
 
 def trace_congestion_spread(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ last observation, unless they say otherwise.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from tailback.functions.times import (
     HOURS_PER_WEEK,
     epoch_millis,
     hour_of_week,
-    publication_hour,
+    publication_slot,
     slot_number,
 )
 from tailback.operators.joins import stack
@@ -172,13 +172,15 @@ def top_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_streets(incidents, jams, limit=10)
 
 
-def count_by_publication_hour(records: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Count the records of a batch or a stream per group and hour of publication."""
+def count_by_publication(
+    records: DataFrame, by: Sequence[str], interval: timedelta = HOUR
+) -> DataFrame:
+    """Count the records of a batch or a stream per group and interval of publication."""
     return (
-        records.withColumn("hour_start", publication_hour(F.col("pub_millis")))
-        .where(F.col("hour_start").isNotNull())
-        .groupBy(*by, "hour_start")
-        .agg(F.count("*").alias(name))
+        records.withColumn("interval_start", publication_slot(F.col("pub_millis"), interval))
+        .where(F.col("interval_start").isNotNull())
+        .groupBy(*by, "interval_start")
+        .agg(F.count("*").alias("records"))
     )
 
 
@@ -190,7 +192,8 @@ def time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for kind in KINDS
     )
-    return count_by_publication_hour(records, ["kind", "country"], "records")
+    counts = count_by_publication(records, ["kind", "country"])
+    return counts.withColumnRenamed("interval_start", "hour_start")
 
 
 def week_heatmap(history: DataFrame) -> DataFrame:

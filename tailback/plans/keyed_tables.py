@@ -13,7 +13,7 @@ from tailback.operators.latest import current, per_record
 from tailback.records import INCIDENT, JAM, KINDS, RecordKind, coords_to_map, flatten_coords
 from tailback.session import concurrently
 from tailback.sinks.keyed_table import KeyedTable
-from tailback.sinks.stores import ensure_tables, open_stores, restore
+from tailback.sinks.stores import ensure_tables, open_stores, refresh_tables, restore
 from tailback.sources.replay import arrival_ranges
 from tailback.sources.tables import HISTORY, INCIDENT_HISTORY, JAM_HISTORY, STORED
 from tailback.workspace import cached, materialize, new_folder
@@ -24,10 +24,11 @@ EXPIRY_CUTOFF = datetime(2024, 3, 18, tzinfo=UTC)
 def provision(spark: SparkSession, namespace: str, root: str, data_dir: str | None = None) -> None:
     """Create whatever is absent of the namespace and its stores, restoring saved rows if given."""
     tables = {kind: open_stores(spark, root, kind).keyed for kind in KINDS}
+    ensure_tables(spark, namespace, root, tables)
     if data_dir:
         for kind, table in tables.items():
             restore(table, STORED[kind].read(spark, data_dir))
-    ensure_tables(spark, namespace, root, tables)
+    refresh_tables(spark, namespace, tables)
 
 
 def describe_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:

@@ -16,11 +16,12 @@ from tailback.feed.messages import (
 from tailback.functions.json import parse_object, utf8_text
 from tailback.functions.numbers import sum_or_zero
 from tailback.functions.times import hour_start
+from tailback.operators.evaluation import spread
 from tailback.operators.joins import stack
 from tailback.operators.ordered import SlicedWindow, previous
 from tailback.records import INCIDENT, JAM, KINDS, RecordKind, flatten_coords
 from tailback.sinks.append_log import AppendLog
-from tailback.sinks.files import replace_partitions
+from tailback.sinks.keyed_table import KeyedTable
 from tailback.sources.replay import arrival_ranges
 from tailback.sources.tables import MESSAGES, STORED
 from tailback.workspace import new_folder
@@ -64,7 +65,8 @@ def with_exact_speed(jams: DataFrame) -> DataFrame:
 
 def parse_jams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jams topic as typed rows, with the decimal speeds that the whole-number schema loses."""
-    jams = with_exact_speed(parse_messages(route_topic(MESSAGES.read(spark, data_dir), JAM), JAM))
+    messages = spread(route_topic(MESSAGES.read(spark, data_dir), JAM))
+    jams = with_exact_speed(parse_messages(messages, JAM))
     return jams.select("msg_partition", "msg_offset", *JAM.columns, "speed_exact")
 
 
@@ -76,14 +78,12 @@ def quarantine_messages(
     The ``quarantine`` table keeps their keys and values unchanged.
     """
     out_dir = out_dir or new_folder(spark, "quarantine_messages")
-    faulty = faulty_messages(MESSAGES.read(spark, data_dir))
-    return replace_partitions(faulty, f"{out_dir}/quarantine", "reason").select(
-        "topic",
-        "msg_partition",
-        "msg_offset",
-        "reason",
-        F.length("msg_value").cast("bigint").alias("value_bytes"),
-    )
+    position = ["topic", "msg_partition", "msg_offset"]
+    schema = f"{MESSAGES.schema}, reason string"
+    quarantine = KeyedTable(spark, f"{out_dir}/quarantine", schema, key=position)
+    quarantine.write(faulty_messages(spread(MESSAGES.read(spark, data_dir))))
+    value_bytes = F.length("msg_value").cast("bigint").alias("value_bytes")
+    return quarantine.read().select(*position, "reason", value_bytes)
 
 
 def republish_keyed_tables(

@@ -9,9 +9,9 @@ from tailback.functions.compare import present
 from tailback.functions.geo import is_placed
 from tailback.functions.times import MINUTE, millis
 from tailback.operators.latest import current
+from tailback.operators.linking import linked_groups
 from tailback.operators.ordered import SlicedWindow, previous
 from tailback.operators.pagerank import pagerank
-from tailback.operators.proximity import linked_groups
 from tailback.operators.ranking import rank_by_count
 from tailback.plans.maps import located_incidents
 from tailback.records import AXES, STREET

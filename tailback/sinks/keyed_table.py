@@ -31,6 +31,7 @@ class KeyedTable:
         order: Sequence[str] = (),
         max_changes: int = 32,
     ):
+        self.path = path
         self.schema = schema
         self.key = list(key)
         self._spark = spark
@@ -52,7 +53,7 @@ class KeyedTable:
         """The table, or its rows that agree with a row of ``matching``, a frame of key columns."""
         parts = self._live_parts()
         rows = self._scan(parts)
-        if matching is not None:
+        if parts and matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(parts) > 1:
             rows = latest_by(rows, self.key, [*self._order, "part_no"])

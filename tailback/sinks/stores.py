@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tailback.folders import Folder
 from tailback.records import RecordKind
 from tailback.sinks.append_log import AppendLog
 from tailback.sinks.fan_out import OutcomeLog
@@ -63,16 +64,22 @@ def _quoted(text: str) -> str:
 def ensure_tables(
     spark: SparkSession, namespace: str, root: str, tables: Mapping[RecordKind, KeyedTable]
 ) -> None:
-    """Make keyed tables available to SQL as ``<namespace>.<topic>``; safe to run again.
-
-    The namespace and tables are created if absent. Each table is then pointed at a snapshot of
-    its rows as they stand, which SQL readers see until the next call.
-    """
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(root)}")
+    """Create a namespace, and in it a catalog table for each keyed table, where they are absent."""
+    # Dropping a namespace deletes its folder, so the stores must lie outside it.
+    home = Folder(spark, f"{root}/catalog")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(home.uri)}")
     for kind, table in tables.items():
-        name, snapshot = f"`{namespace}`.{kind.topic}", _quoted(table.compact())
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({kind.stored_schema}) USING parquet "
-            f"LOCATION {snapshot} TBLPROPERTIES ('key' = {_quoted(','.join(table.key))})"
+            f"CREATE TABLE IF NOT EXISTS `{namespace}`.{kind.topic} ({kind.stored_schema}) "
+            f"USING parquet LOCATION {_quoted(Folder(spark, table.path).uri)} "
+            f"TBLPROPERTIES ('key' = {_quoted(','.join(table.key))})"
         )
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {snapshot}")
+
+
+def refresh_tables(
+    spark: SparkSession, namespace: str, tables: Mapping[RecordKind, KeyedTable]
+) -> None:
+    """Point each catalog table at a snapshot of its keyed table, which SQL sees until next time."""
+    for kind, table in tables.items():
+        snapshot = Folder(spark, table.compact())
+        spark.sql(f"ALTER TABLE `{namespace}`.{kind.topic} SET LOCATION {_quoted(snapshot.uri)}")

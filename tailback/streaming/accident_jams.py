@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tailback.functions.compare import present
 from tailback.functions.times import MINUTE, shifted, slot_number
 from tailback.operators.intervals import with_spell_start
-from tailback.operators.joins import lookup, stack
+from tailback.operators.joins import lookup, stack, within_range_of
 from tailback.operators.ordered import SlicedWindow, previous
 from tailback.records import ACCIDENT, STREET
 from tailback.sinks.append_log import AppendLog
@@ -91,9 +91,8 @@ class AccidentJams(LiveView):
 
     @staticmethod
     def _in_buckets(stored: DataFrame, buckets: DataFrame) -> DataFrame:
-        """The stored sightings of given streets and slots; files of other times are skipped."""
-        first, last = buckets.agg(F.min("slot"), F.max("slot")).first()
-        in_range = stored.where(F.col("slot").between(F.lit(first), F.lit(last)))
+        """The stored sightings of given streets and slots."""
+        in_range = within_range_of(stored, buckets, "slot")
         return lookup(in_range, buckets.select(*_BUCKET).distinct(), _BUCKET, "left_semi")
 
     def _periods(self, accidents: DataFrame, like: DataFrame) -> DataFrame:

@@ -1,0 +1,30 @@
+"""Count each observation of a stream once, however late its copies come."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tailback.operators.joins import within_range_of
+from tailback.sinks.append_log import AppendLog
+from tailback.workspace import cached
+
+
+class Arrivals:
+    """The arrival numbers that a stream has taken in.
+
+    Without a watermark, Spark's streaming de-duplication would keep every number in the executors'
+    state for good, and it sends all copies of a row to one task. Here the numbers rest in Parquet,
+    a batch reads only the range that it overlaps, and copies are merged before the shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._numbers = AppendLog(spark, path, "obs_no bigint")
+
+    @contextmanager
+    def unseen(self, batch: DataFrame, name: str) -> Iterator[DataFrame]:
+        """One copy of each new row of a batch. They count as seen once the block has succeeded."""
+        seen = within_range_of(self._numbers.read(), batch, "obs_no")
+        with cached(batch.distinct().join(seen, "obs_no", "left_anti")) as rows:
+            yield rows
+            self._numbers.write(rows, name)

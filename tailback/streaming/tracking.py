@@ -21,6 +21,7 @@ from tailback.sinks.append_log import AppendLog
 from tailback.sinks.keyed_table import KeyedTable
 from tailback.sources.replay import replay
 from tailback.sources.tables import INCIDENT_HISTORY, JAM_HISTORY
+from tailback.streaming.arrivals import Arrivals
 from tailback.streaming.runner import LiveView
 from tailback.workspace import cached, new_folder
 
@@ -157,8 +158,6 @@ class ClearedIncidents(LiveView):
     spell that is absorbed into an earlier one is overwritten with zero observations.
     """
 
-    stateful = True
-
     def __init__(self, spark: SparkSession, path: str, silence: timedelta = 15 * MINUTE):
         super().__init__(path)
         self._silence = silence
@@ -168,16 +167,17 @@ class ClearedIncidents(LiveView):
         )
         self._spells = KeyedTable(spark, f"{path}/spells", schema, key=["id", "first_seen"])
         self._clock = KeyedTable(spark, f"{path}/clock", "now timestamp", key=[], order=["now"])
+        self._arrivals = Arrivals(spark, f"{path}/arrivals")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        sightings = stream.select("obs_no", "observed_at", "id", "n_thumbs_up")
-        return sightings.dropDuplicates(["obs_no"])
+        return stream.select("obs_no", "observed_at", "id", "n_thumbs_up")
 
     def update(self, batch: DataFrame, name: str) -> None:
-        known = self._spells.read(matching=batch.select("id")).where("observations > 0")
-        emptied = known.select("id", "first_seen", F.lit(0).alias("observations"))
-        spells = stack([self._merge(known, batch.dropna(subset="id")), emptied])
-        self._spells.write(latest_by(spells, self._spells.key, ["observations"]), name)
+        with self._arrivals.unseen(batch.dropna(subset="id"), name) as sightings:
+            known = self._spells.read(matching=sightings.select("id")).where("observations > 0")
+            emptied = known.select("id", "first_seen", F.lit(0).alias("observations"))
+            spells = stack([self._merge(known, sightings), emptied])
+            self._spells.write(latest_by(spells, self._spells.key, ["observations"]), name)
         self._clock.write(batch.selectExpr("max(observed_at) AS now"), name)
 
     def read(self) -> DataFrame:

@@ -1,16 +1,19 @@
-"""Live counts over windows of time, kept by Spark's streaming aggregation."""
+"""Live counts over windows of time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.feed.messages import with_document
 from tailback.functions.numbers import unless_negative
-from tailback.plans.dashboard import count_by_publication_hour
+from tailback.functions.times import QUARTER_HOUR, slot_number, slot_start
+from tailback.operators.joins import stack
+from tailback.plans.dashboard import count_by_publication
 from tailback.records import SEVERE, TOPICS
 from tailback.sinks.append_log import AppendLog
 from tailback.sinks.keyed_table import KeyedTable
 from tailback.sources.replay import replay
 from tailback.sources.tables import JAM_HISTORY, MESSAGES
+from tailback.streaming.arrivals import Arrivals
 from tailback.streaming.runner import LiveView
 from tailback.workspace import new_folder
 
@@ -33,7 +36,7 @@ class MessageHistogram(LiveView):
     def prepare(self, stream: DataFrame) -> DataFrame:
         messages = with_document(stream.where(F.col("topic").isin(*TOPICS)), "timestamp bigint")
         published = messages.select("topic", F.col("document.timestamp").alias("pub_millis"))
-        return count_by_publication_hour(published, ["topic"], "messages")
+        return count_by_publication(published, ["topic"]).toDF("topic", "hour_start", "messages")
 
     def update(self, batch: DataFrame, name: str) -> None:
         self._counts.write(batch, name)
@@ -54,6 +57,8 @@ class ClosedHours(LiveView):
     """Observations per city and hour, appended once the hour has been over for a while.
 
     The watermark releases the state of closed hours, and rows that come after it are dropped.
+    Copies are merged by grouping, which unlike streaming de-duplication starts before the shuffle.
+    All observations of an hour leave the state in the same batch, where they are counted.
     """
 
     stateful = True
@@ -68,14 +73,14 @@ class ClosedHours(LiveView):
         return (
             stream.select("obs_no", "observed_at", "city")
             .withWatermark("observed_at", self._wait)
-            .dropDuplicates(["obs_no", "observed_at"])
-            .groupBy("city", F.window("observed_at", "1 hour"))
-            .agg(F.count("*").alias("observations"))
-            .withColumn("hour_start", F.col("window.start"))
+            .groupBy(F.window("observed_at", "1 hour"), "city", "obs_no")
+            .count()
+            .select("city", F.col("window.start").alias("hour_start"))
         )
 
     def update(self, batch: DataFrame, name: str) -> None:
-        self._hours.write(batch.hint("rebalance"), name)
+        hours = batch.groupBy("city", "hour_start").agg(F.count("*").alias("observations"))
+        self._hours.write(hours, name)
 
     def read(self) -> DataFrame:
         return self._hours.read()
@@ -96,40 +101,55 @@ def stream_closed_hours(
 class CityCongestion(LiveView):
     """Jam readings per city over hour-long windows that start every quarter hour.
 
-    No row is too late, so the arrival numbers seen are remembered for good, in state kept on disk.
+    No row is too late. Windows are stored as sums, to which each batch adds its new rows. Those are
+    first summed per quarter hour, so it is not the rows that are repeated for their four windows.
     """
 
-    mode = "update"
-    stateful = True
-
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
         schema = (
             "city string, window_start timestamp, observations bigint, severe_observations bigint, "
-            "mean_speed_kmh double, max_delay_s bigint"
+            "speeds bigint, speed_sum double, max_delay_s bigint"
         )
         self._windows = KeyedTable(spark, f"{path}/windows", schema, key=["city", "window_start"])
+        self._arrivals = Arrivals(spark, f"{path}/arrivals")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.dropna(subset=["id", "city"])
-            .select("obs_no", "observed_at", "city", "severity", "speed_kmh", "delay_s")
-            .dropDuplicates(["obs_no"])
-            .groupBy("city", F.window("observed_at", "60 minutes", "15 minutes"))
-            .agg(
-                F.count("*").alias("observations"),
-                F.count_if(F.col("severity") >= SEVERE).alias("severe_observations"),
-                F.avg("speed_kmh").alias("mean_speed_kmh"),
-                F.max(unless_negative("delay_s")).alias("max_delay_s"),
-            )
-            .withColumn("window_start", F.col("window.start"))
+        quarter = slot_number("observed_at", QUARTER_HOUR).alias("quarter")
+        return stream.dropna(subset=["id", "city"]).select(
+            "obs_no", "city", quarter, "severity", "speed_kmh", "delay_s"
         )
 
     def update(self, batch: DataFrame, name: str) -> None:
-        self._windows.write(batch, name)
+        sums = {
+            "observations": F.count("*"),
+            "severe_observations": F.count_if(F.col("severity") >= SEVERE),
+            "speeds": F.count("speed_kmh"),
+            "speed_sum": F.sum(F.col("speed_kmh").cast("double")),
+        }
+        starts = F.array(*(slot_start(F.col("quarter") - age, QUARTER_HOUR) for age in range(4)))
+        with self._arrivals.unseen(batch, name) as readings:
+            quarters = readings.groupBy("city", "quarter").agg(
+                *(total.alias(column) for column, total in sums.items()),
+                F.max(unless_negative("delay_s")).alias("max_delay_s"),
+            )
+            additions = quarters.withColumn("window_start", F.explode(starts))
+            stored = self._windows.read(matching=additions.select(*self._windows.key))
+            updated = (
+                stack([stored, additions])
+                .groupBy(*self._windows.key)
+                .agg(
+                    *(F.sum(column).alias(column) for column in sums),
+                    F.max("max_delay_s").alias("max_delay_s"),
+                )
+            )
+            self._windows.write(updated, name)
 
     def read(self) -> DataFrame:
-        return self._windows.read()
+        mean_speed = F.try_divide("speed_sum", "speeds").alias("mean_speed_kmh")
+        return self._windows.read().select(
+            *self._windows.key, "observations", "severe_observations", mean_speed, "max_delay_s"
+        )
 
 
 def stream_city_congestion(

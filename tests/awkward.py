@@ -146,7 +146,8 @@ def _messages(rng: random.Random) -> list[tuple]:
     for topic, kind, count in (("incidents", INCIDENT, 80), ("jams", JAM, 80), ("Jams", JAM, 5)):
         for partition in range(3):
             for offset in sorted(rng.sample(range(count * 5 // 4), count)):
-                document = _json_record(rng, kind, in_feed=False)
+                shape = rng.choice([kind] * 20 + [INCIDENT, JAM])
+                document = _json_record(rng, shape, in_feed=False)
                 text = rng.choice([json.dumps(document)] * 50 + BROKEN_JSON)
                 encoded = None if text is None else text.encode()
                 value = rng.choice([encoded] * 30 + [b'{"id":"\xff"}'])

@@ -81,12 +81,12 @@ def test_quarantined_responses_keep_their_raw_body(spark, awkward, tmp_path):
     verdicts = archive.parse_snapshots(spark, awkward, str(tmp_path))
     snapshots = SNAPSHOTS.read(spark, awkward)
     unreadable = snapshots.join(verdicts.where("status != 'ok'"), "snapshot_id", "left_semi")
-    stored = spark.read.parquet(str(tmp_path / "quarantine"))
+    stored = spark.read.parquet(str(tmp_path / "quarantine" / "*"))
     assert_same_rows(stored.select(*snapshots.columns), unreadable)
 
 
 def test_quarantined_messages_keep_their_raw_key_and_value(spark, awkward, tmp_path):
     listed = message_log.quarantine_messages(spark, awkward, str(tmp_path))
     messages = MESSAGES.read(spark, awkward)
-    stored = spark.read.parquet(str(tmp_path / "quarantine")).select(*messages.columns)
+    stored = spark.read.parquet(str(tmp_path / "quarantine" / "*")).select(*messages.columns)
     assert stored.intersect(messages).count() == listed.count() > 0

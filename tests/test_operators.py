@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tailback.operators import cooccurrence, ordered, proximity
+from tailback.operators import cooccurrence, linking, nearest, ordered
 from tailback.operators.chains import chain_roots
 from tailback.operators.components import connected_components
 from tailback.operators.joins import as_of
@@ -124,7 +124,8 @@ def test_chains_reach_their_roots_even_without_locality(spark, rng, tiny_slices)
 @pytest.fixture
 def crowds(rng, monkeypatch):
     """Tight crowds at about linking distance from each other, also across the date line."""
-    monkeypatch.setattr(proximity, "BLOCK_SIZE", 4)
+    monkeypatch.setattr(linking, "BLOCK_SIZE", 4)
+    monkeypatch.setattr(nearest, "TILE_SIZE", 4)
     spots = []
     for base in (10.0, 179.995):
         for step in range(12):
@@ -143,7 +144,7 @@ def test_linked_groups_equal_those_from_all_pairs(spark, crowds):
         if abs(one[1] - other[1]) <= TEN_MINUTES and metres_between(one, other) <= 150
     ]
     groups = groups_by_hand([report[0] for report in crowds], links)
-    found = proximity.linked_groups(frame(spark, REPORT, crowds), [], 150, timedelta(minutes=10))
+    found = linking.linked_groups(frame(spark, REPORT, crowds), [], 150, timedelta(minutes=10))
     assert_same_rows(found, [(name, min(group), len(group)) for name, group in groups.items()])
 
 
@@ -160,7 +161,7 @@ def test_nearest_earlier_equals_a_search_of_all_pairs(spark, crowds):
             distance, name, lag = min(near)
             expected.append((report[0], name, distance, lag, len(near)))
     reports = frame(spark, REPORT, crowds)
-    found = proximity.nearest_earlier(reports, 150, 1000, timedelta(minutes=10))
+    found = nearest.nearest_earlier(reports, nearest.Ring(150, 1000, timedelta(minutes=10)))
     assert_same_rows(found, expected)
 
 
