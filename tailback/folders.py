@@ -35,6 +35,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._handle))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder; the target must not exist yet."""
         if target.exists() or not self._system.rename(self._handle, target._handle):

@@ -6,12 +6,12 @@ true value next to the prediction so that the model can be judged on rows it has
 
 from datetime import UTC, datetime
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.functions.times import MINUTE, micros, micros_between
+from tailback.functions.times import DAY, MINUTE, micros, micros_between
 from tailback.models.supervised import Learner, score
 from tailback.operators.latest import current, first_values, per_record
 from tailback.sources.tables import INCIDENT_HISTORY, JAM_HISTORY
@@ -21,6 +21,8 @@ TRAINING_CUT = datetime(2024, 3, 25, tzinfo=UTC)
 JAM_READINGS = ("severity", "speed_kmh", "length_m", "delay_s", "road_type")
 # The reliability from which a report counts as confirmed.
 RELIABLE = 8
+# A linear model has no bounds of its own, so absurd readings need one.
+LONGEST_FORECAST = 365 * DAY
 
 _EXTENT = {
     "length": "length_m",
@@ -43,19 +45,29 @@ SEVERITY = Learner(
         "share_of_time_lost": f"{_EXTENT['delay_per_metre']} * speed_kmh / 3.6",
     },
     categories=["road_type"],
-    estimator=lambda: DecisionTreeClassifier(
-        maxDepth=7, maxBins=64, minInstancesPerNode=10, seed=1
+    estimator=lambda: RandomForestClassifier(
+        numTrees=16,
+        maxDepth=6,
+        maxBins=64,
+        minInstancesPerNode=20,
+        featureSubsetStrategy="0.7",
+        seed=1,
     ),
     fallback=2,
     classes=5,
 )
 DURATION = Learner(
     label="log1p(lasted_minutes)",
-    numbers={**_EXTENT, "grade": "severity", "speed": "speed_kmh", "delay": "delay_s"},
-    categories=["road_type"],
-    estimator=lambda: DecisionTreeRegressor(maxDepth=6, minInstancesPerNode=30, seed=1),
+    numbers={
+        "log_length": "log1p(greatest(length_m, 0))",
+        "length_unknown": "length_m IS NULL",
+        "blocked": "(delay_s < 0) IS TRUE",
+    },
+    categories=["road_type", "severity"],
+    estimator=lambda: LinearRegression(regParam=0.01, solver="normal"),
     fallback=0,
 )
+# A leaf's mean of a yes-or-no label is the share of yeses, and so a probability.
 CONFIRMATION = Learner(
     label="confirmed",
     numbers={"trust": "reliability", "rank": "report_rating", "thumbs_up": "n_thumbs_up"},
@@ -106,7 +118,8 @@ def predict_jam_duration(
     jams = per_record(JAM_HISTORY.read(spark, data_dir), *first_values(*JAM_READINGS))
     lasted = micros_between("first_seen", "last_seen") / micros(MINUTE)
     scored = _foretell(DURATION, jams.withColumn("lasted_minutes", lasted), f"{out_dir}/models")
-    return scored.select("id", "lasted_minutes", F.expm1("prediction").alias("predicted_minutes"))
+    minutes = F.least(F.greatest(F.expm1("prediction"), F.lit(0)), F.lit(LONGEST_FORECAST / MINUTE))
+    return scored.select("id", "lasted_minutes", minutes.alias("predicted_minutes"))
 
 
 def predict_report_confirmation(

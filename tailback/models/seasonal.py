@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tailback.functions.numbers import floor_div, unless_negative
+from tailback.functions.numbers import count_at_most, floor_div, unless_negative
 from tailback.functions.times import (
     HOUR,
     HOURS_PER_WEEK,
@@ -48,6 +48,28 @@ def _with_calendar(series: DataFrame) -> DataFrame:
     )
 
 
+def _polled_days(hourly: DataFrame) -> list[int]:
+    """The days with a record in any city. On the others the feed cannot have been polled."""
+    return sorted(hourly.agg(F.collect_set(floor_div(F.col("hour"), 24))).first()[0])
+
+
+def _with_quiet_hours(hourly: DataFrame) -> DataFrame:
+    """Give every city a row, if need be of zeros, for each hour in which the feed was polled."""
+    polled_days = _polled_days(hourly)
+    days, hour = F.lit(polled_days).cast("array<bigint>"), F.col("hour")
+    day, day_hour = floor_div(hour, 24), hour_of_day(hour)
+    # The polled days are numbered without gaps while the hours are filled in.
+    packed = (count_at_most(days, len(polled_days), day) - 1) * 24 + day_hour
+    unpacked = F.get(days, day.cast("int")) * 24 + day_hour
+    first, last = hourly.agg(F.min(hour), F.max(hour)).first()
+    return (
+        densify(hourly.withColumn("hour", packed), ["city"], "hour", range(24 * len(polled_days)))
+        .withColumn("hour", unpacked)
+        .where(hour.between(F.lit(first), F.lit(last)))
+        .fillna(0)
+    )
+
+
 def weekly_rates(series: DataFrame, counts: dict[str, str], hours: Column) -> DataFrame:
     """Add each count's expected value per hour, for rows that each cover ``hours`` hours of a city.
 
@@ -83,8 +105,7 @@ def forecast_week(history: DataFrame, start: datetime) -> DataFrame:
         .count()
         .where(hour < first_hour + HOURS_PER_WEEK)
     )
-    # Days without a jam in any city are days when the feed was not polled.
-    polled_days = hourly.where(past).agg(F.collect_set(floor_div(hour, 24))).first()[0]
+    polled_days = _polled_days(hourly.where(past))
     days_alike = [sum(day % 7 == remainder for day in polled_days) for remainder in range(7)]
     hours_seen = F.get(F.lit(days_alike), F.pmod(floor_div(hour, 24), F.lit(7)).cast("int"))
 
@@ -127,9 +148,7 @@ def _city_hours(incident_history: DataFrame, jam_history: DataFrame) -> DataFram
             F.sum(log_delay * log_delay).alias("delay_squares"),
         )
     )
-    first, last = hourly.agg(F.min("hour"), F.max("hour")).first()
-    hours = range(0) if first is None else range(first, last + 1)
-    return _with_calendar(densify(hourly, ["city"], "hour", hours).fillna(0))
+    return _with_calendar(_with_quiet_hours(hourly))
 
 
 def _with_count_scores(series: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ class Learner:
     """How to learn one target.
 
     ``label`` and ``numbers`` are SQL over the input columns; a number that is null counts as -1.
-    ``categories`` are text columns, whose most common values each become an indicator. With
+    ``categories`` are columns whose most common values each become an indicator. With
     nothing to learn from, the model predicts ``fallback``. A saved model includes all of this, so
     it scores plain rows.
     """

@@ -65,19 +65,21 @@ class _Cells:
         Only reports in reach of the other cell's box take part, a block at a time, and the search
         for each stops at its first link.
         """
-        spots = self.members.drop("id").distinct().select(F.struct("*").alias("spot"))
-        blocks = F.ceil(F.col("one.size") / BLOCK_SIZE)
+        spots = self.members.select(F.struct("*").alias("spot"))
+        pair = F.array("one.node", "other.node").alias("pair")
+        block_count = F.ceil(F.col("one.size") / BLOCK_SIZE).alias("blocks")
 
         def facing(side: str, opposite: str, block: Column) -> DataFrame:
             return (
                 pairs.join(spots, F.col(f"{side}.cell") == F.col("spot.cell"))
                 .where(self._in_reach("spot", opposite))
-                .selectExpr("a", "b", "array(one.node, other.node) AS pair", "spot.*", "one")
+                .select("a", "b", pair, block_count, *(f"spot.{name}" for name in SPOT))
+                .distinct()
                 .withColumn("block", block)
-                .select("a", "b", "pair", "block", *SPOT)
                 .alias(side)
             )
 
+        blocks = F.col("blocks")
         ones = facing("one", "other", F.pmod(F.xxhash64(*SPOT), blocks))
         others = facing("other", "one", F.explode(F.sequence(F.lit(0), blocks - 1)))
         meet = F.expr("one.pair = other.pair AND one.block = other.block")

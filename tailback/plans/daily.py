@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tailback.folders import Folder
 from tailback.functions.numbers import sum_or_zero, unless_negative
@@ -11,9 +12,33 @@ from tailback.operators.latest import first_values, per_record
 from tailback.operators.series import densify, observed_periods
 from tailback.records import ACCIDENT, SEVERE
 from tailback.sinks.files import replace_partitions
-from tailback.sources.replay import arrival_ranges
+from tailback.sources.replay import in_pieces
 from tailback.sources.tables import INCIDENT_HISTORY, JAM_HISTORY
-from tailback.workspace import cached, new_folder
+from tailback.workspace import new_folder
+
+
+def daily_sightings(incidents: DataFrame, jams: DataFrame) -> DataFrame:
+    """The observations of both histories, reduced to what the daily report needs."""
+    both = [incidents.withColumn("is_jam", F.lit(False)), jams.withColumn("is_jam", F.lit(True))]
+    return stack(both).select(
+        "obs_no",
+        "is_jam",
+        "id",
+        "city",
+        utc_date("observed_at").alias("obs_date"),
+        (F.col("incident_type") == ACCIDENT).alias("accident"),
+        (F.col("severity") >= SEVERE).alias("severe"),
+        unless_negative("delay_s").alias("delay_s"),
+    )
+
+
+def _daily_facts(sightings: DataFrame) -> DataFrame:
+    """One row per record, city and date. Facts can be passed through this again to merge them."""
+    return (
+        sightings.where(F.col("id").isNotNull())
+        .groupBy("is_jam", "id", "city", "obs_date")
+        .agg(*(F.max(name).alias(name) for name in ("accident", "severe", "delay_s")))
+    )
 
 
 class DailyReport:
@@ -21,7 +46,7 @@ class DailyReport:
 
     Distinct counts cannot be added up, so next to the report lies a table of facts: one short row
     per record, city and date in each batch. A batch recomputes only its own dates from those facts.
-    Facts combine by maximum, which makes a repeated batch harmless.
+    Facts combine by maximum, which makes a repeated or half-written batch harmless.
     """
 
     SCHEMA = (
@@ -34,29 +59,15 @@ class DailyReport:
         self._facts = f"{path}/facts"
         self._report = Folder(spark, f"{path}/report").create().path
 
-    def add(self, incidents: DataFrame, jams: DataFrame) -> None:
-        """Take in new observations, however late they are."""
-        sightings = stack(
-            [incidents.withColumn("is_jam", F.lit(False)), jams.withColumn("is_jam", F.lit(True))]
-        ).select(
-            "is_jam",
-            "id",
-            "city",
-            utc_date("observed_at").alias("obs_date"),
-            (F.col("incident_type") == ACCIDENT).alias("accident"),
-            (F.col("severity") >= SEVERE).alias("severe"),
-            unless_negative("delay_s").alias("delay_s"),
-        )
-        with cached(self._per_record(sightings.where("id IS NOT NULL"))) as new_facts:
-            dates = new_facts.agg(F.collect_set("obs_date")).first()[0]
-            if not dates:
-                return
-            by_date = new_facts.hint("rebalance", "obs_date").write.partitionBy("obs_date")
-            by_date.mode("append").parquet(self._facts)
+    def add(self, sightings: DataFrame) -> None:
+        """Take in new ``daily_sightings``, however late they are."""
+        dates = sightings.agg(F.collect_set("obs_date")).first()[0]
+        new_facts = _daily_facts(sightings).hint("rebalance", "obs_date")
+        new_facts.write.mode("append").partitionBy("obs_date").parquet(self._facts)
 
         facts = self._spark.read.schema(new_facts.schema).parquet(self._facts)
         figures = (
-            self._per_record(facts.where(F.col("obs_date").isin(dates)))
+            _daily_facts(facts.where(F.col("obs_date").isin(dates)))
             .groupBy("city", "obs_date")
             .agg(
                 F.count_if(~F.col("is_jam")).alias("incidents"),
@@ -70,21 +81,15 @@ class DailyReport:
 
     def read(self) -> DataFrame:
         report = self._spark.read.schema(self.SCHEMA).parquet(self._report)
-        return report.select("city", "obs_date", *report.drop("city", "obs_date").columns)
-
-    @staticmethod
-    def _per_record(facts: DataFrame) -> DataFrame:
-        return facts.groupBy("is_jam", "id", "city", "obs_date").agg(
-            *(F.max(name).alias(name) for name in ("accident", "severe", "delay_s"))
-        )
+        return report.select(*StructType.fromDDL(self.SCHEMA).names)
 
 
 def city_daily_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the daily table of incidents, accidents, jams and delay per city in arrival order."""
     report = DailyReport(spark, out_dir or new_folder(spark, "city_daily_report"))
     incidents, jams = INCIDENT_HISTORY.read(spark, data_dir), JAM_HISTORY.read(spark, data_dir)
-    for arrivals in arrival_ranges(stack([incidents, jams]), "obs_no"):
-        report.add(incidents.where(arrivals), jams.where(arrivals))
+    for batch in in_pieces(daily_sightings(incidents, jams), "obs_no"):
+        report.add(batch)
     return report.read()
 
 

@@ -14,7 +14,7 @@ from tailback.records import INCIDENT, JAM, KINDS, RecordKind, coords_to_map, fl
 from tailback.session import concurrently
 from tailback.sinks.keyed_table import KeyedTable
 from tailback.sinks.stores import ensure_tables, open_stores, refresh_tables, restore
-from tailback.sources.replay import arrival_ranges
+from tailback.sources.replay import in_pieces
 from tailback.sources.tables import HISTORY, INCIDENT_HISTORY, JAM_HISTORY, STORED
 from tailback.workspace import cached, materialize, new_folder
 
@@ -99,8 +99,8 @@ def merge_jams_by_update_time(
     stored, history = STORED[JAM].read(spark, data_dir), JAM_HISTORY.read(spark, data_dir)
     table = revision_table(spark, f"{out_dir}/jams")
     restore(table, stored)
-    for arrivals in arrival_ranges(history, "obs_no"):
-        table.write(history.where(arrivals & F.col("id").isNotNull()))
+    for batch in in_pieces(history, "obs_no"):
+        table.write(batch.where(F.col("id").isNotNull()))
 
     record = F.struct(*JAM.columns)
     outcome = (

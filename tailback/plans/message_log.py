@@ -22,7 +22,7 @@ from tailback.operators.ordered import SlicedWindow, previous
 from tailback.records import INCIDENT, JAM, KINDS, RecordKind, flatten_coords
 from tailback.sinks.append_log import AppendLog
 from tailback.sinks.keyed_table import KeyedTable
-from tailback.sources.replay import arrival_ranges
+from tailback.sources.replay import in_pieces
 from tailback.sources.tables import MESSAGES, STORED
 from tailback.workspace import new_folder
 
@@ -33,10 +33,10 @@ def pending_batches(
     """Named batches of parsed records, by ranges of offsets, for the messages not yet loaded."""
     on_topic = route_topic(messages, kind)
     pending = on_topic.join(loaded, ["msg_partition", "msg_offset"], "left_anti")
-    records, load = parse_messages(pending, kind), uuid.uuid4().hex
+    load = uuid.uuid4().hex
     return {
-        f"{load}-{number}": records.where(offsets)
-        for number, offsets in enumerate(arrival_ranges(pending, "msg_offset"))
+        f"{load}-{number}": parse_messages(piece, kind)
+        for number, piece in enumerate(in_pieces(pending, "msg_offset"))
     }
 
 

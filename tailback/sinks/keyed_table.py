@@ -1,6 +1,7 @@
 """A Parquet table with one row per key that can be upserted."""
 
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,31 @@ from tailback.folders import Folder
 from tailback.operators.latest import latest_by
 from tailback.sinks.files import publish_folder
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+
+class _Part(NamedTuple):
+    """A subfolder that stands for the writes numbered ``first`` to ``last``."""
+
+    first: int
+    last: int
+    batch: str
+
+    @classmethod
+    def parse(cls, name: str) -> Self:
+        first, last, batch = name.split("-", 2)
+        return cls(int(first), int(last), batch)
+
+    @property
+    def name(self) -> str:
+        return f"{self.first:09d}-{self.last:09d}-{self.batch}"
 
 
 class KeyedTable:
-    """A snapshot and the changes since, each in a numbered subfolder. It is created if absent.
+    """A table that is merged as it is read. It is created if absent.
 
     Among the rows of a key, the greatest ``order`` wins, null being lowest, and then the later
-    write. So batches can come in any order and any number of times. An upsert writes only its own
-    rows, and every ``max_changes`` upserts are folded into a new snapshot. Subfolders appear
-    atomically, so a failed write leaves the table as it was. There is one writer at a time.
+    write. An upsert writes only its own rows, to a new subfolder that appears atomically, so a
+    failed write leaves the table as it was. Once there are ``max_parts`` subfolders, the small
+    recent ones are folded into one. There is one writer at a time.
     """
 
     def __init__(
@@ -29,17 +45,16 @@ class KeyedTable:
         schema: str,
         key: Sequence[str] = ("id",),
         order: Sequence[str] = (),
-        max_changes: int = 32,
+        max_parts: int = 24,
     ):
-        self.path = path
         self.schema = schema
         self.key = list(key)
+        self.folder = Folder(spark, path).create()
         self._spark = spark
         self._columns = StructType.fromDDL(schema).names
         self._order = list(order)
-        self._max_changes = max_changes
-        self._folder = Folder(spark, path).create()
-        self._written: list[str] = []
+        self._max_parts = max_parts
+        self._written: set[_Part] = set()
 
     def is_empty(self) -> bool:
         parts = self._live_parts()
@@ -47,58 +62,69 @@ class KeyedTable:
 
     def holds(self, batch: str) -> bool:
         """Whether a batch of that name was written; always known for the latest batch."""
-        return any(name.split("-", 2)[2] == batch for name in self._folder.names())
+        return any(part.batch == batch for part in self._all_parts())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table, or its rows that agree with a row of ``matching``, a frame of key columns."""
-        parts = self._live_parts()
-        rows = self._scan(parts)
-        if parts and matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if len(parts) > 1:
-            rows = latest_by(rows, self.key, [*self._order, "part_no"])
-        return rows.select(*self._columns)
+        return self._merge(self._live_parts(), matching)
 
-    def write(self, rows: DataFrame, batch: str = "") -> None:
+    def write(self, rows: DataFrame, batch: str | None = None) -> None:
         """Upsert whole rows, nulls included. A named batch that the table holds is skipped."""
         if batch and self.holds(batch):
             return
-        if len(self._live_parts()) > self._max_changes:
-            self.compact()
-        self._add(latest_by(rows.select(*self._columns), self.key, self._order), _CHANGES, batch)
-
-    def replace(self, rows: DataFrame, batch: str = "") -> None:
-        """Make the rows, which must have distinct keys, the whole table.
-
-        What they replace stays for readers that are still at work. Older subfolders are removed
-        if this object wrote them.
-        """
-        replaced = self._live_parts()
-        outdated = [name for name in self._written if name not in replaced]
-        self._add(rows.select(*self._columns), _SNAPSHOT, batch)
-        for name in outdated:
-            (self._folder / name).remove()
-            self._written.remove(name)
-
-    def compact(self) -> str:
-        """Bring the whole table into one subfolder of plain Parquet and return its path."""
+        if len(parts := self._live_parts()) >= self._max_parts:
+            self._fold_recent(parts)
+        self._add(latest_by(rows.select(*self._columns), self.key, self._order), batch or "upsert")
+
+    def replace(self, rows: DataFrame, batch: str = "snapshot") -> None:
+        """Make the rows, which must have distinct keys, the whole table."""
+        self._add(rows.select(*self._columns), batch, replacing_from=1)
+
+    def compact(self) -> Folder:
+        """Bring the whole table into one subfolder of plain Parquet, and return that."""
         if len(self._live_parts()) != 1:
             self.replace(self.read())
-        return f"{self._folder.path}/{self._live_parts()[0]}"
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        paths = [f"{self._folder.path}/{name}" for name in parts] or [self._folder.path]
-        return self._spark.read.schema(f"{self.schema}, part_no bigint").parquet(*paths)
-
-    def _live_parts(self) -> list[str]:
-        names = self._folder.names()
-        snapshots = [name for name in names if name.split("-")[1] == _SNAPSHOT]
-        return names[names.index(snapshots[-1]) :] if snapshots else names
-
-    def _add(self, rows: DataFrame, role: str, batch: str) -> None:
-        names = self._folder.names()
-        number = int(names[-1].split("-")[0]) + 1 if names else 1
-        name = f"{number:010d}-{role}-{batch}"
-        numbered = rows.withColumn("part_no", F.lit(number).cast("bigint"))
-        publish_folder(numbered.write, self._folder, name)
-        self._written.append(name)
+        return self.folder / self._live_parts()[0].name
+
+    def _all_parts(self) -> list[_Part]:
+        return [_Part.parse(name) for name in self.folder.names()]
+
+    def _live_parts(self) -> list[_Part]:
+        """The parts that no later one stands in for, oldest first."""
+        live: list[_Part] = []
+        for part in sorted(self._all_parts(), key=lambda part: -part.last):
+            if not live or part.last < live[0].first:
+                live.insert(0, part)
+        return live
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        paths = [f"{self.folder.path}/{part.name}" for part in parts] or [self.folder.path]
+        return self._spark.read.schema(f"{self.schema}, write_no bigint").parquet(*paths)
+
+    def _merge(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(parts)
+        if parts and matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if len(parts) > 1:
+            rows = latest_by(rows, self.key, [*self._order, "write_no"])
+        return rows.select(*self._columns)
+
+    def _fold_recent(self, parts: list[_Part]) -> None:
+        """Merge parts, sparing old ones that outweigh all newer ones, so rows are seldom copied."""
+        sizes = [(self.folder / part.name).size() for part in parts]
+        while len(parts) > 2 and sizes[0] > sum(sizes[1:]):
+            parts, sizes = parts[1:], sizes[1:]
+        self._add(self._merge(parts), "folded", replacing_from=parts[0].first)
+
+    def _add(self, rows: DataFrame, batch: str, replacing_from: int | None = None) -> None:
+        live = self._live_parts()
+        number = live[-1].last + 1 if live else 1
+        part = _Part(replacing_from or number, number, batch)
+        numbered = rows.withColumn("write_no", F.lit(number).cast("bigint"))
+        publish_folder(numbered.write, self.folder, part.name)
+        if replacing_from:
+            # What was replaced just now stays for readers that are still at work.
+            for outdated in self._written.difference(live):
+                (self.folder / outdated.name).remove()
+            self._written.intersection_update(live)
+        self._written.add(part)

@@ -71,7 +71,7 @@ def ensure_tables(
     for kind, table in tables.items():
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{namespace}`.{kind.topic} ({kind.stored_schema}) "
-            f"USING parquet LOCATION {_quoted(Folder(spark, table.path).uri)} "
+            f"USING parquet LOCATION {_quoted(table.folder.uri)} "
             f"TBLPROPERTIES ('key' = {_quoted(','.join(table.key))})"
         )
 
@@ -81,5 +81,5 @@ def refresh_tables(
 ) -> None:
     """Point each catalog table at a snapshot of its keyed table, which SQL sees until next time."""
     for kind, table in tables.items():
-        snapshot = Folder(spark, table.compact())
+        snapshot = table.compact()
         spark.sql(f"ALTER TABLE `{namespace}`.{kind.topic} SET LOCATION {_quoted(snapshot.uri)}")

@@ -1,62 +1,78 @@
-"""Feed an archived table to a job piece by piece, in arrival order."""
+"""Feed an archived table to a job piece by piece, in the order of a bigint column."""
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tailback.folders import Folder
 from tailback.functions.numbers import count_at_most
 from tailback.sinks.files import publish_folder
+from tailback.workspace import write_scratch
 
 MIN_PIECES = 3
+PIECE_ROWS_PER_CORE = 5_000_000
 MIN_FILE_ROWS = 20_000
-ROWS_PER_CORE = 5_000_000
+# Up to this many pieces, scanning the table for each is cheaper than sorting it into pieces.
+MAX_RESCANS = 4
 
 
-def _cut_points(rows: DataFrame, total: int, order: str, min_pieces: int) -> list[int]:
-    """Values of a bigint column that cut the rows into even pieces; more for a larger table."""
-    piece_rows = ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    pieces = max(min_pieces, math.ceil(total / piece_rows), 2)
-    shares = [piece / pieces for piece in range(1, pieces)]
-    cuts = rows.agg(F.percentile_approx(order, shares, 20 * pieces)).first()[0]
-    return sorted(set(cuts or []))
+class _Pieces:
+    """Consecutive ranges with about equally many rows; more of them for a larger table."""
 
+    def __init__(self, rows: DataFrame, order: str, min_pieces: int):
+        self._rows, self._position = rows, F.col(order)
+        total, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        wanted = max(min_pieces, math.ceil(total / (PIECE_ROWS_PER_CORE * cores)), 2)
+        shares = [number / wanted for number in range(1, wanted)]
+        cuts = rows.agg(F.percentile_approx(order, shares, 20 * wanted)).first()[0]
+        self._cuts = sorted(set(cuts or []))
+        self._file_rows = max(total // (wanted * cores), MIN_FILE_ROWS)
+        self.numbers = range(len(self._cuts) + 1 if total else 0)
 
-def arrival_ranges(rows: DataFrame, order: str, min_pieces: int = MIN_PIECES) -> list[Column]:
-    """Conditions that pick consecutive ranges of ``order`` and together cover every row."""
-    cuts = _cut_points(rows, rows.count(), order, min_pieces)
-    if not cuts:
-        return []
-    position = F.col(order)
-    inner = [(position >= low) & (position < high) for low, high in pairwise(cuts)]
-    return [position < cuts[0], *inner, position >= cuts[-1]]
+    def select(self, number: int) -> DataFrame:
+        """One piece, picked by conditions that a Parquet scan can evaluate."""
+        rows = self._rows
+        if number > 0:
+            rows = rows.where(self._position >= self._cuts[number - 1])
+        if number < len(self._cuts):
+            rows = rows.where(self._position < self._cuts[number])
+        return rows
+
+    def writer(self) -> DataFrameWriter:
+        """Writes a folder per piece, with a file for each core, in one pass without a shuffle."""
+        cuts = F.lit(self._cuts).cast("array<bigint>")
+        number = count_at_most(cuts, len(self._cuts), self._position)
+        numbered = self._rows.withColumn("piece", F.lpad(number.cast("string"), 6, "0"))
+        return numbered.write.option("maxRecordsPerFile", self._file_rows).partitionBy("piece")
+
+
+def in_pieces(rows: DataFrame, order: str, min_pieces: int = MIN_PIECES) -> list[DataFrame]:
+    """The rows as a list of batches. Rows that are equal in ``order`` stay together."""
+    pieces = _Pieces(rows, order, min_pieces)
+    if len(pieces.numbers) <= MAX_RESCANS:
+        return [pieces.select(number) for number in pieces.numbers]
+    spark = rows.sparkSession
+    laid_out = spark.read.parquet(write_scratch(spark, pieces.writer()))
+    return [laid_out.where(F.col("piece") == number).drop("piece") for number in pieces.numbers]
 
 
 def replay(
     rows: DataFrame, order: str, path: str, min_pieces: int = MIN_PIECES
 ) -> Iterator[DataFrame]:
-    """Yield one stream several times, each time with the next range of ``order`` added to it.
+    """Yield one stream several times, each time with the next piece of the rows added to it.
 
     A file stream follows the age of files, not their contents, so jobs that depend on arrival
-    order cannot read an archive directly. The rows are laid out by range under ``path`` in one
-    pass without a shuffle, and each range then appears in the stream's folder all at once. Drain
-    the stream after every step. An interrupted replay carries on if given the same ``path``.
+    order cannot read an archive directly. The pieces are laid out under ``path``, and each then
+    appears in the stream's folder all at once. Drain the stream after every step. Given a ``path``
+    that was used before, the replay carries on with the rows that were laid out then.
     """
     spark = rows.sparkSession
     folder = Folder(spark, path)
     waiting, arrived = folder / "waiting", (folder / "arrived").create()
     if not waiting.exists():
-        total = rows.count()
-        cuts = _cut_points(rows, total, order, min_pieces)
-        piece = count_at_most(F.lit(cuts).cast("array<bigint>"), len(cuts), F.col(order))
-        pieces = rows.withColumn("piece", F.lpad(piece.cast("string"), 6, "0"))
-        # Every piece gets enough files to keep all cores busy.
-        files = (len(cuts) + 1) * spark.sparkContext.defaultParallelism
-        writer = pieces.write.option("maxRecordsPerFile", max(total // files, MIN_FILE_ROWS))
-        publish_folder(writer.partitionBy("piece"), folder, "waiting")
+        publish_folder(_Pieces(rows, order, min_pieces).writer(), folder, "waiting")
 
     stream = spark.readStream.schema(rows.schema).parquet(arrived.path, recursiveFileLookup=True)
     names = waiting.names()

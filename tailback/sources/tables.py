@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tailback.folders import Folder
 from tailback.records import INCIDENT, JAM, KINDS
 from tailback.sources.streams import file_stream
 
@@ -20,6 +21,8 @@ class Table:
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's files as a stream, in no particular order and without copying them."""
+        if not Folder(spark, f"{data_dir}/{self.name}.parquet").exists():
+            raise FileNotFoundError(f"there is no table {self.name} in {data_dir}")
         # A stream cannot start from the path of a single file, but it can from a pattern.
         return file_stream(spark, f"{data_dir}/{{{self.name}.parquet}}", self.schema)
 

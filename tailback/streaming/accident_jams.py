@@ -68,7 +68,8 @@ class AccidentJams(LiveView):
 
         # A jam sighting can match accident sightings in its own slot and in the one before.
         touched = batch.selectExpr(*STREET, "explode(array(slot - 1, slot)) AS slot")
-        ids = self._in_buckets(accidents, touched).select("id").distinct()
+        recent = within_range_of(accidents, touched, "slot")
+        ids = self._in_buckets(recent, touched).select("id").distinct()
         affected = lookup(accidents, ids, ["id"], "left_semi")
         with ExitStack() as caches:
 
@@ -76,7 +77,9 @@ class AccidentJams(LiveView):
                 return caches.enter_context(cached(rows))
 
             periods = keep(self._periods(affected, accidents))
-            nearby = keep(self._with_previous(self._in_buckets(jams, self._by_slot(periods)), jams))
+            watched = self._by_slot(periods)
+            jams = within_range_of(jams, watched, "slot")
+            nearby = keep(self._with_previous(self._in_buckets(jams, watched), jams))
             self._accidents.write(self._summarize(periods, nearby, keep), name)
 
     def read(self) -> DataFrame:
@@ -92,8 +95,7 @@ class AccidentJams(LiveView):
     @staticmethod
     def _in_buckets(stored: DataFrame, buckets: DataFrame) -> DataFrame:
         """The stored sightings of given streets and slots."""
-        in_range = within_range_of(stored, buckets, "slot")
-        return lookup(in_range, buckets.select(*_BUCKET).distinct(), _BUCKET, "left_semi")
+        return lookup(stored, buckets.select(*_BUCKET).distinct(), _BUCKET, "left_semi")
 
     def _periods(self, accidents: DataFrame, like: DataFrame) -> DataFrame:
         """The disjoint periods in which a jam on a street matches each accident."""

@@ -1,5 +1,6 @@
 """Start streams with lasting progress, and watch over them."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from contextlib import ExitStack
@@ -68,7 +69,11 @@ def supervise(queries: Iterable[StreamingQuery]) -> None:
             stops.callback(query.stop)
             running.append(query)
         while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            # Waiting here instead of inside the JVM lets an interrupt through cleanly.
+            time.sleep(_POLL_SECONDS)
+            for ended in [query for query in running if not query.isActive]:
+                ended.awaitTermination()
+                running.remove(ended)
 
 
 class LiveView(ABC):

@@ -56,7 +56,7 @@ def stream_time_histogram(
 class ClosedHours(LiveView):
     """Observations per city and hour, appended once the hour has been over for a while.
 
-    The watermark releases the state of closed hours, and rows that come after it are dropped.
+    The watermark releases the state of closed hours, and later rows for them are dropped.
     Copies are merged by grouping, which unlike streaming de-duplication starts before the shuffle.
     All observations of an hour leave the state in the same batch, where they are counted.
     """

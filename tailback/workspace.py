@@ -1,13 +1,17 @@
 """Shared storage for intermediate results and for output that has no place of its own."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tailback.folders import Folder
+from tailback.session import settings
+
+_PLANNING_CACHE = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,23 +31,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/tailback/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_scratch(spark: SparkSession, writer: DataFrameWriter) -> str:
+    """Write a table in shared storage that lasts until the application ends; return its path."""
+    path = new_folder(spark, "scratch")
+    writer.parquet(path)
+    Folder(spark, path).remove_on_exit()
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a table in shared storage that lasts until the application ends.
+    """Compute rows once, into a scratch table.
 
     This cuts the lineage in a way that survives the loss of any executor. It also tells the
     planner the true size of the rows, so they are broadcast only if they really are small.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    Folder(spark, path).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(write_scratch(spark, rows.write))
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the executors' cache for the length of a block; lost parts are recomputed."""
-    rows.persist()
+    # By default a cached shuffle keeps all its partitions, and is written as many tiny files.
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with _PLANNING_CACHE, settings(rows.sparkSession, adaptive):
+        rows.persist()
     try:
         yield rows
     finally:

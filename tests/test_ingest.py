@@ -12,7 +12,7 @@ from tailback.plans.archive import region_catalog
 from tailback.records import INCIDENT, JAM, KINDS
 from tailback.sinks.fan_out import RetryPolicy
 from tailback.sinks.stores import open_stores, restore
-from tailback.sources.replay import replay
+from tailback.sources.replay import in_pieces, replay
 from tailback.sources.tables import MESSAGES, SNAPSHOTS, STORED
 from tailback.streaming import runner
 from tailback.streaming.consumer import (
@@ -126,6 +126,19 @@ def test_a_replay_keeps_order_and_survives_an_interruption(spark, tmp_path):
     assert len(batches) == 3 and [n for batch in batches for n in batch] == sorted(numbers)
 
 
+@pytest.mark.parametrize("count", [3, 12])
+def test_pieces_cover_all_rows_in_order(spark, count):
+    numbers = [-(2**63), *(n * n for n in range(60)), 2**63 - 1]
+    pieces = in_pieces(frame(spark, "n bigint", [(n,) for n in reversed(numbers)]), "n", count)
+    assert len(pieces) == count
+    assert [n for piece in pieces for (n,) in sorted(piece.collect())] == numbers
+
+
+def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="topic_messages"):
+        MESSAGES.stream(spark, str(tmp_path))
+
+
 def test_the_commands_take_responses_through_to_sql(spark, awkward, tmp_path):
     saved, topics, stores = (str(tmp_path / name) for name in ("saved", "topics", "stores"))
     responses = table_rows(awkward, SNAPSHOTS)

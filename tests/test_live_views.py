@@ -95,8 +95,9 @@ def test_a_closed_hour_is_never_revised(spark, tmp_path):
         [reading(5, 20), reading(6, 149)],
     ]
     view = windows.ClosedHours(spark, str(tmp_path / "view"))
-    view.follow(stream_of(spark, tmp_path / "input", JAM_HISTORY, batches))
-    assert_same_rows(view.read(), [("Alba", at(0), 2)])
+    for delivered in (batches[:2], batches):
+        view.follow(stream_of(spark, tmp_path / "input", JAM_HISTORY, delivered))
+        assert_same_rows(view.read(), [("Alba", at(0), 2)])
 
 
 def test_closed_hours_count_every_row_that_came_on_time(spark, samples, awkward):

@@ -65,11 +65,11 @@ def test_a_late_row_refreshes_only_its_own_date(spark, tmp_path):
     report = daily.DailyReport(spark, str(tmp_path))
     no_incidents = frame(spark, INCIDENT_HISTORY.schema, [])
     first = [sighting(1, 0, id="a", delay_s=10), sighting(2, DAY, id="a", delay_s=20)]
-    report.add(no_incidents, frame(spark, JAM_HISTORY.schema, first))
+    report.add(daily.daily_sightings(no_incidents, frame(spark, JAM_HISTORY.schema, first)))
     tuesday_files = set((tmp_path / "report" / "obs_date=2024-03-05").iterdir())
 
     late = [sighting(3, 5, id="a", delay_s=70, severity=4)]
-    report.add(no_incidents, frame(spark, JAM_HISTORY.schema, late))
+    report.add(daily.daily_sightings(no_incidents, frame(spark, JAM_HISTORY.schema, late)))
     assert set((tmp_path / "report" / "obs_date=2024-03-05").iterdir()) == tuesday_files
     assert_same_rows(
         report.read(),

@@ -152,6 +152,13 @@ def test_planted_anomalies_are_flagged_and_little_else(spark, tmp_path):
     )
 
 
+def test_a_stray_date_does_not_stretch_the_calendar(spark, tmp_path):
+    moments = [datetime(1969, 12, 31, 22, tzinfo=UTC), datetime(2024, 3, 4, 2, tzinfo=UTC)]
+    jams = [(n, moment, str(n), 3, "XA", "Alba") for n, moment in enumerate(moments)]
+    result = seasonal.detect_city_anomalies(spark, write_tables(tmp_path, jam_history=jams))
+    assert [row.jams for row in result.orderBy("hour_start").collect()] == [1, 0, 0, 0, 1]
+
+
 def test_odd_rows_give_finite_anomaly_scores(spark, awkward):
     scores = seasonal.detect_city_anomalies(spark, awkward).select("score").toPandas().score
     assert len(scores) and np.isfinite(scores).all()

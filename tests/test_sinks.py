@@ -78,7 +78,7 @@ def test_a_failed_write_leaves_the_table_readable(spark, rows, tmp_path):
 def test_changes_are_folded_and_only_own_folders_removed(spark, rows, tmp_path):
     KeyedTable(spark, str(tmp_path), SCHEMA).write(rows(("inherited", "x", 0)))
     inherited = set(tmp_path.iterdir())
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, max_parts=3)
     for number in range(9):
         table.write(rows((str(number % 2), "x", number)), f"batch-{number}")
     assert_same_rows(table.read(), [("inherited", "x", 0), ("0", "x", 8), ("1", "x", 7)])
@@ -86,6 +86,16 @@ def test_changes_are_folded_and_only_own_folders_removed(spark, rows, tmp_path):
     assert inherited < set(tmp_path.iterdir()) and len(list(tmp_path.iterdir())) <= 7
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, max_parts=3)
+    table.replace(rows(*((str(number), "old", number) for number in range(5000))))
+    large_files = set(table.read().inputFiles())
+    for number in range(6):
+        table.write(rows((str(number), "new", 0)))
+    assert large_files < set(table.read().inputFiles())
+    assert_same_rows(table.read().groupBy("value").count(), [("new", 6), ("old", 4994)])
+
+
 def test_restoring_leaves_a_table_with_rows_alone(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, order=["version"])
     saved = rows(("a", "saved", 0), ("b", "saved", 0)).drop("version")
