@@ -5,10 +5,11 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 
-from tailback.jobs import all_jobs, writes_output
+from tailback.jobs import all_jobs
 from tailback.plans.keyed_tables import provision
 from tailback.records import KINDS, RecordKind
 from tailback.session import build_session
@@ -32,7 +33,10 @@ def _list(_: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run one job over a folder of traffic tables."""
     job = all_jobs()[options.job]
-    arguments = {"out_dir": options.out} if writes_output(job) else {}
+    given = {"out_dir": options.out, "cutoff": options.cutoff}
+    arguments = {name: value for name, value in given.items() if value}
+    if unusable := arguments.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{options.job} has no use for: {', '.join(sorted(unusable))}")
     result = job(build_session(), options.data, **arguments)
     if options.result:
         result.write.parquet(options.result)
@@ -82,6 +86,10 @@ def _consume(options: argparse.Namespace) -> None:
     consume(source, stores, options.checkpoints, options.every, policy)
 
 
+def _midnight(day: str) -> datetime:
+    return datetime.combine(date.fromisoformat(day), time.min, UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tailback", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -98,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="see 'tailback list'")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", help="folder for the tables, models and progress that the job keeps")
+    run.add_argument("--cutoff", type=_midnight, help="UTC date up to which to train or to expire")
     run.add_argument("--result", help="new folder for the whole result; else its top is printed")
 
     setup = command("provision", _provision)

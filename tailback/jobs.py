@@ -30,11 +30,6 @@ def all_jobs() -> dict[str, Job]:
     return jobs
 
 
-def writes_output(job: Job) -> bool:
-    """Whether the job stores something, and so takes an ``out_dir``."""
-    return "out_dir" in inspect.signature(job).parameters
-
-
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL over the input tables that gives the job's result, where SQL can state it."""
     package = job.__module__.rpartition(".")[0]

@@ -12,11 +12,10 @@ from tailback.functions.compare import present
 from tailback.functions.numbers import floor_div
 from tailback.functions.times import HOUR, hour_of_day, millis
 from tailback.operators.joins import lookup
-from tailback.operators.latest import current
-from tailback.plans.maps import located_incidents
+from tailback.operators.latest import current, current_points
 from tailback.records import ACCIDENT, AXES, STREET
 from tailback.sinks.keyed_table import KeyedTable
-from tailback.sources.tables import JAM_HISTORY, REGIONS
+from tailback.sources.tables import INCIDENT_HISTORY, JAM_HISTORY, REGIONS
 from tailback.workspace import materialize, new_folder
 
 # Accidents are summed on a grid of this many steps across each box before posts are placed.
@@ -156,6 +155,6 @@ def assign_posts(accidents: DataFrame, regions: DataFrame, posts: int = 4) -> Da
 
 def place_response_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose up to four standby points per region that lie close to where its accidents happen."""
-    incidents = located_incidents(spark, data_dir, "incident_type")
+    incidents = current_points(INCIDENT_HISTORY.read(spark, data_dir), "incident_type")
     accidents = incidents.where(F.col("incident_type") == ACCIDENT)
     return assign_posts(accidents, REGIONS.read(spark, data_dir))

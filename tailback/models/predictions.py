@@ -1,6 +1,6 @@
 """Predictions about single jams and reports.
 
-Each job learns from what was observed before ``TRAINING_CUT`` and scores the rest, showing the
+Each job learns from what was observed before its ``cutoff`` and scores the rest, showing the
 true value next to the prediction so that the model can be judged on rows it has not seen.
 """
 
@@ -17,7 +17,7 @@ from tailback.operators.latest import current, first_values, per_record
 from tailback.sources.tables import INCIDENT_HISTORY, JAM_HISTORY
 from tailback.workspace import materialize, new_folder
 
-TRAINING_CUT = datetime(2024, 3, 25, tzinfo=UTC)
+TRAINING_END = datetime(2024, 3, 25, tzinfo=UTC)
 JAM_READINGS = ("severity", "speed_kmh", "length_m", "delay_s", "road_type")
 # The reliability from which a report counts as confirmed.
 RELIABLE = 8
@@ -77,53 +77,57 @@ CONFIRMATION = Learner(
 )
 
 
-def _fill_in(learner: Learner, history: DataFrame, known: Column, models_dir: str) -> DataFrame:
-    """Learn from the current jams before the cut whose value is ``known``, and score all others."""
+def _fill_in(
+    learner: Learner, history: DataFrame, known: Column, cutoff: datetime, out_dir: str
+) -> DataFrame:
+    """Learn from the current jams before the cutoff whose value is ``known``; score all others."""
     jams = materialize(current(history, "observed_at", *JAM_READINGS))
-    training = (known & (F.col("observed_at") < TRAINING_CUT)).eqNullSafe(True)
-    return score(jams.where(~training), learner.train(jams.where(training), models_dir))
+    training = (known & (F.col("observed_at") < cutoff)).eqNullSafe(True)
+    return score(jams.where(~training), learner.train(jams.where(training), f"{out_dir}/models"))
 
 
-def _foretell(learner: Learner, records: DataFrame, models_dir: str) -> DataFrame:
-    """Learn from the records that ended before the cut, and score those that began after it."""
+def _foretell(learner: Learner, records: DataFrame, cutoff: datetime, out_dir: str) -> DataFrame:
+    """Learn from the records that ended before the cutoff; score those that began after it."""
     records = materialize(records)
-    model = learner.train(records.where(F.col("last_seen") < TRAINING_CUT), models_dir)
-    return score(records.where(F.col("first_seen") >= TRAINING_CUT), model)
+    model = learner.train(records.where(F.col("last_seen") < cutoff), f"{out_dir}/models")
+    return score(records.where(F.col("first_seen") >= cutoff), model)
 
 
-def impute_jam_speed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def impute_jam_speed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = TRAINING_END
+) -> DataFrame:
     """Learn speed from a jam's other readings, to fill in what the whole-number schema lost."""
     out_dir = out_dir or new_folder(spark, "impute_jam_speed")
     history = JAM_HISTORY.read(spark, data_dir)
-    scored = _fill_in(SPEED, history, F.col("speed_kmh").isNotNull(), f"{out_dir}/models")
+    scored = _fill_in(SPEED, history, F.col("speed_kmh").isNotNull(), cutoff, out_dir)
     return scored.select("id", "speed_kmh", F.expm1("prediction").alias("predicted_kmh"))
 
 
 def classify_jam_severity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = TRAINING_END
 ) -> DataFrame:
     """Learn the feed's severity grades from the physical readings, and grade jams that lack one."""
     out_dir = out_dir or new_folder(spark, "classify_jam_severity")
     history = JAM_HISTORY.read(spark, data_dir)
-    scored = _fill_in(SEVERITY, history, F.col("severity").between(1, 5), f"{out_dir}/models")
+    scored = _fill_in(SEVERITY, history, F.col("severity").between(1, 5), cutoff, out_dir)
     grade = F.col("prediction").cast("bigint") + 1
     return scored.select("id", "severity", grade.alias("predicted_severity"))
 
 
 def predict_jam_duration(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = TRAINING_END
 ) -> DataFrame:
     """Predict from a jam's first sighting how many minutes it will stay in the feed."""
     out_dir = out_dir or new_folder(spark, "predict_jam_duration")
     jams = per_record(JAM_HISTORY.read(spark, data_dir), *first_values(*JAM_READINGS))
     lasted = micros_between("first_seen", "last_seen") / micros(MINUTE)
-    scored = _foretell(DURATION, jams.withColumn("lasted_minutes", lasted), f"{out_dir}/models")
+    scored = _foretell(DURATION, jams.withColumn("lasted_minutes", lasted), cutoff, out_dir)
     minutes = F.least(F.greatest(F.expm1("prediction"), F.lit(0)), F.lit(LONGEST_FORECAST / MINUTE))
     return scored.select("id", "lasted_minutes", minutes.alias("predicted_minutes"))
 
 
 def predict_report_confirmation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = TRAINING_END
 ) -> DataFrame:
     """Score an incident report at its first sighting by its chance of becoming highly reliable."""
     out_dir = out_dir or new_folder(spark, "predict_report_confirmation")
@@ -132,5 +136,5 @@ def predict_report_confirmation(
         (F.count_if(F.col("reliability") >= RELIABLE) > 0).alias("confirmed"),
         *first_values("reliability", "report_rating", "n_thumbs_up", "incident_type", "subtype"),
     )
-    scored = _foretell(CONFIRMATION, reports, f"{out_dir}/models")
+    scored = _foretell(CONFIRMATION, reports, cutoff, out_dir)
     return scored.select("id", "confirmed", F.col("prediction").alias("probability"))

@@ -20,7 +20,7 @@ from tailback.functions.times import (
     slot_number,
     slot_start,
 )
-from tailback.models.predictions import TRAINING_CUT
+from tailback.models.predictions import TRAINING_END
 from tailback.operators.joins import stack
 from tailback.operators.latest import first_values, per_record
 from tailback.operators.series import densify
@@ -125,9 +125,11 @@ def forecast_week(history: DataFrame, start: datetime) -> DataFrame:
     return forecast.select("city", hour_start, "new_jams", "forecast_jams")
 
 
-def forecast_city_jams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each city's new jams for every hour of the week after the training cut."""
-    return forecast_week(JAM_HISTORY.read(spark, data_dir), TRAINING_CUT)
+def forecast_city_jams(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END
+) -> DataFrame:
+    """Forecast each city's new jams for every hour of the week after the cutoff."""
+    return forecast_week(JAM_HISTORY.read(spark, data_dir), cutoff)
 
 
 def _city_hours(incident_history: DataFrame, jam_history: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailback.records import AXES, flatten_coords
+
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row with the greatest ``order``; nulls rank lowest.
@@ -24,6 +26,11 @@ def current(history: DataFrame, *columns: str) -> DataFrame:
     return latest_by(identified, ["id"], ["obs_no"])
 
 
+def current_points(history: DataFrame, *columns: str) -> DataFrame:
+    """Like ``current``, with each incident's ``longitude`` and ``latitude`` as well."""
+    return current(flatten_coords(history), *AXES, *columns)
+
+
 def observations(history: DataFrame, *columns: str) -> DataFrame:
     """The ``obs_no`` and given columns of each observation, without copies left by restarts."""
     return history.select("obs_no", *columns).distinct()

@@ -12,15 +12,16 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tailback.functions.numbers import count_at_most
 
-SLICE_ROWS_SETTING = "spark.tailback.minSliceRows"
+SLICE_ROWS_SETTING = "spark.tailback.sliceRows"
 MIN_SLICE_ROWS = 100_000
 MAX_SLICES = 16_384
+SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 16
 
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -136,6 +137,13 @@ def overall_max(value: Column | str) -> Fold:
     return _overall(value, F.max)
 
 
+def _slice_rows(spark: SparkSession, total: int) -> int:
+    """A fraction of what an average task gets anyway, unless the session names a size."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fitting = max(total // (SLICES_PER_TASK * tasks), MIN_SLICE_ROWS)
+    return max(int(spark.conf.get(SLICE_ROWS_SETTING, str(fitting))), total // MAX_SLICES)
+
+
 class _Slicing(NamedTuple):
     """Whether a row's key is heavy, and if so the number of its slice, which rises with order."""
 
@@ -217,8 +225,7 @@ class SlicedWindow:
         rows at most, and only the cuts among them are fetched.
         """
         total = like.count()
-        least = int(like.sparkSession.conf.get(SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-        slice_rows = max(least, total // MAX_SLICES)
+        slice_rows = _slice_rows(like.sparkSession, total)
         if total <= 2 * slice_rows:
             return None
 

@@ -6,17 +6,27 @@ from pyspark.sql import functions as F
 from tailback.operators.joins import lookup
 from tailback.workspace import materialize
 
+DAMPING = 0.85
 STEPS_PER_CHECK = 8
+# Far more than the damping allows any graph to need for the precision of a double.
+MAX_CHECKS = 100
 
 
 def _inflow(shares: DataFrame, tolerance: float) -> DataFrame:
-    """Solve ``inflow(target) = sum of share * (1 + inflow(node))`` by iteration."""
+    """Solve ``inflow(target) = sum of share * (1 + inflow(node))`` by iteration.
+
+    In the solution, as much leaks out of the graph as the constant parts put in. Scaling to that
+    balance at every check removes the part of the error that would fade most slowly.
+    """
     inflow = shares.groupBy(F.col("target").alias("node")).agg(F.sum("share").alias("inflow"))
     # Each target's constant part rides on a loop to itself, so a step is one join and one sum.
     constants = inflow.selectExpr("node", "node AS target", "0D AS share", "inflow AS constant")
     terms = materialize(constants.unionByName(shares.withColumn("constant", F.lit(0.0))))
-    while True:
-        before = inflow
+    budgets = terms.groupBy("node").agg(
+        F.sum("constant").alias("put_in"), (1 - F.sum("share")).alias("leak")
+    )
+    for _ in range(MAX_CHECKS):
+        before = inflow.withColumnRenamed("inflow", "before")
         for _ in range(STEPS_PER_CHECK):
             inflow = (
                 lookup(terms, inflow, ["node"], "inner")
@@ -24,15 +34,21 @@ def _inflow(shares: DataFrame, tolerance: float) -> DataFrame:
                 .agg(F.expr("sum(constant + share * inflow) AS inflow"))
             )
         inflow = materialize(inflow)
-        both = inflow.join(before.withColumnRenamed("inflow", "before"), "node")
-        change = both.selectExpr("max(abs(inflow - before) / (1 + inflow))").first()[0]
+        change, balance = (
+            inflow.join(before, "node")
+            .join(budgets, "node")
+            .selectExpr(
+                "max(abs(inflow - before) / (1 + inflow))", "sum(put_in) / sum(leak * inflow)"
+            )
+            .first()
+        )
         if change is None or change <= tolerance:
             return inflow
+        inflow = inflow.withColumn("inflow", balance * F.col("inflow"))
+    raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Add a ``rank`` that sums to 1 to rows with a ``node``, given ``(source, target, weight)``.
 
     Random jumps and the rank of nodes without outgoing edges reach all nodes equally, so they only
@@ -41,7 +57,7 @@ def pagerank(
     several steps together change no node's rank by more than the relative ``tolerance``.
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    share = (DAMPING * F.col("weight") / F.col("outgoing")).alias("share")
     shares = lookup(edges, outgoing, ["source"]).select(F.expr("source AS node"), "target", share)
 
     score = 1 + F.coalesce("inflow", F.lit(0.0))

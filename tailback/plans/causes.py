@@ -6,15 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.functions.compare import present
-from tailback.functions.geo import grid_cell, is_placed, on_globe, touching_cells
+from tailback.functions.geo import CELL, grid_cell, is_placed, on_globe, touching_cells
 from tailback.functions.numbers import WIDE_INTEGER, sum_or_zero
 from tailback.functions.times import HOUR, MINUTE, millis
 from tailback.operators.chains import chain_roots
 from tailback.operators.joins import as_of, lookup, stack
-from tailback.operators.latest import current, observations
+from tailback.operators.latest import current, current_points, observations
 from tailback.operators.nearest import Ring, nearest_earlier
 from tailback.operators.ordered import SlicedWindow, following, last_present, previous, running_sum
-from tailback.plans.maps import CELL, located_incidents
 from tailback.records import ACCIDENT, STREET
 from tailback.sources.tables import INCIDENT_HISTORY, JAM_HISTORY
 from tailback.workspace import materialize
@@ -113,7 +112,8 @@ def secondary_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Anything closer is more likely a second report of the same accident.
     """
-    accidents = located_incidents(spark, data_dir, "incident_type", "pub_millis").where(
+    history = INCIDENT_HISTORY.read(spark, data_dir)
+    accidents = current_points(history, "incident_type", "pub_millis").where(
         (F.col("incident_type") == ACCIDENT) & F.col("pub_millis").isNotNull() & is_placed()
     )
     secondary = nearest_earlier(accidents, Ring(min_m=150, max_m=1000, max_lag=HOUR))
@@ -172,5 +172,5 @@ def jam_parents(jams: DataFrame, homes: DataFrame, max_lag: timedelta = 10 * MIN
 def trace_congestion_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each jam back through earlier jams on nearby streets to the first of the chain."""
     jams = current(JAM_HISTORY.read(spark, data_dir), *STREET, "pub_millis")
-    homes = street_homes(located_incidents(spark, data_dir, *STREET))
+    homes = street_homes(current_points(INCIDENT_HISTORY.read(spark, data_dir), *STREET))
     return chain_roots(jam_parents(jams, homes), locality=["city", "pub_millis"])

@@ -168,7 +168,9 @@ def expire(live: KeyedTable, archive: KeyedTable, sightings: DataFrame, before:
     return moved
 
 
-def expire_keyed_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def expire_keyed_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = EXPIRY_CUTOFF
+) -> DataFrame:
     """Archive the keyed rows with no sign of life since the cutoff, and say where each row is.
 
     The feed never announces that a record has ended, so the keyed tables would only ever grow.
@@ -183,7 +185,7 @@ def expire_keyed_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
         restore(tables["live"], STORED[kind].read(spark, data_dir))
         sightings = per_record(HISTORY[kind].read(spark, data_dir))
         sightings = materialize(sightings.select("id", "last_seen"))
-        expire(tables["live"], tables["archive"], sightings, EXPIRY_CUTOFF)
+        expire(tables["live"], tables["archive"], sightings, cutoff)
         held = stack(
             table.read().withColumns({"kind": F.lit(kind.name), "held_in": F.lit(place)})
             for place, table in tables.items()

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.feed.regions import in_boxes
-from tailback.functions.geo import grid_cell, is_placed, mercator_tile, touching_cells
+from tailback.functions.geo import CELL, grid_cell, is_placed, mercator_tile, touching_cells
 from tailback.functions.times import HOUR, MINUTE, micros
 from tailback.operators.components import connected_components, relabel
 from tailback.operators.joins import lookup
-from tailback.operators.latest import current, latest_by
+from tailback.operators.latest import current, current_points, latest_by
 from tailback.operators.medians import value_counts, weighted_median
 from tailback.operators.ranking import top_per_group
 from tailback.records import ACCIDENT, AXES, STREET, flatten_coords
@@ -19,12 +19,6 @@ from tailback.sources.tables import INCIDENT_HISTORY, JAM_HISTORY, REGIONS
 from tailback.workspace import materialize, new_folder
 
 CELLS_PER_DEGREE = 128
-CELL = ["cell_x", "cell_y"]
-
-
-def located_incidents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The current incidents with their longitude, latitude and the given columns."""
-    return current(flatten_coords(INCIDENT_HISTORY.read(spark, data_dir)), *AXES, *columns)
 
 
 def density_grid(
@@ -43,7 +37,7 @@ def density_grid(
 
 def incident_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident density on a grid of 1/128 degree inside each monitored region's box."""
-    incidents = located_incidents(spark, data_dir, "incident_type")
+    incidents = current_points(INCIDENT_HISTORY.read(spark, data_dir), "incident_type")
     return density_grid(incidents, REGIONS.read(spark, data_dir))
 
 
@@ -66,7 +60,7 @@ def tile_pyramid(incidents: DataFrame, max_zoom: int = 14) -> DataFrame:
 def map_tile_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Incident counts and marker positions for a zoomable world map, stored by zoom level."""
     out_dir = out_dir or new_folder(spark, "map_tile_counts")
-    tiles = tile_pyramid(located_incidents(spark, data_dir))
+    tiles = tile_pyramid(current_points(INCIDENT_HISTORY.read(spark, data_dir)))
     return replace_partitions(tiles, f"{out_dir}/tiles", "zoom")
 
 
@@ -126,7 +120,7 @@ def locate(jams: DataFrame, incidents: DataFrame) -> DataFrame:
 def locate_jams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place jams, which have no coordinates, by borrowing positions from nearby incidents."""
     jams = current(JAM_HISTORY.read(spark, data_dir), *STREET)
-    return locate(jams, located_incidents(spark, data_dir, *STREET))
+    return locate(jams, current_points(INCIDENT_HISTORY.read(spark, data_dir), *STREET))
 
 
 def sample_per_city(incidents: DataFrame, size: int, seed: int = 0) -> DataFrame:
@@ -144,7 +138,7 @@ def sample_per_city(incidents: DataFrame, size: int, seed: int = 0) -> DataFrame
 
 def sample_map_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of up to 50 incidents per city, with weights, small enough to plot."""
-    incidents = located_incidents(spark, data_dir, "city", "incident_type")
+    incidents = current_points(INCIDENT_HISTORY.read(spark, data_dir), "city", "incident_type")
     return sample_per_city(incidents.select("id", "city", "incident_type", *AXES), size=50)
 
 
@@ -179,5 +173,5 @@ def hotspot_zones(accidents: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE
 
 def accident_hotspot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outline accident black spots as connected areas of unusually dense map cells."""
-    incidents = located_incidents(spark, data_dir, "incident_type")
+    incidents = current_points(INCIDENT_HISTORY.read(spark, data_dir), "incident_type")
     return hotspot_zones(incidents.where(F.col("incident_type") == ACCIDENT))

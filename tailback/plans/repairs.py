@@ -12,10 +12,9 @@ from tailback.functions.geo import is_placed, on_globe
 from tailback.functions.times import DAY, MINUTE, millis
 from tailback.operators.evaluation import spread
 from tailback.operators.joins import stack
-from tailback.operators.latest import last_values, per_record
-from tailback.plans.maps import located_incidents
+from tailback.operators.latest import current_points, last_values, per_record
 from tailback.records import AXES, INCIDENT, JAM, KINDS, TOPICS, RecordKind
-from tailback.sources.tables import HISTORY, MESSAGES, REGIONS
+from tailback.sources.tables import HISTORY, INCIDENT_HISTORY, MESSAGES, REGIONS
 from tailback.workspace import materialize
 
 
@@ -46,7 +45,8 @@ def repair_incident_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The feed is polled box by box, so a position outside every box cannot be right.
     """
-    return audit_positions(located_incidents(spark, data_dir), REGIONS.read(spark, data_dir))
+    incidents = current_points(INCIDENT_HISTORY.read(spark, data_dir))
+    return audit_positions(incidents, REGIONS.read(spark, data_dir))
 
 
 def audit_publication_times(

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tailback.functions.compare import present
 from tailback.functions.geo import is_placed
 from tailback.functions.times import MINUTE, millis
-from tailback.operators.latest import current
+from tailback.operators.latest import current, current_points
 from tailback.operators.linking import linked_groups
 from tailback.operators.ordered import SlicedWindow, previous
 from tailback.operators.pagerank import pagerank
 from tailback.operators.ranking import rank_by_count
-from tailback.plans.maps import located_incidents
 from tailback.records import AXES, STREET
 from tailback.sources.tables import INCIDENT_HISTORY
 from tailback.workspace import materialize
@@ -62,7 +61,8 @@ def group_into_events(
 
 def merge_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group separate reports of the same thing into one event, named after its lowest id."""
-    return group_into_events(located_incidents(spark, data_dir, "incident_type", "pub_millis"))
+    history = INCIDENT_HISTORY.read(spark, data_dir)
+    return group_into_events(current_points(history, "incident_type", "pub_millis"))
 
 
 def endorsements(reports: DataFrame, max_lag: timedelta = 30 * MINUTE) -> DataFrame:

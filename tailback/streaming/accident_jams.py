@@ -5,11 +5,7 @@ accident on it with every sighting of each jam. Here the sightings are stored in
 batch summarises afresh the accidents that it can affect.
 """
 
-from collections.abc import Callable
-from contextlib import ExitStack
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.functions.compare import present
@@ -24,31 +20,111 @@ from tailback.sources.tables import INCIDENT_HISTORY, JAM_HISTORY
 from tailback.streaming.runner import LiveView
 from tailback.workspace import cached, new_folder
 
+# A jam matches an accident if it is sighted up to this long after any sighting of the accident.
+# Sightings are bucketed by street and by slots of the same length.
+MATCH_WITHIN = 10 * MINUTE
+
 _BUCKET = [*STREET, "slot"]
 _PERIOD = [*STREET, "opens", "closes"]
+_TRACK = ["id", *STREET]
+_IN_PERIOD = "observed_at BETWEEN opens AND closes"
+_FIRST_IN_PERIOD = "previous_at IS NULL OR previous_at < opens"
 
 
 def both_streams(incidents: DataFrame, jams: DataFrame) -> DataFrame:
     """The sightings of accidents and of jams as one stream, told apart by ``is_jam``."""
-    columns = ["id", *STREET, "observed_at"]
     accidents = incidents.where(F.col("incident_type") == ACCIDENT)
     return stack(
         [
-            accidents.select(*columns, F.lit(False).alias("is_jam")),
-            jams.select(*columns, F.lit(True).alias("is_jam"), "severity"),
+            accidents.select(*_TRACK, "observed_at", F.lit(False).alias("is_jam")),
+            jams.select(*_TRACK, "observed_at", F.lit(True).alias("is_jam"), "severity"),
         ]
     )
 
 
+def _by_slot(periods: DataFrame) -> DataFrame:
+    slots = F.sequence(slot_number("opens", MATCH_WITHIN), slot_number("closes", MATCH_WITHIN))
+    return periods.withColumn("slot", F.explode(slots))
+
+
+def _in_buckets(sightings: DataFrame, buckets: DataFrame) -> DataFrame:
+    return lookup(sightings, buckets.select(*_BUCKET).distinct(), _BUCKET, "left_semi")
+
+
+def _affected_periods(accidents: DataFrame, batch: DataFrame) -> DataFrame:
+    """For the accidents that a batch can affect, the disjoint periods in which a jam matches."""
+    # A jam sighting can match accident sightings in its own slot and in the one before.
+    touched = batch.selectExpr(*STREET, "explode(array(slot - 1, slot)) AS slot")
+    ids = _in_buckets(within_range_of(accidents, touched, "slot"), touched).select("id").distinct()
+    sightings = lookup(accidents, ids, ["id"], "left_semi").select(*_TRACK, "observed_at")
+    in_time = SlicedWindow(accidents, _TRACK, ["observed_at"])
+    return (
+        with_spell_start(in_time.distinct(sightings), in_time, "observed_at", MATCH_WITHIN)
+        .groupBy(*_TRACK, F.col("spell_start").alias("opens"))
+        .agg(shifted(F.max("observed_at"), MATCH_WITHIN).alias("closes"))
+        .withColumnRenamed("id", "incident_id")
+    )
+
+
+def _jams_around(periods: DataFrame, jams: DataFrame) -> DataFrame:
+    """The jam sightings in the periods' buckets, each with the time of its jam's previous one."""
+    watched = _by_slot(periods)
+    jams = within_range_of(jams, watched, "slot")
+    in_time = SlicedWindow(jams, _TRACK, ["observed_at", "severity"])
+    sightings = in_time.distinct(_in_buckets(jams, watched))
+    return in_time.apply(sightings, previous_at=previous("observed_at"))
+
+
+def _match_periods(periods: DataFrame, jams: DataFrame) -> DataFrame:
+    """The periods that have jams, with their number, first sighting and worst severity.
+
+    A period's jams are its sightings whose previous one lies before it. That needs no ids, so
+    sightings of the same polls are counted together, and equal periods are worked out once.
+    """
+    polls = jams.groupBy(*_BUCKET, "observed_at", "previous_at").agg(
+        F.count("*").alias("sightings"), F.max("severity").alias("severity")
+    )
+    figures = (
+        _by_slot(periods.select(*_PERIOD).distinct())
+        .join(polls, _BUCKET)
+        .where(_IN_PERIOD)
+        .groupBy(*_PERIOD)
+        .agg(
+            F.sum(F.when(F.expr(_FIRST_IN_PERIOD), F.col("sightings"))).alias("jams"),
+            F.min("observed_at").alias("first_jam_at"),
+            F.max("severity").alias("max_severity"),
+        )
+    )
+    return lookup(periods, figures, _PERIOD, "inner")
+
+
+def _per_accident(matched: DataFrame, jams: DataFrame) -> DataFrame:
+    """Combine an accident's periods. Only if it has several must its jams be told apart by id."""
+    summaries = matched.groupBy("incident_id").agg(
+        F.when(F.count("*") == 1, F.sum("jams")).alias("jams"),
+        F.min("first_jam_at").alias("first_jam_at"),
+        F.max("max_severity").alias("max_severity"),
+    )
+    recounts = (
+        _by_slot(matched.join(summaries.where("jams IS NULL"), "incident_id", "left_semi"))
+        .join(jams, _BUCKET)
+        .where(_IN_PERIOD)
+        .where(_FIRST_IN_PERIOD)
+        .groupBy("incident_id")
+        .agg(F.count_distinct("id").alias("recount"))
+    )
+    both = summaries.join(recounts, "incident_id", "left")
+    return both.withColumn("jams", F.coalesce("jams", "recount"))
+
+
 class AccidentJams(LiveView):
-    """Per accident, the jams sighted on its street within a given time after any of its sightings.
+    """Per accident, the jams sighted on its street shortly after any of its sightings.
 
     It follows ``both_streams``. No row is too late, and either stream may be ahead.
     """
 
-    def __init__(self, spark: SparkSession, path: str, within: timedelta = 10 * MINUTE):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
-        self._within = within
         self._sightings = AppendLog(
             spark,
             f"{path}/sightings",
@@ -59,105 +135,22 @@ class AccidentJams(LiveView):
         self._accidents = KeyedTable(spark, f"{path}/accidents", schema, key=["incident_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(present("id", *STREET)).withColumn("slot", self._slot("observed_at"))
+        slot = slot_number("observed_at", MATCH_WITHIN)
+        return stream.where(present(*_TRACK)).withColumn("slot", slot)
 
     def update(self, batch: DataFrame, name: str) -> None:
         self._sightings.write(batch, name)
         stored = self._sightings.read()
-        accidents, jams = stored.where("NOT is_jam"), stored.where("is_jam")
-
-        # A jam sighting can match accident sightings in its own slot and in the one before.
-        touched = batch.selectExpr(*STREET, "explode(array(slot - 1, slot)) AS slot")
-        recent = within_range_of(accidents, touched, "slot")
-        ids = self._in_buckets(recent, touched).select("id").distinct()
-        affected = lookup(accidents, ids, ["id"], "left_semi")
-        with ExitStack() as caches:
-
-            def keep(rows: DataFrame) -> DataFrame:
-                return caches.enter_context(cached(rows))
-
-            periods = keep(self._periods(affected, accidents))
-            watched = self._by_slot(periods)
-            jams = within_range_of(jams, watched, "slot")
-            nearby = keep(self._with_previous(self._in_buckets(jams, watched), jams))
-            self._accidents.write(self._summarize(periods, nearby, keep), name)
+        with (
+            cached(_affected_periods(stored.where("NOT is_jam"), batch)) as periods,
+            cached(_jams_around(periods, stored.where("is_jam"))) as jams,
+            cached(_match_periods(periods, jams)) as matched,
+        ):
+            self._accidents.write(_per_accident(matched, jams), name)
 
     def read(self) -> DataFrame:
         return self._accidents.read()
 
-    def _slot(self, at: str) -> Column:
-        return slot_number(at, self._within)
-
-    def _by_slot(self, periods: DataFrame) -> DataFrame:
-        slots = F.sequence(self._slot("opens"), self._slot("closes"))
-        return periods.withColumn("slot", F.explode(slots))
-
-    @staticmethod
-    def _in_buckets(stored: DataFrame, buckets: DataFrame) -> DataFrame:
-        """The stored sightings of given streets and slots."""
-        return lookup(stored, buckets.select(*_BUCKET).distinct(), _BUCKET, "left_semi")
-
-    def _periods(self, accidents: DataFrame, like: DataFrame) -> DataFrame:
-        """The disjoint periods in which a jam on a street matches each accident."""
-        track = ["id", *STREET]
-        sightings = accidents.select(*track, "observed_at").distinct()
-        in_time = SlicedWindow(like, track, ["observed_at"])
-        return (
-            with_spell_start(sightings, in_time, "observed_at", self._within)
-            .groupBy(F.col("id").alias("incident_id"), *STREET, F.col("spell_start").alias("opens"))
-            .agg(shifted(F.max("observed_at"), self._within).alias("closes"))
-        )
-
-    @staticmethod
-    def _with_previous(jams: DataFrame, like: DataFrame) -> DataFrame:
-        """Each sighting of a jam, with the time of the jam's sighting before on the same street."""
-        worst = F.max("severity").alias("severity")
-        sightings = jams.groupBy("id", *_BUCKET, "observed_at").agg(worst)
-        in_time = SlicedWindow(like, ["id", *STREET], ["observed_at"])
-        return in_time.apply(sightings, previous_at=previous("observed_at"))
-
-    def _summarize(
-        self, periods: DataFrame, jams: DataFrame, keep: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Count each accident's jams, nearly always without pairing accidents with jams.
-
-        A period's jams are its sightings whose previous one lies before it. That needs no ids, so
-        sightings of the same polls are counted together, and equal periods are worked out once.
-        Only an accident with jams in several periods has to tell those jams apart by id.
-        """
-        in_period = F.col("observed_at").between(F.col("opens"), F.col("closes"))
-        first_in_period = F.col("previous_at").isNull() | (F.col("previous_at") < F.col("opens"))
-        polls = jams.groupBy(*_BUCKET, "observed_at", "previous_at").agg(
-            F.count("*").alias("sightings"), F.max("severity").alias("severity")
-        )
-        per_period = (
-            self._by_slot(periods.select(*_PERIOD).distinct())
-            .join(polls, _BUCKET)
-            .where(in_period)
-            .groupBy(*_PERIOD)
-            .agg(
-                F.sum(F.when(first_in_period, F.col("sightings"))).alias("jams"),
-                F.min("observed_at").alias("first_jam_at"),
-                F.max("severity").alias("max_severity"),
-            )
-        )
-        matched = keep(lookup(periods, per_period, _PERIOD, "inner"))
-        summaries = matched.groupBy("incident_id").agg(
-            F.when(F.count("*") == 1, F.sum("jams")).alias("jams"),
-            F.min("first_jam_at").alias("first_jam_at"),
-            F.max("max_severity").alias("max_severity"),
-        )
-        recounts = (
-            self._by_slot(matched.join(summaries.where("jams IS NULL"), "incident_id", "left_semi"))
-            .join(jams, _BUCKET)
-            .where(in_period & first_in_period)
-            .groupBy("incident_id")
-            .agg(F.count_distinct("id").alias("distinct_jams"))
-        )
-        return summaries.join(recounts, "incident_id", "left").withColumn(
-            "jams", F.coalesce("jams", "distinct_jams")
-        )
-
 
 def stream_accident_jams(
     spark: SparkSession, data_dir: str, out_dir: str | None = None

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailback.functions.compare import present
+from tailback.operators.joins import stack
 from tailback.operators.latest import latest_by
 from tailback.records import STREET
 from tailback.sinks.keyed_table import KeyedTable
@@ -41,23 +42,24 @@ class CityBoard(LiveView):
         with cached(revised):
             # The totals go first: once the jams are written, their old values are gone.
             if not self._totals.holds(name):
-                entering = revised.selectExpr("city", "severity", "1", "length_m")
-                leaving = revised.where("old IS NOT NULL").selectExpr(
-                    "old.city", "old.severity", "-1", "-old.length_m"
-                )
-                totals = (
-                    self._totals.read()
-                    .union(entering)
-                    .union(leaving)
-                    .groupBy("city", "severity")
-                    .agg(*(F.sum(total).alias(total) for total in ("jams", "total_length_m")))
-                )
-                self._totals.replace(totals.where("jams > 0"), name)
+                self._totals.replace(self._totals_after(revised), name)
             self._jams.write(revised, name)
 
     def read(self) -> DataFrame:
         return self._totals.read()
 
+    def _totals_after(self, revised: DataFrame) -> DataFrame:
+        entering = revised.selectExpr("city", "severity", "1 AS jams", "length_m AS total_length_m")
+        leaving = revised.where("old IS NOT NULL").selectExpr(
+            "old.city", "old.severity", "-1 AS jams", "-old.length_m AS total_length_m"
+        )
+        return (
+            stack([self._totals.read(), entering, leaving])
+            .groupBy("city", "severity")
+            .agg(*(F.sum(total).alias(total) for total in ("jams", "total_length_m")))
+            .where("jams > 0")
+        )
+
 
 def stream_city_board(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep totals of jams per city and severity, moving each jam between them as it is revised."""

@@ -160,3 +160,12 @@ def test_jobs_can_be_listed_and_run_by_name(spark, awkward, tmp_path, capsys):
     main(["run", "region_catalog", "--data", awkward, "--result", str(tmp_path / "result")])
     result = spark.read.parquet(str(tmp_path / "result"))
     assert_same_rows(result, expected_result(region_catalog, awkward))
+
+
+def test_options_reach_the_job_or_are_refused(spark, awkward, tmp_path):
+    options = ["--data", awkward, "--cutoff", "2024-03-11", "--result", str(tmp_path / "result")]
+    with pytest.raises(SystemExit, match="cutoff"):
+        main(["run", "jam_stats", *options])
+    main(["run", "forecast_city_jams", *options])
+    forecast = spark.read.parquet(str(tmp_path / "result"))
+    assert_same_rows(forecast.selectExpr("min(hour_start)"), [(at(7 * 24 * 60),)])

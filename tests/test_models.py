@@ -20,7 +20,7 @@ from tests.support import (
     write_tables,
 )
 
-CUT = predictions.TRAINING_CUT
+CUT = predictions.TRAINING_END
 RANGES = {
     predictions.impute_jam_speed: (0, 1e6),
     predictions.classify_jam_severity: (1, 5),
