@@ -40,7 +40,8 @@ def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("cluster_no", F.lit(1))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=clusters, maxIter=15, tol=1e-3, seed=1).fit(vectors)
+    # The default solver fails if there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, maxIter=15, tol=1e-3, seed=1, solver="row").fit(vectors)
     cluster_no = (F.col("prediction") + 1).alias("cluster_no")
     return model.transform(vectors).select(*profiles.columns, cluster_no)
 

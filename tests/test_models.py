@@ -110,6 +110,17 @@ def test_predictions_stay_in_range_with_odd_or_no_training_rows(spark, awkward,
         assert rows and all(low <= row[-1] <= high for row in rows)
 
 
+@pytest.mark.parametrize("job", RANGES)
+def test_a_single_training_row_is_enough(spark, tmp_path, job):
+    rows = [
+        {"obs_no": n, "observed_at": moment, "id": str(n), "severity": 1, "speed_kmh": 0}
+        for n, moment in enumerate([datetime(2024, 3, 4, tzinfo=UTC), CUT])
+    ]
+    (row,) = job(spark, write_tables(tmp_path, incident_history=rows, jam_history=rows)).collect()
+    low, high = RANGES[job]
+    assert low <= row[-1] <= high
+
+
 @pytest.mark.parametrize(("scale", "allowed"), [("sf0.01", 0.95), ("sf0.1", 0.6)])
 def test_the_forecast_beats_a_flat_rate(spark, samples, scale, allowed):
     first_rows = """
@@ -178,6 +189,19 @@ def test_street_clusters_are_tighter_than_one_cluster(spark, data_dir):
     assert squares.sum() <= 0.7 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
 
+@pytest.mark.parametrize("hours", [[8], [8] * 12, [8, 17, 17]])
+def test_fewer_distinct_profiles_than_clusters(spark, tmp_path, hours):
+    published = [(str(street), hour * 3_600_000) for street, hour in enumerate(hours)] * 10
+    jams = [
+        {"obs_no": n, "id": str(n), "city": "Alba", "street": street, "pub_millis": pub_millis}
+        for n, (street, pub_millis) in enumerate(published)
+    ]
+    data_dir = write_tables(tmp_path, jam_history=jams)
+    streets = clusters.cluster_street_profiles(spark, data_dir).collect()
+    assert len({street.cluster_no for street in streets}) == len(set(hours))
+    assert [street.centre_distance for street in streets] == [0] * len(hours)
+
+
 def test_accidents_go_to_the_nearest_post_inside_their_region(spark, data_dir, awkward):
     for folder in (data_dir, awkward):
         accidents = current_rows(folder, INCIDENT_HISTORY).query("incident_type == 'ACCIDENT'")
