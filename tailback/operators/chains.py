@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tailback.operators.chunks import map_chunks
 from tailback.operators.joins import lookup
-from tailback.workspace import materialize
+from tailback.workspace import materialize, release
 
 
 def _follow_locally(links: pa.Table) -> pa.Table:
@@ -74,6 +74,7 @@ def chain_roots(forest: DataFrame, locality: Sequence[str]) -> DataFrame:
         for _ in range(crossings.count().bit_length()):
             if crossings.where("NOT at_root").isEmpty():
                 break
-            crossings = materialize(_jump(crossings, crossings))
+            shorter, crossings = crossings, materialize(_jump(crossings, crossings))
+            release(shorter)
         links = _jump(links, crossings)
     return links.select("id", "parent_id", F.col("ancestor").alias("root_id"), "hops")

@@ -3,13 +3,18 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHUNK_ROWS_SETTING = "spark.tailback.chunkRows"
 CHUNK_ROWS = 2_000_000
 
 
+def chunk_rows(spark: SparkSession) -> int:
+    """The most rows that a task holds in memory at once."""
+    return int(spark.conf.get(CHUNK_ROWS_SETTING, str(CHUNK_ROWS)))
+
+
 def map_chunks(
     rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: StructType
 ) -> DataFrame:
@@ -17,7 +22,7 @@ def map_chunks(
 
     The function must give a usable result wherever the runs are cut.
     """
-    size = int(rows.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(CHUNK_ROWS)))
+    size = chunk_rows(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None

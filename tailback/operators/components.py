@@ -6,16 +6,19 @@ from step to step, the graph shrinks geometrically whatever its shape, long chai
 Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
 """
 
-from itertools import count
+import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.operators.chunks import map_chunks
+from tailback.operators.chunks import chunk_rows, map_chunks
 from tailback.operators.joins import lookup
-from tailback.workspace import materialize
+from tailback.workspace import materialize, release
+
+# A task merges more the more edges it sees, so none gets less than this part of a chunk.
+LEAST_SHARE = 0.125
 
 
 def _smallest_connected(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
@@ -44,38 +47,47 @@ def _local_leaders(edges: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "other": nodes.take(leader), "other_ticket": tickets[leader]})
 
 
-def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
+def _contract(edges: DataFrame, count: int, step: int) -> tuple[DataFrame, DataFrame]:
     """The leader that each node merges into, and the edges left between leaders."""
     ends = edges.selectExpr(
         "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
     )
-    shares = ends.hint("rebalance", "node").selectExpr(
+    tasks = math.ceil(2 * count / (LEAST_SHARE * chunk_rows(edges.sparkSession)))
+    dealt = ends.hint("rebalance", "node").coalesce(tasks)
+    shares = dealt.selectExpr(
         "*", f"xxhash64({step}, node) AS ticket", f"xxhash64({step}, other) AS other_ticket"
     )
     offers = materialize(map_chunks(shares, _local_leaders, shares.drop("ticket").schema))
     best = F.min(F.struct("other_ticket", "other"))["other"]
-    leaders = offers.groupBy("node").agg(best.alias("component"))
-    remaining = (
+    leaders = materialize(offers.groupBy("node").agg(best.alias("component")).coalesce(tasks))
+    remaining = materialize(
         lookup(offers, leaders, ["node"])
         .where(F.col("other") != F.col("component"))
         .selectExpr("other AS a", "component AS b")
         .distinct()
+        .coalesce(tasks)
     )
-    return leaders, materialize(remaining)
+    release(offers)
+    return leaders, remaining
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` in the edges ``(a, b)``, a ``component``: some one node connected to it."""
+    edges = materialize(edges.select("a", "b"))
     merges = []
-    for step in count():
-        leaders, edges = _contract(edges, step)
+    while count := edges.count():
+        leaders, remaining = _contract(edges, count, len(merges))
         merges.append(leaders)
-        if edges.isEmpty():
-            break
+        release(edges)
+        edges = remaining
+    if not merges:
+        return edges.toDF("node", "component")
+    release(edges)
 
     components = merges.pop()
     for leaders in reversed(merges):
-        components = relabel(leaders, materialize(components), "component")
+        coarser, components = components, materialize(relabel(leaders, components, "component"))
+        release(coarser, leaders)
     return components
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.operators.joins import lookup
-from tailback.workspace import materialize
+from tailback.workspace import materialize, release
 
 DAMPING = 0.85
 STEPS_PER_CHECK = 8
@@ -25,6 +25,7 @@ def _inflow(shares: DataFrame, tolerance: float) -> DataFrame:
     budgets = terms.groupBy("node").agg(
         F.sum("constant").alias("put_in"), (1 - F.sum("share")).alias("leak")
     )
+    stored = inflow
     for _ in range(MAX_CHECKS):
         before = inflow.withColumnRenamed("inflow", "before")
         for _ in range(STEPS_PER_CHECK):
@@ -42,9 +43,11 @@ def _inflow(shares: DataFrame, tolerance: float) -> DataFrame:
             )
             .first()
         )
+        release(stored)
         if change is None or change <= tolerance:
+            release(terms)
             return inflow
-        inflow = inflow.withColumn("inflow", balance * F.col("inflow"))
+        stored, inflow = inflow, inflow.withColumn("inflow", balance * F.col("inflow"))
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}")
 
 

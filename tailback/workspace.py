@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -12,6 +13,8 @@ from tailback.folders import Folder
 from tailback.session import settings
 
 _PLANNING_CACHE = threading.Lock()
+_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SCRATCH_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,10 +46,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a scratch table.
 
     This cuts the lineage in a way that survives the loss of any executor. It also tells the
-    planner the true size of the rows, so they are broadcast only if they really are small.
+    planner the true size of the rows, so they are broadcast only if they really are small. The
+    shuffle files behind the table are given up as soon as it is written.
     """
     spark = rows.sparkSession
-    return spark.read.schema(rows.schema).parquet(write_scratch(spark, rows.write))
+    with settings(spark, _DISCARD_SHUFFLES):
+        path = write_scratch(spark, rows.write)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _SCRATCH_PATHS[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing will read again; other frames are ignored."""
+    for table in tables:
+        if path := _SCRATCH_PATHS.pop(table, None):
+            Folder(table.sparkSession, path).remove()
 
 
 @contextmanager
