@@ -45,7 +45,8 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _NO_SYMBOL = -1
 
 
-def _piece_pattern() -> regex.Pattern:
+def piece_pattern() -> regex.Pattern:
+    """The pattern whose matches are encoded each by itself."""
     too_new = regex.sub(r"\s*([0-9A-F]+)\s*", lambda code: chr(int(code[1], 16)), _TOO_NEW)
     classes = {name: rf"[\p{{{name}}}--[[^\x00-\xFF]&&[{too_new}]]]" for name in "LN"}
     return regex.compile(_PIECES.format(**classes), regex.VERSION1)
@@ -115,7 +116,7 @@ class Codec:
         for rank, (left, right, merged) in enumerate(merges):
             self._rules[left][right] = (rank, merged)
 
-        self._pieces = _piece_pattern().findall
+        self._pieces = piece_pattern().findall
         longest_first = map(regex.escape, sorted(self._added, key=len, reverse=True))
         self._added_token = regex.compile(b"(%b)" % (b"|".join(longest_first) or b"(?!)"))
         self._letters_are_plain = not any(token.isalpha() for token in self._added)
