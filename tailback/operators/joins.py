@@ -3,12 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailback.operators.evaluation import over_all_tasks
 from tailback.operators.ordered import SlicedWindow, last_present
 from tailback.workspace import materialize
 
+BLOCK_ROWS = 1024
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -28,6 +31,42 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.select("*", key).join(table.select(key, *values), "_lookup", how).drop("_lookup")
 
 
+def in_cells(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], load: Column, capacity: int
+) -> tuple[DataFrame, DataFrame]:
+    """Repeat rows so that each left and right row of a key meet in exactly one bounded ``cell``.
+
+    Both sides of a key are dealt into blocks, whose rows' whole-number loads add up to about
+    ``capacity``. A cell holds one block of either side. Keys that only one side has are left out,
+    and a key whose sides fit in one block each is not repeated at all. Both sides are read twice.
+    """
+    sides = {"_left": left, "_right": right}
+    loads = stack(rows.select(*keys, load.alias(side)) for side, rows in sides.items())
+    counts = [F.ceil(F.sum(side) / capacity).alias(side) for side in sides]
+    blocks = loads.groupBy(*keys).agg(*counts).dropna(subset=list(sides))
+
+    def dealt(own: str, other: str) -> DataFrame:
+        columns = sides[own].columns
+        return (
+            lookup(sides[own], blocks, keys, "inner")
+            .withColumn(own, F.pmod(F.xxhash64(*columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .select(*columns, F.struct(*keys, *sides).alias("cell"))
+        )
+
+    return dealt("_left", "_right"), dealt("_right", "_left")
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key with many rows on both sides is shared by all tasks.
+
+    Adaptive execution goes by the size of the input, so it would leave such a key in one task.
+    """
+    cells = in_cells(left, right, keys, F.lit(1), BLOCK_ROWS)
+    left, right = (over_all_tasks(side, "cell") for side in cells)
+    return left.join(right.drop(*keys), "cell").drop("cell")
+
+
 def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """Narrow a table ahead of a join to the range of a whole-number column that some rows span.
 
