@@ -1,4 +1,4 @@
-"""DataFrame helpers for rows with arbitrary extra columns and for very uneven groups."""
+"""DataFrame helpers for rows with arbitrary extra columns, and for many small groups."""
 
 from collections.abc import Callable, Iterator
 
@@ -7,8 +7,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailback.operators.joins import lookup, stack
-
 GATHERED_ROWS = 65_536
 
 
@@ -42,30 +40,6 @@ def with_match(
     return with_fields(joined, fields(F.col(match))).drop(shared, match)
 
 
-def in_cells(
-    left: DataFrame, right: DataFrame, key: str, member: str, load: Column, capacity: int
-) -> tuple[DataFrame, DataFrame]:
-    """Repeat rows so that each left and right row of a key meet in exactly one bounded ``cell``.
-
-    Both sides of a key are dealt by their ``member`` column into blocks, whose whole-number loads
-    add up to about ``capacity``. A cell holds one block of either side. Keys that only one side
-    has are left out, and a key whose sides fit in one block each is not repeated at all.
-    """
-    loads = stack([left.select(key, load.alias("_left")), right.select(key, load.alias("_right"))])
-    counts = [F.ceil(F.sum(side) / capacity).alias(side) for side in ("_left", "_right")]
-    blocks = loads.groupBy(key).agg(*counts).dropna()
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            lookup(rows, blocks, [key], "inner")
-            .withColumn(own, F.pmod(F.xxhash64(member), own))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .select(*rows.columns, F.struct(key, "_left", "_right").alias("cell"))
-        )
-
-    return dealt(left, "_left", "_right"), dealt(right, "_right", "_left")
-
-
 def map_whole_groups(
     rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:

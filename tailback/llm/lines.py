@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from tailback.functions.binding import let
 from tailback.llm.arrays import VALUE_BITS, Runs, changes, portions, ranges, scramble
-from tailback.llm.frames import in_cells, map_whole_groups, with_match
+from tailback.llm.frames import map_whole_groups, with_match
 from tailback.llm.rarity import LEVEL_BITS, count_of, levels_of, word_levels
 from tailback.llm.texts import WORD, hash_words, text_of, text_portions
-from tailback.operators.joins import lookup
+from tailback.operators.joins import in_cells, lookup
 from tailback.workspace import materialize, release
 
 BUCKET_LINES = 2048
@@ -190,7 +190,8 @@ def _all_candidates(
     probes: DataFrame, postings: DataFrame, threshold: float, bucket_lines: int
 ) -> DataFrame:
     """Each probe's ``line`` with every ``earlier`` line under its word that passes the filters."""
-    probes, targets = in_cells(probes, postings, "word", "line", F.lit(1), bucket_lines)
+    sides = (side.drop("earlier", "has_more") for side in (probes, postings))
+    probes, targets = in_cells(*sides, ["word"], F.lit(1), bucket_lines)
     plausible = F.expr(f"""
         a.cell = b.cell AND a.size <= b.reach AND b.size <= a.reach
         AND bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)

@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailback.llm.frames import in_cells, with_match
+from tailback.llm.frames import with_match
 from tailback.llm.minhash import Comparer, band_keys, signatures, weighted_shingles
 from tailback.llm.texts import as_lists, as_matrix, map_texts, text_of
 from tailback.operators.components import connected_components, relabel
 from tailback.operators.evaluation import over_all_tasks
-from tailback.operators.joins import lookup
+from tailback.operators.joins import in_cells, lookup
 from tailback.workspace import materialize, release
 
 # A text takes up at least this much of a cell, which bounds the number of texts in it.
@@ -121,7 +121,7 @@ def _bucket_cells(members: DataFrame, capacity: int) -> DataFrame:
     sizes = members.groupBy("bucket", "group").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("main"))
     outsiders = lookup(members, largest, ["bucket"]).where("`group` != main").drop("main")
-    left, right = in_cells(outsiders, members, "bucket", "node", F.col("load"), capacity)
+    left, right = in_cells(outsiders, members, ["bucket"], F.col("load"), capacity)
     return left.unionByName(right).distinct()
 
 
