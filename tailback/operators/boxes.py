@@ -20,6 +20,8 @@ SPOT = ("pub_millis", "longitude", "latitude")
 BUCKET = ("slot", *(f"bucket_{axis}" for axis in SPACE))
 # More than floating-point error, and than what an arc of a few kilometres exceeds its chord by.
 SLACK_M = 0.01
+# The steps along each axis after which ``z_order`` repeats.
+Z_STEPS = 2**15
 
 
 def with_point_box(reports: DataFrame, slot_length: timedelta) -> DataFrame:
@@ -42,16 +44,32 @@ def _length(components: list[str]) -> Column:
     return F.expr(f"sqrt({' + '.join(f'{part} * {part}' for part in components)})")
 
 
-def may_be_within(one: str, other: str, metres: float) -> Column:
-    """False only if no point of one box is within the distance of any point of the other."""
+def least_distance(one: str, other: str) -> Column:
+    """No point of one box is nearer than this to a point of the other."""
     gaps = [f"greatest({one}.{a}0 - {other}.{a}1, {other}.{a}0 - {one}.{a}1, 0D)" for a in SPACE]
-    return _length(gaps) <= metres + SLACK_M
+    return _length(gaps) - SLACK_M
 
 
-def may_be_beyond(one: str, other: str, metres: float) -> Column:
-    """False only if all points of one box are within the distance of all points of the other."""
+def greatest_distance(one: str, other: str) -> Column:
+    """No point of one box is further than this from a point of the other."""
     spans = [f"greatest({one}.{a}1 - {other}.{a}0, {other}.{a}1 - {one}.{a}0)" for a in SPACE]
-    return _length(spans) > metres - SLACK_M
+    return _length(spans) + SLACK_M
+
+
+def may_be_within(one: str, other: str, metres: float) -> Column:
+    """False only if no point of one box is within the distance of any point of the other."""
+    return least_distance(one, other) <= metres
+
+
+def z_order(step_m: float, step_millis: float) -> Column:
+    """A number that is close for boxes whose lowest corners are close in both space and time."""
+    steps = {**dict.fromkeys(SPACE, step_m), "t": step_millis}
+    # Read as hexadecimal, the binary digits of a number lie four bits apart.
+    spread = (
+        f"shiftleft(bigint(conv(bin(pmod(floor({axis}0 / {step}D), {Z_STEPS})), 16, 10)), {shift})"
+        for shift, (axis, step) in enumerate(steps.items())
+    )
+    return F.expr(" + ".join(spread))
 
 
 def millis_apart(one: str, other: str) -> Column:

@@ -1,9 +1,10 @@
 """Count the earlier reports in a ring around each report, and find the nearest of them.
 
 Reports are never joined with each other. Those with the same place and time are merged, and the
-rest are packed into tiles of neighbours. Spark pairs the tiles whose bounding boxes allow a match
-and deals those pairs out evenly, and a task reduces each pair to one row per report. So a crowd
-inside the ring's hole costs next to nothing, and any other crowd is shared by the whole cluster.
+rest are packed into tiles of neighbours in space and time. Spark pairs the tiles whose bounding
+boxes allow a match. A tile that lies wholly inside another's ring and lag just adds its size. Only
+the tiles on a border, and those that can hold the nearest report, are opened: such pairs are dealt
+out evenly, and a task reduces each to one row per report.
 """
 
 from collections.abc import Iterator
@@ -21,12 +22,14 @@ from tailback.functions.times import millis
 from tailback.operators import boxes
 from tailback.operators.boxes import BUCKET, SPOT
 from tailback.operators.evaluation import over_all_tasks
-from tailback.operators.joins import lookup
+from tailback.operators.joins import join_in_blocks, lookup, stack
 from tailback.operators.ordered import SlicedWindow, row_number
 from tailback.workspace import materialize
 
 TILE_SIZE = 256
 BUCKET_SIDE_IN_RADII = 64
+# The border between earlier and later runs through every crowd, so tiles are kept short in time.
+LAG_IN_RADII = 4
 
 _FINDING = (
     "pub_millis bigint, longitude double, latitude double, "
@@ -48,33 +51,57 @@ def _tiles(reports: DataFrame, ring: Ring) -> DataFrame:
 
     def located(rows: DataFrame) -> DataFrame:
         boxed = boxes.with_point_box(rows, ring.max_lag)
-        cells = {"district": boxes.cube(ring.max_m), "corner": boxes.cube(ring.max_m / 16)}
-        return boxes.with_home_bucket(boxed, BUCKET_SIDE_IN_RADII * ring.max_m).withColumns(cells)
+        step = BUCKET_SIDE_IN_RADII / boxes.Z_STEPS
+        curve = boxes.z_order(step * ring.max_m, step * millis(ring.max_lag) / LAG_IN_RADII)
+        homed = boxes.with_home_bucket(boxed, BUCKET_SIDE_IN_RADII * ring.max_m)
+        return homed.withColumn("curve", curve)
 
     spots = reports.groupBy(*SPOT).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     members = F.sort_array(F.collect_list(F.struct("id", "copies", *SPOT)))
     return (
-        SlicedWindow(located(reports), BUCKET, ["district", "corner", *SPOT])
+        SlicedWindow(located(reports), BUCKET, ["curve", *SPOT])
         .apply(located(spots), place=row_number())
         .groupBy(*BUCKET, floor_div(F.col("place") - 1, TILE_SIZE).alias("number"))
-        .agg(members.alias("spots"), *boxes.enclosing_box())
+        .agg(members.alias("spots"), F.sum("copies").alias("reports"), *boxes.enclosing_box())
         .withColumn("tile", F.struct(*BUCKET, "number"))
     )
 
 
 def _tile_pairs(tiles: DataFrame, ring: Ring) -> DataFrame:
-    """The ``later`` and ``earlier`` spots of each pair of tiles that may hold a candidate."""
+    """The pairs of tiles that may hold a candidate, and whether they have to be ``opened``.
+
+    In a pair that stays closed, each of the earlier tile's ``reports`` is a candidate for every
+    later one, and for none of them the nearest.
+    """
     outlines = tiles.drop("spots")
-    pairs = (
-        boxes.with_nearby_buckets(outlines, BUCKET_SIDE_IN_RADII * ring.max_m, ring.max_m)
-        .alias("later")
-        .join(outlines.alias("earlier"), list(BUCKET))
+    outline, side_m = F.struct(*outlines.columns), BUCKET_SIDE_IN_RADII * ring.max_m
+    later = boxes.with_nearby_buckets(outlines, side_m, ring.max_m)
+    near, far = (f("later", "earlier") for f in (boxes.least_distance, boxes.greatest_distance))
+    lag = millis(ring.max_lag)
+    in_time = F.expr(f"earlier.t1 < later.t0 AND later.t1 - earlier.t0 <= {lag}")
+    pairs = materialize(
+        join_in_blocks(
+            later.select(*BUCKET, outline.alias("later")),
+            outlines.select(*BUCKET, outline.alias("earlier")),
+            BUCKET,
+        )
         .where("earlier.t0 < later.t1")
-        .where(boxes.millis_apart("later", "earlier") <= millis(ring.max_lag))
-        .where(boxes.may_be_within("later", "earlier", ring.max_m))
-        .where(boxes.may_be_beyond("later", "earlier", ring.min_m))
-        .selectExpr("later.tile AS later_tile", "earlier.tile AS earlier_tile")
+        .where(boxes.millis_apart("later", "earlier") <= lag)
+        .where((near <= ring.max_m) & (far > ring.min_m))
+        .select(
+            *(F.col(f"{side}.tile").alias(f"{side}_tile") for side in ("later", "earlier")),
+            "earlier.reports",
+            near.alias("near"),
+            F.when(in_time & (near > ring.min_m) & (far <= ring.max_m), far).alias("assured"),
+        )
     )
+    bounds = pairs.groupBy("later_tile").agg(F.min("assured").alias("bound"))
+    opened = F.expr("assured IS NULL OR near <= bound")
+    return lookup(pairs, bounds, ["later_tile"]).withColumn("opened", opened)
+
+
+def _with_spots(pairs: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The ``later`` and ``earlier`` spots of each pair of tiles."""
     pairs = over_all_tasks(pairs)
     for side in ("later", "earlier"):
         spots = tiles.selectExpr(f"tile AS {side}_tile", f"spots AS {side}")
@@ -130,10 +157,20 @@ def nearest_earlier(reports: DataFrame, ring: Ring) -> DataFrame:
             yield pa.concat_batches([_search(later, earlier, ring) for later, earlier in pairs])
 
     reports = materialize(reports.select("id", *SPOT))
-    best = F.min(F.struct("distance_m", "nearest_id", "lag_millis"))
+    tiles = materialize(_tiles(reports, ring))
+    pairs = _tile_pairs(tiles, ring)
+    searched = _with_spots(pairs.where("opened"), tiles).mapInArrow(search_all, _FINDING)
+    counted = (
+        pairs.where("NOT opened")
+        .groupBy(F.col("later_tile").alias("tile"))
+        .agg(F.sum("reports").alias("candidates"))
+        .join(tiles, "tile")
+        .select("candidates", F.inline("spots"))
+    )
+    finding = F.struct("distance_m", "nearest_id", "lag_millis")
+    best = F.min(F.when(F.col("distance_m").isNotNull(), finding))
     findings = (
-        _tile_pairs(materialize(_tiles(reports, ring)), ring)
-        .mapInArrow(search_all, _FINDING)
+        stack([searched, counted])
         .groupBy(*SPOT)
         .agg(best.alias("best"), F.sum("candidates").alias("candidates"))
     )

@@ -165,6 +165,25 @@ def test_nearest_earlier_equals_a_search_of_all_pairs(spark, crowds):
     assert_same_rows(found, expected)
 
 
+def test_tiles_inside_the_ring_are_counted_unopened(spark, rng, monkeypatch):
+    def crowd(name, minute, longitude):
+        spots = ((minute * 60_000, longitude + rng.random() / 1e5, 0.0) for _ in range(64))
+        return [(f"{name}{number}", *spot) for number, spot in enumerate(spots)]
+
+    def note(pairs, tiles, with_spots=nearest._with_spots):
+        opened.append(pairs.count())
+        return with_spots(pairs, tiles)
+
+    opened = []
+    monkeypatch.setattr(nearest, "TILE_SIZE", 8)
+    monkeypatch.setattr(nearest, "_with_spots", note)
+    reports = crowd("late", 5, 10.0) + crowd("near", 1, 10.003) + crowd("far", 1, 10.007)
+    ring = nearest.Ring(150, 1000, timedelta(minutes=10))
+    found = nearest.nearest_earlier(frame(spark, REPORT, reports), ring)
+    assert_same_rows(found.selectExpr("left(nearest_id, 4)", "candidates"), [("near", 128)] * 64)
+    assert opened[0] <= 8 * 8
+
+
 @pytest.mark.parametrize("min_percent", [1, 30])
 def test_frequent_pairs_equal_a_count_of_all_pairs(spark, rng, monkeypatch, min_percent):
     monkeypatch.setattr(cooccurrence, "BLOCK_SIZE", 4)
