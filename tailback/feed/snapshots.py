@@ -8,7 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailback.functions.json import is_blank, object_elements, parse_object, read_members
+from tailback.functions.json import (
+    is_blank,
+    object_elements,
+    parse_object,
+    read_members,
+    with_numbers_quoted,
+)
 from tailback.operators.evaluation import with_evaluated
 from tailback.records import KINDS, RecordKind
 
@@ -51,7 +57,8 @@ def explode_records(opened: DataFrame, kinds: Sequence[RecordKind], *columns: st
 
 def typed_records(snapshots: DataFrame, kind: RecordKind) -> DataFrame:
     """The records of one kind under their table names, each with its place in the archive."""
-    opened = open_snapshots(snapshots, [kind])
+    body = with_numbers_quoted(F.col("body"), kind.feed_schema)
+    opened = open_snapshots(snapshots.withColumn("body", body), [kind])
     records = explode_records(opened, [kind], "snapshot_id", "fetched_at")
     typed = read_members(F.col("record"), kind.feed_schema).cast(f"struct<{kind.schema}>")
     return records.withColumn("typed", typed).select(

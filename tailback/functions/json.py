@@ -1,18 +1,24 @@
 """Strict JSON reading, done entirely with Spark's built-in parser.
 
 Members are read leniently, one by one: a missing or mistyped member is null and harms no other,
-and a text member takes any other value as its JSON text. Documents are read strictly: anything
-but exactly one well-formed object is refused.
+and a text member takes any other value as its JSON text, a number with its digits as written.
+Documents are read strictly: anything but exactly one well-formed object is refused.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tailback.functions.binding import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]*+"
-_END = "__end_of_document"
+# The numbers that Spark would respell: those with a fraction or an exponent, and minus zero.
+_RESPELLED = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0"
+# The name is random, so that no document can bring its own marker.
+_END = f"end_{secrets.token_hex(8)}"
 
 
 def is_blank(text: Column) -> Column:
@@ -30,6 +36,13 @@ def read_members(text: Column, schema: str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
+def with_numbers_quoted(text: Column, members: str) -> Column:
+    """Turn into strings the numbers of text members that would not be read as they are written."""
+    names = [field.name for field in StructType.fromDDL(members) if field.dataType == StringType()]
+    member = rf'("(?:{"|".join(names)})"{_SPACE}:{_SPACE})({_RESPELLED})(?={_SPACE}[,}}])'
+    return F.regexp_replace(text, member, '$1"$2"') if names else text
+
+
 def _marked(text: Column) -> Column:
     """The text with a marker member before its last closing brace.
 
@@ -50,7 +63,7 @@ def is_object(text: Column) -> Column:
 
 def parse_object(text: Column, members: str) -> Column:
     """A struct with the given members, or null unless the text is one well-formed JSON object."""
-    parsed = read_members(_marked(text), f"{members}, {_END} boolean")
+    parsed = read_members(with_numbers_quoted(_marked(text), members), f"{members}, {_END} boolean")
     return let(parsed, lambda found: F.when(found[_END], found.dropFields(_END)))
 
 

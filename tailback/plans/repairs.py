@@ -9,6 +9,7 @@ from tailback.feed.messages import route_topic, with_document
 from tailback.feed.regions import in_boxes
 from tailback.functions.compare import present
 from tailback.functions.geo import is_placed, on_globe
+from tailback.functions.json import read_members
 from tailback.functions.times import DAY, MINUTE, millis
 from tailback.operators.evaluation import spread
 from tailback.operators.joins import stack
@@ -110,16 +111,27 @@ def misrouted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_parser_losses(messages: DataFrame, kind: RecordKind) -> DataFrame:
-    """Per field of one topic, the values that were sent and how many of them are stored as null."""
+    """Per field of one topic, the values that were sent and how many of them are stored as null.
+
+    A position is lost whole if it is no object. Each of its coordinates is a field as well.
+    """
     typed = [field for field in kind.fields if field.sql_type != "string"]
     as_text = ", ".join(f"{field.message_name} string" for field in typed)
     sent = with_document(route_topic(messages, kind), as_text).withColumnRenamed("document", "sent")
-
-    def tally(column: str, name: str) -> Column:
-        lost = F.when(F.col(f"document.{name}").isNull(), F.col(f"sent.{name}"))
+    values = {
+        field.column: (F.col("sent")[field.message_name], F.col("document")[field.message_name])
+        for field in typed
+    }
+    if "coords" in values:
+        written, point = values["coords"]
+        axes = read_members(written, ", ".join(f"{axis} string" for axis in AXES))
+        values |= {axis: (F.when(point.isNotNull(), axes[axis]), point[axis]) for axis in AXES}
+
+    def tally(column: str, written: Column, stored: Column) -> Column:
+        lost = F.when(stored.isNull(), written)
         return F.struct(
             F.lit(column).alias("field_name"),
-            F.count(f"sent.{name}").alias("sent_values"),
+            F.count(written).alias("sent_values"),
             F.count(lost).alias("lost_values"),
             F.min(lost).alias("example"),
         )
@@ -127,7 +139,7 @@ def count_parser_losses(messages: DataFrame, kind: RecordKind) -> DataFrame:
     return (
         with_document(sent, kind.message_schema)
         .groupBy("topic")
-        .agg(F.array(*(tally(field.column, field.message_name) for field in typed)).alias("fields"))
+        .agg(F.array(*(tally(column, *pair) for column, pair in values.items())).alias("fields"))
         .select("topic", F.inline("fields"))
     )
 

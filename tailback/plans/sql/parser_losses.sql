@@ -10,6 +10,8 @@ fields (topic, field_name, member) AS (
         ('incidents', 'report_rating', 'reportRating'),
         ('incidents', 'reliability', 'reliability'),
         ('incidents', 'coords', 'location'),
+        ('incidents', 'longitude', '$.location.longitude'),
+        ('incidents', 'latitude', '$.location.latitude'),
         ('incidents', 'pub_millis', 'timestamp'),
         ('jams', 'severity', 'severity'),
         ('jams', 'speed_kmh', 'speedKMH'),
@@ -20,8 +22,10 @@ fields (topic, field_name, member) AS (
 ),
 sent AS (
     SELECT topic, field_name, record ->> member AS value,
-        CASE field_name
-            WHEN 'coords' THEN json_type(record, member) = 'OBJECT'
+        CASE
+            WHEN field_name = 'coords' THEN json_type(record, member) = 'OBJECT'
+            WHEN field_name IN ('longitude', 'latitude')
+                THEN json_type(record, member) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             ELSE json_type(record, member) LIKE '%INT' AND try_cast(value AS BIGINT) IS NOT NULL
         END AS kept
     FROM messages JOIN fields USING (topic)

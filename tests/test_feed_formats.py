@@ -23,6 +23,7 @@ NEARLY_OBJECTS = [
     *(DOCUMENT + tail for tail in ("}", " x", "{}", ',"k":{}', "\n", "\x0b", "\0")),
     *("{}", " { } ", "{,}", "{}{}", '{"a":1,}', "{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}'),
     *('{"a":"\t"}', '{"a":"\\q"}', '{"a":1,"a":2}', '{"a":1/**/}', "\ufeff{}", "[{}]", '"{}"'),
+    '{"id":7,"__end_of_document":true} junk',
 ]
 
 
@@ -50,6 +51,9 @@ def test_only_one_well_formed_object_is_accepted(spark):
         (b'{"id": 101, "roadType": 2, "extra": 1}', {"id": "101", "road_type": "2"}, None),
         (b'{"id": "", "speedKMH": 12.0, "length": 5}', {"id": "", "length_m": 5}, None),
         (b'{"severity": "3", "delay": {"id": 1}, "id": true}', {"id": "true"}, None),
+        (b'{"id" : 1.50, "roadType":-0}', {"id": "1.50", "road_type": "-0"}, None),
+        (b'{"id": 1e3, "city": "\\"id\\":1.5,"}', {"id": "1e3", "city": '"id":1.5,'}, None),
+        (b'{"id": 01.5}', {}, "malformed"),
         (b'{"ID": 1, "city": "Alba"}', {"city": "Alba"}, "no_id"),
         (b'{"id": 1, "city": "Al', {}, "malformed"),
         (b'{"id": 1, "city": "\xe9"}', {}, "malformed"),
