@@ -10,19 +10,23 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame
 
 from tailback.jobs import all_jobs
+from tailback.operators.latest import current
+from tailback.plans.dashboard import break_down, search, summarize_jams
 from tailback.plans.keyed_tables import provision
-from tailback.records import KINDS, RecordKind
+from tailback.records import JAM, KINDS, RecordKind
 from tailback.session import build_session
 from tailback.sinks.connectors import cassandra_table, elasticsearch_history, kafka_topic
 from tailback.sinks.fan_out import RetryPolicy
 from tailback.sinks.stores import FlowStores, open_stores
 from tailback.sources.streams import file_stream, kafka_stream
-from tailback.sources.tables import MESSAGES, REGIONS, SNAPSHOTS
+from tailback.sources.tables import HISTORY, MESSAGES, REGIONS, SNAPSHOTS
 from tailback.streaming.consumer import consume
 from tailback.streaming.producer import Producer, open_topics
 
 logger = logging.getLogger(__name__)
 
+_KIND_OF_TOPIC = {kind.topic: kind for kind in KINDS}
+
 
 def _list(_: argparse.Namespace) -> None:
     """List the jobs."""
@@ -30,6 +34,13 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _hand_over(result: DataFrame, options: argparse.Namespace, rows: int = 20) -> None:
+    if options.result:
+        result.write.parquet(options.result)
+    else:
+        result.show(rows, truncate=False)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run one job over a folder of traffic tables."""
     job = all_jobs()[options.job]
@@ -37,15 +48,28 @@ def _run(options: argparse.Namespace) -> None:
     arguments = {name: value for name, value in given.items() if value}
     if unusable := arguments.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{options.job} has no use for: {', '.join(sorted(unusable))}")
-    result = job(build_session(), options.data, **arguments)
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show(truncate=False)
+    _hand_over(job(build_session(), options.data, **arguments), options)
+
+
+def _search(options: argparse.Namespace) -> None:
+    """Find the newest current incidents or jams that meet some conditions."""
+    kind = _KIND_OF_TOPIC[options.kind]
+    history = HISTORY[kind].read(build_session(), options.data)
+    show = [column for column in kind.value_columns if column != "pub_millis"]
+    published = (options.since, options.before)
+    hits = search(history, dict(options.equal), options.street, published, show, options.limit)
+    _hand_over(hits, options, options.limit)
+
+
+def _summarize(options: argparse.Namespace) -> None:
+    """Group the current incidents or jams by some of their columns."""
+    kind = _KIND_OF_TOPIC[options.kind]
+    records = current(HISTORY[kind].read(build_session(), options.data), *kind.value_columns)
+    _hand_over((summarize_jams if kind == JAM else break_down)(records, options.by), options)
 
 
 def _provision(options: argparse.Namespace) -> None:
-    """Create missing stores, and show the keyed tables to SQL as they now stand."""
+    """Create missing stores, and give the keyed tables names in SQL."""
     provision(build_session(), options.namespace, options.stores, options.restore)
 
 
@@ -99,20 +123,36 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
+    def query(name: str, action: Callable) -> argparse.ArgumentParser:
+        subparser = command(name, action)
+        subparser.add_argument("--data", required=True, help="folder of input tables or of stores")
+        subparser.add_argument("--result", help="new folder for the result; else its top is shown")
+        return subparser
+
     every = "keep running and look for input this often, such as '15 seconds'"
     command("list", _list)
 
-    run = command("run", _run)
+    run = query("run", _run)
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="see 'tailback list'")
-    run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", help="folder for the tables, models and progress that the job keeps")
     run.add_argument("--cutoff", type=_midnight, help="UTC date up to which to train or to expire")
-    run.add_argument("--result", help="new folder for the whole result; else its top is printed")
+
+    find = query("search", _search)
+    find.add_argument("kind", choices=_KIND_OF_TOPIC)
+    find.add_argument("--equal", nargs=2, action="append", default=[], metavar=("COLUMN", "VALUE"))
+    find.add_argument("--street", help="part of the street's name, in any case")
+    find.add_argument("--since", type=_midnight, help="first UTC date of publication")
+    find.add_argument("--before", type=_midnight, help="UTC date after the last one")
+    find.add_argument("--limit", type=int, default=100, help="number of records to return")
+
+    group = query("summarize", _summarize)
+    group.add_argument("kind", choices=_KIND_OF_TOPIC)
+    group.add_argument("--by", nargs="+", required=True, metavar="COLUMN")
 
     setup = command("provision", _provision)
     setup.add_argument("--namespace", required=True, help="catalog namespace of the keyed tables")
     setup.add_argument("--stores", required=True, help="folder of the stores")
-    setup.add_argument("--restore", metavar="DATA", help="fill empty tables from this data folder")
+    setup.add_argument("--restore", metavar="DATA", help="fill new tables from this data folder")
 
     produce = command("produce", _produce)
     produce.add_argument("--snapshots", required=True, help="folder in which responses are saved")

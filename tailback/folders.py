@@ -39,6 +39,10 @@ class Folder:
         """The bytes in all files under the folder."""
         return self._system.getContentSummary(self._handle).getLength()
 
+    def modified(self) -> int:
+        """When it was last changed, in epoch milliseconds."""
+        return self._system.getFileStatus(self._handle).getModificationTime()
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder; the target must not exist yet."""
         if target.exists() or not self._system.rename(self._handle, target._handle):

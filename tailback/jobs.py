@@ -4,7 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -32,6 +32,5 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL over the input tables that gives the job's result, where SQL can state it."""
-    package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -33,31 +33,36 @@ from tailback.workspace import materialize
 def search(
     history: DataFrame,
     equals: Mapping[str, object],
-    street_text: str,
-    published: tuple[datetime, datetime],
+    street_text: str | None,
+    published: tuple[datetime | None, datetime | None],
     show: Sequence[str],
     limit: int,
 ) -> DataFrame:
     """The newest current records that match given values, part of a street name and a period.
 
-    The street's case does not matter, and the end of ``published`` is excluded. The conditions are
-    applied in the scan. Of the other rows only id and arrival number are read, to drop the matches
-    that a later observation has replaced.
+    The street's case does not matter, the end of ``published`` is excluded, and ``None`` sets no
+    condition. The conditions are applied in the scan. Of the other rows only id and arrival number
+    are read, to drop the matches that a later observation has replaced.
     """
-    start, end = map(epoch_millis, published)
-    matching = history.where(
-        all_of(F.col(name) == value for name, value in equals.items())
-        & (F.col("pub_millis") >= start)
-        & (F.col("pub_millis") < end)
-        & F.lower("street").contains(street_text.lower())
+    start, end = published
+    conditions = [present("id"), *(F.col(name) == value for name, value in equals.items())]
+    if start:
+        conditions.append(F.col("pub_millis") >= epoch_millis(start))
+    if end:
+        conditions.append(F.col("pub_millis") < epoch_millis(end))
+    if street_text is not None:
+        conditions.append(F.lower("street").contains(street_text.lower()))
+    candidates = materialize(current(history.where(all_of(conditions)), *show, "pub_millis"))
+    hits = (
+        history.select("id", F.col("obs_no").alias("arrival"))
+        .join(candidates, "id")
+        .groupBy(*candidates.columns)
+        .agg(F.max("arrival").alias("last_arrival"))
+        .where("obs_no = last_arrival")
     )
-    candidates = materialize(current(matching, *show, "pub_millis"))
-    last_arrivals = history.groupBy("id").agg(F.max("obs_no").alias("obs_no"))
-    last_arrivals = last_arrivals.join(candidates, "id", "left_semi")
-    hits = materialize(candidates.join(last_arrivals, ["id", "obs_no"], "left_semi"))
     newest_first = [F.desc("pub_millis"), F.asc("id")]
     hit_no = F.row_number().over(Window.orderBy(*newest_first)).alias("hit_no")
-    total = F.lit(hits.count()).cast("bigint").alias("total_hits")
+    total = hits.agg(F.count("*")).scalar().alias("total_hits")
     return hits.orderBy(*newest_first).limit(limit).select(hit_no, "id", *show, "pub_millis", total)
 
 

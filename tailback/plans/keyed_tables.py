@@ -13,7 +13,7 @@ from tailback.operators.latest import current, per_record
 from tailback.records import INCIDENT, JAM, KINDS, RecordKind, coords_to_map, flatten_coords
 from tailback.session import concurrently
 from tailback.sinks.keyed_table import KeyedTable
-from tailback.sinks.stores import ensure_tables, open_stores, refresh_tables, restore
+from tailback.sinks.stores import ensure_tables, open_stores, restore
 from tailback.sources.replay import in_pieces
 from tailback.sources.tables import HISTORY, INCIDENT_HISTORY, JAM_HISTORY, STORED
 from tailback.workspace import cached, materialize, new_folder
@@ -24,11 +24,10 @@ EXPIRY_CUTOFF = datetime(2024, 3, 18, tzinfo=UTC)
 def provision(spark: SparkSession, namespace: str, root: str, data_dir: str | None = None) -> None:
     """Create whatever is absent of the namespace and its stores, restoring saved rows if given."""
     tables = {kind: open_stores(spark, root, kind).keyed for kind in KINDS}
-    ensure_tables(spark, namespace, root, tables)
     if data_dir:
         for kind, table in tables.items():
             restore(table, STORED[kind].read(spark, data_dir))
-    refresh_tables(spark, namespace, tables)
+    ensure_tables(spark, namespace, root, tables)
 
 
 def describe_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
@@ -66,10 +65,11 @@ def provision_keyed_tables(
 
 def rebuild_keyed_table(history: DataFrame, kind: RecordKind, path: str) -> KeyedTable:
     """Replace a keyed table by each record's last observation and its number of observations."""
-    counts = per_record(history, F.count_distinct("obs_no").alias("observations"))
+    last = F.max_by(F.struct(*kind.value_columns, "obs_no"), "obs_no").alias("last")
+    records = per_record(history, last, F.count_distinct("obs_no").alias("observations"))
     schema = f"{kind.stored_schema}, obs_no bigint, observations bigint"
     table = KeyedTable(history.sparkSession, path, schema, order=["obs_no"])
-    table.replace(coords_to_map(current(history, *kind.value_columns).join(counts, "id")))
+    table.replace(coords_to_map(records.select("id", "last.*", "observations")))
     return table
 
 

@@ -89,12 +89,18 @@ def quarantine_messages(
 def republish_keyed_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Fill new topics with one message per row of the keyed tables, and return those messages."""
+    """Fill new topics with one message per row of the keyed tables, and return those messages.
+
+    Another run replaces each topic's contents, all at once.
+    """
     out_dir = out_dir or new_folder(spark, "republish_keyed_tables")
-    topics = {kind: AppendLog(spark, f"{out_dir}/{kind.topic}", MESSAGE_SCHEMA) for kind in KINDS}
-    for kind, topic in topics.items():
-        topic.write(encode_stored_records(STORED[kind].read(spark, data_dir), kind), "republished")
-    return decode_messages(stack(topic.read() for topic in topics.values()))
+
+    def refill(kind: RecordKind) -> DataFrame:
+        topic = KeyedTable(spark, f"{out_dir}/{kind.topic}", MESSAGE_SCHEMA, key=["msg_key"])
+        topic.replace(encode_stored_records(STORED[kind].read(spark, data_dir), kind))
+        return topic.read()
+
+    return decode_messages(stack(map(refill, KINDS)))
 
 
 def find_offset_gaps(messages: DataFrame) -> DataFrame:

@@ -14,19 +14,29 @@ class AppendLog:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._schema = schema
-        self._columns = StructType.fromDDL(schema).names
-        self._folder = Folder(spark, path).create()
+        self.folder = Folder(spark, path).create()
+        self._written: set[str] = set()
+        self.columns = StructType.fromDDL(schema).names
+
+    def holds(self, batch: str) -> bool:
+        return (self.folder / f"batch={batch}").exists()
 
     def write(self, rows: DataFrame, batch: str) -> None:
         """Append the rows, unless a batch of that name is there already."""
-        name = f"batch-{batch}"
-        if not (self._folder / name).exists():
-            publish_folder(rows.select(*self._columns).write, self._folder, name)
+        if not self.holds(batch):
+            publish_folder(rows.select(*self.columns).write, self.folder, f"batch={batch}")
+            self._written.add(batch)
+
+    def discard(self, batch: str) -> None:
+        """Remove a batch if this very object wrote it."""
+        if batch in self._written:
+            self._written.remove(batch)
+            (self.folder / f"batch={batch}").remove()
 
     def read(self) -> DataFrame:
         reader = self._spark.read.schema(self._schema)
-        return reader.parquet(self._folder.path, recursiveFileLookup=True)
+        return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
-    def stream(self) -> DataFrame:
+    def stream(self, paced: bool = True) -> DataFrame:
         """Every row once, including those of batches appended later."""
-        return file_stream(self._spark, self._folder.path, self._schema)
+        return file_stream(self._spark, self.folder.path, self._schema, paced)

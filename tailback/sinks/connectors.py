@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tailback.feed.messages import MISSING_KEY
 from tailback.records import RecordKind
 from tailback.sinks.stores import FEED_POSITION, POSITION
 
@@ -31,12 +32,14 @@ def kafka_topic(servers: str, kind: RecordKind) -> ConnectorSink:
     """A topic for the producer. Delivery is at least once: a retried batch is sent again.
 
     The broker numbers messages as they come and keeps each key in one partition. So each key is
-    sent by one task, in the order in which its records were fetched.
+    sent by one task, in the order in which its records were fetched. Records without an id replace
+    nothing and need no order, so all tasks share them.
     """
 
     def shape(messages: DataFrame) -> DataFrame:
         fetched = StructType.fromDDL(FEED_POSITION).names
-        in_order = messages.repartition("msg_key").sortWithinPartitions(*fetched)
+        salt = F.when(F.col("msg_key") == MISSING_KEY.encode(), F.xxhash64(*fetched))
+        in_order = messages.repartition("msg_key", salt).sortWithinPartitions(*fetched)
         return in_order.selectExpr("msg_key AS key", "msg_value AS value")
 
     return ConnectorSink("kafka", {"kafka.bootstrap.servers": servers, "topic": kind.topic}, shape)

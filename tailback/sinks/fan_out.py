@@ -9,8 +9,10 @@ from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tailback.folders import Folder
+from tailback.operators.joins import stack
 
 logger = logging.getLogger(__name__)
 
@@ -66,25 +68,37 @@ class OutcomeLog:
         return self._folder.spark.read.schema(schema).json(self._folder.path)
 
 
-def _attempt(delivery: Delivery, batch: str, attempt: int) -> Outcome:
+def _attempt(delivery: Delivery, batch: str, attempt: int) -> str | None:
+    """Write to one store, and return what went wrong, if anything."""
     try:
         delivery.sink.write(delivery.rows, batch)
     except Exception as error:
         logger.warning("batch %s: %s failed on try %d: %s", batch, delivery.store, attempt, error)
-        return Outcome(batch, delivery.store, attempt, 0, f"{type(error).__name__}: {error}")
-    delivered = delivery.rows.count()
-    logger.info("batch %s: %d rows delivered to %s", batch, delivered, delivery.store)
-    return Outcome(batch, delivery.store, attempt, delivered, None)
+        return f"{type(error).__name__}: {error}"
+    logger.info("batch %s: delivered to %s", batch, delivery.store)
+    return None
+
+
+def _count_rows(deliveries: Sequence[Delivery]) -> dict[str, int]:
+    """The rows for every store, counted in one job."""
+    stores = stack(rows.select(F.lit(store).alias("store")) for store, _, rows in deliveries)
+    return dict(stores.groupBy("store").count().collect())
 
 
 def fan_out(
     deliveries: Sequence[Delivery], batch: str, log: OutcomeLog, policy: RetryPolicy
 ) -> None:
     """Write to every store in turn, whatever happens to the others; retry those that failed."""
+    sizes = None
     for attempt in range(1, policy.attempts + 1):
         if attempt > 1:
             time.sleep(policy.first_pause_s * 2 ** (attempt - 2))
-        outcomes = [_attempt(delivery, batch, attempt) for delivery in deliveries]
+        results = {delivery.store: _attempt(delivery, batch, attempt) for delivery in deliveries}
+        sizes = _count_rows(deliveries) if sizes is None else sizes
+        outcomes = [
+            Outcome(batch, store, attempt, 0 if error else sizes.get(store, 0), error)
+            for store, error in results.items()
+        ]
         log.record(outcomes)
         errors = {outcome.store: outcome.error for outcome in outcomes if outcome.error}
         if not errors:

@@ -22,8 +22,8 @@ def publish_folder(writer: DataFrameWriter, parent: Folder, name: str) -> None:
         raise
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the partitions for which there are rows, keep the others, and read the table back.
+def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace the partitions for which there are rows, and keep the others.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
@@ -34,6 +34,11 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFr
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Like ``overwrite_partitions``, and read the whole table back."""
+    overwrite_partitions(rows, path, *partition_by)
     spark = rows.sparkSession
     table = Folder(spark, path).create()
     return spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)

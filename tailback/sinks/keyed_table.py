@@ -60,13 +60,16 @@ class KeyedTable:
         parts = self._live_parts()
         return not parts or self._scan(parts).isEmpty()
 
+    def was_written(self) -> bool:
+        """Whether anything was ever stored, even if no row is left."""
+        return any(part.last for part in self._all_parts())
+
     def holds(self, batch: str) -> bool:
         """Whether a batch of that name was written; always known for the latest batch."""
         return any(part.batch == batch for part in self._all_parts())
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or its rows that agree with a row of ``matching``, a frame of key columns."""
-        return self._merge(self._live_parts(), matching)
+    def read(self) -> DataFrame:
+        return self._merge(self._live_parts())
 
     def write(self, rows: DataFrame, batch: str | None = None) -> None:
         """Upsert whole rows, nulls included. A named batch that the table holds is skipped."""
@@ -80,11 +83,17 @@ class KeyedTable:
         """Make the rows, which must have distinct keys, the whole table."""
         self._add(rows.select(*self._columns), batch, replacing_from=1)
 
-    def compact(self) -> Folder:
-        """Bring the whole table into one subfolder of plain Parquet, and return that."""
-        if len(self._live_parts()) != 1:
-            self.replace(self.read())
-        return self.folder / self._live_parts()[0].name
+    def as_sql(self, columns: Sequence[str]) -> str:
+        """A query that shows the upserts up to whenever it runs. It does not heed ``replace``."""
+        if not self._all_parts():
+            # SQL learns the columns from a file, so even an empty table needs one.
+            publish_folder(self._scan([]).write, self.folder, _Part(0, 0, "created").name)
+        files = f"{self.folder.uri}/[0-9]*".replace("`", "``")
+        order = ", ".join([*self._order, "write_no"])
+        return (
+            f"SELECT winner.* FROM (SELECT max_by(struct({', '.join(columns)}), struct({order})) "
+            f"AS winner FROM parquet.`{files}` GROUP BY {', '.join(self.key)})"
+        )
 
     def _all_parts(self) -> list[_Part]:
         return [_Part.parse(name) for name in self.folder.names()]
@@ -101,10 +110,8 @@ class KeyedTable:
         paths = [f"{self.folder.path}/{part.name}" for part in parts] or [self.folder.path]
         return self._spark.read.schema(f"{self.schema}, write_no bigint").parquet(*paths)
 
-    def _merge(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
+    def _merge(self, parts: list[_Part]) -> DataFrame:
         rows = self._scan(parts)
-        if parts and matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(parts) > 1:
             rows = latest_by(rows, self.key, [*self._order, "write_no"])
         return rows.select(*self._columns)

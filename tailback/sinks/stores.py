@@ -12,11 +12,14 @@ from tailback.records import RecordKind
 from tailback.sinks.append_log import AppendLog
 from tailback.sinks.fan_out import OutcomeLog
 from tailback.sinks.keyed_table import KeyedTable
+from tailback.sources.tables import HISTORY
 
 # The columns that order the messages of a topic, most significant first. A broker numbers its
 # messages. Those made straight from an archive are ordered by where their record was found.
 FEED_POSITION = "fetched_at timestamp, snapshot_id bigint, item_index int"
 POSITION = f"msg_offset bigint, msg_partition bigint, {FEED_POSITION}"
+# Arrival numbers leave room for this many partitions of a topic, or records in a response.
+MAX_PARTITIONS, MAX_ITEMS = 2**16, 2**20
 
 
 @dataclass(frozen=True)
@@ -30,12 +33,15 @@ class FlowStores:
 
 
 def open_stores(spark: SparkSession, root: str, kind: RecordKind) -> FlowStores:
-    """Open the stores of one kind under a root folder, creating those that are missing."""
-    folder = f"{root}/{kind.topic}"
+    """Open the stores of one kind under a root folder, creating those that are missing.
+
+    The root is also a data folder, so every job that reads only the histories can run on it.
+    """
+    folder, history = f"{root}/{kind.topic}", HISTORY[kind]
     keyed_schema, order = f"{kind.stored_schema}, {POSITION}", StructType.fromDDL(POSITION).names
     raw_message = "reason string, msg_key binary, msg_value binary"
     return FlowStores(
-        history=AppendLog(spark, f"{folder}/history", f"{POSITION}, {kind.schema}"),
+        history=AppendLog(spark, f"{root}/{history.name}.parquet", f"{POSITION}, {history.schema}"),
         keyed=KeyedTable(spark, f"{folder}/keyed", keyed_schema, order=order),
         rejects=AppendLog(spark, f"{folder}/rejects", f"{POSITION}, {raw_message}"),
         outcomes=OutcomeLog(spark, f"{folder}/outcomes"),
@@ -48,12 +54,23 @@ def with_columns_of(rows: DataFrame, schema: str) -> DataFrame:
     return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
 
 
+def as_observations(records: DataFrame) -> DataFrame:
+    """Add the whole ``POSITION``, an ``obs_no`` that follows from it, and ``observed_at``."""
+    number = F.expr(f"""coalesce(
+        try_add(try_multiply(msg_offset, {MAX_PARTITIONS}), msg_partition),
+        try_add(try_multiply(snapshot_id, {MAX_ITEMS}), item_index)
+    )""")
+    placed = with_columns_of(records, f"{POSITION}, produced_at timestamp")
+    observed_at = F.coalesce("fetched_at", "produced_at")
+    return placed.withColumns({"obs_no": number, "observed_at": observed_at})
+
+
 def restore(table: KeyedTable, saved: DataFrame) -> None:
-    """Fill an empty keyed table with saved rows; a table that has rows is left alone.
+    """Fill a new keyed table with saved rows; one that was ever written is left alone.
 
     Order columns that the saved rows lack are null, so any later write beats them.
     """
-    if table.is_empty():
+    if not table.was_written():
         table.replace(with_columns_of(saved, table.schema))
 
 
@@ -64,22 +81,16 @@ def _quoted(text: str) -> str:
 def ensure_tables(
     spark: SparkSession, namespace: str, root: str, tables: Mapping[RecordKind, KeyedTable]
 ) -> None:
-    """Create a namespace, and in it a catalog table for each keyed table, where they are absent."""
+    """Create a namespace, and in it a name for each keyed table, where they are absent.
+
+    The names are views of the stores, so SQL sees every batch as soon as it is written.
+    """
     # Dropping a namespace deletes its folder, so the stores must lie outside it.
     home = Folder(spark, f"{root}/catalog")
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(home.uri)}")
     for kind, table in tables.items():
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{namespace}`.{kind.topic} ({kind.stored_schema}) "
-            f"USING parquet LOCATION {_quoted(table.folder.uri)} "
-            f"TBLPROPERTIES ('key' = {_quoted(','.join(table.key))})"
+            f"CREATE VIEW IF NOT EXISTS `{namespace}`.{kind.topic} "
+            f"TBLPROPERTIES ('key' = {_quoted(','.join(table.key))}) "
+            f"AS {table.as_sql(kind.columns)}"
         )
-
-
-def refresh_tables(
-    spark: SparkSession, namespace: str, tables: Mapping[RecordKind, KeyedTable]
-) -> None:
-    """Point each catalog table at a snapshot of its keyed table, which SQL sees until next time."""
-    for kind, table in tables.items():
-        snapshot = table.compact()
-        spark.sql(f"ALTER TABLE `{namespace}`.{kind.topic} SET LOCATION {_quoted(snapshot.uri)}")

@@ -1,18 +1,24 @@
-"""Feed an archived table to a job piece by piece, in the order of a bigint column."""
+"""Feed an archived table to a job step by step, and on a later run only what it has gained."""
 
 import math
-from collections.abc import Iterator
+import re
+import uuid
+from collections.abc import Callable, Iterator
+from hashlib import sha256
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.folders import Folder
 from tailback.functions.numbers import count_at_most
-from tailback.sinks.files import publish_folder
+from tailback.sources.streams import file_stream
+from tailback.sources.tables import Table
 from tailback.workspace import write_scratch
 
 MIN_PIECES = 3
-PIECE_ROWS_PER_CORE = 5_000_000
+# A table of n times this many rows is cut into sqrt(n) pieces, whatever the size of the cluster.
+PIECE_ROWS = 10_000_000
 MIN_FILE_ROWS = 20_000
 # Up to this many pieces, scanning the table for each is cheaper than sorting it into pieces.
 MAX_RESCANS = 4
@@ -24,11 +30,12 @@ class _Pieces:
     def __init__(self, rows: DataFrame, order: str, min_pieces: int):
         self._rows, self._position = rows, F.col(order)
         total, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-        wanted = max(min_pieces, math.ceil(total / (PIECE_ROWS_PER_CORE * cores)), 2)
+        wanted = max(min_pieces, math.ceil(math.sqrt(total / PIECE_ROWS)), 2)
         shares = [number / wanted for number in range(1, wanted)]
-        cuts = rows.agg(F.percentile_approx(order, shares, 20 * wanted)).first()[0]
+        cuts, last = rows.agg(F.percentile_approx(order, shares, 20 * wanted), F.max(order)).first()
         self._cuts = sorted(set(cuts or []))
         self._file_rows = max(total // (wanted * cores), MIN_FILE_ROWS)
+        self.ends = [*(min(cut - 1, last) for cut in self._cuts), last]
         self.numbers = range(len(self._cuts) + 1 if total else 0)
 
     def select(self, number: int) -> DataFrame:
@@ -59,25 +66,85 @@ def in_pieces(rows: DataFrame, order: str, min_pieces: int = MIN_PIECES) -> list
 
 
 def replay(
-    rows: DataFrame, order: str, path: str, min_pieces: int = MIN_PIECES
+    rows: DataFrame,
+    order: str,
+    path: str,
+    min_pieces: int = MIN_PIECES,
+    unseen: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Iterator[DataFrame]:
-    """Yield one stream several times, each time with the next piece of the rows added to it.
+    """Yield one stream at least once, each time with the next piece of the rows added to it.
 
     A file stream follows the age of files, not their contents, so jobs that depend on arrival
-    order cannot read an archive directly. The pieces are laid out under ``path``, and each then
-    appears in the stream's folder all at once. Drain the stream after every step. Given a ``path``
-    that was used before, the replay carries on with the rows that were laid out then.
+    order cannot read an archive directly. Each piece appears in the stream's folder under ``path``
+    all at once. Drain the stream after every step; the piece is then removed.
+
+    Given a ``path`` that was used before, an interrupted piece is finished first. Then come the
+    rows beyond all earlier pieces in ``order``, or else those that the function ``unseen`` picks.
     """
     spark = rows.sparkSession
     folder = Folder(spark, path)
-    waiting, arrived = folder / "waiting", (folder / "arrived").create()
-    if not waiting.exists():
-        publish_folder(_Pieces(rows, order, min_pieces).writer(), folder, "waiting")
-
-    stream = spark.readStream.schema(rows.schema).parquet(arrived.path, recursiveFileLookup=True)
-    names = waiting.names()
-    for name in names:
-        (waiting / name).move_to(arrived / name)
+    inbox, passed = (folder / "inbox").create(), (folder / "passed").create()
+    stream = file_stream(spark, inbox.path, rows.schema.toNullable().toDDL(), paced=False)
+    if interrupted := set(inbox.names()).difference(passed.names()):
         yield stream
-    if not names:
+        for name in interrupted:
+            (passed / name).create()
+    if unseen:
+        rows = unseen(rows)
+    elif ends := [int(name.rpartition("=")[2]) for name in passed.names()]:
+        rows = rows.where(F.col(order) > max(ends))
+
+    pieces, run = _Pieces(rows, order, min_pieces), uuid.uuid4().hex
+    if not pieces.numbers:
         yield stream
+        return
+    waiting = folder / f"_waiting-{run}"
+    try:
+        pieces.writer().parquet(waiting.path)
+        for laid_out in waiting.names():
+            name = f"{run}-through={pieces.ends[int(laid_out.removeprefix('piece='))]}"
+            (waiting / laid_out).move_to(inbox / name)
+            yield stream
+            (passed / name).create()
+            (inbox / name).remove()
+    finally:
+        waiting.remove()
+
+
+def _only_gained_files(files: list[str], folder: Folder) -> bool:
+    """Whether earlier runs, if any, streamed this same table in place. Notes that this one does.
+
+    The first run leaves the name and date of one file, which a rewritten table no longer has.
+    """
+    by_digest = {sha256(file.encode()).hexdigest(): file for file in files}
+    notes = folder.create().names()
+    digest = notes[0].partition("-")[0] if notes else min(by_digest)
+    if digest not in by_digest:
+        return False
+    note = f"{digest}-{Folder(folder.spark, by_digest[digest]).modified()}"
+    if not notes:
+        (folder / note).create()
+    return notes in ([], [note])
+
+
+def with_a_stop(
+    spark: SparkSession,
+    table: Table,
+    data_dir: str,
+    order: str,
+    path: str,
+    unseen: Callable[[DataFrame], DataFrame],
+) -> Iterator[DataFrame]:
+    """Like ``replay`` for a job that needs no order: yield a part of the table, then all of it.
+
+    A table of several files is streamed in place. One that is a single file or has been rewritten
+    cannot be followed file by file, so its ``unseen`` rows are replayed.
+    """
+    rows = table.read(spark, data_dir)
+    files = [unquote(file) for file in rows.inputFiles()]
+    if len(files) > 1 and _only_gained_files(files, Folder(spark, path)):
+        one_name = re.sub(r"[^\w.-]", "?", min(files).rpartition("/")[2])
+        yield table.stream(spark, data_dir, file_names=one_name)
+        yield table.stream(spark, data_dir)
+    else:
+        yield from replay(rows, order, path, min_pieces=2, unseen=unseen)

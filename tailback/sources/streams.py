@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 # A backlog is worked off in batches of about this much input for each core of the cluster.
 BATCH_BYTES_PER_CORE = 128 * 2**20
 BATCH_MESSAGES_PER_CORE = 1_000_000
+# By default Spark passes over files that are dated a week before the newest, such as restored ones.
+_ANY_AGE = "36500d"
 
 
-def file_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Stream every Parquet file under a path once, including files that arrive later."""
-    return (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", True)
-        .option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-        .parquet(path)
-    )
+def file_stream(
+    spark: SparkSession, path: str, schema: str, paced: bool = True, file_names: str = "*"
+) -> DataFrame:
+    """Stream once every Parquet file under a path whose name fits, also those that arrive later.
+
+    Unless it is ``paced``, each batch takes all the files that are waiting.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    if paced:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+    return reader.parquet(path, recursiveFileLookup=True, pathGlobFilter=file_names)
 
 
 def kafka_options(servers: str, topics: Sequence[str], cores: int) -> dict[str, str]:

@@ -17,14 +17,17 @@ class Table:
     schema: str
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        rows = spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        # The histories that the consumer writes are partitioned by batch.
+        return rows.drop("batch")
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str, file_names: str = "*") -> DataFrame:
         """The table's files as a stream, in no particular order and without copying them."""
         if not Folder(spark, f"{data_dir}/{self.name}.parquet").exists():
             raise FileNotFoundError(f"there is no table {self.name} in {data_dir}")
         # A stream cannot start from the path of a single file, but it can from a pattern.
-        return file_stream(spark, f"{data_dir}/{{{self.name}.parquet}}", self.schema)
+        pattern = f"{data_dir}/{{{self.name}.parquet}}"
+        return file_stream(spark, pattern, self.schema, file_names=file_names)
 
 
 REGIONS = Table("feed_regions", "entry_no bigint, region_name string, url string")

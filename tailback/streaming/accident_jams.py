@@ -1,24 +1,37 @@
 """Join the incident and jam streams to show which accidents have traffic backed up.
 
 A plain stream-to-stream join would keep a busy street in one task and pair every sighting of each
-accident on it with every sighting of each jam. Here the sightings are stored instead, and each
-batch summarises afresh the accidents that it can affect.
+accident on it with every sighting of each jam. Here the sightings are stored by day instead, and
+each batch summarises afresh the accidents that it can affect, reading only their days.
+
+An accident's periods are marks on the timeline of its street's jams, and get their figures from
+running totals. Rows meet each other only where a jam could be counted twice: in an accident with
+several periods, or after a long pause of the jam. Those joins are dealt out in blocks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.functions.compare import present
-from tailback.functions.times import MINUTE, shifted, slot_number
+from tailback.functions.numbers import floor_div
+from tailback.functions.times import DAY, MINUTE, micros, micros_between, shifted, slot_number
 from tailback.operators.intervals import with_spell_start
-from tailback.operators.joins import lookup, stack, within_range_of
-from tailback.operators.ordered import SlicedWindow, previous
+from tailback.operators.joins import join_in_blocks, lookup, stack, within_range_of
+from tailback.operators.ordered import (
+    SlicedWindow,
+    following,
+    last_present,
+    max_before,
+    previous,
+    running_sum,
+)
 from tailback.records import ACCIDENT, STREET
-from tailback.sinks.append_log import AppendLog
+from tailback.sinks.daily_log import DailyLog
 from tailback.sinks.keyed_table import KeyedTable
 from tailback.sources.tables import INCIDENT_HISTORY, JAM_HISTORY
-from tailback.streaming.runner import LiveView
-from tailback.workspace import cached, new_folder
+from tailback.streaming.runner import TrackingView
+from tailback.streaming.state import KeyedState
+from tailback.workspace import materialize, new_folder, release
 
 # A jam matches an accident if it is sighted up to this long after any sighting of the accident.
 # Sightings are bucketed by street and by slots of the same length.
@@ -27,8 +40,7 @@ MATCH_WITHIN = 10 * MINUTE
 _BUCKET = [*STREET, "slot"]
 _PERIOD = [*STREET, "opens", "closes"]
 _TRACK = ["id", *STREET]
-_IN_PERIOD = "observed_at BETWEEN opens AND closes"
-_FIRST_IN_PERIOD = "previous_at IS NULL OR previous_at < opens"
+_SIGHTING = "id string, city string, street string, slot bigint, observed_at timestamp"
 
 
 def both_streams(incidents: DataFrame, jams: DataFrame) -> DataFrame:
@@ -47,55 +59,122 @@ def _by_slot(periods: DataFrame) -> DataFrame:
     return periods.withColumn("slot", F.explode(slots))
 
 
-def _in_buckets(sightings: DataFrame, buckets: DataFrame) -> DataFrame:
+def _day() -> Column:
+    return floor_div(F.col("slot"), DAY // MATCH_WITHIN).alias("day")
+
+
+def _is_long(start: str, end: str) -> Column:
+    """Whether a pause can hide a whole period. One without a start or an end can."""
+    return F.coalesce(micros_between(start, end) > micros(MATCH_WITHIN), F.lit(True))
+
+
+def _in_buckets(log: DailyLog, buckets: DataFrame) -> DataFrame:
+    sightings = within_range_of(log.read(buckets.select(_day())), buckets, "slot")
     return lookup(sightings, buckets.select(*_BUCKET).distinct(), _BUCKET, "left_semi")
 
 
-def _affected_periods(accidents: DataFrame, batch: DataFrame) -> DataFrame:
+def _affected_periods(accidents: DailyLog, batch: DataFrame) -> DataFrame:
     """For the accidents that a batch can affect, the disjoint periods in which a jam matches."""
     # A jam sighting can match accident sightings in its own slot and in the one before.
     touched = batch.selectExpr(*STREET, "explode(array(slot - 1, slot)) AS slot")
-    ids = _in_buckets(within_range_of(accidents, touched, "slot"), touched).select("id").distinct()
-    sightings = lookup(accidents, ids, ["id"], "left_semi").select(*_TRACK, "observed_at")
-    in_time = SlicedWindow(accidents, _TRACK, ["observed_at"])
-    return (
-        with_spell_start(in_time.distinct(sightings), in_time, "observed_at", MATCH_WITHIN)
+    ids = materialize(_in_buckets(accidents, touched).selectExpr("id", "home AS day").distinct())
+    at_home = accidents.read(ids).select(*_TRACK, "observed_at")
+    in_time = SlicedWindow(at_home, _TRACK, ["observed_at"])
+    sightings = in_time.distinct(at_home.join(ids, "id", "left_semi"))
+    periods = materialize(
+        with_spell_start(sightings, in_time, "observed_at", MATCH_WITHIN)
         .groupBy(*_TRACK, F.col("spell_start").alias("opens"))
         .agg(shifted(F.max("observed_at"), MATCH_WITHIN).alias("closes"))
         .withColumnRenamed("id", "incident_id")
     )
+    release(ids)
+    return periods
 
 
-def _jams_around(periods: DataFrame, jams: DataFrame) -> DataFrame:
-    """The jam sightings in the periods' buckets, each with the time of its jam's previous one."""
-    watched = _by_slot(periods)
-    jams = within_range_of(jams, watched, "slot")
+def _with_neighbours(jams: DataFrame) -> DataFrame:
+    """Each distinct jam sighting with the times of that jam's previous and next one."""
     in_time = SlicedWindow(jams, _TRACK, ["observed_at", "severity"])
-    sightings = in_time.distinct(_in_buckets(jams, watched))
-    return in_time.apply(sightings, previous_at=previous("observed_at"))
+    neighbours = {"previous_at": previous("observed_at"), "next_at": following("observed_at")}
+    return in_time.apply(in_time.distinct(jams), **neighbours)
 
 
-def _match_periods(periods: DataFrame, jams: DataFrame) -> DataFrame:
-    """The periods that have jams, with their number, first sighting and worst severity.
+def _timeline(periods: DataFrame, jams: DataFrame) -> DataFrame:
+    """The moments at which a street has jams, and one mark for each slot of each period.
+
+    A period is no shorter than a slot, so it covers the end of its first slot and the beginning of
+    every other. Its first mark lies before the jams that it covers there, the others after them.
+    """
+    moments = jams.groupBy(*_BUCKET, "observed_at").agg(
+        F.count_if(_is_long("previous_at", "observed_at")).alias("starting"),
+        F.count_if(_is_long("observed_at", "next_at")).alias("ending"),
+        F.max("severity").alias("severity"),
+    )
+    is_first = F.col("slot") == slot_number("opens", MATCH_WITHIN)
+    end = F.least(F.unix_micros("closes"), (F.col("slot") + 1) * micros(MATCH_WITHIN) - 1)
+    position = {
+        "time": F.when(is_first, F.unix_micros("opens")).otherwise(end),
+        "turn": F.when(is_first, -1).otherwise(1),
+    }
+    moments = moments.withColumns({"time": F.unix_micros("observed_at"), "turn": F.lit(0)})
+    return stack([moments, _by_slot(periods).withColumns(position)])
+
+
+def _read_off(timeline: DataFrame) -> DataFrame:
+    """Per period, the spells of jams that overlap it, their first sighting and worst severity.
 
-    A period's jams are its sightings whose previous one lies before it. That needs no ids, so
-    sightings of the same polls are counted together, and equal periods are worked out once.
+    A spell is a run of one jam's sightings without a long pause.
     """
-    polls = jams.groupBy(*_BUCKET, "observed_at", "previous_at").agg(
-        F.count("*").alias("sightings"), F.max("severity").alias("severity")
+    order, slot = ["time", "turn", "opens", "closes"], F.col("slot")
+    forward = SlicedWindow(timeline, STREET, order).apply(
+        timeline,
+        started=running_sum("starting"),
+        ended=running_sum("ending"),
+        worst=max_before(F.struct(slot.alias("nearness"), slot, "severity")),
     )
-    figures = (
-        _by_slot(periods.select(*_PERIOD).distinct())
-        .join(polls, _BUCKET)
-        .where(_IN_PERIOD)
+    backward = SlicedWindow(timeline, STREET, order, descending=True).apply(
+        timeline.where("turn <= 0"),
+        next_jam_at=last_present("observed_at"),
+        worst=max_before(F.struct((-slot).alias("nearness"), slot, "severity")),
+    )
+    marks = [
+        forward.where("turn != 0").selectExpr(
+            *_PERIOD, "slot", "IF(turn > 0, worst, NULL) AS worst", "turn", "started", "ended"
+        ),
+        backward.where("turn < 0").select(*_PERIOD, "slot", "worst", "next_jam_at"),
+    ]
+    return (
+        stack(marks)
         .groupBy(*_PERIOD)
         .agg(
-            F.sum(F.when(F.expr(_FIRST_IN_PERIOD), F.col("sightings"))).alias("jams"),
-            F.min("observed_at").alias("first_jam_at"),
-            F.max("severity").alias("max_severity"),
+            F.expr("max(started) - coalesce(max(IF(turn < 0, ended, NULL)), 0) AS spells"),
+            F.min("next_jam_at").alias("first_jam_at"),
+            F.expr("max(IF(worst.slot = slot, worst.severity, NULL)) AS max_severity"),
         )
+        .where("spells > 0")
+    )
+
+
+def _count_returns(periods: DataFrame, jams: DataFrame) -> DataFrame:
+    """Per period, how often a jam paused for long inside it and so began another spell."""
+    pauses = jams.where(present("next_at") & _is_long("observed_at", "next_at"))
+    pauses = pauses.groupBy(*_BUCKET, "observed_at", "next_at").count()
+    return (
+        join_in_blocks(_by_slot(periods.where(_is_long("opens", "closes"))), pauses, _BUCKET)
+        .where("opens <= observed_at AND next_at <= closes")
+        .groupBy(*_PERIOD)
+        .agg(F.sum("count").alias("returns"))
     )
-    return lookup(periods, figures, _PERIOD, "inner")
+
+
+def _match_periods(periods: DataFrame, jams: DataFrame) -> DataFrame:
+    """The periods that have jams, with their number, first sighting and worst severity."""
+    distinct = periods.select(*_PERIOD).distinct()
+    timeline = materialize(_timeline(distinct, jams))
+    figures = _read_off(timeline).join(_count_returns(distinct, jams), _PERIOD, "left")
+    figures = figures.withColumn("jams", F.expr("spells - coalesce(`returns`, 0)"))
+    matched = materialize(lookup(periods, figures, _PERIOD, "inner"))
+    release(timeline)
+    return matched
 
 
 def _per_accident(matched: DataFrame, jams: DataFrame) -> DataFrame:
@@ -105,11 +184,12 @@ def _per_accident(matched: DataFrame, jams: DataFrame) -> DataFrame:
         F.min("first_jam_at").alias("first_jam_at"),
         F.max("max_severity").alias("max_severity"),
     )
+    several = matched.join(summaries.where("jams IS NULL"), "incident_id", "left_semi")
+    periods = _by_slot(several.select("incident_id", *_PERIOD))
     recounts = (
-        _by_slot(matched.join(summaries.where("jams IS NULL"), "incident_id", "left_semi"))
-        .join(jams, _BUCKET)
-        .where(_IN_PERIOD)
-        .where(_FIRST_IN_PERIOD)
+        join_in_blocks(periods, jams.select(*_BUCKET, "id", "observed_at", "previous_at"), _BUCKET)
+        .where("observed_at BETWEEN opens AND closes")
+        .where("previous_at IS NULL OR previous_at < opens")
         .groupBy("incident_id")
         .agg(F.count_distinct("id").alias("recount"))
     )
@@ -117,39 +197,46 @@ def _per_accident(matched: DataFrame, jams: DataFrame) -> DataFrame:
     return both.withColumn("jams", F.coalesce("jams", "recount"))
 
 
-class AccidentJams(LiveView):
+class AccidentJams(TrackingView):
     """Per accident, the jams sighted on its street shortly after any of its sightings.
 
-    It follows ``both_streams``. No row is too late, and either stream may be ahead.
+    It follows ``both_streams``. No row is too late, and either stream may be ahead. An accident's
+    state is its ``home``, one day under which all its sightings are filed besides their own days.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
-        self._sightings = AppendLog(
-            spark,
-            f"{path}/sightings",
-            "is_jam boolean, id string, city string, street string, slot bigint, "
-            "observed_at timestamp, severity bigint",
-        )
+        self.state = KeyedState(spark, f"{path}/homes", "id string, home bigint", order="home")
+        self._accidents = DailyLog(spark, f"{path}/accidents", f"{_SIGHTING}, home bigint")
+        self._jams = DailyLog(spark, f"{path}/jams", f"{_SIGHTING}, severity bigint")
         schema = "incident_id string, jams bigint, first_jam_at timestamp, max_severity bigint"
-        self._accidents = KeyedTable(spark, f"{path}/accidents", schema, key=["incident_id"])
+        self._summaries = KeyedTable(spark, f"{path}/summaries", schema, key=["incident_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         slot = slot_number("observed_at", MATCH_WITHIN)
         return stream.where(present(*_TRACK)).withColumn("slot", slot)
 
-    def update(self, batch: DataFrame, name: str) -> None:
-        self._sightings.write(batch, name)
-        stored = self._sightings.read()
-        with (
-            cached(_affected_periods(stored.where("NOT is_jam"), batch)) as periods,
-            cached(_jams_around(periods, stored.where("is_jam"))) as jams,
-            cached(_match_periods(periods, jams)) as matched,
-        ):
-            self._accidents.write(_per_accident(matched, jams), name)
+    def tracked(self, stream: DataFrame) -> DataFrame:
+        return stream.where(present(*_TRACK) & ~F.col("is_jam"))
+
+    def update(self, batch: DataFrame, known: DataFrame, name: str) -> None:
+        self._file_accidents(batch.where("NOT is_jam"), known, name)
+        self._jams.write(batch.where("is_jam").select("*", _day()), name)
+        periods = _affected_periods(self._accidents, batch)
+        jams = materialize(_with_neighbours(_in_buckets(self._jams, _by_slot(periods))))
+        matched = _match_periods(periods, jams)
+        self._summaries.write(_per_accident(matched, jams), name)
+        release(periods, jams, matched)
 
     def read(self) -> DataFrame:
-        return self._accidents.read()
+        return self._summaries.read()
+
+    def _file_accidents(self, sightings: DataFrame, known: DataFrame, name: str) -> None:
+        new = sightings.groupBy("id").agg(F.min(_day()).alias("home")).join(known, "id", "anti")
+        self.state.write(new, name)
+        days = F.explode(F.array_distinct(F.array(_day(), "home")))
+        with_homes = lookup(sightings, stack([known, new]), ["id"])
+        self._accidents.write(with_homes.withColumn("day", days), name)
 
 
 def stream_accident_jams(

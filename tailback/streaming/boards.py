@@ -9,11 +9,12 @@ from tailback.operators.latest import latest_by
 from tailback.records import STREET
 from tailback.sinks.keyed_table import KeyedTable
 from tailback.sources.tables import JAM_HISTORY
-from tailback.streaming.runner import LiveView
+from tailback.streaming.runner import LiveView, TrackingView
+from tailback.streaming.state import KeyedState
 from tailback.workspace import cached, new_folder
 
 
-class CityBoard(LiveView):
+class CityBoard(TrackingView):
     """Jams and their total length per city and severity, by each jam's last observation.
 
     A batch subtracts the jams it revises from their old totals and adds them to their new ones, so
@@ -23,7 +24,7 @@ class CityBoard(LiveView):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
         jams = "id string, obs_no bigint, city string, severity bigint, length_m bigint"
-        self._jams = KeyedTable(spark, f"{path}/jams", jams, order=["obs_no"])
+        self.state = KeyedState(spark, f"{path}/jams", jams, order="obs_no")
         totals = "city string, severity bigint, jams bigint, total_length_m bigint"
         self._totals = KeyedTable(spark, f"{path}/totals", totals, key=["city", "severity"])
 
@@ -32,18 +33,16 @@ class CityBoard(LiveView):
             "id", "obs_no", "city", "severity", "coalesce(length_m, 0) AS length_m"
         )
 
-    def update(self, batch: DataFrame, name: str) -> None:
-        known = self._jams.read(matching=batch.select("id"))
+    def update(self, batch: DataFrame, known: DataFrame, name: str) -> None:
         revised = (
             latest_by(batch, ["id"], ["obs_no"])
             .join(known.select("id", F.struct("*").alias("old")), "id", "left")
             .where("old IS NULL OR old.obs_no < obs_no")
         )
         with cached(revised):
-            # The totals go first: once the jams are written, their old values are gone.
             if not self._totals.holds(name):
                 self._totals.replace(self._totals_after(revised), name)
-            self._jams.write(revised, name)
+            self.state.write(revised, name)
 
     def read(self) -> DataFrame:
         return self._totals.read()

@@ -15,7 +15,7 @@ from tailback.operators.evaluation import spread
 from tailback.operators.joins import stack
 from tailback.records import INCIDENT, JAM, KINDS, RecordKind, coords_to_map, flatten_coords
 from tailback.sinks.fan_out import Delivery, RetryPolicy, fan_out
-from tailback.sinks.stores import POSITION, FlowStores, open_stores, restore, with_columns_of
+from tailback.sinks.stores import FlowStores, as_observations, open_stores, restore
 from tailback.sources.tables import MESSAGES, SNAPSHOTS, STORED
 from tailback.streaming.producer import Producer, open_topics
 from tailback.streaming.runner import start, supervise
@@ -28,7 +28,7 @@ def store_batch(
     kind: RecordKind, stores: FlowStores, policy: RetryPolicy, messages: DataFrame, batch: str
 ) -> None:
     """Parse messages once, and write each to the history and to the keyed table or the rejects."""
-    parsed = with_columns_of(parse_messages(spread(messages), kind), POSITION)
+    parsed = as_observations(parse_messages(spread(messages), kind))
     rejected = F.col("reason").isNotNull()
     raw = {name: F.when(rejected, F.col(name)) for name in ("msg_key", "msg_value")}
     with cached(parsed.withColumns(raw)) as records:

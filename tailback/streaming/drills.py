@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.operators.joins import stack
-from tailback.records import INCIDENT, JAM, KINDS
+from tailback.records import INCIDENT, JAM, KINDS, TOPICS
 from tailback.sinks.fan_out import Sink
 from tailback.sinks.stores import FlowStores, open_stores
-from tailback.sources.replay import replay
+from tailback.sources.replay import with_a_stop
 from tailback.sources.tables import MESSAGES
 from tailback.streaming.consumer import consume
 from tailback.workspace import new_folder
@@ -49,8 +49,13 @@ def resume_traffic_ingest(
     def run_consumer(messages: DataFrame) -> None:
         consume(lambda _: messages, stores, f"{out_dir}/checkpoints")
 
-    log = MESSAGES.read(spark, data_dir)
-    for arrived in replay(log, "msg_offset", f"{out_dir}/replay", min_pieces=2):
+    def unconsumed(log: DataFrame) -> DataFrame:
+        consumed = stack(stores[k].history.read().withColumn("topic", F.lit(k.topic)) for k in KINDS)
+        on_topics = log.where(F.col("topic").isin(*TOPICS))
+        return on_topics.join(consumed, ["topic", "msg_partition", "msg_offset"], "left_anti")
+
+    progress = f"{out_dir}/replay"
+    for arrived in with_a_stop(spark, MESSAGES, data_dir, "msg_offset", progress, unconsumed):
         run_consumer(arrived)
     run_consumer(arrived)
     return stack(

@@ -15,7 +15,7 @@ from tailback.records import KINDS, RecordKind
 from tailback.sinks.append_log import AppendLog
 from tailback.sinks.fan_out import Delivery, OutcomeLog, RetryPolicy, Sink, fan_out
 from tailback.sinks.stores import FEED_POSITION
-from tailback.sources.replay import replay
+from tailback.sources.replay import with_a_stop
 from tailback.sources.tables import REGIONS, SNAPSHOTS
 from tailback.streaming.runner import start, supervise
 from tailback.workspace import cached, new_folder
@@ -101,12 +101,16 @@ def account_for_regions(receipts: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def poll_feed_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish responses in the order they were saved, restarting midway, and account per region."""
+    """Publish the responses not yet published, restarting midway, and account per region."""
     out_dir = out_dir or new_folder(spark, "poll_feed_stream")
     topics = open_topics(spark, f"{out_dir}/topics")
     producer = Producer(spark, out_dir, topics, REGIONS.read(spark, data_dir))
-    snapshots = SNAPSHOTS.read(spark, data_dir)
-    for arrived in replay(snapshots, "snapshot_id", f"{out_dir}/replay", min_pieces=2):
+
+    def unpublished(snapshots: DataFrame) -> DataFrame:
+        return snapshots.join(producer.receipts.read(), "snapshot_id", "left_anti")
+
+    progress = f"{out_dir}/replay"
+    for arrived in with_a_stop(spark, SNAPSHOTS, data_dir, "snapshot_id", progress, unpublished):
         producer.follow(arrived)
     messages = stack(topic.read() for topic in topics.values())
     return account_for_regions(producer.receipts.read(), messages)

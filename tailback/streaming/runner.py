@@ -7,9 +7,12 @@ from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tailback.operators.joins import stack
 from tailback.session import settings
+from tailback.streaming.state import KeyedState
 from tailback.workspace import cached
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -112,3 +115,50 @@ class LiveView(ABC):
         with cached(batch):
             if batch.count():
                 self.update(batch, name)
+
+
+class TrackingView(ABC):
+    """A live view whose batches come with the ``state`` of their ids, and of no others."""
+
+    state: KeyedState
+
+    def __init__(self, path: str):
+        self._checkpoint_dir = f"{path}/checkpoint"
+
+    @abstractmethod
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming query whose output becomes the batches."""
+
+    def tracked(self, stream: DataFrame) -> DataFrame:
+        """Rows of the stream with every ``id`` whose state is needed."""
+        return self.prepare(stream)
+
+    @abstractmethod
+    def update(self, batch: DataFrame, known: DataFrame, name: str) -> None:
+        """Apply a batch, given what was known of its ids. Applying it again must change nothing."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as of the last batch."""
+
+    def follow(self, stream: DataFrame, every: str | None = None) -> Self:
+        """Take in what the stream holds beyond the saved progress; with ``every``, keep going."""
+        arrivals = self.prepare(stream).select(F.struct("*").alias("arrival"))
+        rows = stack([arrivals, self.state.recalled_for(self.tracked(stream))])
+        # A stream that ends by itself lists its input only once, and would miss the revised state.
+        query = start(rows, self._apply, self._checkpoint_dir, every or "0 seconds", "update")
+        if not every:
+            try:
+                query.processAllAvailable()
+            finally:
+                query.stop()
+        supervise([query])
+        return self
+
+    def _apply(self, rows: DataFrame, name: str) -> None:
+        with cached(rows):
+            batch = rows.where("arrival IS NOT NULL").select("arrival.*")
+            if batch.count():
+                recalled = rows.where("state IS NOT NULL").select("state.*")
+                known = recalled.join(batch.select("id").distinct(), "id", "left_semi")
+                self.update(batch, known, name)

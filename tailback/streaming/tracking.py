@@ -1,7 +1,7 @@
 """Follow single records through a stream: their changes, alarms and ends.
 
-The state per record lives in a keyed table. Each batch is joined with the state of its own records
-and worked through with sliced windows, so even a record that fills much of a batch is handled by
+The state per record lives in Spark's state store. Each batch gets the state of its own records and
+is worked through with sliced windows, so even a record that fills much of a batch is handled by
 many tasks, which a per-key state function could not do.
 """
 
@@ -21,20 +21,20 @@ from tailback.sinks.append_log import AppendLog
 from tailback.sinks.keyed_table import KeyedTable
 from tailback.sources.replay import replay
 from tailback.sources.tables import INCIDENT_HISTORY, JAM_HISTORY
-from tailback.streaming.arrivals import Arrivals
-from tailback.streaming.runner import LiveView
+from tailback.streaming.runner import TrackingView
+from tailback.streaming.state import KeyedState, without_copies
 from tailback.workspace import cached, new_folder
 
 # The highest grade at which a jam counts as having eased.
 EASED = 2
 
 
-def continue_from_state(batch: DataFrame, state: KeyedTable, **folds: Fold) -> DataFrame:
-    """Evaluate folds along each record's arrivals, starting from its row in the state table.
+def continue_from_state(batch: DataFrame, known: DataFrame, **folds: Fold) -> DataFrame:
+    """Evaluate folds along each record's arrivals, starting from its ``known`` row.
 
     Returns those rows, marked ``is_state``, and one copy of each row that arrived after them.
     """
-    known = state.read(matching=batch.select("id")).withColumn("is_state", F.lit(True))
+    known = known.withColumn("is_state", F.lit(True))
     by_arrival = SlicedWindow(batch, ["id"], ["obs_no"])
     rows = by_arrival.distinct(stack([known, batch.withColumn("is_state", F.lit(False))]))
     known_up_to = overall_max(F.when(F.col("is_state"), F.col("obs_no")))
@@ -43,7 +43,7 @@ def continue_from_state(batch: DataFrame, state: KeyedTable, **folds: Fold) -> D
     )
 
 
-class IncidentChanges(LiveView):
+class IncidentChanges(TrackingView):
     """The observations in which an incident is new or differs from its previous one.
 
     Batches must come in arrival order.
@@ -58,25 +58,24 @@ class IncidentChanges(LiveView):
             "changed_fields string",
         )
         schema = f"id string, obs_no bigint, record struct<{INCIDENT.flat_schema}>"
-        self._last = KeyedTable(spark, f"{path}/last", schema, order=["obs_no"])
+        self.state = KeyedState(spark, f"{path}/last", schema, order="obs_no")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return flatten_coords(stream.dropna(subset="id")).select(
             "id", "obs_no", "observed_at", F.struct(*INCIDENT.flat_columns).alias("record")
         )
 
-    def update(self, batch: DataFrame, name: str) -> None:
+    def update(self, batch: DataFrame, known: DataFrame, name: str) -> None:
         is_new = F.col("before").isNull()
         fields = differing_fields("before", "record", INCIDENT.flat_columns)
         changes = (
-            continue_from_state(batch, self._last, before=previous("record"))
+            continue_from_state(batch, known, before=previous("record"))
             .where("NOT is_state AND NOT before <=> record")
             .withColumn("change_type", F.when(is_new, "new").otherwise("changed"))
             .withColumn("changed_fields", F.when(~is_new, fields))
         )
-        # The state is written last, so a batch that is delivered again sees what it saw at first.
         self._changes.write(changes, name)
-        self._last.write(batch, name)
+        self.state.write(batch, name)
 
     def read(self) -> DataFrame:
         return self._changes.read()
@@ -93,7 +92,7 @@ def stream_incident_changes(
     return view.read()
 
 
-class JamEscalations(LiveView):
+class JamEscalations(TrackingView):
     """Alarms raised by two severe readings of a jam in a row, and lifted when it has eased.
 
     The readings up to and including each eased one form a stretch, and a stretch has at most one
@@ -108,19 +107,19 @@ class JamEscalations(LiveView):
         alarms = f"id string, {self._ALARM}, lifted_at timestamp"
         self._alarms = KeyedTable(spark, f"{path}/alarms", alarms, key=["raised_obs_no"])
         state = f"id string, obs_no bigint, severity bigint, open_alarm struct<{self._ALARM}>"
-        self._last = KeyedTable(spark, f"{path}/last", state, order=["obs_no"])
+        self.state = KeyedState(spark, f"{path}/last", state, order="obs_no")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropna(subset=["id", "severity"]).select(*self.COLUMNS)
 
-    def update(self, batch: DataFrame, name: str) -> None:
+    def update(self, batch: DataFrame, known: DataFrame, name: str) -> None:
         eased = F.col("severity") <= EASED
         stays_severe = (F.col("severity") >= SEVERE) & (F.col("before") >= SEVERE)
         raised = F.struct("obs_no", "observed_at", *STREET).cast(f"struct<{self._ALARM}>")
         alarm = F.when(F.col("is_state"), F.col("open_alarm")).when(stays_severe, raised)
         last_eased = max_before(F.when(eased, F.col("obs_no")))
         stretches = (
-            continue_from_state(batch, self._last, before=previous("severity"), stretch=last_eased)
+            continue_from_state(batch, known, before=previous("severity"), stretch=last_eased)
             .groupBy("id", "stretch")
             .agg(
                 F.min(alarm).alias("alarm"),
@@ -133,7 +132,7 @@ class JamEscalations(LiveView):
         with cached(stretches):
             alarms = stretches.where("alarm IS NOT NULL").select("id", "alarm.*", "lifted_at")
             self._alarms.write(alarms, name)
-            self._last.write(stretches, name)
+            self.state.write(stretches, name)
 
     def read(self) -> DataFrame:
         return self._alarms.read()
@@ -151,33 +150,42 @@ def stream_jam_escalations(
     return view.read()
 
 
-class ClearedIncidents(LiveView):
+class ClearedIncidents(TrackingView):
     """The spells in which incidents were sighted, once they have been followed by silence.
 
-    A late row can extend a spell or join two, so spells are stored, and merged with each batch. A
-    spell that is absorbed into an earlier one is overwritten with zero observations.
+    A late row can extend a spell or join two, so an incident's spells are its state. They lie a
+    silence apart, so the calendar bounds their number. In the stored result, a spell that is
+    absorbed into an earlier one is overwritten with zero observations.
     """
 
+    _SPELL = "first_seen timestamp, last_seen timestamp, observations bigint, max_thumbs_up bigint"
+
     def __init__(self, spark: SparkSession, path: str, silence: timedelta = 15 * MINUTE):
         super().__init__(path)
         self._silence = silence
-        schema = (
-            "id string, first_seen timestamp, last_seen timestamp, observations bigint, "
-            "max_thumbs_up bigint"
-        )
+        schema = f"id string, {self._SPELL}"
         self._spells = KeyedTable(spark, f"{path}/spells", schema, key=["id", "first_seen"])
         self._clock = KeyedTable(spark, f"{path}/clock", "now timestamp", key=[], order=["now"])
-        self._arrivals = Arrivals(spark, f"{path}/arrivals")
+        state = f"id string, sightings bigint, spells array<struct<{self._SPELL}>>"
+        self.state = KeyedState(spark, f"{path}/incidents", state, order="sightings")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("obs_no", "observed_at", "id", "n_thumbs_up")
-
-    def update(self, batch: DataFrame, name: str) -> None:
-        with self._arrivals.unseen(batch.dropna(subset="id"), name) as sightings:
-            known = self._spells.read(matching=sightings.select("id")).where("observations > 0")
-            emptied = known.select("id", "first_seen", F.lit(0).alias("observations"))
-            spells = stack([self._merge(known, sightings), emptied])
-            self._spells.write(latest_by(spells, self._spells.key, ["observations"]), name)
+        return without_copies(stream.select("obs_no", "observed_at", "id", "n_thumbs_up"))
+
+    def tracked(self, stream: DataFrame) -> DataFrame:
+        return stream.dropna(subset="id")
+
+    def update(self, batch: DataFrame, known: DataFrame, name: str) -> None:
+        before = known.select("id", F.inline("spells"))
+        with cached(self._merge(before, batch.dropna(subset="id"))) as merged:
+            emptied = before.select("id", "first_seen", F.lit(0).alias("observations"))
+            spells = latest_by(stack([merged, emptied]), self._spells.key, ["observations"])
+            self._spells.write(spells, name)
+            incidents = merged.groupBy("id").agg(
+                F.sum("observations").alias("sightings"),
+                F.collect_list(F.struct(*before.drop("id").columns)).alias("spells"),
+            )
+            self.state.write(incidents, name)
         self._clock.write(batch.selectExpr("max(observed_at) AS now"), name)
 
     def read(self) -> DataFrame:

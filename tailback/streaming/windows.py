@@ -1,11 +1,13 @@
 """Live counts over windows of time."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.feed.messages import with_document
 from tailback.functions.numbers import unless_negative
-from tailback.functions.times import QUARTER_HOUR, slot_number, slot_start
+from tailback.functions.times import HOUR, MINUTE, QUARTER_HOUR, micros, slot_number, slot_start
 from tailback.operators.joins import stack
 from tailback.plans.dashboard import count_by_publication
 from tailback.records import SEVERE, TOPICS
@@ -13,9 +15,9 @@ from tailback.sinks.append_log import AppendLog
 from tailback.sinks.keyed_table import KeyedTable
 from tailback.sources.replay import replay
 from tailback.sources.tables import JAM_HISTORY, MESSAGES
-from tailback.streaming.arrivals import Arrivals
 from tailback.streaming.runner import LiveView
-from tailback.workspace import new_folder
+from tailback.streaming.state import without_copies
+from tailback.workspace import cached, new_folder
 
 
 class MessageHistogram(LiveView):
@@ -56,31 +58,52 @@ def stream_time_histogram(
 class ClosedHours(LiveView):
     """Observations per city and hour, appended once the hour has been over for a while.
 
-    The watermark releases the state of closed hours, and later rows for them are dropped.
-    Copies are merged by grouping, which unlike streaming de-duplication starts before the shuffle.
-    All observations of an hour leave the state in the same batch, where they are counted.
+    Batches must come in arrival order, so a copy is either in its original's batch or has a number
+    that the stream has passed. The state is thus just one counter per city and open hour. Rows for
+    an hour that has been closed are dropped.
     """
 
-    stateful = True
-
-    def __init__(self, spark: SparkSession, path: str, wait: str = "30 minutes"):
+    def __init__(self, spark: SparkSession, path: str, wait: timedelta = 30 * MINUTE):
         super().__init__(path)
         self._wait = wait
         schema = "city string, hour_start timestamp, observations bigint"
         self._hours = AppendLog(spark, f"{path}/hours", schema)
+        # The newest hour is always open, so its counters can carry the stream's progress.
+        state = "city string, hour bigint, observations bigint, passed bigint, now_micros bigint"
+        self.open_hours = KeyedTable(spark, f"{path}/open", state, key=["city", "hour"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.select("obs_no", "observed_at", "city")
-            .withWatermark("observed_at", self._wait)
-            .groupBy(F.window("observed_at", "1 hour"), "city", "obs_no")
-            .count()
-            .select("city", F.col("window.start").alias("hour_start"))
-        )
+        return stream.select("obs_no", "observed_at", "city")
 
     def update(self, batch: DataFrame, name: str) -> None:
-        hours = batch.groupBy("city", "hour_start").agg(F.count("*").alias("observations"))
-        self._hours.write(hours, name)
+        if self.open_hours.holds(name):
+            return
+        counters, hour = self.open_hours.read(), slot_number("observed_at", HOUR)
+        passed, now = counters.agg(F.max("passed"), F.max("now_micros")).first()
+        if passed is not None:
+            batch = batch.where((F.col("obs_no") > passed) & (hour >= self._first_open_hour(now)))
+        arrivals = batch.distinct().select(
+            "city",
+            hour.alias("hour"),
+            F.lit(1).alias("observations"),
+            F.col("obs_no").alias("passed"),
+            F.unix_micros("observed_at").alias("now_micros"),
+        )
+        progress = [F.max(column).alias(column) for column in ("passed", "now_micros")]
+        total = F.sum("observations").alias("observations")
+        hours = stack([counters, arrivals]).groupBy("city", "hour").agg(total, *progress)
+        with cached(hours):
+            passed, now = hours.agg(*progress).first()
+            if now is None:
+                return
+            is_open = F.col("hour") >= self._first_open_hour(now)
+            closed = hours.where(~is_open).withColumn("hour_start", slot_start(F.col("hour"), HOUR))
+            self._hours.write(closed, name)
+            still_open = hours.where(is_open).withColumn("passed", F.lit(passed).cast("bigint"))
+            self.open_hours.replace(still_open, name)
+
+    def _first_open_hour(self, now_micros: int) -> int:
+        return (now_micros - micros(self._wait)) // micros(HOUR)
 
     def read(self) -> DataFrame:
         return self._hours.read()
@@ -101,55 +124,44 @@ def stream_closed_hours(
 class CityCongestion(LiveView):
     """Jam readings per city over hour-long windows that start every quarter hour.
 
-    No row is too late. Windows are stored as sums, to which each batch adds its new rows. Those are
-    first summed per quarter hour, so it is not the rows that are repeated for their four windows.
+    No row is too late, so there is no watermark. The windows' sums and the arrival numbers seen
+    rest in Spark's state store, where a batch touches only its own.
     """
 
+    mode = "update"
+    stateful = True
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
         schema = (
             "city string, window_start timestamp, observations bigint, severe_observations bigint, "
-            "speeds bigint, speed_sum double, max_delay_s bigint"
+            "mean_speed_kmh double, max_delay_s bigint"
         )
         self._windows = KeyedTable(spark, f"{path}/windows", schema, key=["city", "window_start"])
-        self._arrivals = Arrivals(spark, f"{path}/arrivals")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         quarter = slot_number("observed_at", QUARTER_HOUR).alias("quarter")
-        return stream.dropna(subset=["id", "city"]).select(
+        readings = stream.dropna(subset=["id", "city"]).select(
             "obs_no", "city", quarter, "severity", "speed_kmh", "delay_s"
         )
-
-    def update(self, batch: DataFrame, name: str) -> None:
-        sums = {
-            "observations": F.count("*"),
-            "severe_observations": F.count_if(F.col("severity") >= SEVERE),
-            "speeds": F.count("speed_kmh"),
-            "speed_sum": F.sum(F.col("speed_kmh").cast("double")),
-        }
         starts = F.array(*(slot_start(F.col("quarter") - age, QUARTER_HOUR) for age in range(4)))
-        with self._arrivals.unseen(batch, name) as readings:
-            quarters = readings.groupBy("city", "quarter").agg(
-                *(total.alias(column) for column, total in sums.items()),
+        return (
+            without_copies(readings)
+            .withColumn("window_start", F.explode(starts))
+            .groupBy(*self._windows.key)
+            .agg(
+                F.count("*").alias("observations"),
+                F.count_if(F.col("severity") >= SEVERE).alias("severe_observations"),
+                F.avg("speed_kmh").alias("mean_speed_kmh"),
                 F.max(unless_negative("delay_s")).alias("max_delay_s"),
             )
-            additions = quarters.withColumn("window_start", F.explode(starts))
-            stored = self._windows.read(matching=additions.select(*self._windows.key))
-            updated = (
-                stack([stored, additions])
-                .groupBy(*self._windows.key)
-                .agg(
-                    *(F.sum(column).alias(column) for column in sums),
-                    F.max("max_delay_s").alias("max_delay_s"),
-                )
-            )
-            self._windows.write(updated, name)
+        )
+
+    def update(self, batch: DataFrame, name: str) -> None:
+        self._windows.write(batch, name)
 
     def read(self) -> DataFrame:
-        mean_speed = F.try_divide("speed_sum", "speeds").alias("mean_speed_kmh")
-        return self._windows.read().select(
-            *self._windows.key, "observations", "severe_observations", mean_speed, "max_delay_s"
-        )
+        return self._windows.read()
 
 
 def stream_city_congestion(

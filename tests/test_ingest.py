@@ -1,5 +1,6 @@
 """The producer and the consumer across batches, restarts and failures."""
 
+import json
 import random
 from dataclasses import replace
 
@@ -9,11 +10,12 @@ from tailback.cli import main
 from tailback.jobs import all_jobs
 from tailback.operators.joins import stack
 from tailback.plans.archive import region_catalog
+from tailback.plans.dashboard import jam_stats, top_streets
 from tailback.records import INCIDENT, JAM, KINDS
 from tailback.sinks.fan_out import RetryPolicy
 from tailback.sinks.stores import open_stores, restore
 from tailback.sources.replay import in_pieces, replay
-from tailback.sources.tables import MESSAGES, SNAPSHOTS, STORED
+from tailback.sources.tables import JAM_HISTORY, MESSAGES, SNAPSHOTS, STORED
 from tailback.streaming import runner
 from tailback.streaming.consumer import (
     consume,
@@ -123,7 +125,8 @@ def test_a_replay_keeps_order_and_survives_an_interruption(spark, tmp_path):
     drain(next(replay(rows, "n", str(tmp_path / "replay"))))
     for arrived in replay(rows, "n", str(tmp_path / "replay")):
         drain(arrived)
-    assert len(batches) == 3 and [n for batch in batches for n in batch] == sorted(numbers)
+    # The rows after the interrupted piece are cut into three afresh.
+    assert len(batches) == 4 and [n for batch in batches for n in batch] == sorted(numbers)
 
 
 @pytest.mark.parametrize("count", [3, 12])
@@ -142,11 +145,12 @@ def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
 def test_the_commands_take_responses_through_to_sql(spark, awkward, tmp_path):
     saved, topics, stores = (str(tmp_path / name) for name in ("saved", "topics", "stores"))
     responses = table_rows(awkward, SNAPSHOTS)
+    main(["provision", "--namespace", "commands", "--stores", stores])
+    assert spark.table("commands.jams").count() == 0
     for half in range(2):
         write_rows(tmp_path / "saved" / f"{half}.parquet", SNAPSHOTS.schema, responses[half::2])
         main(["produce", "--snapshots", saved, "--topics", topics, "--state", f"{tmp_path}/state"])
         main(["consume", "--topics", topics, "--stores", stores, "--checkpoints", f"{tmp_path}/c"])
-        main(["provision", "--namespace", "commands", "--stores", stores])
 
     expected = expected_result(feed_to_city_counts, awkward)
     assert_same_rows(count_by_city(open_all(spark, tmp_path)), expected)
@@ -154,6 +158,35 @@ def test_the_commands_take_responses_through_to_sql(spark, awkward, tmp_path):
     assert in_catalog.count() == sum(expected["records"].to_pylist())
 
 
+def test_analyses_run_on_what_the_consumer_has_stored(spark, tmp_path):
+    def jam(offset, partition, name, street, delay):
+        record = {"id": name, "city": "Alba", "street": street, "delay": delay, "timestamp": delay}
+        return offset, "jams", partition, at(offset), None, json.dumps(record).encode()
+
+    incident = (0, "incidents", 0, at(0), None, b'{"id": 1, "city": "Alba", "street": "Low"}')
+    late = [jam(1, 1, 1, "Low", 99), jam(2, 1, 2, "High", 50)]
+    batches = [[jam(2, 0, 1, "High", 30), incident], late]
+    log, stores = stream_of(spark, tmp_path / "log", MESSAGES, batches), str(tmp_path / "stores")
+    consume(lambda _: log, open_all(spark, tmp_path), str(tmp_path / "checkpoints"))
+
+    assert_same_rows(
+        top_streets(spark, stores).drop("city", "street_rank"),
+        [("incidents", "Low", 1), ("jams", "High", 2), ("delay", "High", 80)],
+    )
+    assert_same_rows(jam_stats(spark, stores).select("jams", "median_delay_s"), [(2, 40.0)])
+    sightings = JAM_HISTORY.read(spark, stores).select("observed_at")
+    assert_same_rows(sightings, [(at(1),), (at(2),), (at(2),)])
+
+    def ask(*arguments):
+        main([*arguments, "--data", stores, "--result", str(tmp_path / arguments[0])])
+        return spark.read.parquet(str(tmp_path / arguments[0]))
+
+    hits = ask("search", "jams", "--equal", "city", "Alba", "--street", "IG", "--limit", "1")
+    assert_same_rows(hits.select("id", "total_hits"), [("2", 2)])
+    groups = ask("summarize", "jams", "--by", "street")
+    assert_same_rows(groups.select("street", "jams"), [("High", 2)])
+
+
 def test_jobs_can_be_listed_and_run_by_name(spark, awkward, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_jobs())

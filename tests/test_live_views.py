@@ -6,10 +6,21 @@ from datetime import timedelta
 
 import pytest
 
+from tailback.operators import joins
+from tailback.sinks.append_log import AppendLog
 from tailback.sinks.keyed_table import KeyedTable
 from tailback.sources.tables import INCIDENT_HISTORY, JAM_HISTORY, MESSAGES
 from tailback.streaming import accident_jams, boards, tracking, windows
-from tests.support import assert_same_rows, at, expected_result, rows_of, stream_of, table_rows
+from tests.support import (
+    assert_same_rows,
+    at,
+    expected_result,
+    rows_of,
+    rows_scanned,
+    stream_of,
+    table_rows,
+    write_tables,
+)
 
 
 def shuffled(rows):
@@ -26,20 +37,25 @@ def by_arrival(rows):
 
 @pytest.fixture
 def crashes(monkeypatch):
-    """Make the second batch crash once before and once after each write to a keyed table."""
-    write, crashed = KeyedTable.write, set()
+    """Make the second batch with rows crash once before and once after each write to a table."""
+    crashed, batches = set(), {}
 
     def crash_once(table, batch, moment):
-        if batch.endswith("000000001") and (table.schema, moment) not in crashed:
-            crashed.add((table.schema, moment))
+        place = (table.folder.path, moment)
+        if batches.setdefault(batch, len(batches)) == 1 and place not in crashed:
+            crashed.add(place)
             raise ConnectionError("staged crash")
 
-    def unreliable_write(table, rows, batch=""):
-        crash_once(table, batch, "before")
-        write(table, rows, batch)
-        crash_once(table, batch, "after")
+    def unreliable(write):
+        def crashing_write(table, rows, batch):
+            crash_once(table, batch, "before")
+            write(table, rows, batch)
+            crash_once(table, batch, "after")
+
+        return crashing_write
 
-    monkeypatch.setattr(KeyedTable, "write", unreliable_write)
+    for kind, method in ((KeyedTable, "write"), (KeyedTable, "replace"), (AppendLog, "write")):
+        monkeypatch.setattr(kind, method, unreliable(getattr(kind, method)))
     yield
     assert crashed
 
@@ -85,6 +101,54 @@ def test_accidents_meet_their_jams_whichever_stream_is_ahead(spark, awkward, tmp
     assert_same_rows(result, expected_result(accident_jams.stream_accident_jams, awkward))
 
 
+def test_accidents_and_jams_that_come_and_go_on_a_busy_street(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 8)
+    rng = random.Random(1)
+
+    def sightings(count):
+        for record in range(count):
+            minute = rng.randrange(-90, 90)
+            for _ in range(rng.randint(1, 6)):
+                street, severity = rng.choice("aaaab"), rng.choice([None, *range(500)])
+                place = {"id": str(record), "city": "Alba", "street": street}
+                yield {"observed_at": at(minute), "severity": severity, **place}
+                minute += rng.choice([0, 5, 5, 10, 10, 11, 25])
+
+    accidents = [{"incident_type": "ACCIDENT", **row} for row in sightings(150)]
+    data_dir = write_tables(tmp_path, incident_history=accidents, jam_history=[*sightings(120)])
+    job = accident_jams.stream_accident_jams
+    assert_same_rows(job(spark, data_dir), expected_result(job, data_dir))
+
+
+@pytest.mark.parametrize(
+    ("view", "table"),
+    [
+        (boards.CityBoard, JAM_HISTORY),
+        (windows.CityCongestion, JAM_HISTORY),
+        (tracking.JamEscalations, JAM_HISTORY),
+        (tracking.IncidentChanges, INCIDENT_HISTORY),
+        (tracking.ClearedIncidents, INCIDENT_HISTORY),
+        (accident_jams.AccidentJams, INCIDENT_HISTORY),
+    ],
+    ids=lambda value: getattr(value, "__name__", "table"),
+)
+def test_a_small_batch_does_not_read_a_large_state(spark, tmp_path, view, table):
+    def sighting(obs_no, record):
+        place = {"id": str(record), "city": "Alba", "street": "High", "incident_type": "ACCIDENT"}
+        return {"obs_no": obs_no, "observed_at": at(record * 20), "severity": 4, **place}
+
+    large = [sighting(2 * record, record) for record in range(10_000)]
+    small = [sighting(1, 0), sighting(20_001, 5000)]
+    for batches in ([large], [large, small]):
+        before = max(rows_scanned(spark), default=-1)
+        stream = stream_of(spark, tmp_path / "input", table, batches)
+        if view is accident_jams.AccidentJams:
+            no_jams = stream_of(spark, tmp_path / "jams", JAM_HISTORY, [[]])
+            stream = accident_jams.both_streams(stream, no_jams)
+        view(spark, str(tmp_path / "view")).follow(stream)
+    assert 0 < sum(rows for stage, rows in rows_scanned(spark).items() if stage > before) < 1000
+
+
 def test_a_closed_hour_is_never_revised(spark, tmp_path):
     def reading(obs_no, minute):
         return {"obs_no": obs_no, "observed_at": at(minute), "city": "Alba"}

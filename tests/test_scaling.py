@@ -1,6 +1,7 @@
 """The properties of plans that matter only on large or uneven data."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tailback.plans import archive, dashboard, lifecycles, maps, message_log
 from tailback.records import JAM
 from tailback.session import settings
 from tailback.sources.tables import MESSAGES
-from tailback.workspace import materialize, shared_root
+from tailback.workspace import materialize, release, shared_root
 from tests.support import executed_plan
 
 
@@ -92,3 +93,11 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     root = shared_root(spark).removeprefix("file:")
     files = materialize(spark.range(10)).inputFiles()
     assert files and all(root in name for name in files)
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(10).write.parquet(str(tmp_path / "own"))
+    tables = [materialize(spark.range(10)), spark.read.parquet(str(tmp_path / "own"))]
+    files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+    release(*tables)
+    assert [file.exists() for file in files] == [False, True]

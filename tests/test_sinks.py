@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tailback.records import INCIDENT, JAM, coords_to_map
+from tailback.session import settings
 from tailback.sinks.append_log import AppendLog
 from tailback.sinks.connectors import cassandra_table, elasticsearch_history, kafka_topic
 from tailback.sinks.fan_out import Delivery, DeliveryError, OutcomeLog, RetryPolicy, fan_out
@@ -159,6 +160,13 @@ def test_kafka_gets_each_key_in_the_order_fetched(spark, tmp_path):
     assert sent.collect() == [(b"a", bytes([n])) for n in range(3)]
 
 
+def test_messages_without_an_id_are_sent_by_many_tasks(spark):
+    nameless = [{"item_index": number, "msg_key": b"None"} for number in range(99)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sent = kafka_topic("broker.example:9092", JAM).shape(frame(spark, TOPIC_SCHEMA, nameless))
+        assert sent.select(F.spark_partition_id()).distinct().count() == 4
+
+
 def test_kafka_rows_become_the_message_log(spark):
     position = "topic string, partition int, offset long, timestamp timestamp"
     kafka_rows = frame(spark, f"key binary, value binary, {position}", [])
