@@ -210,18 +210,20 @@ def _recode(
     """Replace a column by typed results, which ``convert`` gives for portions of each batch."""
     shared = rows.sparkSession.sparkContext.broadcast(tuple(vocabulary))
     rows = rows.drop(*results)
-    typed = {name: F.lit(None).cast(kind) for name, kind in results.items()}
-    schema = rows.drop(source).withColumns(typed).schema
+    layout = rows.drop(source).withColumns({n: F.lit(None).cast(t) for n, t in results.items()})
+    at = rows.columns.index(source)
+    # Columns go by position, since ``mapInArrow`` stumbles over dots and backticks in names.
+    rows, numbered = (side.toDF(*map(str, range(len(side.columns)))) for side in (rows, layout))
+    names = numbered.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = None
         for batch in batches:
             codec = codec or Codec(Vocabulary(*shared.value))
-            others = batch.drop_columns(source).columns
-            for part, made in convert(codec, batch[source]):
-                yield pa.record_batch([*(column[part] for column in others), *made], schema.names)
+            for part, made in convert(codec, batch[at]):
+                yield pa.record_batch([*batch.remove_column(at)[part].columns, *made], names)
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, numbered.schema).toDF(*layout.columns)
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:

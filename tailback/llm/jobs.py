@@ -113,7 +113,8 @@ def token_digests(
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of copies and near copies, named after its least id."""
     grouped = group_near_duplicates(spread(DOCUMENTS.read(spark, data_dir)))
-    return grouped.select("doc_id", "group_id", "group_size")
+    is_copy = ~F.col("doc_id").eqNullSafe(F.col("group_id"))
+    return grouped.select("doc_id", "group_id", is_copy.alias("is_copy"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
