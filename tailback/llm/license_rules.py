@@ -103,7 +103,8 @@ SENTENCES = {
     "unlicense_grant": r"this is free and unencumbered software released into the public domain",
     "as_is": r"(?:software|program|work) is provided .{0,80}\bas is\b",
     "no_warranty": r"distributed in the hope that it will be useful but without any warranty",
-    "public_domain": r"(?<!not )\b(?:is|released|placed|dedicated) (?:in|into|to) the public domain",
+    "public_domain": r"(?<!not )\b(?:is|released|placed|dedicated) (?:in|into|to) "
+    r"the public domain",
     "mit": _granted("mit|expat"),
     "isc": _granted("isc"),
     "zlib": _granted("zlib"),

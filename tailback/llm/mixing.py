@@ -72,7 +72,7 @@ def _plan_ranges(
 def plan_mix(
     docs: DataFrame, weights: DataFrame, volume: float = 1.0, max_epochs: float = 4.0, seed: int = 0
 ) -> DataFrame:
-    """Add each row's ``size`` in words, its ``source_size`` and ``target``, and the words ``taken``.
+    """Add each row's ``size`` in words, its ``source_size`` and ``target``, and words ``taken``.
 
     The sources share ``volume`` times all words by the rows ``(source, weight)``, but none is read
     more than ``max_epochs`` times. A source's taken words add up to its target, rounded, so one of

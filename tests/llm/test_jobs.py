@@ -55,10 +55,11 @@ def test_every_source_supplies_its_target(spark, data_dir):
     assert (plan.taken <= 2 * plan["size"]).all()
 
 
-def test_quality_is_right_on_held_out_documents_and_blind_to_their_labels(spark, data_dir, tmp_path):
+def test_quality_is_right_on_held_out_texts_and_blind_to_their_labels(spark, data_dir, tmp_path):
     scores, labels = jobs.quality_scores(spark, data_dir), column(data_dir, "labels", "quality")
     rows = scores.collect()
-    assert all(r.held_out == is_held_out(r.doc_id) and r.predicted == (r.score >= 0.3) for r in rows)
+    assert all(row.held_out == is_held_out(row.doc_id) for row in rows)
+    assert all(row.predicted == (row.score >= 0.3) for row in rows)
     unseen = [row for row in rows if row.held_out and row.doc_id in labels]
     assert np.mean([row.predicted == labels[row.doc_id] for row in unseen]) >= 0.97
 
@@ -116,13 +117,12 @@ def test_each_pipeline_stage_takes_effect(spark, data_dir):
         results.append(docs.toArrow().to_pydict())
     good, cleaned, distinct, mixed, encoded = results
 
-    kept = set(good["doc_id"])
-    verdicts = [(doc in kept) == label for doc, label in column(data_dir, "labels", "quality").items()]
-    assert np.mean(verdicts) >= 0.99
+    kept, labels = set(good["doc_id"]), column(data_dir, "labels", "quality")
+    assert np.mean([(doc_id in kept) == label for doc_id, label in labels.items()]) >= 0.99
     lines = [line for text in cleaned["text"] for line in text.split("\n") if line]
     assert set(cleaned["doc_id"]) == kept and len(lines) == len(set(lines))
     assert len(set(distinct["text"])) == len(distinct["text"]) < len(cleaned["text"])
-    before, after = (sum(len(words_of(text)) for text in rows["text"]) for rows in (distinct, mixed))
+    before, after = (len(words_of(" ".join(rows["text"]))) for rows in (distinct, mixed))
     assert after == pytest.approx(1.5 * before, abs=20)
     assert mixed["n_chars"] == [len(text) for text in mixed["text"]]
     decoded = Codec(jobs.load_vocabulary()).decode(pa.array(encoded["token_ids"])).to_pylist()

@@ -34,7 +34,7 @@ CASES = [
     (LESSER, ["LGPL-2.1-or-later"], "weak_copyleft"),
     ("a | b |\nLicensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
     ("RELEASED UNDER THE MIT LICENCE", ["MIT"], "permissive"),
-    ("It is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
+    ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
     ("// SPDX-License-Identifier: AGPL-3.0-or-later", ["AGPL-3.0-or-later"], "copyleft"),
     ("Available under GPLv2+.", ["GPL-2.0-or-later"], "copyleft"),
     ("Subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),

@@ -16,9 +16,10 @@ def weights(spark, *pairs):
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
-    sources = ["B", "a", "￿", "😀", None]
+    sources = ["B", "a", "\uffff", "😀", None]
     docs = frame(spark, "source string", [(source,) for source in reversed(sources * 2)])
-    assert_same_rows(cycling_weights(docs, [5.0, 2.0, 1.0]), list(zip(sources, [5.0, 2.0, 1.0] * 2)))
+    cycle = [5.0, 2.0, 1.0]
+    assert_same_rows(cycling_weights(docs, cycle), list(zip(sources, cycle * 2)))
 
 
 def test_an_excess_is_shared_again_until_no_source_is_above_its_limit(spark):

@@ -40,7 +40,7 @@ def repetitive():
 def test_similarities_and_their_bounds(repetitive):
     comparer = Comparer(weighted_shingles(pa.array(repetitive), 2))
     for one, other in combinations(range(len(repetitive)), 2):
-        exact = probability_jaccard(weights_of(repetitive[one], 2), weights_of(repetitive[other], 2))
+        exact = probability_jaccard(*(weights_of(repetitive[at], 2) for at in (one, other)))
         assert comparer.similarity(one, other) == pytest.approx(exact)
         assert comparer.upper_bounds(one, np.array([other]))[0] >= exact - 1e-12
 
@@ -48,7 +48,7 @@ def test_similarities_and_their_bounds(repetitive):
 def test_signatures_estimate_the_similarity(repetitive):
     registers = signatures(weighted_shingles(pa.array(repetitive), 1), 8192)
     for one, other in combinations(range(len(repetitive)), 2):
-        exact = probability_jaccard(weights_of(repetitive[one], 1), weights_of(repetitive[other], 1))
+        exact = probability_jaccard(*(weights_of(repetitive[at], 1) for at in (one, other)))
         assert (registers[one] == registers[other]).mean() == pytest.approx(exact, abs=0.02)
 
 

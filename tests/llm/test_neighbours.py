@@ -39,7 +39,8 @@ def test_learning_brings_vectors_closer_to_their_codes(monkeypatch):
     points = np.random.default_rng(1).normal(size=(500, 64)) * np.linspace(0.2, 3, 64)
     learned = learn_planes(points, 64, seed=0)
     monkeypatch.setattr(neighbours, "ROTATION_STEPS", 0)
-    assert np.abs(points @ learned).sum() > 1.05 * np.abs(points @ learn_planes(points, 64, 0)).sum()
+    random = learn_planes(points, 64, seed=0)
+    assert np.abs(points @ learned).sum() > 1.05 * np.abs(points @ random).sum()
     assert learned.T @ learned == pytest.approx(np.eye(64))
 
 

@@ -55,7 +55,9 @@ def test_a_query_admits_every_text_that_matches(pattern, data):
     assert not satisfies(query, "other words")
 
 
-@pytest.mark.parametrize("pattern", ["[0-9a-f]{24}", "ab", "abc|d", "(abc)*", r"\Qabc\E", "[a[b]cde]"])
+@pytest.mark.parametrize(
+    "pattern", ["[0-9a-f]{24}", "ab", "abc|d", "(abc)*", r"\Qabc\E", "[a[b]cde]"]
+)
 def test_patterns_without_sure_trigrams_scan_everything(pattern):
     assert trigram_query(pattern) == EVERYTHING
 
