@@ -1,5 +1,7 @@
 """K-means over streets' daily profiles, and over the places where accidents happen."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -7,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.feed.regions import BOUNDS, in_boxes
+from tailback.feed.regions import in_boxes
 from tailback.functions.compare import present
 from tailback.functions.numbers import floor_div
 from tailback.functions.times import HOUR, hour_of_day, millis
@@ -16,10 +18,13 @@ from tailback.operators.latest import current, current_points
 from tailback.records import ACCIDENT, AXES, STREET
 from tailback.sinks.keyed_table import KeyedTable
 from tailback.sources.tables import INCIDENT_HISTORY, JAM_HISTORY, REGIONS
-from tailback.workspace import materialize, new_folder
+from tailback.workspace import materialize, new_folder, release
 
-# Accidents are summed on a grid of this many steps across each box before posts are placed.
-POST_GRID_STEPS = 64
+# Posts are seeded on a grid with this many steps per standard deviation of a region's accidents.
+SEED_STEPS_PER_DEVIATION = 12
+MAX_LLOYD_STEPS = 10
+# The posts have settled once a step lowers the sum of squared distances by less than this share.
+SETTLED = 0.005
 
 
 def hourly_profiles(jams: DataFrame, min_jams: int = 10) -> DataFrame:
@@ -94,66 +99,85 @@ def weighted_k_means(
     return min(runs, key=lambda centres: weights @ squared_distances(centres).min(axis=1))
 
 
-def _grid_step(axis: str, low: str, high: str) -> Column:
-    return F.expr(f"floor(try_divide({POST_GRID_STEPS} * ({axis} - {low}), {high} - {low}))")
+def _per_region(posts: DataFrame) -> DataFrame:
+    post = F.struct("post_no", "post_longitude", "post_latitude")
+    return posts.groupBy("region_name").agg(F.collect_list(post).alias("posts"))
 
 
-def assign_posts(accidents: DataFrame, regions: DataFrame, posts: int = 4) -> DataFrame:
-    """Place posts in each region's box, and give each accident in it the nearest one.
+def _seed_posts(placed: DataFrame, posts: int) -> DataFrame:
+    """First positions, from the accidents summed on a grid that fits their own spread.
 
-    Distance is planar, with longitude scaled for the box's middle latitude. Spark reduces the
-    accidents to weighted grid cells, so the search for one region's posts sees a few thousand
-    points however many accidents there are.
+    The cells widen with their distance from the mean, so a region has a bounded number of them.
     """
-    box = [f"box_{bound}" for bound in BOUNDS]
-    placed = materialize(
-        in_boxes(accidents.select("id", *AXES), regions).withColumn(
-            "scale", F.cos(F.radians(F.col("box_top") / 2 + F.col("box_bottom") / 2))
-        )
-    )
-    cells = placed.groupBy(
-        "region_name",
-        "scale",
-        *box,
-        _grid_step("longitude", "box_left", "box_right").alias("east"),
-        _grid_step("latitude", "box_bottom", "box_top").alias("north"),
-    ).agg(F.count("*").alias("accidents"), *(F.avg(axis).alias(axis) for axis in AXES))
-
-    def place(region_cells: pd.DataFrame) -> pd.DataFrame:
-        ordered = region_cells.sort_values(["east", "north"])
-        region = ordered.iloc[0]
-        stretch = np.array([region.scale, 1.0])
-        points, weights = ordered[list(AXES)].to_numpy(), ordered.accidents.to_numpy(float)
+    spread = F.sqrt(F.var_pop(F.col("longitude") * F.col("scale")) + F.var_pop("latitude"))
+    means = [F.avg(axis).alias(f"mean_{axis}") for axis in AXES]
+    extents = placed.groupBy("region_name").agg(spread.alias("spread"), *means)
+
+    def step(offset: str) -> Column:
+        return F.expr(f"floor({SEED_STEPS_PER_DEVIATION} * asinh(try_divide({offset}, spread)))")
+
+    def seed(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values(["east", "north"])
+        stretch = np.array([cells.scale.iloc[0], 1.0])
+        points, weights = cells[list(AXES)].to_numpy(), cells.accidents.to_numpy(float)
         centres = weighted_k_means(points * stretch, weights, posts) / stretch
-        return pd.DataFrame(
-            {
-                "region_name": region.region_name,
-                "post_no": np.arange(1, len(centres) + 1),
-                "post_longitude": centres[:, 0].clip(region.box_left, region.box_right),
-                "post_latitude": centres[:, 1].clip(region.box_bottom, region.box_top),
-            }
-        )
-
-    post = "post_no int, post_longitude double, post_latitude double"
-    region_posts = (
-        cells.groupBy("region_name")
-        .applyInPandas(place, f"region_name string, {post}")
+        seeds = pd.DataFrame(centres, columns=[f"post_{axis}" for axis in AXES])
+        return seeds.assign(region_name=cells.region_name.iloc[0], post_no=seeds.index + 1)
+
+    east, north = step("(longitude - mean_longitude) * scale"), step("latitude - mean_latitude")
+    schema = "region_name string, post_no int, post_longitude double, post_latitude double"
+    return (
+        lookup(placed, extents, ["region_name"])
+        .groupBy("region_name", "scale", east.alias("east"), north.alias("north"))
+        .agg(F.count("*").alias("accidents"), *(F.avg(axis).alias(axis) for axis in AXES))
         .groupBy("region_name")
-        .agg(F.collect_list(F.struct("post_no", "post_longitude", "post_latitude")).alias("posts"))
+        .applyInPandas(seed, schema)
     )
 
-    def with_distance(candidate: Column) -> Column:
-        east = (candidate["post_longitude"] - F.col("longitude")) * F.col("scale")
-        north = candidate["post_latitude"] - F.col("latitude")
-        return F.struct(F.hypot(east, north).alias("distance"), candidate.alias("post"))
+
+def _with_nearest(placed: DataFrame, posts: DataFrame) -> DataFrame:
+    """Add each accident's nearest post and the ``distance`` to it."""
+
+    def with_distance(post: Column) -> Column:
+        east = (post["post_longitude"] - F.col("longitude")) * F.col("scale")
+        north = post["post_latitude"] - F.col("latitude")
+        return F.struct(F.hypot(east, north).alias("distance"), post.alias("post"))
 
     return (
-        lookup(placed, region_posts, ["region_name"], "inner")
+        lookup(placed, _per_region(posts), ["region_name"], "inner")
         .withColumn("nearest", F.array_min(F.transform("posts", with_distance)))
-        .select("region_name", "id", "nearest.post.*")
+        .select(*placed.columns, "nearest.distance", "nearest.post.*")
     )
 
 
+def _moved_to_means(served: DataFrame) -> DataFrame:
+    """Each post at the mean of its accidents, with the ``cost`` that it had before the move."""
+    # Rounding must not carry a mean outside its accidents, and so perhaps outside the box.
+    means = [f"least(greatest(avg({a}), min({a})), max({a})) AS post_{a}" for a in AXES]
+    cost = F.sum(F.col("distance") ** 2).alias("cost")
+    return served.groupBy("region_name", "post_no").agg(cost, *map(F.expr, means))
+
+
+def assign_posts(accidents: DataFrame, regions: DataFrame, posts: int = 4) -> DataFrame:
+    """Place posts in each region's box, and give each accident in it the nearest one.
+
+    Distance is planar, with longitude scaled for the box's middle latitude. The posts of all
+    regions are refined together, by steps of Lloyd's algorithm over all accidents.
+    """
+    scale = F.cos(F.radians(F.col("box_top") / 2 + F.col("box_bottom") / 2)).alias("scale")
+    boxed = in_boxes(accidents.select("id", *AXES), regions)
+    placed = materialize(boxed.select("region_name", "id", *AXES, scale))
+    positions, cost = _seed_posts(placed, posts), math.inf
+    for _ in range(MAX_LLOYD_STEPS):
+        moved = materialize(_moved_to_means(_with_nearest(placed, positions)))
+        release(positions)
+        positions, cost_before, cost = moved, cost, moved.agg(F.sum("cost")).first()[0]
+        if not cost or cost > (1 - SETTLED) * cost_before:
+            break
+    served = _with_nearest(placed, positions)
+    return served.select("region_name", "id", "post_no", "post_longitude", "post_latitude")
+
+
 def place_response_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose up to four standby points per region that lie close to where its accidents happen."""
     incidents = current_points(INCIDENT_HISTORY.read(spark, data_dir), "incident_type")

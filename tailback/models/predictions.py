@@ -55,6 +55,7 @@ SEVERITY = Learner(
     ),
     fallback=2,
     classes=5,
+    indicators=64,
 )
 DURATION = Learner(
     label="log1p(lasted_minutes)",

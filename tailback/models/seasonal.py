@@ -39,6 +39,8 @@ SEASONS = (
 COUNTED = ("incidents", "accidents", "jams")
 # Delays are taken to vary by at least a tenth, also in a city whose few delays happen to be equal.
 MIN_LOG_DELAY_VARIANCE = 0.01
+# A longer outage is one row, so that a stray date decades away cannot inflate the result.
+LONGEST_ITEMISED_OUTAGE = HOURS_PER_WEEK
 
 
 def _with_calendar(series: DataFrame) -> DataFrame:
@@ -199,6 +201,25 @@ def _with_delay_score(series: DataFrame, prior_jams: int = 20) -> DataFrame:
     ).withColumn("delay_score", F.col("errors") / F.sqrt(scatter))
 
 
+def _outages(scored: DataFrame) -> DataFrame:
+    """For each city, the days between its scored hours, with what an average hour would bring."""
+    city, hour = Window.partitionBy("city"), F.col("hour")
+    missing = F.lead(hour).over(city.orderBy(hour)) - hour - 1
+    rates = [F.avg(f"expected_{name}").over(city).alias(name) for name in COUNTED]
+    gaps = scored.select("city", hour, missing.alias("missing"), *rates).where("missing > 0")
+    hours = F.when(F.col("missing") > LONGEST_ITEMISED_OUTAGE, F.col("missing")).otherwise(1)
+    return gaps.select(
+        "city",
+        F.explode(F.sequence(hour + 1, hour + F.col("missing"), hours)).alias("hour"),
+        hours.alias("hours"),
+        *(F.lit(0).alias(name) for name in COUNTED),
+        *((hours * F.col(name)).alias(f"expected_{name}") for name in COUNTED),
+        F.lit("outage").alias("signal"),
+        (-F.sqrt(2 * hours * (F.col("incidents") + F.col("jams")))).alias("score"),
+        F.lit(True).alias("is_anomaly"),
+    )
+
+
 def score_city_hours(
     incident_history: DataFrame, jam_history: DataFrame, threshold: float = 4.0
 ) -> DataFrame:
@@ -206,21 +227,30 @@ def score_city_hours(
 
     ``signal`` names the measure that departs most, and ``score`` says by how many standard
     deviations, below zero for too little. From ``threshold`` on, the hour is an anomaly.
+
+    Days without a record in any city teach nothing about the rhythm. They are anomalies with the
+    signal ``outage``, and ``hours`` is the length of a row that stands for a long one.
     """
     scored = _with_delay_score(_with_count_scores(_city_hours(incident_history, jam_history)))
     departures = (
         F.expr(f"struct(abs({name}_score) AS size, '{name}' AS signal, {name}_score AS score)")
         for name in (*COUNTED, "delay")
     )
-    return scored.withColumn("worst", F.greatest(*departures)).select(
+    polled = materialize(
+        scored.withColumn("worst", F.greatest(*departures))
+        .select("*", "worst.signal", "worst.score", F.lit(1).alias("hours"))
+        .withColumn("is_anomaly", F.col("worst.size") >= threshold)
+    )
+    return stack([polled, _outages(polled)]).select(
         "city",
         slot_start(F.col("hour"), HOUR).alias("hour_start"),
+        "hours",
         *(column for name in COUNTED for column in (name, f"expected_{name}")),
         "typical_delay_s",
         "expected_delay_s",
-        "worst.signal",
-        "worst.score",
-        (F.col("worst.size") >= threshold).alias("is_anomaly"),
+        "signal",
+        "score",
+        "is_anomaly",
     )
 
 

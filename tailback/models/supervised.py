@@ -7,14 +7,13 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.workspace import cached
 
 ROWS_PER_TRAINING_TASK = 250_000
-MAX_INDICATORS = 64
 
 
 @dataclass(frozen=True)
@@ -22,7 +21,7 @@ class Learner:
     """How to learn one target.
 
     ``label`` and ``numbers`` are SQL over the input columns; a number that is null counts as -1.
-    ``categories`` are columns whose most common values each become an indicator. With
+    ``categories`` are columns whose values are all hashed to ``indicators``, however rare. With
     nothing to learn from, the model predicts ``fallback``. A saved model includes all of this, so
     it scores plain rows.
     """
@@ -33,6 +32,7 @@ class Learner:
     estimator: Callable[[], Estimator]
     fallback: float
     classes: int | None = None
+    indicators: int = 256
 
     def train(self, rows: DataFrame, models_dir: str) -> str:
         """Fit a model to rows with a distinct ``id``, save it in a new folder and return that."""
@@ -60,7 +60,7 @@ class Learner:
         tokens = ", ".join(f"concat_ws('=', '{name}', {name})" for name in self.categories)
         return [
             _adding(*numbers, f"array({tokens}) AS tokens"),
-            CountVectorizer(inputCol="tokens", outputCol="indicators", vocabSize=MAX_INDICATORS),
+            HashingTF(inputCol="tokens", outputCol="indicators", numFeatures=self.indicators),
             VectorAssembler(inputCols=[*self.numbers, "indicators"], outputCol="features"),
             self.estimator(),
         ]

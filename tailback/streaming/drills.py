@@ -50,7 +50,9 @@ def resume_traffic_ingest(
         consume(lambda _: messages, stores, f"{out_dir}/checkpoints")
 
     def unconsumed(log: DataFrame) -> DataFrame:
-        consumed = stack(stores[k].history.read().withColumn("topic", F.lit(k.topic)) for k in KINDS)
+        consumed = stack(
+            stores[kind].history.read().withColumn("topic", F.lit(kind.topic)) for kind in KINDS
+        )
         on_topics = log.where(F.col("topic").isin(*TOPICS))
         return on_topics.join(consumed, ["topic", "msg_partition", "msg_offset"], "left_anti")
 

@@ -167,7 +167,21 @@ def test_a_stray_date_does_not_stretch_the_calendar(spark, tmp_path):
     moments = [datetime(1969, 12, 31, 22, tzinfo=UTC), datetime(2024, 3, 4, 2, tzinfo=UTC)]
     jams = [(n, moment, str(n), 3, "XA", "Alba") for n, moment in enumerate(moments)]
     result = seasonal.detect_city_anomalies(spark, write_tables(tmp_path, jam_history=jams))
-    assert [row.jams for row in result.orderBy("hour_start").collect()] == [1, 0, 0, 0, 1]
+    rows = result.orderBy("hour_start").collect()
+    assert [row.jams for row in rows if row.signal != "outage"] == [1, 0, 0, 0, 1]
+    assert len(rows) == 6 and rows[2].hours == 24 * (moments[1] - moments[0]).days
+
+
+def test_a_silent_day_is_an_outage(spark, tmp_path):
+    hours = pd.date_range(datetime(2024, 3, 4, tzinfo=UTC), periods=504, freq="h")
+    polled = [hour for hour in hours if hour.day != 13] * 20
+    jams = [(n, hour, str(n), 3, "XA", "Alba") for n, hour in enumerate(polled)]
+    result = seasonal.detect_city_anomalies(spark, write_tables(tmp_path, jam_history=jams))
+    assert result.count() == 504
+    assert_same_rows(
+        result.where("is_anomaly").select("hour_start", "signal", "expected_jams"),
+        [(hour.to_pydatetime(), "outage", 20.0) for hour in hours if hour.day == 13],
+    )
 
 
 def test_odd_rows_give_finite_anomaly_scores(spark, awkward):
@@ -223,3 +237,17 @@ def test_accidents_go_to_the_nearest_post_inside_their_region(spark, data_dir, a
             cost += squares.trace()
             cost_of_one_post += ((places - places.mean(axis=0)) ** 2).sum()
         assert cost <= 0.4 * cost_of_one_post
+
+
+def test_clusters_that_are_tiny_next_to_their_region_each_get_a_post(spark, tmp_path):
+    corners = [(1.01, 1.01), (1.01, 1.03), (1.03, 1.01), (1.03, 1.03)]
+    places = [(east + n / 1e5, north) for east, north in corners for n in range(-25, 26)]
+    accidents = [
+        {"obs_no": n, "id": str(n), "incident_type": "ACCIDENT", "coords": place}
+        for n, place in enumerate(places)
+    ]
+    region = (1, "wide", "https://feed.example/?top=8&bottom=0&left=0&right=8")
+    data_dir = write_tables(tmp_path, incident_history=accidents, feed_regions=[region])
+    served = clusters.place_response_posts(spark, data_dir)
+    posts = served.groupBy("post_longitude", "post_latitude").count()
+    assert_same_rows(posts, [(*corner, 51) for corner in corners])
