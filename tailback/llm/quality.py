@@ -31,6 +31,8 @@ PAIRS_PER_LABEL = 4
 MAX_PAIRS = MAX_LABELS * PAIRS_PER_LABEL
 PENALTY = 1e-4
 SCALE_PENALTY = 1e-6
+# A text of this many words counts half by its own features and half as a typical text.
+PRIOR_WORDS = 15
 # Strengths lie on this grid, so that a histogram of bounded size gives their exact quantiles.
 STRENGTH_STEP, MAX_STRENGTH = 2.0**-10, 32.0
 
@@ -76,7 +78,10 @@ def _repeated_share(runs: Runs) -> np.ndarray:
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """Per text: which kinds of characters follow each other, word lengths, and repetition."""
+    """Per text: which kinds of characters follow each other, word lengths, and repetition.
+
+    The last feature grows from 0 to 1 with the number of words.
+    """
     data = framed(texts)
     kinds = Runs(np.frombuffer(data.values.tobytes().translate(_KIND_OF), np.uint8), data.offsets)
     starts, ends = word_spans(data)
@@ -90,24 +95,31 @@ def text_features(texts: pa.Array) -> np.ndarray:
             _repeated_share(words),
             _repeated_share(Runs(before * GOLDEN + words.values, words.offsets)),
             _repeated_share(hash_spans(data, *spans_between(data.values == ord("\n")))),
-            1 / np.sqrt(1 + words.sizes()),
+            words.sizes() / (words.sizes() + PRIOR_WORDS),
         ]
     )
 
 
+def _departures(features: np.ndarray, typical: np.ndarray | float) -> np.ndarray:
+    """How texts differ from the typical one, toned down where a few words prove little."""
+    return (features - typical) * features[:, -1:]
+
+
 @dataclass(frozen=True)
 class Ranker:
     """A fitted model. ``sigmoid(strength)`` is the chance that a text is of the preferred kind."""
 
     weights: np.ndarray
     offset: float
+    typical: np.ndarray | float = 0.0
 
     def strength(self) -> Column:
-        """The ``strength`` of the column ``text``, null or empty too; nothing else affects it."""
+        """The ``strength`` of the column ``text`` alone. A text without words is typical."""
         return map_texts(self._strengths, "double").alias("strength")
 
     def _strengths(self, texts: pa.Array) -> pa.Array:
-        exact = (text_features(texts) * self.weights).sum(axis=1) + self.offset
+        departures = _departures(text_features(texts), self.typical)
+        exact = (departures * self.weights).sum(axis=1) + self.offset
         steps = np.round(exact.clip(-MAX_STRENGTH, MAX_STRENGTH) / STRENGTH_STEP)
         return pa.array(steps * STRENGTH_STEP)
 
@@ -163,6 +175,8 @@ def fit_ranker(docs: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIRS) ->
     better, worse = np.searchsorted(ids, compared[:, np.isin(compared, ids).all(axis=0)])
     if not len(better):
         return Ranker(np.zeros(FEATURES), MAX_STRENGTH)
+    typical = np.median(features, axis=0)
+    features = _departures(features, typical)
     weights = fit_logistic(features[better] - features[worse], np.ones(len(better)), PENALTY)
 
     # Pairs fix only differences. Scale and zero come from how often each document won.
@@ -172,7 +186,7 @@ def fit_ranker(docs: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIRS) ->
     centred = np.column_stack([strengths - strengths.mean(), np.ones(len(strengths))])
     scale, offset = fit_logistic(centred, win_rates, SCALE_PENALTY)
     scale = scale if scale > 0 else 1.0
-    return Ranker(scale * weights, offset - scale * strengths.mean())
+    return Ranker(scale * weights, offset - scale * strengths.mean(), typical)
 
 
 def quantile_cut(strengths: DataFrame, reject_share: float | None = None) -> float:
