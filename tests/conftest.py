@@ -9,18 +9,13 @@ from tailback.operators.chunks import CHUNK_ROWS_SETTING
 from tailback.operators.ordered import SLICE_ROWS_SETTING
 from tailback.session import build_session, settings
 from tests.awkward import write_awkward_tables
+from tests.support import LOCAL_SESSION
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session in a time zone that is no whole number of hours from UTC."""
-    session = build_session(
-        {
-            "spark.master": "local[4]",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-        }
-    )
+    session = build_session({**LOCAL_SESSION, "spark.sql.session.timeZone": "Asia/Kathmandu"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -16,6 +16,18 @@ from tailback.jobs import Job, equivalent_sql
 from tailback.sources.tables import HISTORY, MESSAGES, REGIONS, SNAPSHOTS, STORED, Table
 
 TABLES = (REGIONS, SNAPSHOTS, MESSAGES, *HISTORY.values(), *STORED.values())
+# Without its native library, Hadoop starts a process for every local file, so write fewer of them.
+LOCAL_SESSION = {
+    "spark.master": "local[4]",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.driver.memory": "3g",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 MONDAY = datetime(2024, 3, 4, tzinfo=UTC)
 
 
