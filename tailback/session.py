@@ -29,10 +29,14 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then put back what was there."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+    """Apply session settings for the length of a block, then put back what was there.
+
+    A setting that holds already is left alone, so overlapping blocks cannot make it last.
+    """
+    found = {name: spark.conf.get(name, None) for name in values}
+    before = {name: value for name, value in found.items() if value != values[name]}
+    for name in before:
+        spark.conf.set(name, values[name])
     try:
         yield
     finally:

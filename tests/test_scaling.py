@@ -101,3 +101,12 @@ def test_only_scratch_tables_can_be_released(spark, tmp_path):
     files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
     release(*tables)
     assert [file.exists() for file in files] == [False, True]
+
+
+def test_overlapping_blocks_leave_no_setting_behind(spark):
+    blocks = [settings(spark, {"spark.tailback.example": "on"}) for _ in range(2)]
+    for block in blocks:
+        block.__enter__()
+    for block in blocks:
+        block.__exit__(None, None, None)
+    assert spark.conf.get("spark.tailback.example", None) is None
