@@ -65,6 +65,14 @@ def in_pieces(rows: DataFrame, order: str, min_pieces: int = MIN_PIECES) -> list
     return [laid_out.where(F.col("piece") == number).drop("piece") for number in pieces.numbers]
 
 
+def _beyond(rows: DataFrame, order: str, pieces: list[str]) -> DataFrame:
+    """The rows after the named pieces. New rows among those could not be taken in order."""
+    counts, ends = zip(*(map(int, name.split("_")[1:]) for name in pieces))
+    if rows.where(F.col(order) <= max(ends)).select(order).distinct().count() > sum(counts):
+        raise ValueError(f"rows were added before {order} {max(ends)}; start again in a new folder")
+    return rows.where(F.col(order) > max(ends))
+
+
 def replay(
     rows: DataFrame,
     order: str,
@@ -91,19 +99,21 @@ def replay(
             (passed / name).create()
     if unseen:
         rows = unseen(rows)
-    elif ends := [int(name.rpartition("=")[2]) for name in passed.names()]:
-        rows = rows.where(F.col(order) > max(ends))
+    elif passed.names():
+        rows = _beyond(rows, order, passed.names())
 
     pieces, run = _Pieces(rows, order, min_pieces), uuid.uuid4().hex
     if not pieces.numbers:
         yield stream
         return
-    waiting = folder / f"_waiting-{run}"
+    waiting = folder / f"waiting-{run}"
     try:
         pieces.writer().parquet(waiting.path)
-        for laid_out in waiting.names():
-            name = f"{run}-through={pieces.ends[int(laid_out.removeprefix('piece='))]}"
-            (waiting / laid_out).move_to(inbox / name)
+        laid_out = spark.read.schema(f"{order} bigint, piece int").parquet(waiting.path)
+        counts = laid_out.groupBy("piece").agg(F.count_distinct(order)).collect()
+        for number, count in sorted(counts):
+            name = f"{run}_{count}_{pieces.ends[number]}"
+            (waiting / f"piece={number:06d}").move_to(inbox / name)
             yield stream
             (passed / name).create()
             (inbox / name).remove()

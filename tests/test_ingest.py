@@ -129,6 +129,16 @@ def test_a_replay_keeps_order_and_survives_an_interruption(spark, tmp_path):
     assert len(batches) == 4 and [n for batch in batches for n in batch] == sorted(numbers)
 
 
+def test_a_replay_refuses_new_rows_that_it_has_already_passed(spark, tmp_path):
+    def steps(*numbers):
+        return list(replay(frame(spark, "n bigint", [(n,) for n in numbers]), "n", str(tmp_path)))
+
+    steps(-3, -1)
+    steps(-3, -1, -1, 4)
+    with pytest.raises(ValueError, match="before n 4"):
+        steps(-3, -2, -1, 4)
+
+
 @pytest.mark.parametrize("count", [3, 12])
 def test_pieces_cover_all_rows_in_order(spark, count):
     numbers = [-(2**63), *(n * n for n in range(60)), 2**63 - 1]
