@@ -6,6 +6,7 @@ the bits that are predicted most reliably for a language weigh most. See Escaler
 "On the Decoding Process in Ternary Error-Correcting Output Codes" (2010).
 """
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,14 +95,20 @@ class LanguageModel:
 
 
 def _examples(docs: DataFrame, max_examples: int) -> DataFrame:
-    """A repeatable sample of at most ``max_examples`` texts, with an equal quota per language."""
-    languages = docs.select("lang").dropna().distinct().count()
-    if languages > max_examples:
-        raise ValueError(f"{max_examples} examples are too few for {languages} languages")
-    labelled = docs.select("lang", "text", F.xxhash64("lang", "text").alias("ticket")).dropna()
-    tickets = labelled.where(F.col("text").rlike(_LETTER)).select("lang", "ticket").distinct()
-    drawn = top_per_group(tickets, ["lang"], ["ticket"], max_examples // max(languages, 1), "rank")
-    return labelled.join(F.broadcast(drawn), "ticket", "left_semi").distinct()
+    """A repeatable sample of at most ``max_examples`` texts, with an equal quota per language.
+
+    The texts with the lowest tickets win. The scan lets through only a little over each quota.
+    """
+    ticket = F.shiftrightunsigned(F.xxhash64("lang", "text"), 1).alias("ticket")
+    labelled = docs.select("lang", "text", ticket).dropna().where(F.col("text").rlike(_LETTER))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("ticket")).take(max_examples + 1)
+    if len(sizes) > max_examples:
+        raise ValueError(f"{max_examples} examples are too few for so many languages")
+    quota = max_examples // max(len(sizes), 1)
+    bars = {lang: 2.0**63 * (1.25 * quota + 20) / max(size, 1) for lang, size in sizes}
+    bar = F.from_json(F.lit(json.dumps(bars)), "map<string,double>")[F.col("lang")]
+    contenders = labelled.where(F.col("ticket") <= bar).distinct()
+    return top_per_group(contenders, ["lang"], ["ticket"], quota, "rank")
 
 
 def fit_languages(
