@@ -28,6 +28,8 @@ from tailback.llm.texts import as_binaries, as_bytes, is_space, text_portions
 PORTION_BYTES = 4 * 2**20
 REMEMBERED_PIECES = 2**18
 LONGEST_REMEMBERED = 64
+# A task holds several copies of the batch that it is given, and by default that may be 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * PORTION_BYTES
 
 # Letters and digits added after Unicode 16, which the tokenizers library treats as symbols.
 _TOO_NEW = """
@@ -208,7 +210,10 @@ def _recode(
     convert: Callable[[Codec, pa.Array], Iterator[tuple[slice, list[pa.Array]]]],
 ) -> DataFrame:
     """Replace a column by typed results, which ``convert`` gives for portions of each batch."""
-    shared = rows.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+    spark = rows.sparkSession
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    shared = spark.sparkContext.broadcast(tuple(vocabulary))
     rows = rows.drop(*results)
     layout = rows.drop(source).withColumns({n: F.lit(None).cast(t) for n, t in results.items()})
     at = rows.columns.index(source)
