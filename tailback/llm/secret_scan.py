@@ -10,10 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailback.functions.binding import let
 from tailback.llm.expressions import running_totals
 from tailback.llm.frames import with_match
-from tailback.llm.texts import text_of
 from tailback.llm.trigrams import EVERYTHING, build_index, document_key, search_index, trigram_query
 from tailback.workspace import materialize
 
@@ -57,28 +55,32 @@ FORMAT_RULES = (
 RULES = GENERIC_RULES + FORMAT_RULES
 
 
-def _spans(rule: Rule, number: int) -> Column:
-    """Where a rule matches. Positions follow from the lengths of the matches and of the gaps."""
-    text, pattern = text_of(), F.lit(rule.pattern)
+def _run(rule: Rule) -> Column:
+    """A rule's matches in the text, their tested groups and the gaps around them; or else null."""
+    text, pattern = F.col("text"), F.lit(rule.pattern)
+    pieces = F.struct(
+        F.lit(rule.kind).alias("kind"),
+        F.lit(rule.min_length).alias("min_length"),
+        F.regexp_extract_all(text, pattern, 0).alias("matches"),
+        F.regexp_extract_all(text, pattern, rule.group).alias("groups"),
+        F.split(text, pattern).alias("gaps"),
+    )
+    return F.when(text.rlike(rule.pattern), pieces)
 
-    def lengths(strings: Column) -> Column:
-        return F.transform(strings, lambda string: F.length(string))
 
-    def locate(sizes: Column) -> Column:
-        gaps = F.slice(lengths(F.split(text, pattern)), 1, F.size(sizes))
-        ends = running_totals(F.zip_with(gaps, sizes, lambda gap, size: gap + size))
-        tested = lengths(F.regexp_extract_all(text, pattern, rule.group)) if rule.group else sizes
+def _spans(pieces: Column, rule_number: Column) -> Column:
+    """Where the lasting matches lie, which follows from their lengths and those of the gaps."""
 
-        def span(end: Column, at: Column) -> Column:
-            start = end - F.get(sizes, at)
-            return F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end"))
+    def advance(match: Column, at: Column) -> Column:
+        return F.length(F.get(pieces["gaps"], at)) + F.length(match)
 
-        def if_long_enough(span: Column, length: Column) -> Column:
-            return F.when(length >= rule.min_length, span)
+    def span(end: Column, at: Column) -> Column:
+        start = (end - F.length(F.get(pieces["matches"], at))).alias("start")
+        secret = F.struct(pieces["kind"].alias("kind"), start, end.alias("end"))
+        sortable = F.struct(start, rule_number.alias("rule"), secret.alias("secret"))
+        return F.when(F.length(F.get(pieces["groups"], at)) >= pieces["min_length"], sortable)
 
-        return F.array_compact(F.zip_with(F.transform(ends, span), tested, if_long_enough))
-
-    return let(lengths(F.regexp_extract_all(text, pattern, 0)), locate)
+    return F.transform(running_totals(F.transform(pieces["matches"], advance)), span)
 
 
 def find_secrets(
@@ -98,17 +100,14 @@ def find_secrets(
         index = build_index(docs, set().union(*(query.trigrams() for query in queries.values())))
     candidates = materialize(search_index(index, queries))
 
-    def named(span: Column) -> Column:
-        kind = F.get(F.lit([rule.kind for rule in rules]), span["rule"])
-        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
-
     def verify(candidate: Column) -> Column:
-        found = []
-        for number, rule in enumerate(rules):
-            matches = text_of().rlike(rule.pattern)
-            if rule.pattern in queries:
-                matches = F.when(F.array_contains(candidate["names"], rule.pattern), matches)
-            found.append(F.when(matches, _spans(rule, number)).otherwise(F.array()))
-        return F.struct(F.transform(F.sort_array(F.concat(*found)), named).alias("secrets"))
-
-    return with_match(docs, document_key(), candidates, lambda candidate: let(candidate, verify))
+        runs = [
+            F.when(F.array_contains(candidate["names"], rule.pattern), _run(rule))
+            if rule.pattern in queries
+            else _run(rule)
+            for rule in rules
+        ]
+        spans = F.flatten(F.transform(F.array_compact(F.array(*runs)), _spans))
+        return F.struct(F.sort_array(F.array_compact(spans))["secret"].alias("secrets"))
+
+    return with_match(docs, document_key(), candidates, verify)

@@ -11,13 +11,13 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_, or_
 from re import _parser as syntax
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailback.operators.evaluation import with_evaluated
+
 # A part of an expression is followed string by string while it has at most this many spellings.
 MAX_SPELLINGS = 12
 MAX_CLASS_MEMBERS = 8
@@ -38,13 +38,15 @@ class Query:
     def trigrams(self) -> set[str]:
         return set().union(*({t} if isinstance(t, str) else t.trigrams() for t in self.terms))
 
-    def holds_for(self, trigrams: Column) -> Column:
-        """Whether a document with this array of trigrams satisfies the query."""
-        tests = (
-            F.array_contains(trigrams, term) if isinstance(term, str) else term.holds_for(trigrams)
+    def as_sql(self, array: str) -> str:
+        """Whether a document with the named array of trigrams satisfies the query."""
+        tests = sorted(
+            f"array_contains({array}, string(X'{term.encode().hex()}'))"
+            if isinstance(term, str)
+            else term.as_sql(array)
             for term in self.terms
         )
-        return reduce(and_ if self.needs_all else or_, tests, F.lit(self.needs_all))
+        return f"({(' AND ' if self.needs_all else ' OR ').join(tests) or self.needs_all})"
 
 
 EVERYTHING = Query(True, frozenset())
@@ -156,11 +158,8 @@ def search_index(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     The postings are intersected by grouping them by document, so a common trigram is no hot key.
     """
     trigrams = sorted(_all_of(queries.values()).trigrams())
-    names = [F.when(query.holds_for(F.col("found")), name) for name, query in queries.items()]
-    return (
-        index.where(F.col("trigram").isin(trigrams))
-        .groupBy("key")
-        .agg(F.collect_set("trigram").alias("found"))
-        .select("key", F.array_compact(F.array(*names).cast("array<string>")).alias("names"))
-        .where(F.size("names") > 0)
-    )
+    names = [F.when(F.expr(query.as_sql("found")), name) for name, query in queries.items()]
+    postings = index.where(F.col("trigram").isin(trigrams))
+    documents = postings.groupBy("key").agg(F.collect_set("trigram").alias("found"))
+    satisfied = F.array_compact(F.array(*names).cast("array<string>"))
+    return with_evaluated(documents, "names", satisfied).where("size(names) > 0").drop("found")
