@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, time
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +15,7 @@ from tailback.jobs import all_jobs
 from tailback.operators.latest import current
 from tailback.plans.dashboard import break_down, search, summarize_jams
 from tailback.plans.keyed_tables import provision
+from tailback.plans.selection import SettingsError
 from tailback.records import JAM, KINDS, RecordKind
 from tailback.session import build_session
 from tailback.sinks.connectors import cassandra_table, elasticsearch_history, kafka_topic
@@ -44,8 +47,8 @@ def _hand_over(result: DataFrame, options: argparse.Namespace, rows: int = 20) -
 def _run(options: argparse.Namespace) -> None:
     """Run one job over a folder of traffic tables."""
     job = all_jobs()[options.job]
-    given = {"out_dir": options.out, "cutoff": options.cutoff}
-    arguments = {name: value for name, value in given.items() if value}
+    given = {"out_dir": options.out, "cutoff": options.cutoff, "settings": options.settings}
+    arguments = {name: value for name, value in given.items() if value is not None}
     if unusable := arguments.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{options.job} has no use for: {', '.join(sorted(unusable))}")
     _hand_over(job(build_session(), options.data, **arguments), options)
@@ -114,6 +117,15 @@ def _midnight(day: str) -> datetime:
     return datetime.combine(date.fromisoformat(day), time.min, UTC)
 
 
+def _settings(given: str) -> object:
+    """JSON that is given as it is, or as the name of a file."""
+    try:
+        inline = given.lstrip().startswith(("[", "{"))
+        return json.loads(given if inline else Path(given).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tailback", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -136,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="see 'tailback list'")
     run.add_argument("--out", help="folder for the tables, models and progress that the job keeps")
     run.add_argument("--cutoff", type=_midnight, help="UTC date up to which to train or to expire")
+    run.add_argument("--settings", type=_settings, help="searches or panels, as JSON or a file")
 
     find = query("search", _search)
     find.add_argument("kind", choices=_KIND_OF_TOPIC)
@@ -186,6 +199,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tailback").setLevel(logging.INFO)
     try:
         options.action(options)
+    except SettingsError as error:
+        parser.error(str(error))
     except KeyboardInterrupt:
         logger.info("interrupted; finished batches are saved")
         raise SystemExit(130) from None

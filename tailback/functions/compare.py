@@ -12,6 +12,10 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def present(*names: str) -> Column:
     """Whether none of the columns is null, in a form that Parquet scans can evaluate."""
     return all_of(F.col(name).isNotNull() for name in names)

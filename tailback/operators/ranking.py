@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tailback.workspace import materialize
+
+# An increasing id holds a row's place within its partition in this many low bits.
+_PLACE_BITS = 33
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
@@ -29,3 +34,18 @@ def rank_by_count(rows: DataFrame, count: str, rank: str) -> DataFrame:
     counts = rows.groupBy(count).agg(F.count("*").alias("_equals"))
     ranks = counts.select(count, (ahead + 1).alias(rank))
     return rows.join(F.broadcast(ranks), count).select(*rows.columns, rank)
+
+
+def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Put first a column that numbers all rows from 1, in an order that must have no ties.
+
+    The rows are sorted in ranges, each by its own task. Only the sizes of the ranges, one for each
+    task, are added up in one place and broadcast.
+    """
+    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright("_place", _PLACE_BITS))
+    sizes = placed.groupBy("_range").count()
+    ahead = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    starts = sizes.select("_range", (ahead + 1).alias("_start"))
+    number = F.col("_start") + F.col("_place") % 2**_PLACE_BITS
+    return placed.join(F.broadcast(starts), "_range").select(number.alias(name), *rows.columns)

@@ -1,8 +1,8 @@
-"""Two ways to write Parquet: a new folder that appears whole, and partitions replaced in place."""
+"""Ways to write files: folders that appear whole, numbered editions and replaced partitions."""
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tailback.folders import Folder
 
@@ -22,6 +22,13 @@ def publish_folder(writer: DataFrameWriter, parent: Folder, name: str) -> None:
         raise
 
 
+def next_edition(spark: SparkSession, path: str) -> str:
+    """Create the next numbered subfolder and return its path. Earlier ones stay as they are."""
+    folder = Folder(spark, path).create()
+    last = max((int(name) for name in folder.names() if name.isdecimal()), default=0)
+    return (folder / f"{last + 1:06d}").create().path
+
+
 def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions for which there are rows, and keep the others.
 
