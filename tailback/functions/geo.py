@@ -48,13 +48,28 @@ def mercator_tile(zoom: int) -> list[Column]:
     ]
 
 
+def _haversine_m(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+    north, east = F.sin(F.radians(y2 - y1) / 2), F.sin(F.radians(x2 - x1) / 2)
+    narrowing = F.cos(F.radians(y1)) * F.cos(F.radians(y2))
+    haversine = F.pow(north, 2) + narrowing * F.pow(east, 2)
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+
+
 def great_circle_m(one: str, other: str) -> Column:
     """The haversine distance between two positions, each named by its struct or frame alias."""
-    north = f"sin(radians({other}.latitude - {one}.latitude) / 2)"
-    east = f"sin(radians({other}.longitude - {one}.longitude) / 2)"
-    narrowing = f"cos(radians({one}.latitude)) * cos(radians({other}.latitude))"
-    haversine = f"pow({north}, 2) + {narrowing} * pow({east}, 2)"
-    return 2 * EARTH_RADIUS_M * F.expr(f"asin(sqrt(least({haversine}, 1D)))")
+    axes = ("longitude", "latitude")
+    return _haversine_m(*(F.col(f"{name}.{axis}") for name in (one, other) for axis in axes))
+
+
+def line_length_m(positions: Column) -> Column:
+    """The length along an array of one or more ``[longitude, latitude]`` pairs."""
+    legs = F.array_size(positions) - 1
+    lengths = F.zip_with(
+        F.slice(positions, 1, legs),
+        F.slice(positions, 2, legs),
+        lambda start, end: _haversine_m(start[0], start[1], end[0], end[1]),
+    )
+    return F.aggregate(lengths, F.lit(0.0), lambda total, length: total + length)
 
 
 def cartesian_m() -> dict[str, Column]:

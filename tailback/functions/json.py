@@ -80,6 +80,12 @@ def object_elements(elements: Column, document: Column, member: str) -> Column:
     return F.zip_with(elements, shapes, lambda text, shape: F.when(shape.startswith("{"), text))
 
 
+def unless_text(json_object: Column, member: str) -> Column:
+    """A member's JSON text. A string is defaced, so it cannot pass for the JSON it may hold."""
+    defaced = F.regexp_replace(json_object, rf'("{member}"{_SPACE}:{_SPACE}")', "$1_")
+    return read_members(defaced, f"{member} string")[member]
+
+
 def read_unchecked(compact_object: Column, members: str) -> Column:
     """Read ``variant`` members so that writing them out again keeps each value's JSON type.
 
