@@ -30,6 +30,11 @@ def provision(spark: SparkSession, namespace: str, root: str, data_dir: str | No
     ensure_tables(spark, namespace, root, tables)
 
 
+def namespace_for(root: str) -> str:
+    """A catalog namespace of its own for the stores in a folder."""
+    return f"traffic_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+
+
 def describe_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     """One row per column of a catalog table: its type, whether it is the key, and its fill."""
     table = spark.table(f"`{namespace}`.{name}")
@@ -57,7 +62,7 @@ def provision_keyed_tables(
     namespace is named after the folder; use ``provision`` to choose the name.
     """
     out_dir = out_dir or new_folder(spark, "provision_keyed_tables")
-    namespace = f"traffic_{hashlib.sha256(out_dir.encode()).hexdigest()[:12]}"
+    namespace = namespace_for(out_dir)
     provision(spark, namespace, out_dir, data_dir)
     provision(spark, namespace, out_dir, data_dir)
     return stack(describe_table(spark, namespace, kind.topic) for kind in KINDS)
