@@ -6,8 +6,13 @@ differing branches lead to the edits. Everything here is a column expression tha
 
 A section ends after a blank paragraph, or after one whose hash ends in certain digits. Its end thus
 depends on nothing before it, and an inserted paragraph leaves the other sections as they were.
+
+Each leaf also lists short hashes of its phrases. They play no part in the root, but narrow an edit
+down inside a paragraph, which matters for texts that have few line breaks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +22,12 @@ from tailback.llm.frames import with_fields
 
 # Four of the sixteen hex digits end a section, so a section has four paragraphs on average.
 SECTION_ENDS_BELOW = "4"
+# A phrase ends at punctuation, or else with the word that takes it to this many characters.
+PHRASE_CHARS = 48
+_PHRASE = (
+    rf"(?s).{{1,{PHRASE_CHARS}}}?(?:(?<=[.,;:!?])\s+|(?<=[。、，！？])|\z)"
+    rf"|.{{{PHRASE_CHARS}}}\S{{0,{PHRASE_CHARS}}}\s*"
+)
 
 
 def _node_hash(level: str, content: Column) -> Column:
@@ -24,6 +35,13 @@ def _node_hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(level), content), 256)
 
 
+def _phrases(line: Column) -> Column:
+    def describe(phrase: Column) -> Column:
+        return F.struct(F.xxhash64(F.rtrim(phrase)).alias("hash"), F.length(phrase).alias("length"))
+
+    return F.transform(F.regexp_extract_all(line, F.lit(_PHRASE), 0), describe)
+
+
 def _paragraphs(lines: Column) -> Column:
     def leaves(ends: Column) -> Column:
         def leaf(line: Column, at: Column) -> Column:
@@ -31,6 +49,7 @@ def _paragraphs(lines: Column) -> Column:
                 _node_hash("p", line).alias("hash"),
                 F.coalesce(F.get(ends, at - 1), F.lit(0)).alias("start"),
                 (F.get(ends, at) - 1).alias("end"),
+                _phrases(line).alias("phrases"),
             )
 
         return F.transform(lines, leaf)
@@ -62,8 +81,8 @@ def _sections(paragraphs: Column) -> Column:
 def merkle_tree(text: Column) -> Column:
     """A struct with the ``root`` hash and the ``sections``, each with its ``paragraphs``.
 
-    A paragraph has a ``hash``, a ``start`` and an exclusive ``end`` in code points. A null or empty
-    text is one empty paragraph.
+    A paragraph has a ``hash``, a ``start`` and an exclusive ``end`` in code points, and the
+    ``phrases`` that cover it. A null or empty text is one empty paragraph.
     """
 
     def tree(sections: Column) -> Column:
@@ -85,10 +104,15 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 def _unmatched(nodes: Column, others: Column) -> Column:
     """The nodes whose hash none of the others has, in their order."""
-    return let(
-        F.sort_array(others["hash"]),
-        lambda known: F.filter(nodes, lambda node: ~sorted_contains(known, node["hash"])),
-    )
+
+    def among(own: Column) -> Column:
+        def without(shared: Column) -> Column:
+            rest = F.filter(own, lambda node: ~sorted_contains(shared, node["hash"]))
+            return F.when(F.size(shared) > 0, rest).otherwise(own)
+
+        return let(F.sort_array(F.array_intersect(own["hash"], others["hash"])), without)
+
+    return let(nodes, among)
 
 
 def changed_paragraphs(tree: Column, other: Column) -> Column:
@@ -102,12 +126,48 @@ def changed_paragraphs(tree: Column, other: Column) -> Column:
     return F.when(tree["root"] != other["root"], changed).otherwise(F.array())
 
 
+def _with_differences(
+    tree: Column, other: Column, body: Callable[[Column, Column], Column]
+) -> Column:
+    """``body`` of the changed paragraphs of either tree, which are found once."""
+    sides = F.array(changed_paragraphs(tree, other), changed_paragraphs(other, tree))
+    return let(sides, lambda changed: body(changed[0], changed[1]))
+
+
+def _placed_phrases(paragraph: Column) -> Column:
+    def place(phrase: Column, passed: Column) -> Column:
+        end = paragraph["start"] + passed
+        start = end - phrase["length"]
+        return F.struct(phrase["hash"].alias("hash"), start.alias("start"), end.alias("end"))
+
+    return F.zip_with(paragraph["phrases"], running_totals(paragraph["phrases"]["length"]), place)
+
+
+def changed_phrases(tree: Column, other: Column) -> Column:
+    """Where the edits lie inside ``changed_paragraphs``, each with a ``start`` and an ``end``.
+
+    These are their phrases that no changed paragraph of the other tree has.
+    """
+
+    def locate(own: Column, others: Column) -> Column:
+        placed = F.flatten(F.transform(own, _placed_phrases))
+        return _unmatched(placed, F.flatten(others["phrases"]))
+
+    return _with_differences(tree, other, locate)
+
+
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of both texts' characters that lies in paragraphs which both have, from 0 to 1."""
+    """The share of both texts' characters that no edit has touched, from 0 to 1.
+
+    Of a changed paragraph, the changed phrases and the line feed count as touched.
+    """
+
+    def touched(own: Column, others: Column) -> Column:
+        phrases = _unmatched(F.flatten(own["phrases"]), F.flatten(others["phrases"]))
+        return total(phrases["length"]) + F.size(own)
 
-    def characters(paragraphs: Column) -> Column:
-        return total(F.transform(paragraphs, lambda leaf: leaf["end"] - leaf["start"] + 1))
+    def characters(whole: Column) -> Column:
+        return F.element_at(F.element_at(whole["sections"], -1)["paragraphs"], -1)["end"] + 1
 
-    changed = F.concat(changed_paragraphs(tree, other), changed_paragraphs(other, tree))
-    everything = F.flatten(F.concat(tree["sections"], other["sections"])["paragraphs"])
-    return 1 - characters(changed) / characters(everything)
+    changed = _with_differences(tree, other, lambda a, b: touched(a, b) + touched(b, a))
+    return 1 - changed / (characters(tree) + characters(other))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tailback.llm.fingerprints import (
     changed_paragraphs,
+    changed_phrases,
     fingerprint_documents,
     likeness,
     merkle_tree,
@@ -61,3 +62,37 @@ def test_differing_branches_lead_to_the_edits(spark):
     assert [pairs[0][1][leaf.start : leaf.end] for leaf in found[0].gained] == [new[0], new[701]]
     assert found[0].sections <= 3
     assert [row.likeness for row in found] == pytest.approx([1, 0.5, 1, 0, 1], abs=1e-4)
+
+
+def test_phrases_cover_every_paragraph(spark):
+    random_text = "".join(random.Random(2).choices("ab😀。.,  \t\r\u2028\n", k=20_000))
+    texts = [None, "", " ", "." * 500, "x" * 1000, "a" + " " * 1000, "word " * 300, random_text]
+    trees = fingerprint_documents(documents(spark, texts))
+    for leaf in trees.select(F.inline(F.flatten("tree.sections.paragraphs"))).collect():
+        lengths = [phrase.length for phrase in leaf.phrases]
+        assert sum(lengths) == leaf.end - leaf.start and all(lengths)
+
+
+def test_edits_are_narrowed_down_inside_a_paragraph(spark):
+    sentences = [f"😀 sentence {number}. " for number in range(20_000)]
+    edited = ["Inserted, ", *sentences[:700], "Replaced! ", *sentences[701:]]
+    unpunctuated = " ".join(f"word{number}" for number in range(1000, 3000))
+    pairs = [
+        ("title\n" + "".join(sentences), "title\n" + "".join(edited)),
+        (unpunctuated, unpunctuated[:9000] + unpunctuated[9000:].upper()),
+        ("One. Two.", "One.\nTwo."),
+        ("雨です。晴れです。", "雨です。曇りです。"),
+        ("same", "same"),
+        (None, "new"),
+    ]
+    trees = frame(spark, "old string, new string", pairs).select(
+        merkle_tree(F.col("old")).alias("old"), merkle_tree(F.col("new")).alias("new")
+    )
+    found = trees.select(changed_phrases(trees.new, trees.old), likeness(trees.old, trees.new))
+    spans, shares = zip(*found.collect())
+
+    gained = [[new[at.start : at.end] for at in row] for (_, new), row in zip(pairs, spans)]
+    assert gained[0] == ["Inserted, ", "Replaced! "]
+    assert 9000 - 60 < spans[1][0].start <= 9000
+    assert gained[2:] == [[], ["曇りです。"], [], ["new"]]
+    assert shares == pytest.approx([1, 0.5, 17 / 20, 8 / 20, 1, 0], abs=0.005)
