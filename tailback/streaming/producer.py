@@ -12,6 +12,7 @@ from tailback.feed.snapshots import OK, open_snapshots
 from tailback.operators.evaluation import spread
 from tailback.operators.joins import stack
 from tailback.records import KINDS, RecordKind
+from tailback.session import settings
 from tailback.sinks.append_log import AppendLog
 from tailback.sinks.fan_out import Delivery, OutcomeLog, RetryPolicy, Sink, fan_out
 from tailback.sinks.stores import FEED_POSITION
@@ -22,6 +23,8 @@ from tailback.workspace import cached, new_folder
 
 TOPIC_SCHEMA = f"{FEED_POSITION}, region_name string, {MESSAGE_SCHEMA}"
 RECEIPT_SCHEMA = f"{SNAPSHOTS.schema}, region_name string, status string"
+# Where a value is an object that repeats a name, the last one holds. By default the value is lost.
+_REPEATED_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def open_topics(spark: SparkSession, path: str) -> dict[RecordKind, AppendLog]:
@@ -60,7 +63,8 @@ class Producer:
             tagged = tag_region(snapshots, self.regions)
         unreadable_body = F.when(F.col("status") != OK, F.col("body"))
         origin = ("fetched_at", "snapshot_id", "region_name")
-        with cached(open_snapshots(tagged).withColumn("body", unreadable_body)) as opened:
+        opened = open_snapshots(tagged).withColumn("body", unreadable_body)
+        with settings(opened.sparkSession, _REPEATED_NAMES), cached(opened):
             deliveries = [
                 Delivery(kind.topic, topic, encode_feed_records(opened, kind, *origin))
                 for kind, topic in self.topics.items()

@@ -14,7 +14,7 @@ from tailback.plans.message_log import republish_keyed_tables
 from tailback.records import AXES, DECIMAL_SPEED_JAM, INCIDENT, JAM, KINDS
 from tailback.sources.tables import REGIONS, SNAPSHOTS, STORED
 from tailback.streaming.producer import publish_feed_messages
-from tests.support import at, frame, table_rows
+from tests.support import at, frame, table_rows, write_tables
 
 DOCUMENT = '{"a": [1, {"b": "x}\\"y"}], "id": "é", "c": {}, "n": -1.5e3}'
 NEARLY_OBJECTS = [
@@ -135,6 +135,13 @@ def test_published_messages_hold_the_feed_values_in_their_own_types(spark, sampl
         assert sorted(published) == sorted(messages_by_hand(data_dir))
 
 
+def test_an_object_that_repeats_a_name_is_published_with_its_last_value(spark, tmp_path):
+    body = '{"jams": [{"id": 1, "city": {"a": 1, "a": 2}, "delay": 3, "delay": 4}]}'
+    data_dir = write_tables(tmp_path, feed_snapshots=[(1, "url", at(0), body)])
+    value = json.loads(publish_feed_messages(spark, data_dir).first().msg_value)
+    assert (value["id"], value["city"], value["delay"]) == (1, {"a": 2}, 4)
+
+
 def test_republished_messages_give_back_the_stored_rows(spark, awkward):
     expected = {}
     for kind in KINDS:
