@@ -29,7 +29,7 @@ from tailback.records import ACCIDENT, STREET
 from tailback.sinks.daily_log import DailyLog
 from tailback.sinks.keyed_table import KeyedTable
 from tailback.sources.tables import INCIDENT_HISTORY, JAM_HISTORY
-from tailback.streaming.runner import TrackingView
+from tailback.streaming.runner import TrackingView, write_together
 from tailback.streaming.state import KeyedState
 from tailback.workspace import materialize, new_folder, release
 
@@ -220,8 +220,7 @@ class AccidentJams(TrackingView):
         return stream.where(present(*_TRACK) & ~F.col("is_jam"))
 
     def update(self, batch: DataFrame, known: DataFrame, name: str) -> None:
-        self._file_accidents(batch.where("NOT is_jam"), known, name)
-        self._jams.write(batch.where("is_jam").select("*", _day()), name)
+        self._file_sightings(batch, known, name)
         periods = _affected_periods(self._accidents, batch)
         jams = materialize(_with_neighbours(_in_buckets(self._jams, _by_slot(periods))))
         matched = _match_periods(periods, jams)
@@ -231,12 +230,12 @@ class AccidentJams(TrackingView):
     def read(self) -> DataFrame:
         return self._summaries.read()
 
-    def _file_accidents(self, sightings: DataFrame, known: DataFrame, name: str) -> None:
-        new = sightings.groupBy("id").agg(F.min(_day()).alias("home")).join(known, "id", "anti")
-        self.state.write(new, name)
+    def _file_sightings(self, batch: DataFrame, known: DataFrame, name: str) -> None:
+        accidents, jams = batch.where("NOT is_jam"), batch.where("is_jam").select("*", _day())
+        new = accidents.groupBy("id").agg(F.min(_day()).alias("home")).join(known, "id", "anti")
         days = F.explode(F.array_distinct(F.array(_day(), "home")))
-        with_homes = lookup(sightings, stack([known, new]), ["id"])
-        self._accidents.write(with_homes.withColumn("day", days), name)
+        filed = lookup(accidents, stack([known, new]), ["id"]).withColumn("day", days)
+        write_together({self.state: new, self._accidents: filed, self._jams: jams}, name)
 
 
 def stream_accident_jams(

@@ -2,7 +2,7 @@
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import ExitStack
 from typing import Self
 
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailback.operators.joins import stack
-from tailback.session import settings
+from tailback.session import concurrently, settings
+from tailback.sinks.fan_out import Sink
 from tailback.streaming.state import KeyedState
 from tailback.workspace import cached
 
@@ -79,6 +80,12 @@ def supervise(queries: Iterable[StreamingQuery]) -> None:
                 running.remove(ended)
 
 
+def write_together(rows: Mapping[Sink, DataFrame], batch: str) -> None:
+    """Write to several stores at once. All writes have ended before a failure is raised."""
+    spark = next(iter(rows.values())).sparkSession
+    concurrently(spark, lambda store: store.write(rows[store], batch), list(rows))
+
+
 class LiveView(ABC):
     """A stored result that a stream keeps up to date. Results and progress share one folder."""
 
@@ -143,8 +150,7 @@ class TrackingView(ABC):
 
     def follow(self, stream: DataFrame, every: str | None = None) -> Self:
         """Take in what the stream holds beyond the saved progress; with ``every``, keep going."""
-        arrivals = self.prepare(stream).select(F.struct("*").alias("arrival"))
-        rows = stack([arrivals, self.state.recalled_for(self.tracked(stream))])
+        rows = self._with_state(stream)
         # A stream that ends by itself lists its input only once, and would miss the revised state.
         query = start(rows, self._apply, self._checkpoint_dir, every or "0 seconds", "update")
         if not every:
@@ -155,6 +161,21 @@ class TrackingView(ABC):
         supervise([query])
         return self
 
+    def follow_replay(self, steps: Iterable[DataFrame]) -> Self:
+        """Take in the steps of a ``replay``.
+
+        Each step is a single batch, so the state that it revises can wait to be read with the next
+        step and needs no batch of its own.
+        """
+        for stream in steps:
+            rows = self._with_state(stream)
+            supervise([start(rows, self._apply, self._checkpoint_dir, mode="update")])
+        return self
+
+    def _with_state(self, stream: DataFrame) -> DataFrame:
+        arrivals = self.prepare(stream).select(F.struct("*").alias("arrival"))
+        return stack([arrivals, self.state.recalled_for(self.tracked(stream))])
+
     def _apply(self, rows: DataFrame, name: str) -> None:
         with cached(rows):
             batch = rows.where("arrival IS NOT NULL").select("arrival.*")

@@ -21,7 +21,7 @@ from tailback.sinks.append_log import AppendLog
 from tailback.sinks.keyed_table import KeyedTable
 from tailback.sources.replay import replay
 from tailback.sources.tables import INCIDENT_HISTORY, JAM_HISTORY
-from tailback.streaming.runner import TrackingView
+from tailback.streaming.runner import TrackingView, write_together
 from tailback.streaming.state import KeyedState, without_copies
 from tailback.workspace import cached, new_folder
 
@@ -74,8 +74,7 @@ class IncidentChanges(TrackingView):
             .withColumn("change_type", F.when(is_new, "new").otherwise("changed"))
             .withColumn("changed_fields", F.when(~is_new, fields))
         )
-        self._changes.write(changes, name)
-        self.state.write(batch, name)
+        write_together({self._changes: changes, self.state: batch}, name)
 
     def read(self) -> DataFrame:
         return self._changes.read()
@@ -86,10 +85,8 @@ def stream_incident_changes(
 ) -> DataFrame:
     """Thin the polled stream to real news: pass an incident on only if it is new or has changed."""
     out_dir = out_dir or new_folder(spark, "stream_incident_changes")
-    view = IncidentChanges(spark, out_dir)
-    for arrived in replay(INCIDENT_HISTORY.read(spark, data_dir), "obs_no", f"{out_dir}/replay"):
-        view.follow(arrived)
-    return view.read()
+    steps = replay(INCIDENT_HISTORY.read(spark, data_dir), "obs_no", f"{out_dir}/replay")
+    return IncidentChanges(spark, out_dir).follow_replay(steps).read()
 
 
 class JamEscalations(TrackingView):
@@ -131,8 +128,7 @@ class JamEscalations(TrackingView):
         )
         with cached(stretches):
             alarms = stretches.where("alarm IS NOT NULL").select("id", "alarm.*", "lifted_at")
-            self._alarms.write(alarms, name)
-            self.state.write(stretches, name)
+            write_together({self._alarms: alarms, self.state: stretches}, name)
 
     def read(self) -> DataFrame:
         return self._alarms.read()
@@ -145,9 +141,7 @@ def stream_jam_escalations(
     out_dir = out_dir or new_folder(spark, "stream_jam_escalations")
     view = JamEscalations(spark, out_dir)
     history = JAM_HISTORY.read(spark, data_dir).select(*view.COLUMNS)
-    for arrived in replay(history, "obs_no", f"{out_dir}/replay"):
-        view.follow(arrived)
-    return view.read()
+    return view.follow_replay(replay(history, "obs_no", f"{out_dir}/replay")).read()
 
 
 class ClearedIncidents(TrackingView):
@@ -180,12 +174,12 @@ class ClearedIncidents(TrackingView):
         with cached(self._merge(before, batch.dropna(subset="id"))) as merged:
             emptied = before.select("id", "first_seen", F.lit(0).alias("observations"))
             spells = latest_by(stack([merged, emptied]), self._spells.key, ["observations"])
-            self._spells.write(spells, name)
             incidents = merged.groupBy("id").agg(
                 F.sum("observations").alias("sightings"),
                 F.collect_list(F.struct(*before.drop("id").columns)).alias("spells"),
             )
-            self.state.write(incidents, name)
+            write_together({self._spells: spells, self.state: incidents}, name)
+        # The clock moves last, or a reader could take a spell that goes on for one that has ended.
         self._clock.write(batch.selectExpr("max(observed_at) AS now"), name)
 
     def read(self) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from tailback.operators import joins
 from tailback.sinks.append_log import AppendLog
 from tailback.sinks.keyed_table import KeyedTable
+from tailback.sources.replay import replay
 from tailback.sources.tables import INCIDENT_HISTORY, JAM_HISTORY, MESSAGES
 from tailback.streaming import accident_jams, boards, tracking, windows
 from tests.support import (
@@ -60,15 +61,19 @@ def crashes(monkeypatch):
     assert crashed
 
 
-def follow_to_the_end(open_view, stream):
+def despite_crashes(attempt):
     while True:
         try:
-            return open_view().follow(stream).read()
+            return attempt()
         except Exception as error:
             if "staged crash" not in str(error):
                 raise
 
 
+def follow_to_the_end(open_view, stream):
+    return despite_crashes(lambda: open_view().follow(stream).read())
+
+
 @pytest.mark.parametrize(
     ("view", "job", "table", "batches"),
     [
@@ -89,6 +94,21 @@ def test_batches_and_crashes_do_not_change_the_result(
     assert_same_rows(result, expected_result(job, awkward))
 
 
+def test_a_replay_carries_state_from_step_to_step_through_crashes(
+    spark, awkward, tmp_path, crashes
+):
+    job = tracking.stream_jam_escalations
+    result = despite_crashes(lambda: job(spark, awkward, str(tmp_path)))
+    assert_same_rows(result, expected_result(job, awkward))
+
+
+def test_a_step_of_a_replay_takes_one_batch(spark, awkward, tmp_path):
+    steps = replay(INCIDENT_HISTORY.read(spark, awkward), "obs_no", str(tmp_path / "replay"), 4)
+    result = tracking.IncidentChanges(spark, str(tmp_path)).follow_replay(steps).read()
+    assert_same_rows(result, expected_result(tracking.stream_incident_changes, awkward))
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]"))) == 4
+
+
 def test_accidents_meet_their_jams_whichever_stream_is_ahead(spark, awkward, tmp_path, crashes):
     incidents, jams = (
         stream_of(spark, tmp_path / table.name, table, shuffled(table_rows(awkward, table)))
