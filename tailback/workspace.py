@@ -14,6 +14,7 @@ from tailback.session import settings
 
 _PLANNING_CACHE = threading.Lock()
 _DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 _SCRATCH_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -42,16 +43,18 @@ def write_scratch(spark: SparkSession, writer: DataFrameWriter) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute rows once, into a scratch table.
 
     This cuts the lineage in a way that survives the loss of any executor. It also tells the
     planner the true size of the rows, so they are broadcast only if they really are small. The
-    shuffle files behind the table are given up as soon as it is written.
+    shuffle files behind the table are given up as soon as it is written. A ``compact`` table takes
+    a little longer to write and less room, which pays for text.
     """
     spark = rows.sparkSession
+    writer = rows.write.options(**_COMPACT) if compact else rows.write
     with settings(spark, _DISCARD_SHUFFLES):
-        path = write_scratch(spark, rows.write)
+        path = write_scratch(spark, writer)
     table = spark.read.schema(rows.schema).parquet(path)
     _SCRATCH_PATHS[table] = path
     return table
