@@ -22,12 +22,9 @@ from tailback.llm.frames import with_fields
 
 # Four of the sixteen hex digits end a section, so a section has four paragraphs on average.
 SECTION_ENDS_BELOW = "4"
-# A phrase ends at punctuation, or else with the word that takes it to this many characters.
+# A phrase ends with the first word that has punctuation or takes it beyond this many characters.
 PHRASE_CHARS = 48
-_PHRASE = (
-    rf"(?s).{{1,{PHRASE_CHARS}}}?(?:(?<=[.,;:!?])\s+|(?<=[。、，！？])|\z)"
-    rf"|.{{{PHRASE_CHARS}}}\S{{0,{PHRASE_CHARS}}}\s*"
-)
+_PHRASE = rf"(?!\z)[^.,;:!?、-。]{{0,{PHRASE_CHARS}}}+(?:[、。]|\S{{0,{PHRASE_CHARS}}}+\s*+)"
 
 
 def _node_hash(level: str, content: Column) -> Column:
