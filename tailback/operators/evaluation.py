@@ -1,8 +1,13 @@
-"""Make costly row-by-row work run once, and on every core."""
+"""Make costly work run once, on every core, and in tasks of bounded size."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+TASK_ROWS_SETTING = "spark.tailback.taskRows"
+TASK_ROWS = 500_000
+
 
 def with_evaluated(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is computed once per row, however it is filtered and used later.
@@ -18,6 +23,25 @@ def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def tasks_needed(spark: SparkSession, total: int) -> int:
+    """The fewest tasks that can sort ``total`` rows with a bounded share each."""
+    return math.ceil(total / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+
+
+def in_bounded_tasks(rows: DataFrame, total: int, *keys: str) -> DataFrame:
+    """Deal out about ``total`` rows ahead of a sort by keys, so that more rows get more tasks.
+
+    Spark never goes beyond the session's number of partitions, and merges them by their compressed
+    size, which is a fraction of what sorting them takes. Rows that fit in one task per core are
+    left for Spark to shuffle.
+    """
+    spark = rows.sparkSession
+    needed, usual = tasks_needed(spark, total), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed <= min(usual, spark.sparkContext.defaultParallelism):
+        return rows
+    return rows.repartition(max(needed, usual), *keys)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that would leave most cores idle; leave larger scans alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

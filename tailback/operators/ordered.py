@@ -4,7 +4,8 @@ A plain window sorts all rows of a key in one place. ``SlicedWindow`` first samp
 cuts the sequence of each heavy key into slices of about equal size. Every slice is evaluated by
 itself and then completed with a carry from the other slices of its key, which is computed from
 one summary row per slice. The sample only decides where the cuts fall, so results are exact. If
-no key is heavy, the plan is that of a plain window.
+no key is heavy, the plan is that of a plain window. Either way the number of tasks follows the
+number of rows, so what one task sorts does not grow with the table.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tailback.functions.numbers import count_at_most
+from tailback.operators.evaluation import in_bounded_tasks, tasks_needed
 
 SLICE_ROWS_SETTING = "spark.tailback.sliceRows"
 MIN_SLICE_ROWS = 100_000
@@ -139,7 +141,7 @@ def overall_max(value: Column | str) -> Fold:
 
 def _slice_rows(spark: SparkSession, total: int) -> int:
     """A fraction of what an average task gets anyway, unless the session names a size."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_needed(spark, total))
     fitting = max(total // (SLICES_PER_TASK * tasks), MIN_SLICE_ROWS)
     return max(int(spark.conf.get(SLICE_ROWS_SETTING, str(fitting))), total // MAX_SLICES)
 
@@ -154,10 +156,10 @@ class _Slicing(NamedTuple):
 class SlicedWindow:
     """The rows of each key in the order of some columns; null keys form a group like any other.
 
-    ``like`` is sampled at once to find the heavy keys. It only has to resemble the frames that the
-    window is applied to, with the same types of key and order columns, so a raw table can stand
-    in for a costly frame derived from it. Rows that tie in ``order`` stay in one slice; end the
-    order with a column that tells rows apart.
+    ``like`` is counted and sampled at once to size the tasks and find the heavy keys. It only has
+    to resemble the frames that the window is applied to, with the same types of key and order
+    columns, so a raw table can stand in for a costly frame derived from it. Rows that tie in
+    ``order`` stay in one slice; end the order with a column that tells rows apart.
     """
 
     def __init__(
@@ -166,17 +168,20 @@ class SlicedWindow:
         self.keys = list(keys)
         self.order = list(order)
         self._descending = descending
+        self._total = like.count()
         self._slicing = self._plan_slices(like)
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Drop repeated rows ahead of ``apply``; if no key is heavy, both share one shuffle."""
-        return (rows if self._slicing else rows.repartition(*self.keys)).distinct()
+        if self._slicing:
+            return rows.distinct()
+        return in_bounded_tasks(rows.repartition(*self.keys), self._total, *self.keys).distinct()
 
     def apply(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column for each fold."""
         if not self._slicing:
             window = self._window(self.keys, self.order)
-            return rows.withColumns(
+            return in_bounded_tasks(rows, self._total, *self.keys).withColumns(
                 {name: fold.finish(fold.within(fold.value, window)) for name, fold in folds.items()}
             )
 
@@ -191,7 +196,8 @@ class SlicedWindow:
         ]
         # The join has the window's partitioning, so the rows are shuffled only once.
         return (
-            sliced.withColumns(own)
+            in_bounded_tasks(sliced, self._total, "_key", "_slice")
+            .withColumns(own)
             .join(self._carries(sliced.where(is_heavy), folds), ["_key", "_slice"], "left")
             .select(*rows.columns, *merged)
         )
@@ -224,9 +230,8 @@ class SlicedWindow:
         Slices grow with the table, so the sample holds about ``MAX_SLICES * SAMPLES_PER_SLICE``
         rows at most, and only the cuts among them are fetched.
         """
-        total = like.count()
-        slice_rows = _slice_rows(like.sparkSession, total)
-        if total <= 2 * slice_rows:
+        slice_rows = _slice_rows(like.sparkSession, self._total)
+        if self._total <= 2 * slice_rows:
             return None
 
         stride = min(SAMPLES_PER_SLICE, slice_rows)

@@ -10,6 +10,7 @@ from tailback.functions.geo import CELL, grid_cell, is_placed, on_globe, touchin
 from tailback.functions.numbers import WIDE_INTEGER, sum_or_zero
 from tailback.functions.times import HOUR, MINUTE, millis
 from tailback.operators.chains import chain_roots
+from tailback.operators.evaluation import in_bounded_tasks
 from tailback.operators.joins import as_of, lookup, stack
 from tailback.operators.latest import current, current_points, observations
 from tailback.operators.nearest import Ring, nearest_earlier
@@ -155,16 +156,23 @@ def jam_parents(jams: DataFrame, homes: DataFrame, max_lag: timedelta = 10 * MIN
     """Add ``parent_id``: the latest jam shortly before on another street with a home close by."""
     jams = materialize(lookup(jams.select("id", *STREET, "pub_millis"), homes, STREET))
     linkable = jams.where(present("cell_x", "pub_millis"))
-    probes = linkable.select("id", *STREET, "pub_millis", F.inline(touching_cells()))
+    # Each jam becomes nine probes, so the jams are dealt out before a task multiplies them.
+    nearby = F.inline(touching_cells())
+    total = linkable.select(nearby).count()
+    probes = in_bounded_tasks(linkable, total, "id").select("id", *STREET, "pub_millis", nearby)
     facts = _latest_on_two_streets(linkable)
     found = as_of(probes, facts, ["city", *CELL], "pub_millis", "id", strictly_before=True)
 
     candidate = F.expr("IF(fact.latest.street = street, fact.another, fact.latest)")
     lag = F.try_subtract("pub_millis", candidate["pub_millis"])
+    candidates = found.where(lag <= millis(max_lag)).select(
+        "id", lag.alias("lag"), candidate["id"].alias("parent_id")
+    )
+    # A jam's candidates come from different cells, so few of them would meet before the shuffle.
     parents = (
-        found.where(lag <= millis(max_lag))
+        in_bounded_tasks(candidates, total, "id")
         .groupBy("id")
-        .agg(F.min(F.struct(lag, candidate["id"].alias("id")))["id"].alias("parent_id"))
+        .agg(F.min(F.struct("lag", "parent_id"))["parent_id"].alias("parent_id"))
     )
     return jams.join(parents, "id", "left")
 

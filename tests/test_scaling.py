@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tailback.feed.messages import faulty_messages, parse_messages
-from tailback.operators.joins import lookup
+from tailback.operators.joins import as_of, lookup
 from tailback.operators.ordered import SLICE_ROWS_SETTING, SlicedWindow, previous
-from tailback.plans import archive, dashboard, lifecycles, maps, message_log
+from tailback.plans import archive, causes, dashboard, lifecycles, maps, message_log
 from tailback.records import JAM
 from tailback.session import settings
 from tailback.sources.tables import MESSAGES
 from tailback.workspace import materialize, release, shared_root
-from tests.support import executed_plan
+from tests.support import assert_same_rows, executed_plan
 
 
 @pytest.fixture
@@ -46,6 +46,47 @@ def test_a_heavy_key_is_spread_over_many_window_tasks(spark, lopsided):
     assert max(task[1] for task in tasks) < 9000
 
 
+@pytest.fixture
+def small_tasks(spark):
+    with settings(spark, {"spark.tailback.taskRows": "3000"}):
+        yield
+
+
+def rows_by_task(rows):
+    return [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("total", [30_000, 90_000])
+@pytest.mark.parametrize("keys", [1, 1000])
+def test_a_longer_timeline_gets_more_tasks_instead_of_larger_ones(spark, small_tasks, keys, total):
+    probes = spark.range(total).selectExpr(f"id % {keys} AS key", "id AS time", "id")
+    facts = spark.range(keys).selectExpr("id AS key", "id AS time")
+    with settings(spark, {SLICE_ROWS_SETTING: "200"}):
+        found = as_of(probes, facts, ["key"], "time", "id")
+        tasks = rows_by_task(found.where("fact.time = key"))
+    assert sum(tasks) == total
+    assert max(tasks) < 6000
+
+
+def test_dropping_copies_shares_its_shuffle_with_a_large_window(spark, small_tasks):
+    rows = spark.range(90_000).selectExpr("id % 1000 AS key", "id % 45000 AS time")
+    window = SlicedWindow(rows, ["key"], ["time"])
+    stepped = window.apply(window.distinct(rows), before=previous("time"))
+    tasks = rows_by_task(stepped.where("before = time - 1000"))
+    assert sum(tasks) == 44_000
+    assert max(tasks) < 3000
+    assert executed_plan(stepped).count("Exchange") == 1
+
+
+def test_parents_of_many_jams_are_chosen_in_many_tasks(spark, small_tasks):
+    jams = spark.range(6000).selectExpr("id", "0 AS city", "id % 2 AS street", "id AS pub_millis")
+    homes = spark.range(2).selectExpr("0 AS city", "id AS street", "id AS cell_x", "id AS cell_y")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        linked = causes.jam_parents(jams, homes).select("id", "parent_id")
+        assert max(rows_by_task(linked.where("parent_id <=> nullif(id - 1, -1)"))) < 600
+        assert_same_rows(linked, [(0, None), *((n, n - 1) for n in range(1, 6000))])
+
+
 def test_a_heavy_key_is_split_in_a_lookup(spark, lopsided):
     as_if_large = {
         "spark.sql.shuffle.partitions": "32",
