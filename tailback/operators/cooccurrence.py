@@ -1,15 +1,22 @@
 """Exact counts of the time slots that items share, for the pairs that share many.
 
-Pairing all items of every slot would be quadratic in the busiest slots. Four things avoid that
-without losing a pair:
+Pairing all items of every slot would be quadratic in the busiest slots, and so would a running
+count for each pair that ever meets. Three things avoid that without losing a pair:
 
 * An item with too few slots of its own is in no pair, and is dropped first.
-* A pair that needs t shared slots has one outside any t - 1 slots. So a group's most crowded slots
-  never form pairs. They are added afterwards to the pairs that met elsewhere.
 * Slots are packed 64 to a word, so one comparison counts up to 64 meetings.
-* A word that many items use is split into blocks, which spreads its work over many tasks.
+* A group's items are dealt into blocks, and any two blocks meet in one cell with all their words.
+  A pair's count is complete within its cell, so only the pairs that share enough become rows.
+
+The comparisons still grow with the square of a group's frequent items, but as more cells and more
+tasks of the same size.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,39 +25,89 @@ from tailback.workspace import materialize
 
 WORD_BITS = 64
 BLOCK_SIZE = 512
+BLOCKS_PER_TASK = 128
+
+_CELL = ("group", "low_block", "high_block")
 
 
 def _slot_bits(presence: DataFrame, min_slots: int, min_percent: int) -> DataFrame:
-    """Give each slot of a group a ``bit``; word 0 is kept for the crowded slots.
+    """Give each slot of a group a ``bit``, and the number of shared slots ``needed`` by a pair.
 
     The windows run over one row per slot, so the calendar bounds their size.
     """
     group = Window.partitionBy("group")
-    place = F.col("place")
-    crowded = F.least(F.col("needed") - 1, F.lit(WORD_BITS))
-    needed = F.greatest(F.ceil(F.col("group_slots") * min_percent / 100), F.lit(min_slots))
+    share = F.ceil(F.col("group_slots") * min_percent / 100)
     return (
-        presence.groupBy("group", "slot")
-        .count()
+        presence.select("group", "slot")
+        .distinct()
         .withColumn("group_slots", F.count("*").over(group))
-        .withColumn("place", F.row_number().over(group.orderBy(F.desc("count"), "slot")) - 1)
-        .withColumn("needed", needed)
-        .withColumn("bit", F.when(place < crowded, place).otherwise(place - crowded + WORD_BITS))
-        .drop("count", "place")
+        .withColumn("bit", F.row_number().over(group.orderBy("slot")) - 1)
+        .withColumn("needed", F.greatest(share, F.lit(max(min_slots, 1))))
     )
 
 
-def _frequent_words(presence: DataFrame, bits: DataFrame) -> DataFrame:
-    """For items with enough slots, the ``mask`` of each ordinary word and of the crowded one."""
-    item = Window.partitionBy("group", "item")
-    word = F.expr(f"bit div {WORD_BITS}").alias("word")
+def _frequent_items(presence: DataFrame, bits: DataFrame) -> DataFrame:
+    """One row per item with enough ``slots``: the ``words`` that it uses, and their ``masks``."""
+    mask = F.expr(f"bit_or(shiftleft(1L, CAST(bit % {WORD_BITS} AS int)))").alias("mask")
+    # As keys, these would let the filter make the lookup an inner join that broadcasts presence.
+    of_group = [F.max(name).alias(name) for name in ("group_slots", "needed")]
     return (
         lookup(presence, bits, ["group", "slot"])
-        .groupBy("group", "group_slots", "needed", "item", word)
-        .agg(F.expr(f"bit_or(shiftleft(1L, CAST(bit % {WORD_BITS} AS int)))").alias("mask"))
-        .withColumn("slots", F.sum(F.bit_count("mask")).over(item))
-        .withColumn("crowded", F.bit_or(F.expr("IF(word = 0, mask, 0)")).over(item))
-        .where("slots >= needed AND word > 0")
+        .groupBy("group", "item", F.expr(f"CAST(bit div {WORD_BITS} AS int)").alias("word"))
+        .agg(*of_group, mask)
+        .groupBy("group", "item")
+        .agg(
+            *of_group,
+            F.sum(F.bit_count("mask")).alias("slots"),
+            F.collect_list(F.struct("word", "mask")).alias("used"),
+        )
+        .where("slots >= needed AND group IS NOT NULL AND item IS NOT NULL")
+        .withColumns({"words": F.col("used.word"), "masks": F.col("used.mask")})
+        .drop("used")
+    )
+
+
+def _in_block_pairs(items: DataFrame) -> DataFrame:
+    """Repeat items so that any two blocks of a group, and each with itself, fill one cell."""
+    sizes = items.groupBy("group").count().withColumn("blocks", F.ceil(F.col("count") / BLOCK_SIZE))
+    copies = sizes.agg(F.sum(F.col("count") * F.col("blocks"))).first()[0] or 0
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(copies / (BLOCKS_PER_TASK * BLOCK_SIZE)), cores)
+    return (
+        lookup(items, sizes.drop("count"), ["group"])
+        .repartition(tasks, "group", "item")
+        .withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low_block", F.least("block", "other"))
+        .withColumn("high_block", F.greatest("block", "other"))
+        .drop("blocks", "other")
+        .repartition(tasks, *_CELL)
+    )
+
+
+def _pairs_of_cell(cell: pa.Table) -> pa.Table:
+    """The pairs across a cell's two blocks, or within its only one, that share enough slots."""
+    low, high, needed = (cell[name][0].as_py() for name in ("low_block", "high_block", "needed"))
+    ones, others = (np.flatnonzero(cell["block"].to_numpy() == block) for block in (low, high))
+    words = cell["words"].combine_chunks()
+    used, places = np.unique(words.flatten().to_numpy(), return_inverse=True)
+    owners = pc.list_parent_indices(words).to_numpy()
+    masks = np.zeros((len(used), len(cell)), np.uint64)
+    masks[places, owners] = pc.list_flatten(cell["masks"]).to_numpy().view(np.uint64)
+
+    shared = np.zeros((len(ones), len(others)), np.int32)
+    for word in masks:
+        shared += np.bitwise_count(word[ones, None] & word[others])
+    enough = shared >= needed
+    one, other = np.nonzero(np.triu(enough, 1) if low == high else enough)
+
+    members = cell.select(["item", "slots"]).to_struct_array()
+    return (
+        cell.select(["group", "group_slots"])
+        .take(ones[one])
+        .append_column("one", members.take(ones[one]))
+        .append_column("other", members.take(others[other]))
+        .append_column("slots_both", pa.array(shared[one, other], pa.int64()))
     )
 
 
@@ -62,23 +119,21 @@ def frequent_pairs(rows: DataFrame, min_slots: int, min_percent: int) -> DataFra
     count their slots.
     """
     presence = materialize(rows.distinct())
-    words = materialize(_frequent_words(presence, _slot_bits(presence, min_slots, min_percent)))
-    sizes = words.groupBy("group", "word").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
-    words = lookup(words, sizes, ["group", "word"])
-
-    def side(suffix: str, block: str, *shared: str) -> DataFrame:
-        own = (f"{name} AS {name}_{suffix}" for name in ("item", "slots", "crowded", "mask"))
-        return words.selectExpr("group", "word", f"{block} AS block", *own, *shared)
-
-    firsts = side("a", "explode(sequence(0, blocks - 1))", "group_slots", "needed")
-    seconds = side("b", "pmod(xxhash64(item), blocks)")
-    shared = F.expr("sum(bit_count(mask_a & mask_b)) + max(bit_count(crowded_a & crowded_b))")
+    items = materialize(_frequent_items(presence, _slot_bits(presence, min_slots, min_percent)))
+    members = (f"struct(item, slots) AS {name}" for name in ("one", "other"))
+    schema = items.selectExpr("group", "group_slots", *members, "slots AS slots_both").schema
+    first, second = F.least("one", "other"), F.greatest("one", "other")
     return (
-        firsts.hint("rebalance")
-        .join(seconds, ["group", "word", "block"])
-        .where("mask_a & mask_b != 0 AND item_a < item_b")
-        .groupBy("group", "group_slots", "needed", "item_a", "item_b", "slots_a", "slots_b")
-        .agg(shared.alias("slots_both"))
-        .where("slots_both >= needed")
-        .drop("needed")
+        _in_block_pairs(items)
+        .groupBy(*_CELL)
+        .applyInArrow(_pairs_of_cell, schema)
+        .select(
+            "group",
+            "group_slots",
+            first["item"].alias("item_a"),
+            second["item"].alias("item_b"),
+            first["slots"].alias("slots_a"),
+            second["slots"].alias("slots_b"),
+            "slots_both",
+        )
     )

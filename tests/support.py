@@ -91,14 +91,22 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def rows_scanned(spark: SparkSession) -> dict[int, int]:
-    """By the number of each recent stage, the rows that it read from files and caches."""
+def _recent_stages(spark: SparkSession) -> list:
     context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
     context.listenerBus().waitUntilEmpty()
     no_filter, no_quantiles = java.jvm.java.util.ArrayList(), java.new_array(java.jvm.double, 0)
     stages = context.statusStore().stageList(no_filter, False, False, no_quantiles, no_filter)
-    recent = map(stages.apply, range(stages.size()))
-    return {stage.stageId(): stage.inputRecords() for stage in recent}
+    return list(map(stages.apply, range(stages.size())))
+
+
+def rows_scanned(spark: SparkSession) -> dict[int, int]:
+    """By the number of each recent stage, the rows that it read from files and caches."""
+    return {stage.stageId(): stage.inputRecords() for stage in _recent_stages(spark)}
+
+
+def rows_shuffled(spark: SparkSession) -> dict[int, int]:
+    """By the number of each recent stage, the rows that it wrote to a shuffle."""
+    return {stage.stageId(): stage.shuffleWriteRecords() for stage in _recent_stages(spark)}
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -201,6 +201,13 @@ def test_frequent_pairs_equal_a_count_of_all_pairs(spark, rng, monkeypatch, min_
     assert_same_rows(cooccurrence.frequent_pairs(presence, 2, min_percent), expected)
 
 
+def test_null_items_and_groups_are_in_no_frequent_pair(spark):
+    rows = [(g, item, slot) for g in ("g", None) for item in ("é", "z", None) for slot in (1, 2)]
+    presence = frame(spark, "group string, item string, slot bigint", [*rows, ("g", None, 3)])
+    assert_same_rows(cooccurrence.frequent_pairs(presence, 2, 1), [("g", 3, "z", "é", 2, 2, 2)])
+    assert_same_rows(cooccurrence.frequent_pairs(presence, 3, 1), [])
+
+
 def test_trust_solves_the_pagerank_equations(spark, samples, awkward):
     reports = """
         WITH reports AS (

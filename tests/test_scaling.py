@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tailback.feed.messages import faulty_messages, parse_messages
+from tailback.operators.cooccurrence import frequent_pairs
 from tailback.operators.joins import as_of, lookup
 from tailback.operators.ordered import SLICE_ROWS_SETTING, SlicedWindow, previous
 from tailback.plans import archive, causes, dashboard, lifecycles, maps, message_log
@@ -14,7 +15,7 @@ from tailback.records import JAM
 from tailback.session import settings
 from tailback.sources.tables import MESSAGES
 from tailback.workspace import materialize, release, shared_root
-from tests.support import assert_same_rows, executed_plan
+from tests.support import assert_same_rows, executed_plan, rows_shuffled
 
 
 @pytest.fixture
@@ -87,6 +88,17 @@ def test_parents_of_many_jams_are_chosen_in_many_tasks(spark, small_tasks):
         assert_same_rows(linked, [(0, None), *((n, n - 1) for n in range(1, 6000))])
 
 
+def test_pairs_that_meet_too_rarely_are_never_shuffled(spark):
+    # Two of these 37 * 37 lines over a prime field share at most one point; one line has a twin.
+    lines = spark.range(37 * 37 + 1).selectExpr("id AS item", "explode(sequence(0, 36)) AS x")
+    point = "37 * x + (item div 37 * x + item) % 37"
+    points = lines.selectExpr("0 AS group", "item", f"{point} AS slot")
+    earlier = rows_shuffled(spark)
+    assert_same_rows(frequent_pairs(points, 2, 1), [(0, 1369, 0, 1369, 37, 37, 37)])
+    shuffled = [rows for stage, rows in rows_shuffled(spark).items() if stage not in earlier]
+    assert max(shuffled) <= points.count()
+
+
 def test_a_heavy_key_is_split_in_a_lookup(spark, lopsided):
     as_if_large = {
         "spark.sql.shuffle.partitions": "32",
